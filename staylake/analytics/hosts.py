@@ -1,17 +1,18 @@
 """What hosts hold and earn, and how they change.
 
-A host gets a new version with nearly every monthly file. So where a function takes `host`, it
-matters: by "host_dim_id" each version counts as a host of its own, and all unresolved rows as one
-more; by "host_id" a host is the real account, and unresolved rows are left out.
+A host gets a new version with nearly every monthly file, so `per_version` matters. With it, each
+version counts as a host of its own, and all unresolved rows as one more. Without it a host is the
+real account, and unresolved rows are left out.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.arithmetic import money_total_or_zero, percentage
 from staylake.functions.columns import named
 from staylake.functions.keys import or_unknown, place_key
 from staylake.models.census import as_numbers, join_census
+from staylake.models.fact import HOST_VERSION
 from staylake.models.listings import OBSERVATION_KEY, dated
 from staylake.operators.joins import as_of_join
 from staylake.operators.ranking import top_per_key
@@ -24,18 +25,19 @@ DISTRIBUTED = "Distributed (Multiple LGAs)"
 REPAYMENTS_PER_YEAR = 12
 
 
-def concentration(fact: DataFrame, host: str) -> DataFrame:
+def _by_host(fact: DataFrame, per_version: bool) -> GroupedData:
+    if per_version:
+        return fact.groupBy(*HOST_VERSION)
+    return fact.where(F.col("host_id").isNotNull()).groupBy("host_id")
+
+
+def concentration(fact: DataFrame, per_version: bool) -> DataFrame:
     """How many hosts of several active listings keep them in one area, and how many do not."""
     one_area = F.min("listing_lga_code") == F.max("listing_lga_code")
     # Comparing extremes tells one value from several without a distinct count.
-    hosts = (
-        fact.where("active_flag")
-        .dropna(subset=[host, "listing_lga_code"])
-        .groupBy(host)
-        .agg(
-            (F.min("listing_id") < F.max("listing_id")).alias("has_several"),
-            F.when(one_area, CONCENTRATED).otherwise(DISTRIBUTED).alias("distribution_type"),
-        )
+    hosts = _by_host(fact.where("active_flag AND listing_lga_code IS NOT NULL"), per_version).agg(
+        (F.min("listing_id") < F.max("listing_id")).alias("has_several"),
+        F.when(one_area, CONCENTRATED).otherwise(DISTRIBUTED).alias("distribution_type"),
     )
     counts = hosts.where("has_several").agg(
         *(F.count_if(F.col("distribution_type") == t).alias(t) for t in (CONCENTRATED, DISTRIBUTED)),
@@ -49,20 +51,16 @@ def concentration(fact: DataFrame, host: str) -> DataFrame:
     )
 
 
-def mortgage_coverage(fact: DataFrame, medians: DataFrame, host: str) -> DataFrame:
+def mortgage_coverage(fact: DataFrame, medians: DataFrame, per_version: bool) -> DataFrame:
     """Per area, the hosts of one active listing, and how many earn a year's median repayments."""
     active_listing = F.when(F.col("active_flag"), F.col("listing_id"))
     in_known_area = F.col("listing_lga_code").isNotNull()
-    hosts = (
-        fact.where(F.col(host).isNotNull())
-        .groupBy(host)
-        .agg(
-            *named(
-                has_one=F.min(active_listing) == F.max(active_listing),
-                revenue=F.sum(F.when(in_known_area, F.col("revenue_active"))),
-                lga_code=F.max("listing_lga_code"),
-                lga_name=F.max("listing_lga_name"),
-            )
+    hosts = _by_host(fact, per_version).agg(
+        *named(
+            has_one=F.min(active_listing) == F.max(active_listing),
+            revenue=F.sum(F.when(in_known_area, F.col("revenue_active"))),
+            lga_code=F.max("listing_lga_code"),
+            lga_name=F.max("listing_lga_name"),
         )
     )
     # Hosts of an area with equal revenue travel as one row, which thins out a dominant area.

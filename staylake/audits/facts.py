@@ -1,5 +1,9 @@
 """Audits of the fact: what it counts twice, what it cannot file, and what later loads change."""
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +11,9 @@ from staylake.functions.arithmetic import MONEY, money_total, money_total_or_zer
 from staylake.functions.columns import named
 from staylake.functions.keys import UNKNOWN_KEY
 from staylake.models import listings
+from staylake.models.dimensions import Dimension
 from staylake.models.fact import FACT_KEYS, GRAIN, published
+from staylake.operators.joins import is_valid_at
 
 
 def grain_violations(fact: DataFrame) -> DataFrame:
@@ -43,6 +49,49 @@ def unresolved_keys(fact: DataFrame) -> DataFrame:
     return months.select("fact_month", F.inline("keys"))
 
 
+def unresolved_reasons(
+    listing_months: DataFrame, histories: Mapping[Dimension, DataFrame]
+) -> DataFrame:
+    """Per month and changing dimension, why listing-months find no version. All inputs are stored.
+
+    'missing_value': there is nothing to match on. 'never_recorded': no version has those exact
+    values. 'too_early': the first that has them starts later. 'displaced': at that time the key
+    was held under another spelling.
+    """
+
+    def reasons(dimension: Dimension) -> DataFrame:
+        keys, versions = dimension.matched_on, histories[dimension]
+        # Whatever their listings, rows with the same values and time fare alike.
+        asked = listing_months.groupBy(*keys, "fact_month", "anchor_ts").agg(
+            *named(listing_months=F.count("*"), revenue=F.sum("revenue_active"))
+        )
+        spans = versions.groupBy(*keys).agg(
+            F.min("valid_from").alias("first_valid"),
+            F.collect_list(F.struct("valid_from", "valid_to")).alias("spans"),
+        )
+        anchor = F.col("anchor_ts")
+        covered = F.exists("spans", lambda span: is_valid_at(anchor, span.valid_from, span.valid_to))
+        reason = (
+            F.when(reduce(or_, map(F.isnull, keys)), "missing_value")
+            .when(F.col("spans").isNull(), "never_recorded")
+            .when(anchor < F.col("first_valid"), "too_early")
+            .when(~covered, "displaced")
+        )
+        return asked.join(spans, list(keys), "left").select(
+            "fact_month",
+            *named(key_name=F.lit(dimension.surrogate), reason=reason),
+            "listing_months",
+            "revenue",
+        )
+
+    return (
+        reduce(DataFrame.unionByName, map(reasons, histories))
+        .where(F.col("reason").isNotNull())
+        .groupBy("fact_month", "key_name", "reason")
+        .agg(*named(listing_months=F.sum("listing_months"), revenue=money_total_or_zero("revenue")))
+    )
+
+
 def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The listing-months that are new in `after`, or whose rows differ in content or number."""
     old, new = F.col("old"), F.col("new")
@@ -102,3 +151,19 @@ def restatements(revisions: DataFrame) -> DataFrame:
             final_revenue=money_total_or_zero("final.revenue_active"),
         )
     )
+
+
+def corrections(revisions: DataFrame) -> DataFrame:
+    """Each time that a later file replaced a cleaned observation, and which columns that changed."""
+    columns = [name for name in listings.typed_columns() if name not in listings.OBSERVATION_KEY]
+    in_order = Window.partitionBy(*listings.OBSERVATION_KEY).orderBy("loaded_in")
+    paired = revisions.withColumn("successor", F.lead(F.struct(*columns)).over(in_order))
+    changed = (F.when(~F.col(name).eqNullSafe(F.col("successor")[name]), name) for name in columns)
+    return paired.where(F.col("superseded_in").isNotNull()).select(
+        *listings.OBSERVATION_KEY,
+        *named(
+            reported_in=F.col("loaded_in"),
+            corrected_in=F.col("superseded_in"),
+            changed_columns=F.concat_ws(",", *changed),
+        ),
+    )

@@ -25,11 +25,6 @@ def file_month(name: Column) -> Column:
     return F.concat(F.substring(name, 4, 4), F.lit("-"), F.substring(name, 1, 2)).try_cast("date")
 
 
-def month_label(day: Column) -> Column:
-    """A day's month as YYYY-MM. Labels sort as their months do."""
-    return F.substring(day.cast("string"), 1, 7)
-
-
 def in_load_order(names: Iterable[str]) -> list[str]:
     """The distinct monthly extracts among `names`, oldest first."""
     monthly = {name for name in names if re.fullmatch(MONTHLY_FILE, name)}

@@ -35,7 +35,7 @@ def assign_segments(standardised: DataFrame, count: int = 8, seed: int = 1) -> D
     """Add each row's `segment`, from 0 to `count - 1`. Equal rows are fitted as one weighted point."""
     features = array_to_vector(F.array(*Z_SCORES))
     points = materialize(standardised.groupBy(*Z_SCORES).count(), "points")
-    if points.isEmpty():
+    if points.count() < 2:
         return standardised.withColumn("segment", F.lit(0))
     k_means = KMeans(k=count, seed=seed, weightCol="count", predictionCol="segment", maxIter=50, tol=0.01)
     model = k_means.fit(points.withColumn("features", features))

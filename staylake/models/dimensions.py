@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylake.functions.columns import evaluated_once
 from staylake.functions.keys import version_key
 from staylake.models.listings import dated
 from staylake.operators.history import timestamp_versions
@@ -69,21 +70,32 @@ NEIGHBOURHOOD = Dimension(
 DIMENSIONS = (HOST, PROPERTY, NEIGHBOURHOOD)
 
 
+def _latest_first() -> list[Column]:
+    return [F.desc_nulls_first("updated_at"), F.desc("listing_id")]
+
+
+def _contenders(dimension: Dimension, observations: DataFrame, *within: str) -> DataFrame:
+    """A few observations per key and value of `within`, among them the latest."""
+    known = F.col(dimension.key).isNotNull()
+    if not dimension.derive_key:
+        return first_per_key(observations.where(known), [dimension.key, *within], _latest_first())
+    # Few combinations occur, so a hash aggregate leaves next to nothing to digest and sort.
+    return (
+        observations.groupBy(*dimension.attributes, "updated_at", *within)
+        .agg(F.max("listing_id").alias("listing_id"))
+        .withColumn(dimension.key, evaluated_once(dimension.derive_key()))
+        .where(known)
+    )
+
+
 def latest_state(dimension: Dimension, observations: DataFrame, *within: str) -> DataFrame:
     """Each key's attributes from its latest observation, separately for each value of `within`.
 
     An undated observation counts as the latest of all, and ties go to the largest listing id.
     """
+    latest = _contenders(dimension, observations, *within)
     if dimension.derive_key:
-        # Few combinations occur, so a hash aggregate leaves next to nothing to hash and sort.
-        observations = (
-            observations.groupBy(*dimension.attributes, "updated_at", *within)
-            .agg(F.max("listing_id").alias("listing_id"))
-            .withColumn(dimension.key, dimension.derive_key())
-        )
-    keyed = observations.where(F.col(dimension.key).isNotNull())
-    latest_first = [F.desc_nulls_first("updated_at"), F.desc("listing_id")]
-    latest = first_per_key(keyed, [dimension.key, *within], latest_first)
+        latest = first_per_key(latest, [dimension.key, *within], _latest_first())
     return latest.select(dimension.key, *dimension.attributes, "updated_at", *within)
 
 
@@ -96,11 +108,19 @@ def history(
     needs: a row that was there a file earlier cannot move its key's time forward now. Any
     `open_versions` of a stored history are returned too, closed where a newer one follows.
     """
-    sightings = latest_state(dimension, dated(arrivals), "loaded_in")
-    sightings = sightings.withColumnRenamed("updated_at", "valid_from")
     columns = [dimension.key, *dimension.attributes, "valid_from"]
+    sightings = (
+        _contenders(dimension, dated(arrivals), "loaded_in")
+        .withColumnRenamed("updated_at", "valid_from")
+        .select(*columns, "loaded_in", "listing_id")
+    )
     if open_versions is not None:
         sightings = sightings.unionByName(open_versions.select(*columns), allowMissingColumns=True)
-    surrogate = version_key(F.col(dimension.key), F.col("valid_from")).alias(dimension.surrogate)
-    versions = timestamp_versions(sightings, dimension.key, "loaded_in")
-    return versions.select(surrogate, *columns, "valid_to")
+    versions = timestamp_versions(sightings, dimension.key, "loaded_in", F.desc("listing_id"))
+    return with_surrogate(dimension, versions.select(*columns, "valid_to"))
+
+
+def with_surrogate(dimension: Dimension, versions: DataFrame) -> DataFrame:
+    """The versions with their surrogate key in front."""
+    surrogate = version_key(F.col(dimension.key), F.col("valid_from"))
+    return versions.select(surrogate.alias(dimension.surrogate), "*")

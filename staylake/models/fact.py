@@ -9,12 +9,14 @@ those rows has `is_primary` set.
 """
 
 from collections.abc import Mapping
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylake.functions.columns import named
 from staylake.functions.keys import or_unknown, place_key
-from staylake.models.dimensions import DIMENSIONS, Dimension
+from staylake.models.dimensions import DIMENSIONS, HOST, Dimension
 from staylake.models.geography import areas_valid_from
 from staylake.models.listings import MEASURES, listing_months
 from staylake.operators.joins import as_of_join, lookup_join
@@ -29,9 +31,11 @@ FACT_KEYS = (
     "host_lga_dim_id",
 )
 
+# What identifies a row's host version as `host_dim_id` does, and is cheaper to group by.
+HOST_VERSION = ("host_id", "host_valid_from")
+
 _ROLES = ("listing", "host")
 _AREA_COLUMNS = ("lga_dim_id", "lga_code", "lga_name")
-_CARRIED = {"dim_host": ("host_is_superhost",)}
 
 
 def wide_fact(
@@ -41,33 +45,41 @@ def wide_fact(
 
     Versions never overlap, so leaving a dimension out of `histories` only leaves out its columns.
     """
+    dimensions = tuple(dimension for dimension in DIMENSIONS if dimension in histories)
     rows = listing_months(clean)
-    resolved = {}
-
-    for dimension in (d for d in DIMENSIONS if d in histories):
-        carried = _CARRIED.get(dimension.table, ())
-        versions = histories[dimension].select(
-            dimension.surrogate, *dimension.matched_on, *carried, "valid_from", "valid_to"
-        )
+    for dimension in dimensions:
+        columns = [dimension.surrogate, *dimension.matched_on, "valid_from", "valid_to"]
+        if dimension is HOST:
+            columns += ["host_is_superhost", "valid_from AS host_valid_from"]
+        versions = histories[dimension].selectExpr(*columns)
         rows = as_of_join(rows, versions, dimension.matched_on, "anchor_ts", GRAIN, clean)
         rows = rows.drop("valid_from", "valid_to")
-        found = F.col(dimension.surrogate).isNotNull()
-        resolved[dimension.surrogate] = or_unknown(dimension.surrogate)
-        resolved |= {c: F.when(found, F.col(c)) for c in (*dimension.matched_on, *carried)}
-
-    areas_exist = F.col("anchor_ts") >= areas_valid_from()
     for role in _ROLES:
         readings = gazetteer.selectExpr(
-            "place_key", *(f"{c} AS {role}_{c}" for c in (*_AREA_COLUMNS, "is_primary"))
+            "place_key", *(f"{name} AS {role}_{name}" for name in (*_AREA_COLUMNS, "is_primary"))
         )
         place = {"place_key": place_key(F.col(f"{role}_neighbourhood"))}
         rows = lookup_join(rows, readings, place, GRAIN, key_source=clean)
-        resolved |= {f"{role}_{c}": F.when(areas_exist, F.col(f"{role}_{c}")) for c in _AREA_COLUMNS}
-        resolved[f"{role}_lga_dim_id"] = or_unknown(resolved[f"{role}_lga_dim_id"])
+    return rows.select(*GRAIN, *MEASURES, *_resolved_columns(dimensions))
 
+
+@cache
+def _resolved_columns(dimensions: tuple[Dimension, ...]) -> list[Column]:
+    columns = {}
+    for dimension in dimensions:
+        found = F.col(dimension.surrogate if dimension is not HOST else "host_valid_from")
+        columns[dimension.surrogate] = or_unknown(dimension.surrogate)
+        columns |= {name: F.when(found.isNotNull(), F.col(name)) for name in dimension.matched_on}
+    if HOST in dimensions:
+        columns |= {name: F.col(name) for name in ("host_valid_from", "host_is_superhost")}
+
+    areas_exist = F.col("anchor_ts") >= areas_valid_from()
+    for role in _ROLES:
+        for name in _AREA_COLUMNS:
+            columns[f"{role}_{name}"] = F.when(areas_exist, F.col(f"{role}_{name}"))
+        columns[f"{role}_lga_dim_id"] = or_unknown(columns[f"{role}_lga_dim_id"])
     is_primary = F.expr("listing_is_primary IS NOT false AND host_is_primary IS NOT false")
-    resolved["is_primary"] = is_primary
-    return rows.select(*GRAIN, *MEASURES, *(value.alias(c) for c, value in resolved.items()))
+    return named(**columns, is_primary=is_primary)
 
 
 def published(fact: DataFrame) -> DataFrame:

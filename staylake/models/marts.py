@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.arithmetic import (
@@ -15,6 +16,7 @@ from staylake.functions.arithmetic import (
 )
 from staylake.functions.columns import named
 from staylake.models.dimensions import HOST, NEIGHBOURHOOD, PROPERTY, Dimension
+from staylake.models.fact import HOST_VERSION
 from staylake.operators.median import with_middle_values
 
 SEGMENT_FIGURES = (
@@ -60,16 +62,13 @@ class Mart:
         return self.finish(self.monthly_figures(fact), ordered)
 
 
-def _price_histogram(fact: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per group and active price, tallies that add up to those of the group.
-
-    One pass groups the fact both by price and by host version. Either way a dominant segment is
-    spread over many tasks, and only its distinct prices ever meet in one.
-    """
+@cache
+def _tallies() -> dict[str, Column]:
+    """Aggregates over fact rows that can be added up across any division of those rows."""
     active, primary = F.col("active_flag"), F.col("is_primary")
     rating = F.when(active, F.col("avg_review_rating"))
     # Repeats of a listing-month share their segment, so primary rows count distinct listings.
-    tallies = {
+    return {
         "listings": F.count_if(primary),
         "active_listings": F.count_if(primary & active),
         "priced": F.count_if(active & F.col("avg_price").isNotNull()),
@@ -78,48 +77,56 @@ def _price_histogram(fact: DataFrame, group: Sequence[str]) -> DataFrame:
         "stays": F.sum(F.when(active, F.col("total_stays_active"))),
         "revenue": F.sum(F.when(active, F.col("revenue_active"))),
     }
-    host = ["host_dim_id", "host_is_superhost"]
+
+
+def _price_histogram(fact: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group and active price, the `_tallies`; the group's hosts go with its null price.
+
+    One pass groups the fact both by price and by host version. Either way a dominant segment is
+    spread over many tasks, and only its distinct prices ever meet in one.
+    """
+    host = [*HOST_VERSION, "host_is_superhost"]
     cells = (
-        fact.withColumn("price", F.when(active, F.col("avg_price")))
+        fact.selectExpr("*", "if(active_flag, avg_price, null) AS price")
         .groupingSets([[*group, "price"], [*group, *host]], *group, "price", *host)
-        .agg(*named(**tallies))
+        .agg(*named(**_tallies()))
     )
-    by_price = F.col("host_dim_id").isNull()
     return cells.groupBy(*group, "price").agg(
-        *named(hosts=F.count("host_dim_id"), superhosts=F.count_if("host_is_superhost")),
-        *(F.sum(F.when(by_price, F.col(name))).alias(name) for name in tallies),
+        *named(hosts=F.count("host_id"), superhosts=F.count_if("host_is_superhost")),
+        *(F.expr(f"sum({name}) FILTER (WHERE host_id IS NULL) AS {name}") for name in _tallies()),
     )
 
 
-def _segment_figures(fact: DataFrame, segment: Sequence[str]) -> DataFrame:
-    group = [*segment, "month_year"]
-    histogram = _price_histogram(fact.dropna(subset=[*segment, "host_id"]), group)
+@cache
+def _figures() -> list[Column]:
+    """Aggregates over a group's price histogram."""
     listings, active, hosts = F.sum("listings"), F.sum("active_listings"), F.sum("hosts")
     revenue = F.when(active > 0, ratio(F.sum("revenue"), active)).otherwise(0)
     price_sum = F.sum(F.col("price") * F.col("priced"))
-    return (
-        with_middle_values(histogram, group, "price", "priced", "middle_price")
-        .groupBy(*group)
-        .agg(
-            *named(
-                active_listings=active,
-                inactive_listings=listings - active,
-                revenue=money_total_or_zero("revenue"),
-                active_listings_rate=percentage(active, listings),
-                min_price=F.min("price"),
-                max_price=F.max("price"),
-                median_price=F.avg("middle_price").cast("decimal(10,2)"),
-                avg_price=ratio(price_sum, F.sum("priced"), "decimal(10,2)"),
-                distinct_hosts=hosts,
-                superhost_rate=percentage(F.sum("superhosts"), hosts),
-                avg_review_scores_rating=ratio(F.sum("rating_sum"), F.sum("rated"), "decimal(5,2)"),
-                total_stays=F.sum("stays"),
-                avg_estimated_revenue_per_active_listing=revenue.try_cast("decimal(14,2)"),
-            )
-        )
+    return named(
+        active_listings=active,
+        inactive_listings=listings - active,
+        revenue=money_total_or_zero("revenue"),
+        active_listings_rate=percentage(active, listings),
+        min_price=F.min("price"),
+        max_price=F.max("price"),
+        median_price=F.avg("middle_price").cast("decimal(10,2)"),
+        avg_price=ratio(price_sum, F.sum("priced"), "decimal(10,2)"),
+        distinct_hosts=hosts,
+        superhost_rate=percentage(F.sum("superhosts"), hosts),
+        avg_review_scores_rating=ratio(F.sum("rating_sum"), F.sum("rated"), "decimal(5,2)"),
+        total_stays=F.sum("stays"),
+        avg_estimated_revenue_per_active_listing=revenue.try_cast("decimal(14,2)"),
     )
 
 
+def _segment_figures(fact: DataFrame, segment: Sequence[str]) -> DataFrame:
+    group = [*segment, "month_year"]
+    histogram = _price_histogram(fact.dropna(subset=[*segment, "host_id"]), group)
+    marked = with_middle_values(histogram, group, "price", "priced", "middle_price")
+    return marked.groupBy(*group).agg(*_figures())
+
+
 def _with_supply_changes(figures: DataFrame, segment: Sequence[str]) -> DataFrame:
     """Compare each month with the segment's previous month present, stepping over gaps."""
     by_month = Window.partitionBy(*segment).orderBy("month_year")
@@ -133,10 +140,13 @@ def _with_supply_changes(figures: DataFrame, segment: Sequence[str]) -> DataFram
 
 
 def _host_area_figures(fact: DataFrame, segment: Sequence[str]) -> DataFrame:
-    hosts, revenue = F.count_distinct("host_dim_id"), money_total("revenue_active")
+    """Hosts are host versions here, and all rows of unknown hosts count as one more."""
+    hosts, revenue = F.count("*"), money_total("revenue")
     return (
         fact.where(F.col("host_lga_name").isNotNull())
-        .groupBy(F.col("host_lga_name").alias(*segment), "month_year")
+        .groupBy(F.col("host_lga_name").alias(*segment), "month_year", *HOST_VERSION)
+        .agg(F.sum("revenue_active").alias("revenue"))
+        .groupBy(*segment, "month_year")
         .agg(
             *named(
                 distinct_hosts=hosts,

@@ -8,14 +8,10 @@ an unknown member to skew.
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.columns import named
-
 
 @dataclass(frozen=True)
 class Check:
@@ -62,31 +58,42 @@ def relationships(
 
 def run_checks(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per test, with its number of `failures` and whether it `passed`."""
-    values = _tested_values(checks, tables).groupBy("number", "value")
-    counted = values.agg(*named(rows=F.count_if(~F.col("parent")), has_parent=F.bool_or("parent")))
-
-    test = F.get(F.lit([check.test for check in checks]), F.col("number"))
-    failures = (
-        F.when(test == "unique", (F.col("rows") > 1).cast("bigint"))
-        .when(test == "accepted_values", 1)
-        .when(~F.col("has_parent"), F.col("rows"))
+    # Every test gets a row of no failures, in case its table offers nothing to look at.
+    every_test = f"SELECT int(id), 0 FROM range(0, {len(checks)}, 1, 1)"
+    return _query(
+        checks,
+        tables,
+        f"""SELECT inline(array(test)), failures, failures = 0 AS passed
+        FROM (SELECT {_described(checks)}[number] AS test, sum(failures) AS failures
+              FROM (SELECT number, failures FROM judged UNION ALL {every_test})
+              GROUP BY number)""",
+    )
+
+
+def offending_values(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For all tests at once, each `value` that fails one, as text, and how many rows hold it."""
+    return _query(
+        checks,
+        tables,
+        f"SELECT inline(array({_described(checks)}[number])), value, row_count"
+        " FROM judged WHERE failures > 0",
     )
-    totals = counted.groupBy("number").agg(F.sum(failures).alias("failures"))
 
-    listed = [
-        {"number": number, "table_name": c.table, "column_name": c.column, "test_name": c.test}
-        for number, c in enumerate(checks)
-    ]
-    declared = totals.sparkSession.createDataFrame(pa.Table.from_pylist(listed))
-    results = declared.join(F.broadcast(totals), "number", "left").fillna(0).drop("number")
-    return results.withColumn("passed", F.col("failures") == 0)
+
+def _described(checks: Sequence[Check]) -> str:
+    tests = (
+        f"struct('{c.table}' AS table_name, '{c.column}' AS column_name, '{c.test}' AS test_name)"
+        for c in checks
+    )
+    return f"array({', '.join(tests)})"
 
 
-def _tested_values(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
+def _query(checks: Sequence[Check], tables: Mapping[str, DataFrame], select: str) -> DataFrame:
+    """Run `select` over `judged`, which has the failures of each test `number` and tested value."""
     probes = defaultdict(list)
 
     def probe(table: str, number: int, value: str, where: str, parent: bool) -> None:
-        found = f"struct({number} AS number, CAST({value} AS string) AS value, {parent} AS parent)"
+        found = f"struct({number} AS number, string({value}) AS value, {parent} AS parent)"
         probes[table].append(f"CASE WHEN {where} THEN {found} END")
 
     for number, check in enumerate(checks):
@@ -94,10 +101,21 @@ def _tested_values(checks: Sequence[Check], tables: Mapping[str, DataFrame]) ->
         if check.parent_table:
             probe(check.parent_table, number, check.parent_column, "true", True)
     scans = (
-        tables[table].selectExpr(f"inline(array({', '.join(found)}))")
+        f"SELECT inline(array({', '.join(found)})) FROM {{{table}}}"
         for table, found in probes.items()
     )
-    return reduce(DataFrame.unionByName, scans).where(F.col("number").isNotNull())
+    judged = f"""
+        SELECT number, value, count_if(NOT parent) AS row_count,
+            CASE {_described(checks)}[number].test_name
+                WHEN 'unique' THEN if(row_count > 1, 1, 0)
+                WHEN 'accepted_values' THEN 1
+                ELSE if(bool_or(parent), 0, row_count)
+            END AS failures
+        FROM ({" UNION ALL ".join(scans)})
+        WHERE number IS NOT NULL
+        GROUP BY number, value"""
+    read = {table: tables[table] for table in probes}
+    return tables[checks[0].table].sparkSession.sql(f"WITH judged AS ({judged}) {select}", **read)
 
 
 def offending_rows(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,16 +1,16 @@
 """Type-2 history: one row per version of an entity, valid from `valid_from` until `valid_to`.
 
 A *sighting* is the state in which one batch shows an entity, stamped with its own time in
-`valid_from`. The operators take sightings of any number of batches, at most one per key and
-batch, and give the versions that merging those batches one by one would give. To continue a
-stored history, pass its open versions as the sightings of a batch before the new ones.
+`valid_from`. The operators take the sightings of any number of batches, and give the versions
+that merging those batches one by one would give. To continue a stored history, pass its open
+versions as the sightings of a batch before the new ones.
 
-No window here holds more rows than there are batches, however many records an entity has.
+A key's sightings meet in one task, so reduce its records to a few per batch first.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staylake.functions.columns import named
@@ -26,20 +26,22 @@ def _advancing(sightings: DataFrame, by_batch: WindowSpec) -> DataFrame:
     )
 
 
-def timestamp_versions(sightings: DataFrame, key: str, batch: str) -> DataFrame:
+def timestamp_versions(sightings: DataFrame, key: str, batch: str, *ties: Column) -> DataFrame:
     """Open a version whenever a key's time moves past all its earlier ones, changed or not.
 
-    A null batch comes before all others.
+    Within a batch only the latest sighting counts, and of several the first by `ties`. A null batch
+    comes before all others.
     """
-    return _advancing(sightings, Window.partitionBy(key).orderBy(batch)).drop(batch)
+    in_order = Window.partitionBy(key).orderBy(batch, F.desc("valid_from"), *ties)
+    return _advancing(sightings, in_order).drop(batch)
 
 
 def snapshot_versions(sightings: DataFrame, key: str, batch: str, next_run: str) -> DataFrame:
     """As `timestamp_versions`, but each batch is a full snapshot, so an absent key is closed.
 
-    `batch` numbers the batches without gaps, and `next_run` is the run time of the batch after a
-    sighting's own, null for the last. `end_reason` tells 'replaced' versions from 'deleted' ones.
-    A key that returns starts afresh, whatever its time.
+    `batch` numbers the batches without gaps, and a key has one sighting in each at most. `next_run`
+    is the run time of the batch after a sighting's own, null for the last. `end_reason` tells
+    'replaced' versions from 'deleted' ones. A key that returns starts afresh, whatever its time.
     """
     unbroken_run = F.col(batch) - F.row_number().over(Window.partitionBy(key).orderBy(batch))
     run = Window.partitionBy(key, "_run").orderBy(batch)

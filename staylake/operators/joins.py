@@ -2,14 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import accumulate
 from operator import and_
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.sources.files import Files
+from staylake.sources.files import input_sizes
 
 BROADCAST_LIMIT_SETTING = "spark.staylake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
@@ -19,11 +17,14 @@ _SLICES_PER_PARTITION = 4
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether the files behind a stored table, or a projection of one, are within the limit."""
-    spark = stored.sparkSession
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    paths = stored.inputFiles()
-    sizes = map(Files(spark).size, map(unquote, paths))
-    return bool(paths) and all(total <= limit for total in accumulate(sizes))
+    limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    total = 0
+    for size in input_sizes(stored):
+        total += size
+        if total > limit:
+            return False
+    # Without files there is nothing to vouch for the size.
+    return total > 0
 
 
 def lookup_join(
@@ -76,6 +77,11 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     return F.broadcast(counts.select("_key_hash", F.ceil(F.col("count") / slice_rows).alias("_slices")))
 
 
+def is_valid_at(time: Column, valid_from: Column, valid_to: Column) -> Column:
+    """A version is valid from its start until just before its end, or for good if it has none."""
+    return (valid_from <= time) & (valid_to.isNull() | (time < valid_to))
+
+
 def as_of_join(
     rows: DataFrame,
     versions: DataFrame,
@@ -86,10 +92,8 @@ def as_of_join(
 ) -> DataFrame:
     """Give each row the stored version of its key that was valid at the time in column `at`.
 
-    A version is valid from `valid_from` until just before `valid_to`, or for good if that is null.
     Rows without one stay, with nulls. A null key matches nothing.
     """
-    time, end = F.col(at), F.col("valid_to")
-    valid = (F.col("valid_from") <= time) & (end.isNull() | (time < end))
+    valid = is_valid_at(F.col(at), F.col("valid_from"), F.col("valid_to"))
     on = {key: F.col(key) for key in keys}
     return lookup_join(rows, versions, on, spread_by, valid, key_source)

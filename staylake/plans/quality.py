@@ -78,14 +78,18 @@ class QualityError(Exception):
         self.failed = failed
 
 
-def verdict(results: DataFrame, fatal: bool = False) -> bool:
-    """Whether all tests or gates passed. Failures are logged, or raised if `fatal`."""
+def verdict(results: DataFrame) -> bool:
+    """Whether all tests or gates passed."""
+    return results.where(~F.col("passed")).isEmpty()
+
+
+def signal_failures(results: DataFrame, fatal: bool) -> None:
+    """Log the tests or gates that did not pass, or raise them if `fatal`."""
     failed = results.where(~F.col("passed")).drop("passed").collect()
     if failed and fatal:
         raise QualityError(failed)
     for row in failed:
         log.warning("failed: %s", row.asDict())
-    return not failed
 
 
 def record_tests(
@@ -98,13 +102,13 @@ def record_tests(
     """Run the suite, or `only` the tests of one table, and store the results as those of `build`."""
     checks = [check for check in (*SUITE, STRICT_GRAIN) if check.table == only] if only else SUITE
     results = run_checks(checks, tables)
-    store.append(TEST_RESULTS, results.withColumn("build", F.lit(build)).coalesce(1), build)
+    store.append(TEST_RESULTS, results.withColumn("build", F.lit(build)), build)
     stored = store.read(TEST_RESULTS, [build]).drop("build")
-    verdict(stored, fatal)
+    signal_failures(stored, fatal)
     return stored
 
 
-def count_rows(tables: Mapping[str, DataFrame], **minimums: int) -> DataFrame:
+def gate_row_counts(tables: Mapping[str, DataFrame], **minimums: int) -> DataFrame:
     """Each table's row count against its minimum. Keywords override `MINIMUM_ROWS`."""
     required = MINIMUM_ROWS | minimums
 

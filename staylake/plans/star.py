@@ -51,11 +51,12 @@ class Star:
     def places(self) -> DataFrame:
         return geography.locate_places(listings.clean_listings(self.extracts), self.gazetteer)
 
-    def history(self, dimension: Dimension) -> DataFrame:
-        if dimension not in self._histories:
-            versions = dimensions.history(dimension, self.revisions)
-            self._histories[dimension] = materialize(versions, dimension.table)
-        return self._histories[dimension]
+    def histories(self, *wanted: Dimension) -> dict[Dimension, DataFrame]:
+        """The stored histories of the `wanted` dimensions, with the missing ones built side by side."""
+        missing = [dimension for dimension in wanted if dimension not in self._histories]
+        steps = [partial(_stored_history, dimension, self.revisions) for dimension in missing]
+        self._histories.update(zip(missing, concurrently(self.spark, *steps)))
+        return {dimension: self._histories[dimension] for dimension in wanted}
 
     def fact(self, *wanted: Dimension, months: int | None = None) -> DataFrame:
         """The wide fact with both areas and the `wanted` dimensions, or just its last `months`."""
@@ -66,11 +67,16 @@ class Star:
             return listings.clean_listings(self.extracts)
 
         clean, gazetteer = concurrently(self.spark, cleaned, lambda: self.gazetteer)
-        histories = concurrently(self.spark, *(partial(self.history, d) for d in wanted))
         if months:
             seen = self.revisions if wanted else listings.typed_rows(self.extracts)
             clean = clean.where(in_last_months(listings.fact_month(), seen, months))
-        return wide_fact(clean, gazetteer, dict(zip(wanted, histories)))
+        return wide_fact(clean, gazetteer, self.histories(*wanted))
 
     def mart(self, mart: Mart, ordered: bool = False) -> DataFrame:
         return mart.of(self.fact(*mart.dimensions), ordered)
+
+
+def _stored_history(dimension: Dimension, revisions: DataFrame) -> DataFrame:
+    # The hashed key would be most of the stored bytes, and many readers never use it.
+    versions = dimensions.history(dimension, revisions).drop(dimension.surrogate)
+    return dimensions.with_surrogate(dimension, materialize(versions, dimension.table))

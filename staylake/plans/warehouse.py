@@ -1,7 +1,7 @@
 """The stored warehouse, brought up to date at a cost that follows each load, not all history.
 
-Observations, fact and marts are stored by month, and a load rewrites only the months that it can
-change. A history keeps its closed versions apart, and a load never reads them to merge.
+Observations and fact are stored by month, and a load rewrites and re-aggregates only the months that
+it can change. A history keeps its closed versions apart, and a load never reads them to merge.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,17 +11,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.functions.months import extend_in_order, file_month, in_load_order, month_label
+from staylake.functions.months import extend_in_order, file_month, in_load_order
 from staylake.models import census, geography, listings
 from staylake.models.dimensions import DIMENSIONS, HOST, Dimension, history, latest_state
 from staylake.models.fact import FACT, published, wide_fact
 from staylake.models.marts import MARTS, Mart
-from staylake.plans.quality import TESTED_TABLES, record_tests
+from staylake.plans.quality import (
+    MINIMUM_ROWS,
+    TESTED_TABLES,
+    gate_row_counts,
+    record_tests,
+    signal_failures,
+)
 from staylake.session import concurrently
-from staylake.sources.store import TableStore
+from staylake.sources.store import UNLABELLED, TableStore
 
 REVISIONS = "listing_revisions"
-UNDATED = "undated"
+ROW_COUNTS = "row_counts"
 
 
 @dataclass(frozen=True)
@@ -95,17 +101,19 @@ class Warehouse:
 
     def merge_observations(self, extracts: DataFrame) -> Load:
         """Upsert raw rows into the cleaned observations. Order and repeats make no difference."""
-        month = F.coalesce(month_label(F.col("scraped_date")), F.lit(UNDATED))
         arrived = listings.monthly_rows(extracts).select(
             "source_file", listings.typed_columns()["scraped_date"].alias("scraped_date")
         )
         # Both sets hold months, so the calendar bounds them.
-        files, touched = arrived.agg(F.collect_set("source_file"), F.collect_set(month)).first()
+        files, months = arrived.agg(
+            F.collect_set("source_file"), F.collect_set(listings.fact_month()).cast("array<string>")
+        ).first()
+        touched = [*months, UNLABELLED]
         rows = listings.clean_each_file(extracts)
         if REVISIONS in self.store:
             rows = rows.unionByName(self.store.read(REVISIONS, touched).drop("superseded_in"))
-        self.store.rewrite(REVISIONS, listings.revisions(rows), month, touched)
-        return Load(in_load_order(files), sorted(set(touched) - {UNDATED}))
+        self.store.rewrite(REVISIONS, listings.revisions(rows), listings.fact_month(), touched)
+        return Load(in_load_order(files), sorted(months))
 
     def merge_histories(
         self, load: Load, dimensions: Sequence[Dimension] = DIMENSIONS, file_by_file: bool = True
@@ -144,7 +152,7 @@ class Warehouse:
             load = self.merge_observations(extracts)
             self.merge_histories(load, file_by_file=file_by_file)
             # A version opens on the date of a new row, and can refile any fact from then on.
-            months = [m for m in self.store.parts(REVISIONS) if m != UNDATED]
+            months = [m for m in self.store.parts(REVISIONS) if m != UNLABELLED]
             stale = [m for m in months if load.months and m >= load.months[0]]
             self._rebuild_fact(stale if FACT in self.store else months)
             self._refresh_marts(stale, marts)
@@ -154,6 +162,13 @@ class Warehouse:
         """Run and record the whole test suite."""
         return record_tests(self.store, self.tables(), build, fatal)
 
+    def count_rows(self, raw: DataFrame, fatal: bool = False, **minimums: int) -> DataFrame:
+        """Count and record the rows of the `raw` listings and the main tables, against their gates."""
+        modelled = self.tables(name for name in MINIMUM_ROWS if name != "raw_listings")
+        self.store.replace(ROW_COUNTS, gate_row_counts({"raw_listings": raw, **modelled}, **minimums))
+        signal_failures(self.table(ROW_COUNTS), fatal)
+        return self.table(ROW_COUNTS)
+
     def publish_views(self) -> None:
         """Offer the marts to SQL, under their names and as of the present commit."""
         for mart in MARTS:
@@ -172,13 +187,17 @@ class Warehouse:
             in_reach = end.isNull() | (end > F.lit(months[0]).cast("timestamp_ntz"))
             histories = {d: versions.where(in_reach) for d, versions in histories.items()}
         fact = wide_fact(clean, self.store.read("gazetteer"), histories)
-        self.store.rewrite(FACT, fact, month_label(F.col("fact_month")), months)
+        self.store.rewrite(FACT, fact, F.col("fact_month"), months)
 
     def _refresh_marts(self, months: list[str], wanted: Sequence[Mart]) -> None:
         def refresh(mart: Mart) -> None:
-            fact = self.store.read(FACT, months if mart.name in self.store else None)
-            label = month_label(F.col("month_year"))
-            self.store.rewrite(mart.name, mart.monthly_figures(fact), label, months)
+            if mart.name not in self.store:
+                figures = mart.monthly_figures(self.fact())
+            else:
+                rebuilt = F.array_contains(F.lit(months).cast("array<date>"), F.col("month_year"))
+                unchanged = self.store.read(mart.name).where(~rebuilt)
+                figures = mart.monthly_figures(self.store.read(FACT, months)).unionByName(unchanged)
+            self.store.replace(mart.name, figures.hint("rebalance"))
 
         kept = [mart for mart in MARTS if mart in wanted or mart.name in self.store]
         concurrently(self.spark, *(partial(refresh, mart) for mart in kept))
@@ -191,5 +210,5 @@ def store_versions(store: TableStore, table: str, versions: DataFrame) -> None:
 
 
 def _month_number(label: str) -> int:
-    year, month = label.split("-")
+    year, month, _ = label.split("-")
     return int(year) * 12 + int(month)

@@ -6,7 +6,9 @@ from staylake.audits import coverage, facts, raw_text
 from staylake.models import census, listings
 from staylake.models.dimensions import DIMENSIONS
 from staylake.plans.star import Star
+from staylake.session import concurrently
 from staylake.sources.raw import read_area_lists, read_extracts, read_raw
+from staylake.sources.scratch import materialize
 from staylake.sources.store import TableStore
 
 
@@ -53,10 +55,28 @@ def fact_unresolved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.unresolved_keys(Star.from_raw(spark, data_dir).fact(*DIMENSIONS))
 
 
+def fact_unresolved_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why listing-months find no host, property or neighbourhood version, and the revenue at stake."""
+    star = Star.from_raw(spark, data_dir)
+    months = listings.listing_months(listings.standing(star.revisions))
+    stored_months, histories = concurrently(
+        spark, lambda: materialize(months, "listing-months"), lambda: star.histories(*DIMENSIONS)
+    )
+    return facts.unresolved_reasons(stored_months, histories)
+
+
+def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.revisions(listings.clean_each_file(read_extracts(spark, data_dir)))
+
+
+def observation_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned observations that a later file replaced, and the columns that it changed."""
+    return facts.corrections(_revisions(spark, data_dir))
+
+
 def late_row_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late rows and corrections restate each month's first reported figures."""
-    file_rows = listings.clean_each_file(read_extracts(spark, data_dir))
-    return facts.restatements(listings.revisions(file_rows))
+    return facts.restatements(_revisions(spark, data_dir))
 
 
 def reference_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,13 @@ def _show(spark: SparkSession, data_dir: str, card: Card, filters: Filters) -> D
     if card.source == FACT:
         filtered = [d for d in DIMENSIONS if filters.chosen().keys() & d.attributes]
         return card.show(star.fact(*filtered), filters)
-    mart = star.mart(next(mart for mart in MARTS if mart.name == card.source))
-    return card.show(materialize(mart, "mart") if card.monthly else mart, filters)
+    mart = next(mart for mart in MARTS if mart.name == card.source)
+    if card.monthly and filters.month is None:
+        # The fact's latest month is the mart's too, unless none of its rows could be filed.
+        latest = materialize(mart.of(star.fact(*mart.dimensions, months=1)), "latest-month")
+        if not latest.isEmpty():
+            return card.show(latest, filters)
+    return card.show(star.mart(mart), filters)
 
 
 def card_active_listings(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:

@@ -40,4 +40,4 @@ def superhost_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def observations_as_of_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated observation with the host version that was valid on its own day."""
     star = Star.from_raw(spark, data_dir)
-    return hosts.with_host_of_the_day(listings.standing(star.revisions), star.history(HOST))
+    return hosts.with_host_of_the_day(listings.standing(star.revisions), star.histories(HOST)[HOST])

@@ -130,7 +130,7 @@ def fact_listing_monthly(spark: SparkSession, data_dir: str, output: str | None
     """Listing-months with the five dimension versions that were valid at the time."""
     star = Star.from_raw(spark, data_dir)
     fact = published(star.fact(*DIMENSIONS))
-    histories = {dimension.table: star.history(dimension) for dimension in DIMENSIONS}
+    histories = {d.table: versions for d, versions in star.histories(*DIMENSIONS).items()}
     return _publish(TableStore(spark, output), FACT, fact, dim_lga=star.areas(), **histories)
 
 

@@ -69,24 +69,24 @@ def _hosted_fact(spark: SparkSession, data_dir: str, months: int) -> DataFrame:
 
 def host_concentration(spark: SparkSession, data_dir: str, months: int = YEAR) -> DataFrame:
     """Whether host versions with several listings keep them in one area or spread them."""
-    return hosts.concentration(_hosted_fact(spark, data_dir, months), "host_dim_id")
+    return hosts.concentration(_hosted_fact(spark, data_dir, months), per_version=True)
 
 
 def host_concentration_by_host(spark: SparkSession, data_dir: str, months: int = YEAR) -> DataFrame:
     """Whether hosts with several listings keep them in one area, with all versions as one host."""
-    return hosts.concentration(_hosted_fact(spark, data_dir, months), "host_id")
+    return hosts.concentration(_hosted_fact(spark, data_dir, months), per_version=False)
 
 
 def mortgage_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area, the single-listing host versions that earn a year of the median mortgage."""
     fact = _hosted_fact(spark, data_dir, YEAR)
-    return hosts.mortgage_coverage(fact, _medians(spark, data_dir), "host_dim_id")
+    return hosts.mortgage_coverage(fact, _medians(spark, data_dir), per_version=True)
 
 
 def mortgage_cover_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mortgage cover per real host, so that a year of revenue stands against a year of payments."""
     fact = _hosted_fact(spark, data_dir, YEAR)
-    return hosts.mortgage_coverage(fact, _medians(spark, data_dir), "host_id")
+    return hosts.mortgage_coverage(fact, _medians(spark, data_dir), per_version=False)
 
 
 def host_market_share(spark: SparkSession, data_dir: str, months: int = YEAR) -> DataFrame:

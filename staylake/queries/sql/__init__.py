@@ -7,7 +7,7 @@ the Spark queries to them. A file may select from another by its name.
 import re
 from importlib.resources import files
 
-_DEFINITIONS = {
+DEFINITIONS = {
     file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
     for file in files(__name__).iterdir()
     if file.name.endswith(".sql")
@@ -19,9 +19,9 @@ def statement(name: str) -> str:
     needed: dict[str, str] = {}
 
     def include(definition: str) -> None:
-        text = _DEFINITIONS[definition]
+        text = DEFINITIONS[definition]
         for used in re.findall(r"(?:FROM|JOIN) (\w+)", text):
-            if used in _DEFINITIONS and used not in needed:
+            if used in DEFINITIONS and used not in needed:
                 include(used)
         needed[definition] = f"{definition} AS MATERIALIZED (\n{text})"
 

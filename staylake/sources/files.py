@@ -1,9 +1,11 @@
 """File operations through Hadoop, so that a path means the same here as it does to Spark."""
 
 import posixpath
+from collections.abc import Iterator
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Files:
@@ -21,6 +23,10 @@ class Files:
         system, path = self._locate(location)
         return system.exists(path)
 
+    def require(self, location: str) -> None:
+        if not self.exists(location):
+            raise FileNotFoundError(location)
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         system, path = self._locate(folder)
@@ -34,6 +40,7 @@ class Files:
 
     def modified_at(self, location: str) -> int:
         """The time of the last change, in milliseconds since 1970."""
+        self.require(location)
         system, path = self._locate(location)
         return system.getFileStatus(path).getModificationTime()
 
@@ -81,3 +88,8 @@ class Files:
             target = f"{stamped}-{copy}{extension}"
         self.move(location, target)
         return target
+
+
+def input_sizes(rows: DataFrame) -> Iterator[int]:
+    """The size in bytes of each file that `rows` are read from, looked up as it is asked for."""
+    return map(Files(rows.sparkSession).size, map(unquote, rows.inputFiles()))

@@ -12,12 +12,16 @@ import json
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from staylake.sources.files import Files
 from staylake.sources.scratch import scratch_folder
 
+# The part that takes the rows whose label is null.
+UNLABELLED = "__HIVE_DEFAULT_PARTITION__"
+
 
 class TableStore:
     """The tables under `root`, as of their last commit. Without a root, a new scratch store."""
@@ -27,6 +31,8 @@ class TableStore:
         self.root = root or scratch_folder(spark, "tables")
         self._files = Files(spark)
         self._in_transaction = False
+        # Written folders never change, so their files need listing only once.
+        self._open = lru_cache(maxsize=64)(self._scan)
         self.refresh()
 
     def refresh(self) -> None:
@@ -72,8 +78,7 @@ class TableStore:
         """A table, or those of the given parts that it has. Later commits don't alter the result."""
         stored = self._tables[table]["parts"]
         folders = [f for part in (stored if parts is None else parts) for f in stored.get(part, [])]
-        reader = self.spark.read.schema(self._tables[table]["schema"])
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+        return self._open(self._tables[table]["schema"], *folders)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -122,6 +127,9 @@ class TableStore:
     def _manifest(self) -> str:
         return json.dumps({"tables": self._tables, "notes": self.notes}, indent=1, sort_keys=True)
 
+    def _scan(self, schema: str, *folders: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{f}" for f in folders))
+
     def _write(self, table: str, rows: DataFrame, split_by: str | None = None) -> str:
         folder = f"tables/{table}/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=split_by)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staylake.audits.raw_text import bad_cell_tests
 from staylake.functions.columns import named
 from staylake.functions.keys import or_unknown, place_key
-from staylake.functions.months import is_monthly_file, month_label
+from staylake.functions.months import is_monthly_file
 from staylake.models import listings
 from staylake.operators.joins import lookup_join
 from staylake.sources.store import TableStore
@@ -60,11 +60,11 @@ def follow_area_activity(store: TableStore, inbox: Inbox, gazetteer: DataFrame)
     minima and maxima, so rows and batches may come twice. `gazetteer` is a stored table.
     """
     areas = gazetteer.where("is_primary").select("place_key", "lga_code")
-    label = month_label(F.col("month"))
+    label = F.col("month")
     price_range = named(min_price=F.min("min_price"), max_price=F.max("max_price"))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        months = batch.agg(F.collect_set(label)).first()[0]
+        months = batch.agg(F.collect_set(label).cast("array<string>")).first()[0]
         located = lookup_join(batch, areas, {"place_key": F.col("place")}, ["listing_id"])
         seen = located.withColumn("lga_code", or_unknown("lga_code")).drop("place")
         if AREA_LISTINGS in store:
