@@ -1,5 +1,6 @@
 """Estimates from summaries of fixed size, for questions too costly to answer exactly each time."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,9 @@ _REGISTER_BITS = 14
 # A quantile's rank is off by no more than one part in this many.
 _RANK_ACCURACY = 2000
 
+# Hosts are sketched in this many buckets, so that no single task merges all partial sketches.
+_HOST_BUCKETS = 16
+
 QUANTILES = {"p25": 0.25, "median_price": 0.5, "p75": 0.75, "p95": 0.95}
 
 
@@ -66,18 +70,21 @@ def price_quantiles(listing_months: DataFrame) -> DataFrame:
 def heavy_hosts(extracts: DataFrame, share: float = 0.005) -> DataFrame:
     """The hosts that at least `share` of the raw rows belong to, with their numbers of rows.
 
-    One scan finds at most `2 / share` candidates with a frequent-items summary, which cannot miss
-    a heavy host. A second counts just those. No scan shuffles a row per host.
+    One scan finds candidates with frequent-items sketches, whose error is too small to miss a heavy
+    host. A second counts just those, about `2 / share` at most. Neither shuffles a row per host.
     """
     hosts = monthly_rows(extracts).select(typed_columns()["host_id"].alias("host_id")).dropna()
-    candidates = hosts.freqItems(["host_id"], share / 2).scalar()
-    host = F.col("host_id")
-    candidate = F.when(F.array_contains(candidates, host), host)
-    counts = hosts.select(candidate.alias("host_id")).groupBy(host).count()
-    counted = counts.agg(
-        F.collect_list(F.struct(host, F.col("count").alias("estimated_rows"))).alias("hosts"),
-        F.sum("count").alias("total_rows"),
+    count = math.ceil(2 / share)
+    buckets = hosts.groupBy(F.pmod(F.xxhash64("host_id"), _HOST_BUCKETS)).agg(
+        F.expr(f"approx_top_k(host_id, {count}, {4 * count})").alias("leaders"),
+        F.count("*").alias("rows"),
     )
-    return counted.select(F.inline("hosts"), "total_rows").where(
-        host.isNotNull() & (F.col("estimated_rows") / F.col("total_rows") >= share)
+    overall = buckets.agg(*named(leaders=F.flatten(F.collect_list("leaders")), rows=F.sum("rows")))
+    likely = F.filter("leaders", lambda leader: leader["count"] * count >= F.col("rows"))
+    candidates, total = overall.select(likely["item"], "rows").first()
+    return (
+        hosts.where(F.col("host_id").isin(candidates))
+        .groupBy("host_id")
+        .agg(*named(estimated_rows=F.count("*"), total_rows=F.lit(total).cast("bigint")))
+        .where(F.col("estimated_rows") / F.col("total_rows") >= share)
     )

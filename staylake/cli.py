@@ -35,7 +35,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 def _monthly(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the waiting monthly files in order, updating every layer after each."""
     warehouse = Warehouse(spark, options.warehouse)
-    log = run_monthly(warehouse, options.landing, options.bootstrap, options.fatal_tests)
+    log = run_monthly(warehouse, options.landing, options.bootstrap, options.fatal_tests, options.catch_up)
     log.orderBy("raw_rows").show(_SHOWN_ROWS)
 
 
@@ -95,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     monthly = command("monthly", _monthly, "landing", "warehouse")
     monthly.add_argument("--bootstrap", action="store_true", help="empty the warehouse first")
     monthly.add_argument("--fatal-tests", action="store_true", help="stop at a failed table test")
+    monthly.add_argument("--catch-up", action="store_true", help="build once for all waiting files")
 
     follow = command("follow", _follow, "inbox", "warehouse")
     follow.add_argument("--interval", help="keep running, and look this often, as in '10 minutes'")

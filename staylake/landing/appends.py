@@ -1,5 +1,6 @@
 """Raw tables of fixed columns, to which every accepted delivery is added."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from staylake.session import concurrently
 from staylake.sources.raw import LISTING_COLUMNS, SUBURB_COLUMNS
 from staylake.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 DELIVERED_LISTINGS = "delivered_listings"
 DELIVERED_SUBURBS = "delivered_suburbs"
 
@@ -44,26 +47,28 @@ def append_suburb_files(store: TableStore, files: DataFrame) -> DataFrame:
 
 def refused_files(store: TableStore, table: str) -> DataFrame:
     """The deliveries that were offered to `table` and added nothing to it, with the reason."""
-    return store.read(_log_of(table)).where(F.col("status") != "accepted")
+    return store.read(_ledger_of(table)).where(F.col("status") != "accepted")
 
 
-def _log_of(table: str) -> str:
-    return f"{table}_log"
+def _ledger_of(table: str) -> str:
+    return f"{table}_ledger"
 
 
 def _append(
     store: TableStore, table: str, files: DataFrame, records: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Append rows and log their deliveries in one commit, so that none is ever loaded twice."""
-    log, part = _log_of(table), f"load-{store.version + 1}"
+    """Append rows and list their deliveries in one commit, so that none is ever loaded twice."""
+    ledger, part = _ledger_of(table), f"load-{store.version + 1}"
     with store.transaction():
         if table not in store or store.read(table, []).dtypes != records(files).dtypes:
-            store.drop(log)
-        if log in store:
-            files = files.join(store.read(log), "delivery_id", "left_anti")
+            store.drop(ledger)
+        if ledger in store:
+            files = files.join(store.read(ledger), "delivery_id", "left_anti")
         concurrently(
             store.spark,
             lambda: append_fixed(store, table, records(files), part),
-            lambda: store.append(log, validation_report(files), part),
+            lambda: store.append(ledger, validation_report(files), part),
         )
+    if refused := refused_files(store, table).count():
+        log.warning("%d deliveries to %s were refused; see %s", refused, table, ledger)
     return store.read(table)

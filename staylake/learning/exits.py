@@ -1,15 +1,15 @@
 """Which listings are likely to be gone next month: a logistic regression on how they look now."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.columns import named
 from staylake.functions.keys import place_key
-from staylake.models.listings import dated, fact_month
+from staylake.learning.training import fit_hashed, weighted_cells
+from staylake.models.listings import by_listing_month
 
 _HASH_SLOTS = 2**12
 
@@ -22,7 +22,7 @@ def exit_examples(clean: DataFrame) -> DataFrame:
 
     In the latest month every listing seems to exit, since nothing is known of the next.
     """
-    months = dated(clean).groupBy("listing_id", fact_month().alias("fact_month")).agg(
+    months = by_listing_month(clean).agg(
         *named(
             active=F.bool_or("has_availability"),
             superhost=F.bool_or("host_is_superhost"),
@@ -55,19 +55,20 @@ def _inputs() -> dict[str, Column]:
         "rating_gap": F.least(F.greatest(100 - rating, F.lit(0)), F.lit(40)) / 10,
         "log_reviews": F.log1p(reviews),
     }
-    inputs = {name: value.cast("double") for name, value in numbers.items()}
+    # In steps of a tenth, so that few combinations occur.
+    inputs = {name: F.rint(value.cast("double") * 10) / 10 for name, value in numbers.items()}
     return inputs | {"room": place_key(F.col("room_type"))}
 
 
 def fit_exits(training: DataFrame) -> PipelineModel:
     """Fit the model to examples whose outcome is known."""
     inputs = _inputs()
-    labelled = training.select(*named(**inputs, label=F.col("exited").cast("double")))
-    if labelled.isEmpty():
-        raise ValueError("there are no months with known outcomes to learn from")
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASH_SLOTS)
-    regression = LogisticRegression(family="binomial", regParam=1e-4, standardization=False, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(labelled)
+    outcome = F.col("exited").cast("double")
+    cells = weighted_cells(training, inputs | {"outcome": outcome}, F.max(outcome), [0.0, 1.0])
+    regression = LogisticRegression(
+        family="binomial", weightCol="weight", regParam=1e-4, standardization=False, tol=1e-4
+    )
+    return fit_hashed(cells, list(inputs), _HASH_SLOTS, regression)
 
 
 def score_exits(model: PipelineModel, examples: DataFrame) -> DataFrame:

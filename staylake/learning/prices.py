@@ -1,21 +1,22 @@
 """The nightly price to expect of a listing, from where and what it is.
 
 Place, kind, size, rating and season each scale the price by a factor, so the model is a ridge
-regression on its logarithm. Categories are hashed rather than indexed: the model has a fixed size
-however many spellings occur, and an unseen or missing value simply has no effect.
+regression on its logarithm.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
+import math
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.columns import named
 from staylake.functions.keys import place_key
-from staylake.sources.scratch import materialize
+from staylake.learning.training import fit_hashed, weighted_cells
 
 _HASH_SLOTS = 2**15
+_PRICE_WITHOUT_DATA = 100
 
 # A value seen in this many listing-months keeps half of the effect that it seems to have.
 _PRIOR_LISTING_MONTHS = 10
@@ -45,28 +46,17 @@ def is_held_out() -> Column:
 
 
 def fit_prices(training: DataFrame) -> PipelineModel:
-    """Fit the model to priced listing-months.
-
-    Rows with equal inputs are merged into one weighted row first. The fit is the same, and its
-    passes run over a table that hardly grows with the number of listings.
-    """
+    """Fit the model to priced listing-months."""
     inputs = _inputs()
-    cells = training.groupBy(*named(**inputs)).agg(
-        *named(label=F.avg(F.ln("avg_price")), weight=F.count("*"))
-    )
-    cells = materialize(cells, "price-cells")
-    rows = cells.agg(F.sum("weight")).first()[0]
-    if not rows:
-        raise ValueError("there are no priced listing-months to learn from")
+    cells = weighted_cells(training, inputs, F.avg(F.ln("avg_price")), [math.log(_PRICE_WITHOUT_DATA)])
     regression = LinearRegression(
         weightCol="weight",
-        regParam=_PRIOR_LISTING_MONTHS / rows,
+        regParam=_PRIOR_LISTING_MONTHS / cells.agg(F.sum("weight")).first()[0],
         standardization=False,
         solver="l-bfgs",
-        tol=1e-4,
+        maxIter=15,
     )
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASH_SLOTS)
-    return Pipeline(stages=[hasher, regression]).fit(cells)
+    return fit_hashed(cells, list(inputs), _HASH_SLOTS, regression)
 
 
 def predict_prices(model: PipelineModel, listing_months: DataFrame) -> DataFrame:

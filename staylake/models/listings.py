@@ -2,10 +2,10 @@
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from staylake.functions.columns import named
+from staylake.functions.columns import evaluated_once, named
 from staylake.functions.months import file_month, in_load_order, is_monthly_file
 from staylake.functions.parsing import (
     parse_date,
@@ -76,9 +76,13 @@ def monthly_files(extracts: DataFrame) -> list[str]:
 
 def typed_rows(extracts: DataFrame) -> DataFrame:
     """Typed rows that name a listing, duplicates included. `loaded_in` is their file's month."""
+    rows = monthly_rows(extracts)
+    # Nearly every reader filters on the key, and each such filter would parse it anew.
+    for name in OBSERVATION_KEY:
+        rows = rows.withColumn(name, evaluated_once(typed_columns()[name]))
+    columns = typed_columns() | {name: F.col(name) for name in OBSERVATION_KEY}
     loaded_in = file_month(F.col("source_file"))
-    typed = monthly_rows(extracts).select(*named(**typed_columns(), loaded_in=loaded_in))
-    return typed.where(F.col("listing_id").isNotNull())
+    return rows.where("listing_id IS NOT NULL").select(*named(**columns, loaded_in=loaded_in))
 
 
 def dated(rows: DataFrame) -> DataFrame:
@@ -114,7 +118,7 @@ def revisions(file_rows: DataFrame) -> DataFrame:
         .orderBy(*_preference(), "loaded_in")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    # With a listing's rows side by side, they compress well and later roll up before the shuffle.
+    # A listing has one row per day and file at most. Kept together, its rows compress well.
     ranked = file_rows.repartition("listing_id").withColumn(
         "superseded_in", F.min("loaded_in").over(better_rows)
     )
@@ -152,17 +156,23 @@ def fact_month() -> Column:
     return F.trunc("scraped_date", "month")
 
 
+def by_listing_month(clean: DataFrame) -> GroupedData:
+    """The dated observations, grouped by `listing_id` and `fact_month`.
+
+    A cleaned listing has one row per day at most, so none is hot and there is little to combine
+    ahead of the shuffle. Shuffling by listing alone serves later steps per listing as well.
+    """
+    by_listing = dated(clean).repartition("listing_id")
+    return by_listing.groupBy("listing_id", fact_month().alias("fact_month"))
+
+
 def listing_months(clean: DataFrame) -> DataFrame:
     """One row per listing and month, with its measures and what it is to be filed under.
 
     `anchor_ts`, the month's first observation, is the time at which dimensions are looked up.
     """
-    return (
-        dated(clean)
-        .groupBy("listing_id", fact_month().alias("fact_month"))
-        .agg(
-            F.min("updated_at").alias("anchor_ts"),
-            *measure_columns(),
-            *(F.max(name).alias(name) for name in DESCRIPTORS),
-        )
+    return by_listing_month(clean).agg(
+        F.min("updated_at").alias("anchor_ts"),
+        *measure_columns(),
+        *(F.max(name).alias(name) for name in DESCRIPTORS),
     )

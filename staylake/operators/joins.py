@@ -11,18 +11,23 @@ from staylake.sources.files import input_sizes
 
 BROADCAST_LIMIT_SETTING = "spark.staylake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+BROADCAST_ROW_LIMIT = 2_000_000
 
+_COUNT_ROWS_ABOVE = 1024 * 1024
 _SLICES_PER_PARTITION = 4
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether the files behind a stored table, or a projection of one, are within the limit."""
+    """Whether a stored table, or some of its rows and columns, is small enough to broadcast."""
     limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     total = 0
     for size in input_sizes(stored):
         total += size
         if total > limit:
             return False
+    if total > _COUNT_ROWS_ABOVE:
+        # Parquet can pack very many rows into few bytes.
+        return stored.count() <= BROADCAST_ROW_LIMIT
     # Without files there is nothing to vouch for the size.
     return total > 0
 

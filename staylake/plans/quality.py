@@ -88,8 +88,10 @@ def signal_failures(results: DataFrame, fatal: bool) -> None:
     failed = results.where(~F.col("passed")).drop("passed").collect()
     if failed and fatal:
         raise QualityError(failed)
-    for row in failed:
-        log.warning("failed: %s", row.asDict())
+    if failed:
+        log.warning("FAILED: %s", QualityError(failed))
+    else:
+        log.info("PASSED")
 
 
 def record_tests(

@@ -16,8 +16,10 @@ from staylake.models import census, geography, listings
 from staylake.models.dimensions import DIMENSIONS, HOST, Dimension, history, latest_state
 from staylake.models.fact import FACT, published, wide_fact
 from staylake.models.marts import MARTS, Mart
+from staylake.operators.checks import offending_rows
 from staylake.plans.quality import (
     MINIMUM_ROWS,
+    SUITE,
     TESTED_TABLES,
     gate_row_counts,
     record_tests,
@@ -162,6 +164,12 @@ class Warehouse:
         """Run and record the whole test suite."""
         return record_tests(self.store, self.tables(), build, fatal)
 
+    def offending_rows(self, table: str, column: str, test: str) -> DataFrame:
+        """The rows behind the failures of one test of the suite, named as in its results."""
+        declared = {(check.table, check.column, check.test): check for check in SUITE}
+        check = declared[table, column, test]
+        return offending_rows(check, self.tables(check.tables))
+
     def count_rows(self, raw: DataFrame, fatal: bool = False, **minimums: int) -> DataFrame:
         """Count and record the rows of the `raw` listings and the main tables, against their gates."""
         modelled = self.tables(name for name in MINIMUM_ROWS if name != "raw_listings")

@@ -1,12 +1,14 @@
 """Other ways of keeping and reading the history of hosts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from staylake.analytics import hosts
 from staylake.models import listings
 from staylake.models.dimensions import HOST, history
 from staylake.operators.history import merge_unchanged
-from staylake.plans.snapshots import merge_host_snapshots
+from staylake.plans.snapshots import merge_host_snapshots, start_of_next_month
 from staylake.plans.star import Star
 from staylake.sources.raw import read_extracts
 from staylake.sources.store import TableStore
@@ -17,9 +19,14 @@ def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history(HOST, listings.revisions(file_rows))
 
 
-def host_history_hard_deletes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Host history with each monthly file as a full snapshot, closing hosts that are missing."""
-    return merge_host_snapshots(TableStore(spark, output), read_extracts(spark, data_dir))
+def host_history_hard_deletes(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: Callable[[Column], Column] = start_of_next_month,
+) -> DataFrame:
+    """Host history with each monthly file as a full snapshot, closing missing hosts at `run_time`."""
+    return merge_host_snapshots(TableStore(spark, output), read_extracts(spark, data_dir), run_time)
 
 
 def host_history_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ class Files:
     """The file systems that a session can reach."""
 
     def __init__(self, spark: SparkSession):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def _locate(self, location: str):

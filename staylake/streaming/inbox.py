@@ -1,5 +1,6 @@
 """The source that all streams share: a folder into which Parquet files of raw rows are moved."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -49,10 +50,13 @@ class Inbox:
             with store.transaction():
                 apply(batch, batch_id)
 
+        # Noted in the store, so that resetting the store also starts its streams afresh.
+        with store.transaction():
+            progress = store.notes.setdefault(f"stream {name}", f"streams/{name}-{uuid.uuid4().hex}")
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{store.root}/streams/{name}")
+            .option("checkpointLocation", f"{store.root}/{progress}")
             .trigger(**trigger)
             .foreachBatch(commit)
             .start()

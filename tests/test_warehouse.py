@@ -100,6 +100,18 @@ def test_the_monthly_job_loads_in_month_order_tests_logs_and_archives(spark, lan
     assert reopen().store.version == version
 
 
+def test_a_bootstrap_without_monthly_files_leaves_empty_tables(landing, reopen):
+    assert run_monthly(reopen(), str(landing), bootstrap=True).isEmpty()
+    assert reopen().table(FACT).isEmpty() and reopen().table("mart_host_lga").isEmpty()
+
+
+def test_catching_up_takes_one_build_but_keeps_a_version_per_file(landing, reopen):
+    deliver_listings(landing, *(seen(1, day) for day in (MAY, DECEMBER, JANUARY)))
+    log = run_monthly(reopen(), str(landing), bootstrap=True, catch_up=True)
+    assert shown(log) == ["01_2021.csv|3|3|3|3|3|3|3000.00"]
+    assert waiting(landing) == []
+
+
 @pytest.mark.parametrize(
     ("owner", "step"), [(Warehouse, "test"), (raw_layer.LandingFolder, "archive")]
 )
