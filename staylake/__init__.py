@@ -1,3 +1,3 @@
-"""A short-stay rental warehouse on Spark: monthly CSV extracts in, histories, facts and marts out."""
+"""A short-stay rental warehouse on Spark: monthly extracts in; histories, facts and marts out."""
 
 __version__ = "0.1.0"

@@ -1 +1 @@
-"""Questions asked of the warehouse. A `fact` here is the wide fact, cut to the months of interest."""
+"""Questions asked of the warehouse. A `fact` here is the wide fact of the months of interest."""

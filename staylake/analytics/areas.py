@@ -76,25 +76,25 @@ def compare_extremes(
             "rev_per_active_listing",
         )
     )
-    with_ages = join_census(extremes, age_shares(population).drop("lga_number"), "left")
-    return join_census(with_ages, as_numbers(medians, "median_age", "avg_household_size"), "left")
+    with_ages = join_census(extremes, age_shares(population).drop("lga_number"))
+    return join_census(with_ages, as_numbers(medians, "median_age", "avg_household_size"))
 
 
 def correlate_age_with_yield(fact: DataFrame, medians: DataFrame) -> DataFrame:
-    """Pearson's r between an area's median age and its neighbourhoods' revenue per active listing."""
+    """Pearson's r of an area's median age and its neighbourhoods' revenue per active listing."""
     yields = (
         fact.dropna(subset=["listing_neighbourhood", "listing_lga_code"])
         .groupBy("listing_neighbourhood", F.col("listing_lga_code").alias("lga_code"))
         .agg(_yield().cast("double").alias("yield"))
     )
-    return join_census(yields, as_numbers(medians, "median_age"), "inner").agg(
+    return join_census(yields, as_numbers(medians, "median_age"), keep_unmatched=False).agg(
         correlation(F.col("median_age"), F.col("yield")).alias("correlation_coefficient"),
         F.count("*").alias("data_points"),
     )
 
 
 def best_configurations(fact: DataFrame, count: int = 5) -> DataFrame:
-    """The configuration with most stays in each of the neighbourhoods that earn most per listing."""
+    """The configuration with most stays in each of the neighbourhoods with the best yield."""
     place, configuration = "listing_neighbourhood", PROPERTY.attributes
     per_listing = materialize(
         fact.where(F.col(place).isNotNull())
@@ -131,8 +131,8 @@ def supply_per_resident(
     )
     typical = ["median_age", "median_weekly_household_income", "median_weekly_rent"]
     rows = areas.select("lga_code", "lga_name").join(supply, "lga_code", "left").fillna(0)
-    rows = join_census(rows, one_per_area(as_numbers(population, "total_population_person")), "left")
-    rows = join_census(rows, one_per_area(as_numbers(medians, *typical)), "left")
+    rows = join_census(rows, one_per_area(as_numbers(population, "total_population_person")))
+    rows = join_census(rows, one_per_area(as_numbers(medians, *typical)))
     residents = F.col("total_population_person")
     return rows.select(
         "lga_code",
@@ -151,7 +151,11 @@ def revenue_flows(strict_fact: DataFrame) -> DataFrame:
     flows = (
         strict_fact.where(F.col("active_flag") & F.col("listing_lga_code").isNotNull())
         .groupBy("listing_lga_code", or_unknown("host_lga_code").alias("host_lga_code"))
-        .agg(*named(active_listings=active_listings(), revenue=money_total_or_zero("revenue_active")))
+        .agg(
+            *named(active_listings=active_listings(), revenue=money_total_or_zero("revenue_active"))
+        )
     )
     area_total = F.sum("revenue").over(Window.partitionBy("listing_lga_code"))
-    return flows.withColumn("revenue_share", percentage(F.col("revenue"), area_total, "decimal(18,2)"))
+    return flows.withColumn(
+        "revenue_share", percentage(F.col("revenue"), area_total, "decimal(18,2)")
+    )

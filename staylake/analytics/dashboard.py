@@ -81,7 +81,9 @@ ESTIMATED_REVENUE = Card(
     (),
     "try_cast(sum(revenue_active) AS decimal(20,2)) AS estimated_revenue",
 )
-ACTIVE_TREND = Card("card_active_trend", FACT, ("fact_month",), ACTIVE_LISTINGS.value, "active_flag")
+ACTIVE_TREND = Card(
+    "card_active_trend", FACT, ("fact_month",), ACTIVE_LISTINGS.value, "active_flag"
+)
 NEIGHBOURHOOD_REVENUE = Card(
     "card_neighbourhood_revenue",
     NEIGHBOURHOOD_MART.name,
@@ -134,7 +136,9 @@ CARDS = (
 )
 
 
-def fact_rows(fact: DataFrame, filters: Filters = NO_FILTERS, active: bool | None = True) -> DataFrame:
+def fact_rows(
+    fact: DataFrame, filters: Filters = NO_FILTERS, active: bool | None = True
+) -> DataFrame:
     """The table card: the fact rows that pass the filters and are `active`, or not, or either."""
     rows = filters.apply(fact)
     return published(rows if active is None else rows.where(F.col("active_flag") == active))

@@ -40,7 +40,10 @@ def concentration(fact: DataFrame, per_version: bool) -> DataFrame:
         F.when(one_area, CONCENTRATED).otherwise(DISTRIBUTED).alias("distribution_type"),
     )
     counts = hosts.where("has_several").agg(
-        *(F.count_if(F.col("distribution_type") == t).alias(t) for t in (CONCENTRATED, DISTRIBUTED)),
+        *(
+            F.count_if(F.col("distribution_type") == t).alias(t)
+            for t in (CONCENTRATED, DISTRIBUTED)
+        ),
         F.count("*").alias("all_hosts"),
     )
     return (
@@ -63,13 +66,11 @@ def mortgage_coverage(fact: DataFrame, medians: DataFrame, per_version: bool) ->
             lga_name=F.max("listing_lga_name"),
         )
     )
-    # Hosts of an area with equal revenue travel as one row, which thins out a dominant area.
-    earners = hosts.where("has_one").groupBy("lga_code", "lga_name", "revenue").count()
     repayments = as_numbers(medians, "median_mortgage_repay_monthly", data_type="decimal(34,10)")
     covers = F.col("revenue") >= F.col("median_mortgage_repay_monthly") * REPAYMENTS_PER_YEAR
-    total, covering = F.sum("count"), F.sum(F.when(covers, F.col("count")).otherwise(0))
+    total, covering = F.count("*"), F.count_if(covers)
     return (
-        join_census(earners, repayments, "inner")
+        join_census(hosts.where("has_one"), repayments, keep_unmatched=False)
         .groupBy("lga_name")
         .agg(
             *named(

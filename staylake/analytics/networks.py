@@ -28,11 +28,12 @@ def transfer_groups(clean: DataFrame) -> DataFrame:
         .groupBy("host_id")
         .agg(F.sum("listings").alias("listings"))
     )
-    members = materialize(lookup_join(hosts, labels, {"node": F.col("host_id")}, ["host_id"]), "hosts")
-    groups = members.dropna().groupBy("label").agg(
-        *named(smallest=F.min("host_id"), hosts=F.count("*"), all_listings=F.sum("listings"))
-    )
-    grouped = lookup_join(members, materialize(groups, "groups"), {"label": F.col("label")}, ["host_id"])
+    labelled = lookup_join(hosts, labels, {"node": F.col("host_id")}, ["host_id"])
+    members = materialize(labelled, "hosts")
+    totals = named(smallest=F.min("host_id"), hosts=F.count("*"), all_listings=F.sum("listings"))
+    # Most hosts have no link, and so no label; each is a group of its own.
+    groups = materialize(members.dropna().groupBy("label").agg(*totals), "groups")
+    grouped = lookup_join(members, groups, {"label": F.col("label")}, ["host_id"])
     return grouped.select(
         "host_id",
         *named(

@@ -36,7 +36,9 @@ def supply_summaries(listing_months: DataFrame) -> DataFrame:
     )
 
 
-def estimate_supply(summaries: DataFrame, first: date = date.min, last: date = date.max) -> DataFrame:
+def estimate_supply(
+    summaries: DataFrame, first: date = date.min, last: date = date.max
+) -> DataFrame:
     """Distinct listings and hosts in the months from `first` to `last`, with all roll-ups.
 
     A null neighbourhood or month stands for all of them.

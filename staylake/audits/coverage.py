@@ -31,12 +31,18 @@ def coverage_gaps(
     bare_areas = codes.join(bridge_suburbs(codes, suburbs), "lga_code", "left_anti")
     gaps = [
         issue("area_without_suburb", bare_areas, "lga_code"),
-        issue("unknown_area_name", keyed(suburbs).join(keyed(codes), "area", "left_anti"), "lga_name"),
+        issue(
+            "unknown_area_name", keyed(suburbs).join(keyed(codes), "area", "left_anti"), "lga_name"
+        ),
     ]
     areas = numbered(codes)
     for census in map(numbered, (population, medians)):
-        gaps.append(issue("area_without_census", areas.join(census, "number", "left_anti"), "lga_code"))
-        gaps.append(issue("census_without_area", census.join(areas, "number", "left_anti"), "lga_code"))
+        gaps.append(
+            issue("area_without_census", areas.join(census, "number", "left_anti"), "lga_code")
+        )
+        gaps.append(
+            issue("census_without_area", census.join(areas, "number", "left_anti"), "lga_code")
+        )
     in_lists = reduce(DataFrame.unionByName, gaps).dropna().distinct()
 
     place_issue = F.when(F.count("lga_code") == 0, "unmapped_place").when(

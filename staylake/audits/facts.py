@@ -70,7 +70,9 @@ def unresolved_reasons(
             F.collect_list(F.struct("valid_from", "valid_to")).alias("spans"),
         )
         anchor = F.col("anchor_ts")
-        covered = F.exists("spans", lambda span: is_valid_at(anchor, span.valid_from, span.valid_to))
+        covered = F.exists(
+            "spans", lambda span: is_valid_at(anchor, span.valid_from, span.valid_to)
+        )
         reason = (
             F.when(reduce(or_, map(F.isnull, keys)), "missing_value")
             .when(F.col("spans").isNull(), "never_recorded")
@@ -154,7 +156,7 @@ def restatements(revisions: DataFrame) -> DataFrame:
 
 
 def corrections(revisions: DataFrame) -> DataFrame:
-    """Each time that a later file replaced a cleaned observation, and which columns that changed."""
+    """Each time that a later file replaced a cleaned observation, and the columns it changed."""
     columns = [name for name in listings.typed_columns() if name not in listings.OBSERVATION_KEY]
     in_order = Window.partitionBy(*listings.OBSERVATION_KEY).orderBy("loaded_in")
     paired = revisions.withColumn("successor", F.lead(F.struct(*columns)).over(in_order))

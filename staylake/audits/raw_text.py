@@ -31,10 +31,15 @@ def bad_cell_tests() -> dict[str, Column]:
     """
     claims = {
         **{name: F.trim(name) != "" for name in ("listing_id", "host_id")},
-        **{name: parsing.date_layout(F.col(name)) != "other" for name in ("scraped_date", "host_since")},
+        **{
+            name: parsing.date_layout(F.col(name)) != "other"
+            for name in ("scraped_date", "host_since")
+        },
         **{
             name: F.col(name) != parsing.MISSING_MARKER
-            for name in ("accommodates", "availability_30", "number_of_reviews", "review_scores_rating")
+            for name in (
+                "accommodates", "availability_30", "number_of_reviews", "review_scores_rating"
+            )
         },
         "price": parsing.amount_characters(F.col("price")).isNotNull(),
     }
@@ -139,17 +144,20 @@ def fill_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_observations(extracts: DataFrame) -> DataFrame:
-    """The listing-days that came more than once. One variant means plain repeats, more a conflict."""
+    """The listing-days that came more than once. More than one variant means a conflict."""
     typed = typed_rows(extracts)
     # A struct, since two of them match even where both dates are null.
     listing_day = F.struct(*OBSERVATION_KEY)
     counts = typed.groupBy(*OBSERVATION_KEY).count().where("count > 1")
-    repeated = materialize(counts.select(*named(day=listing_day, row_count=F.col("count"))), "repeats")
+    repeated = materialize(
+        counts.select(*named(day=listing_day, row_count=F.col("count"))), "repeats"
+    )
     if not fits_broadcast(repeated):
         # Identical copies cannot be spread by salting, so merge them ahead of the join's shuffle.
         typed = typed.distinct()
     # Repeats are rare, so they are picked out before the costly distinct counts.
-    copies = lookup_join(typed, repeated, {"day": listing_day}, typed.columns).where("row_count > 1")
+    counted = lookup_join(typed, repeated, {"day": listing_day}, typed.columns)
+    copies = counted.where("row_count > 1")
     all_have_ids = F.every(F.col("scrape_id").isNotNull())
     return copies.groupBy(*OBSERVATION_KEY, "row_count").agg(
         *named(

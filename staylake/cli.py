@@ -35,7 +35,9 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 def _monthly(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the waiting monthly files in order, updating every layer after each."""
     warehouse = Warehouse(spark, options.warehouse)
-    log = run_monthly(warehouse, options.landing, options.bootstrap, options.fatal_tests, options.catch_up)
+    log = run_monthly(
+        warehouse, options.landing, options.bootstrap, options.fatal_tests, options.catch_up
+    )
     log.orderBy("raw_rows").show(_SHOWN_ROWS)
 
 
@@ -75,7 +77,9 @@ def _entry_point(name: str) -> Callable:
 def _minimum(text: str) -> tuple[str, int]:
     table, _, rows = text.partition("=")
     if table not in MINIMUM_ROWS or not rows.isdigit():
-        raise argparse.ArgumentTypeError(f"expected TABLE=ROWS for one of {', '.join(MINIMUM_ROWS)}")
+        raise argparse.ArgumentTypeError(
+            f"expected TABLE=ROWS for one of {', '.join(MINIMUM_ROWS)}"
+        )
     return table, int(rows)
 
 
@@ -101,7 +105,9 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--interval", help="keep running, and look this often, as in '10 minutes'")
 
     check = command("check", _check, "warehouse")
-    check.add_argument("--minimum", type=_minimum, action="append", default=[], metavar="TABLE=ROWS")
+    check.add_argument(
+        "--minimum", type=_minimum, action="append", default=[], metavar="TABLE=ROWS"
+    )
 
     query = command("query", _query)
     query.add_argument("name", type=_entry_point, help="module and function in staylake.queries")

@@ -25,6 +25,11 @@ def file_month(name: Column) -> Column:
     return F.concat(F.substring(name, 4, 4), F.lit("-"), F.substring(name, 1, 2)).try_cast("date")
 
 
+def file_months(names: Iterable[str]) -> list[Column]:
+    """As `file_month`, for names that are known in advance."""
+    return [F.expr(f"DATE '{name[3:7]}-{name[:2]}-01'") for name in names]
+
+
 def in_load_order(names: Iterable[str]) -> list[str]:
     """The distinct monthly extracts among `names`, oldest first."""
     monthly = {name for name in names if re.fullmatch(MONTHLY_FILE, name)}

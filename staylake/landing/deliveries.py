@@ -42,7 +42,7 @@ def waiting_extracts(files: DataFrame, baseline: str = BASELINE_FILE) -> DataFra
 
 
 def _split(files: DataFrame) -> DataFrame:
-    """Replace `content` by the `header` text, the data `records`, and the width expected of them."""
+    """Replace `content` by the `header` text, the data `records`, and their expected width."""
     lines = F.col("lines")
     header_cells = F.coalesce(csv_text.cell_count(F.get(lines, 0)), F.lit(0))
     expected = (

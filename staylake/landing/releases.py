@@ -7,7 +7,7 @@ from staylake.functions.columns import named
 from staylake.landing.deliveries import ARRIVAL, accepted, data_records
 from staylake.landing.progress import after_stored, last_per_feed
 from staylake.models.geography import areas_valid_from
-from staylake.operators.sequences import with_nearest
+from staylake.operators.sequences import OrderedRows
 from staylake.plans.warehouse import store_versions
 from staylake.session import concurrently
 from staylake.sources.raw import AREA_COLUMNS
@@ -29,9 +29,11 @@ def merge_releases(store: TableStore, files: DataFrame) -> DataFrame:
     lists = accepted(files, "lga_codes").where(F.col("header_cells") == len(AREA_COLUMNS))
     releases = after_stored(store, LAST_RELEASES, lists.select("feed_id", *ARRIVAL, "records"))
     releases = materialize(releases, "releases")
-    versions = _versions(materialize(_changes(releases), "area-changes"))
+    versions = _versions(_changes(releases))
     if AREA_HISTORY in store:
-        versions = _continue(versions, store.read(AREA_HISTORY, ["open"]), store.read(LAST_RELEASES))
+        versions = _continue(
+            versions, store.read(AREA_HISTORY, ["open"]), store.read(LAST_RELEASES)
+        )
     with store.transaction():
         concurrently(
             store.spark,
@@ -47,10 +49,13 @@ def _changes(releases: DataFrame) -> DataFrame:
     Each listed code is expected in the next release. Where that comes true, the two cancel out.
     """
     this = F.struct(*ARRIVAL)
-    linked = with_nearest(releases, "next", this, ["feed_id"], ARRIVAL, later=True)
-    mentions = data_records(linked, "feed_id", *ARRIVAL, "next").select(
+    linked = OrderedRows.of(releases, ["feed_id"], ARRIVAL).with_nearest("next", this, later=True)
+    mentions = data_records(linked.rows, "feed_id", *ARRIVAL, "next").select(
         "feed_id",
-        *(F.nullif(F.get("cells", i), F.lit("")).alias(name) for i, name in enumerate(AREA_COLUMNS)),
+        *(
+            F.nullif(F.get("cells", i), F.lit("")).alias(name)
+            for i, name in enumerate(AREA_COLUMNS)
+        ),
         F.posexplode(F.array(this, "next")).alias("releases_ahead", "release"),
     )
     listed = F.col("releases_ahead") == 0
@@ -69,8 +74,9 @@ def _changes(releases: DataFrame) -> DataFrame:
 
 
 def _versions(changes: DataFrame) -> DataFrame:
-    ended = with_nearest(changes, "valid_to", F.col("arrived_at"), _AREA, ARRIVAL, later=True)
-    return ended.where("appears").select(
+    in_order = OrderedRows.of(changes, _AREA, ARRIVAL)
+    ended = in_order.with_nearest("valid_to", F.col("arrived_at"), later=True)
+    return ended.rows.where("appears").select(
         *_AREA,
         F.col("delivery_id").alias("opened_by"),
         "lga_name",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from staylake.functions.columns import named
 from staylake.landing.deliveries import ARRIVAL, accepted, data_records, with_column_names
 from staylake.landing.progress import after_stored, last_per_feed
-from staylake.operators.sequences import with_nearest
+from staylake.operators.sequences import OrderedRows
 from staylake.sources.scratch import materialize
 from staylake.sources.store import TableStore
 
@@ -26,12 +26,16 @@ def _with_table_names(headers: DataFrame) -> DataFrame:
     A header as wide as the table leaves the old names in place; any other replaces them.
     """
     width, width_before = F.size("names"), F.col("width_before")
-    rows = with_nearest(materialize(headers, "headers"), "width_before", width, ["feed_id"], ARRIVAL)
     action = F.when(width_before.isNull(), "create").when(width_before == width, "keep")
-    rows = rows.withColumn("action", action.otherwise("rebuild"))
-    defined = F.when(F.col("action") != "keep", F.col("names"))
-    rows = with_nearest(rows, "names_before", defined, ["feed_id"], ARRIVAL)
-    return rows.withColumn("table_names", F.coalesce(defined, "names_before"))
+    defined = F.when(~width_before.eqNullSafe(width), F.col("names"))
+    feeds = (
+        OrderedRows.of(materialize(headers, "headers"), ["feed_id"], ARRIVAL)
+        .with_nearest("width_before", width)
+        .with_nearest("names_before", defined)
+    )
+    return feeds.rows.withColumns(
+        {"action": action.otherwise("rebuild"), "table_names": F.coalesce(defined, "names_before")}
+    )
 
 
 def schema_drift(files: DataFrame) -> DataFrame:
@@ -60,7 +64,9 @@ def replace_feed_tables(store: TableStore, files: DataFrame) -> DataFrame:
         cells = _cells(files.join(current, "delivery_id"))
         if FEED_CELLS in store:
             unchanged = current.join(files, "delivery_id", "left_anti")
-            cells = cells.unionByName(store.read(FEED_CELLS).join(unchanged, "delivery_id", "left_semi"))
+            cells = cells.unionByName(
+                store.read(FEED_CELLS).join(unchanged, "delivery_id", "left_semi")
+            )
         store.replace(FEED_CELLS, cells)
     return store.read(FEED_CELLS)
 

@@ -37,9 +37,13 @@ def exit_examples(clean: DataFrame) -> DataFrame:
     return months.withColumns(
         {
             # A cell that is unreadable this month was usually readable in an earlier one.
-            **{name: F.last(name, True).over(so_far) for name in ("rating", "reviews", "room_type")},
+            **{
+                name: F.last(name, True).over(so_far) for name in ("rating", "reviews", "room_type")
+            },
             "active_share": F.avg(F.col("active").cast("int")).over(so_far),
-            "exited": ~F.lead("fact_month").over(in_order).eqNullSafe(F.add_months("fact_month", 1)),
+            "exited": ~F.lead("fact_month").over(in_order).eqNullSafe(
+                F.add_months("fact_month", 1)
+            ),
         }
     )
 

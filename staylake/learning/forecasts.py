@@ -33,17 +33,22 @@ def forecast(
         # A series has one point per month.
         return F.sort_array(F.collect_list(F.when(F.col(measure).isNotNull(), point)))
 
-    series = monthly.groupBy(*keys).agg(*(points(name).alias(name) for name in measures))
-    fitted = series.select(*keys, *(_best_fit(F.col(name)).alias(name) for name in measures))
+    series = monthly.groupBy(*keys).agg(
+        *named(months_seen=F.count("*"), last_seen=F.max(month)),
+        *(points(name).alias(name) for name in measures),
+    )
+    fitted = series.withColumns({name: _best_fit(F.col(name)) for name in measures})
     ahead = fitted.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    ahead = ahead.withColumn(month, F.add_months(monthly.agg(F.max(month)).scalar(), "months_ahead"))
+    ahead = ahead.withColumn(
+        month, F.add_months(monthly.agg(F.max(month)).scalar(), "months_ahead")
+    )
 
     results = {}
     for name in measures:
         fit = F.col(name)
         results[name] = F.greatest(_project(fit, number), F.lit(0.0))
         results[f"{name}_error"] = F.try_divide(fit["error"], fit["steps"])
-    return ahead.select(*keys, month, "months_ahead", *named(**results))
+    return ahead.select(*keys, month, "months_ahead", *named(**results), "months_seen", "last_seen")
 
 
 def _project(state: Column, month: Column) -> Column:

@@ -48,7 +48,9 @@ def is_held_out() -> Column:
 def fit_prices(training: DataFrame) -> PipelineModel:
     """Fit the model to priced listing-months."""
     inputs = _inputs()
-    cells = weighted_cells(training, inputs, F.avg(F.ln("avg_price")), [math.log(_PRICE_WITHOUT_DATA)])
+    cells = weighted_cells(
+        training, inputs, F.avg(F.ln("avg_price")), [math.log(_PRICE_WITHOUT_DATA)]
+    )
     regression = LinearRegression(
         weightCol="weight",
         regParam=_PRIOR_LISTING_MONTHS / cells.agg(F.sum("weight")).first()[0],

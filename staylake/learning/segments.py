@@ -1,11 +1,14 @@
 """Market segments among active listings: k-means on price, capacity and stays."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.columns import named
+from staylake.session import concurrently
 from staylake.sources.scratch import materialize
 
 Z_SCORES = ("z_price", "z_accommodates", "z_stays")
@@ -14,10 +17,13 @@ Z_SCORES = ("z_price", "z_accommodates", "z_stays")
 def standardise(listing_months: DataFrame) -> DataFrame:
     """The active listing-months with a price and a capacity, and their three `Z_SCORES`."""
     usable = listing_months.where("active_flag AND avg_price > 0 AND accommodates IS NOT NULL")
-    rows = materialize(
-        usable.select("listing_id", "avg_price", "accommodates", "total_stays_active"), "market"
-    )
-    values = dict(zip(Z_SCORES, [F.ln("avg_price"), F.col("accommodates"), F.col("total_stays_active")]))
+    columns = ["listing_id", "avg_price", "accommodates", "total_stays_active"]
+    rows = materialize(usable.select(*columns), "market")
+    values = {
+        "z_price": F.ln("avg_price"),
+        "z_accommodates": F.col("accommodates"),
+        "z_stays": F.col("total_stays_active"),
+    }
 
     def moments(value: Column) -> Column:
         return F.struct(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value)))
@@ -31,15 +37,23 @@ def standardise(listing_months: DataFrame) -> DataFrame:
     )
 
 
-def assign_segments(standardised: DataFrame, count: int = 8, seed: int = 1) -> DataFrame:
-    """Add each row's `segment`, from 0 to `count - 1`. Equal rows are fitted as one weighted point."""
+def assign_segments(standardised: DataFrame, count: int = 8, attempts: int = 3) -> DataFrame:
+    """Add each row's `segment`, counting from 0. Equal rows are fitted as one weighted point.
+
+    An unlucky start can spend segments on a few outliers, so the tightest of `attempts` is kept.
+    """
     features = array_to_vector(F.array(*Z_SCORES))
     points = materialize(standardised.groupBy(*Z_SCORES).count(), "points")
     if points.count() < 2:
         return standardised.withColumn("segment", F.lit(0))
-    k_means = KMeans(k=count, seed=seed, weightCol="count", predictionCol="segment", maxIter=50, tol=0.01)
-    model = k_means.fit(points.withColumn("features", features))
-    return model.transform(standardised.withColumn("features", features)).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=count, seed=seed, weightCol="count", maxIter=50, tol=0.02)
+        return k_means.setPredictionCol("segment").fit(points.withColumn("features", features))
+
+    models = concurrently(points.sparkSession, *(partial(fit, seed) for seed in range(attempts)))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(standardised.withColumn("features", features)).drop("features")
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:

@@ -20,11 +20,15 @@ def weighted_cells(
     them. Each `prior` label adds one row without inputs, so that there is always a fit.
     """
     cells = rows.groupBy(*named(**inputs)).agg(*named(label=label, weight=F.count("*")))
-    assumed = rows.sparkSession.tvf.explode(F.lit(list(prior))).selectExpr("col AS label", "1L AS weight")
+    assumed = rows.sparkSession.tvf.explode(F.lit(list(prior))).selectExpr(
+        "col AS label", "1L AS weight"
+    )
     return materialize(cells.unionByName(assumed, allowMissingColumns=True).fillna(0), "cells")
 
 
-def fit_hashed(cells: DataFrame, inputs: Sequence[str], slots: int, regression: Estimator) -> PipelineModel:
+def fit_hashed(
+    cells: DataFrame, inputs: Sequence[str], slots: int, regression: Estimator
+) -> PipelineModel:
     """Fit `regression` to the `inputs`, with each category hashed to one of `slots` features.
 
     So the model has a fixed size however many spellings occur, and takes unseen and missing values.

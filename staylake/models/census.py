@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions.keys import area_number
 from staylake.functions.parsing import parse_number
+from staylake.operators.joins import lookup_join
 
 # The census age bands for persons, by the age group in which they are reported.
 AGE_GROUPS = {
@@ -70,8 +71,9 @@ def as_numbers(table: DataFrame, *columns: str, data_type: str = "double") -> Da
     return table.select("lga_code", *(parse_number(F.col(c), data_type).alias(c) for c in columns))
 
 
-def join_census(rows: DataFrame, figures: DataFrame, how: str) -> DataFrame:
-    """Add census `figures` to the rows whose `lga_code` has the same number as theirs."""
+def join_census(rows: DataFrame, figures: DataFrame, keep_unmatched: bool = True) -> DataFrame:
+    """Add stored census `figures` to the rows whose `lga_code` has the same number as theirs."""
     number = area_number(F.col("lga_code"))
-    census = figures.withColumn("_area", number).drop("lga_code")
-    return rows.withColumn("_area", number).join(census, "_area", how).drop("_area")
+    census = figures.withColumn("number", number).withColumnRenamed("lga_code", "_census_code")
+    joined = lookup_join(rows, census, {"number": number}, rows.columns)
+    return (joined if keep_unmatched else joined.dropna(subset="_census_code")).drop("_census_code")

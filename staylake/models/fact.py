@@ -39,12 +39,20 @@ _AREA_COLUMNS = ("lga_dim_id", "lga_code", "lga_name")
 
 
 def wide_fact(
-    clean: DataFrame, gazetteer: DataFrame, histories: Mapping[Dimension, DataFrame]
+    clean: DataFrame,
+    gazetteer: DataFrame,
+    histories: Mapping[Dimension, DataFrame],
+    since: str | None = None,
 ) -> DataFrame:
     """The fact of the `clean` observations against a stored gazetteer and stored histories.
 
     Versions never overlap, so leaving a dimension out of `histories` only leaves out its columns.
+    With `since`, the first day of a month, earlier observations and versions are not read.
     """
+    if since:
+        clean = clean.where(F.col("scraped_date") >= since)
+        in_reach = F.col("valid_to").isNull() | (F.col("valid_to") > since)
+        histories = {d: versions.where(in_reach) for d, versions in histories.items()}
     dimensions = tuple(dimension for dimension in DIMENSIONS if dimension in histories)
     rows = listing_months(clean)
     for dimension in dimensions:

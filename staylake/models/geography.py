@@ -83,4 +83,6 @@ def locate_places(clean: DataFrame, stored_gazetteer: DataFrame) -> DataFrame:
         .groupBy("place")
         .agg(F.count("*").alias("observations"))
     )
-    return lookup_join(places, stored_gazetteer, {"place_key": place_key(F.col("place"))}, ["place"])
+    return lookup_join(
+        places, stored_gazetteer, {"place_key": place_key(F.col("place"))}, ["place"]
+    )

@@ -156,6 +156,12 @@ def fact_month() -> Column:
     return F.trunc("scraped_date", "month")
 
 
+def start_of_last_months(observations: DataFrame, months: int) -> str | None:
+    """The first day of the `months` calendar months that end with the latest one observed."""
+    start = F.add_months(F.trunc(F.max("scraped_date"), "month"), 1 - months)
+    return observations.agg(start.cast("string")).first()[0]
+
+
 def by_listing_month(clean: DataFrame) -> GroupedData:
     """The dated observations, grouped by `listing_id` and `fact_month`.
 

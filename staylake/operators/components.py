@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame, finish_at: int = FINISH_AT_EDGES) ->
 
     In each pass every node merges into whichever of itself and its neighbours has the smallest
     hash. With a new hash each time, that removes a fixed share of the nodes on average, so the
-    number of passes is logarithmic even for one long chain. The label is some node of the component.
+    number of passes is logarithmic even for one long chain. A label is one of its own nodes.
     """
     edges = _simple(edges)
     passes = []

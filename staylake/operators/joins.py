@@ -79,7 +79,9 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_rows = max(rows.count() / (partitions * _SLICES_PER_PARTITION), 1)
     counts = rows.groupBy(key_hash.alias("_key_hash")).count().where(F.col("count") > slice_rows)
-    return F.broadcast(counts.select("_key_hash", F.ceil(F.col("count") / slice_rows).alias("_slices")))
+    return F.broadcast(
+        counts.select("_key_hash", F.ceil(F.col("count") / slice_rows).alias("_slices"))
+    )
 
 
 def is_valid_at(time: Column, valid_from: Column, valid_to: Column) -> Column:

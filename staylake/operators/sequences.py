@@ -1,40 +1,48 @@
-"""Look along a key's rows in time order without bringing the whole key into one task."""
+"""Look along a key's rows in order, without bringing the whole key into one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylake.sources.scratch import materialize
 
-def with_nearest(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    keys: Sequence[str],
-    order: Sequence[str],
-    later: bool = False,
-) -> DataFrame:
-    """Add the nearest non-null `value` among the key's earlier rows, or its `later` ones.
-
-    `order` starts with a timestamp and must leave no ties; neither it nor the keys may be null.
-    Rows look around within their own minute first. What lies beyond it comes from a summary with
-    one row per key and minute, whose size the calendar bounds.
-    """
-    direction, outermost = (F.desc, F.min_by) if later else (F.asc, F.max_by)
-
-    def nearest(partition: Sequence[str], by: Sequence[str]) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*map(direction, by))
-        return F.last("_value", True).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-    minute = [*keys, "_minute"]
-    rows = rows.withColumns(
-        {"_minute": F.substring(F.col(order[0]).cast("string"), 1, 16), "_value": value}
-    )
-    position = F.when(F.col("_value").isNotNull(), F.struct(*order))
-    summary = rows.groupBy(*minute).agg(outermost("_value", position).alias("_value"))
-    beyond = summary.select(*minute, nearest(keys, ["_minute"]).alias("_beyond"))
-    return (
-        rows.join(beyond, minute)
-        .withColumn(name, F.coalesce(nearest(minute, order), "_beyond"))
-        .drop("_minute", "_value", "_beyond")
-    )
+
+@dataclass(frozen=True)
+class OrderedRows:
+    """Rows cut into consecutive slices of even size, so that a hot key runs over many of them."""
+
+    sliced: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedRows":
+        """Slice `rows`, reading them twice. Keys and `order` must have no nulls and no ties."""
+        ranges = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+        # Stored, since Spark would draw other bounds for the ranges each time.
+        return cls(materialize(ranges, "ordered"), keys, order)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.sliced.drop("_slice")
+
+    def with_nearest(self, name: str, value: Column, later: bool = False) -> "OrderedRows":
+        """Add the nearest non-null `value` among the key's earlier rows, or its `later` ones.
+
+        A row looks within its own slice first, then in a summary of one row per key and slice.
+        """
+        direction, outermost = (F.desc, F.min_by) if later else (F.asc, F.max_by)
+
+        def nearest(partition: Sequence[str], by: Sequence[str]) -> Column:
+            window = Window.partitionBy(*partition).orderBy(*map(direction, by))
+            return F.last("_value", True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+        rows, piece = self.sliced.withColumn("_value", value), [*self.keys, "_slice"]
+        position = F.when(F.col("_value").isNotNull(), F.struct(*self.order))
+        summary = rows.groupBy(*piece).agg(outermost("_value", position).alias("_value"))
+        beyond = summary.select(*piece, nearest(self.keys, ["_slice"]).alias("_beyond"))
+        found = F.coalesce(nearest(piece, self.order), "_beyond")
+        extended = rows.join(beyond, piece).withColumn(name, found).drop("_value", "_beyond")
+        return replace(self, sliced=extended)

@@ -101,7 +101,7 @@ def record_tests(
     fatal: bool = False,
     only: str | None = None,
 ) -> DataFrame:
-    """Run the suite, or `only` the tests of one table, and store the results as those of `build`."""
+    """Run the suite, or `only` one table's tests, and store the results as those of `build`."""
     checks = [check for check in (*SUITE, STRICT_GRAIN) if check.table == only] if only else SUITE
     results = run_checks(checks, tables)
     store.append(TEST_RESULTS, results.withColumn("build", F.lit(build)), build)

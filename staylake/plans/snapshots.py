@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.months import extend_in_order, file_month
+from staylake.functions.months import extend_in_order, file_months
 from staylake.models import listings
 from staylake.models.dimensions import HOST, latest_state
 from staylake.operators.history import snapshot_versions
@@ -33,7 +33,7 @@ def merge_host_snapshots(
     applied = store.notes.get(HOST_SNAPSHOTS, [])
     files = extend_in_order(applied, listings.monthly_files(extracts))
     names = F.lit(files).cast("array<string>")
-    months = F.array(*(file_month(F.lit(name)) for name in files)).cast("array<date>")
+    months = F.array(*file_months(files)).cast("array<date>")
 
     new_rows = listings.clean_each_file(extracts.where(~F.col("source_file").isin(applied)))
     batch = F.array_position(months, F.col("loaded_in")).cast("int")

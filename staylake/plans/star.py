@@ -2,8 +2,7 @@
 
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from staylake.models import dimensions, geography, listings
 from staylake.models.dimensions import Dimension
@@ -14,11 +13,6 @@ from staylake.sources.raw import read_area_lists, read_extracts
 from staylake.sources.scratch import materialize
 
 
-def in_last_months(month: Column, rows: DataFrame, months: int) -> Column:
-    """Whether `month` is the latest that `rows` have, or one of the `months - 1` before it."""
-    return month >= rows.agg(F.add_months(F.max(month), 1 - months)).scalar()
-
-
 class Star:
     """The star schema that loading the monthly files one by one would leave behind.
 
@@ -52,7 +46,7 @@ class Star:
         return geography.locate_places(listings.clean_listings(self.extracts), self.gazetteer)
 
     def histories(self, *wanted: Dimension) -> dict[Dimension, DataFrame]:
-        """The stored histories of the `wanted` dimensions, with the missing ones built side by side."""
+        """The stored histories of the `wanted` dimensions. Missing ones are built side by side."""
         missing = [dimension for dimension in wanted if dimension not in self._histories]
         steps = [partial(_stored_history, dimension, self.revisions) for dimension in missing]
         self._histories.update(zip(missing, concurrently(self.spark, *steps)))
@@ -60,21 +54,25 @@ class Star:
 
     def fact(self, *wanted: Dimension, months: int | None = None) -> DataFrame:
         """The wide fact with both areas and the `wanted` dimensions, or just its last `months`."""
-
-        def cleaned() -> DataFrame:
-            if wanted:
-                return listings.standing(self.revisions)
-            return listings.clean_listings(self.extracts)
-
-        clean, gazetteer = concurrently(self.spark, cleaned, lambda: self.gazetteer)
-        if months:
-            seen = self.revisions if wanted else listings.typed_rows(self.extracts)
-            clean = clean.where(in_last_months(listings.fact_month(), seen, months))
-        return wide_fact(clean, gazetteer, self.histories(*wanted))
+        (clean, since), gazetteer = concurrently(
+            self.spark, partial(self._observations, bool(wanted), months), lambda: self.gazetteer
+        )
+        return wide_fact(clean, gazetteer, self.histories(*wanted), since)
 
     def mart(self, mart: Mart, ordered: bool = False) -> DataFrame:
         return mart.of(self.fact(*mart.dimensions), ordered)
 
+    def _observations(self, stored: bool, months: int | None) -> tuple[DataFrame, str | None]:
+        """The cleaned observations, and where their last `months` start.
+
+        Storing the revisions pays only where histories read them too.
+        """
+        if stored:
+            clean, seen = listings.standing(self.revisions), self.revisions
+        else:
+            clean, seen = listings.clean_listings(self.extracts), listings.typed_rows(self.extracts)
+        return clean, listings.start_of_last_months(seen, months) if months else None
+
 
 def _stored_history(dimension: Dimension, revisions: DataFrame) -> DataFrame:
     # The hashed key would be most of the stored bytes, and many readers never use it.

@@ -1,6 +1,6 @@
 """The stored warehouse, brought up to date at a cost that follows each load, not all history.
 
-Observations and fact are stored by month, and a load rewrites and re-aggregates only the months that
+Observations and fact are stored by month. A load rewrites and re-aggregates only the months that
 it can change. A history keeps its closed versions apart, and a load never reads them to merge.
 """
 
@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.functions.months import extend_in_order, file_month, in_load_order
+from staylake.functions.months import extend_in_order, file_months, in_load_order
 from staylake.models import census, geography, listings
 from staylake.models.dimensions import DIMENSIONS, HOST, Dimension, history, latest_state
 from staylake.models.fact import FACT, published, wide_fact
@@ -29,6 +29,7 @@ from staylake.session import concurrently
 from staylake.sources.store import UNLABELLED, TableStore
 
 REVISIONS = "listing_revisions"
+WIDE_FACT = "wide_fact"
 ROW_COUNTS = "row_counts"
 
 
@@ -72,10 +73,10 @@ class Warehouse:
 
     def fact(self, months: int | None = None) -> DataFrame:
         """The wide fact, or its last `months` calendar months; the others are not even listed."""
-        parts = self.store.parts(FACT)
+        parts = self.store.parts(WIDE_FACT)
         if months:
             parts = [p for p in parts if _month_number(parts[-1]) - _month_number(p) < months]
-        return self.store.read(FACT, parts)
+        return self.store.read(WIDE_FACT, parts)
 
     def mart(self, mart: Mart, ordered: bool = False) -> DataFrame:
         return mart.finish(self.store.read(mart.name), ordered)
@@ -89,9 +90,9 @@ class Warehouse:
                 dim_lga=geography.area_dimension(bridge),
                 gazetteer=geography.gazetteer(bridge),
             )
-            if FACT in self.store:
-                self._rebuild_fact(self.store.parts(FACT))
-                self._refresh_marts(self.store.parts(FACT), ())
+            if WIDE_FACT in self.store:
+                self._rebuild_fact(self.store.parts(WIDE_FACT))
+                self._refresh_marts(self.store.parts(WIDE_FACT), ())
 
     def publish_census(self, people: DataFrame, medians: DataFrame) -> None:
         """Replace the two census tables."""
@@ -124,22 +125,22 @@ class Warehouse:
 
         Each file takes effect on its own, unless `file_by_file` is off: then the load counts as one
         snapshot. A file applied before adds no version, and any other old file is refused.
-        Histories that the warehouse already has are kept up along with `dimensions`.
+        Existing histories are kept up along with `dimensions`; a new one is replayed in full.
         """
-        arrivals = self.store.read(REVISIONS, load.months)
-        arrivals = arrivals.where(F.col("loaded_in").isin([file_month(F.lit(f)) for f in load.files]))
-        if not file_by_file:
-            arrivals = listings.standing(arrivals).withColumn("loaded_in", F.lit(1))
+        in_load = F.col("loaded_in").isin(file_months(load.files))
 
         def merge(dimension: Dimension) -> None:
-            table = dimension.table
-            still_open = self.store.read(table, ["open"]) if table in self.store else None
-            store_versions(self.store, table, history(dimension, arrivals, still_open))
+            if dimension.table in self.store:
+                arrivals = self.store.read(REVISIONS, load.months).where(in_load)
+                still_open = self.store.read(dimension.table, ["open"])
+            else:
+                arrivals, still_open = self.store.read(REVISIONS), None
+            if not file_by_file:
+                arrivals = listings.standing(arrivals).withColumn("loaded_in", F.lit(1))
+            store_versions(self.store, dimension.table, history(dimension, arrivals, still_open))
 
         kept = [d for d in DIMENSIONS if d in dimensions or d.table in self.store]
         with self.store.transaction():
-            if self.applied_files and any(d.table not in self.store for d in kept):
-                raise ValueError("a history cannot start in a warehouse that has applied files")
             self.store.notes["applied_files"] = extend_in_order(self.applied_files, load.files)
             concurrently(self.spark, *(partial(merge, dimension) for dimension in kept))
 
@@ -156,7 +157,7 @@ class Warehouse:
             # A version opens on the date of a new row, and can refile any fact from then on.
             months = [m for m in self.store.parts(REVISIONS) if m != UNLABELLED]
             stale = [m for m in months if load.months and m >= load.months[0]]
-            self._rebuild_fact(stale if FACT in self.store else months)
+            self._rebuild_fact(stale if WIDE_FACT in self.store else months)
             self._refresh_marts(stale, marts)
         return stale
 
@@ -171,9 +172,10 @@ class Warehouse:
         return offending_rows(check, self.tables(check.tables))
 
     def count_rows(self, raw: DataFrame, fatal: bool = False, **minimums: int) -> DataFrame:
-        """Count and record the rows of the `raw` listings and the main tables, against their gates."""
+        """Count and record the rows of the `raw` listings and the main tables, and gate them."""
         modelled = self.tables(name for name in MINIMUM_ROWS if name != "raw_listings")
-        self.store.replace(ROW_COUNTS, gate_row_counts({"raw_listings": raw, **modelled}, **minimums))
+        counts = gate_row_counts({"raw_listings": raw, **modelled}, **minimums)
+        self.store.replace(ROW_COUNTS, counts)
         signal_failures(self.table(ROW_COUNTS), fatal)
         return self.table(ROW_COUNTS)
 
@@ -189,13 +191,8 @@ class Warehouse:
     def _rebuild_fact(self, months: list[str]) -> None:
         clean = listings.standing(self.store.read(REVISIONS, months))
         histories = {dimension: self.store.read(dimension.table) for dimension in DIMENSIONS}
-        if months:
-            # Versions that ended before these months cannot match; the scan skips them.
-            end = F.col("valid_to")
-            in_reach = end.isNull() | (end > F.lit(months[0]).cast("timestamp_ntz"))
-            histories = {d: versions.where(in_reach) for d, versions in histories.items()}
-        fact = wide_fact(clean, self.store.read("gazetteer"), histories)
-        self.store.rewrite(FACT, fact, F.col("fact_month"), months)
+        fact = wide_fact(clean, self.store.read("gazetteer"), histories, min(months, default=None))
+        self.store.rewrite(WIDE_FACT, fact, F.col("fact_month"), months)
 
     def _refresh_marts(self, months: list[str], wanted: Sequence[Mart]) -> None:
         def refresh(mart: Mart) -> None:
@@ -204,7 +201,8 @@ class Warehouse:
             else:
                 rebuilt = F.array_contains(F.lit(months).cast("array<date>"), F.col("month_year"))
                 unchanged = self.store.read(mart.name).where(~rebuilt)
-                figures = mart.monthly_figures(self.store.read(FACT, months)).unionByName(unchanged)
+                changed = mart.monthly_figures(self.store.read(WIDE_FACT, months))
+                figures = changed.unionByName(unchanged)
             self.store.replace(mart.name, figures.hint("rebalance"))
 
         kept = [mart for mart in MARTS if mart in wanted or mart.name in self.store]

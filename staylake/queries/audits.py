@@ -56,7 +56,7 @@ def fact_unresolved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_unresolved_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why listing-months find no host, property or neighbourhood version, and the revenue at stake."""
+    """Why listing-months find no host, property or neighbourhood version, and their revenue."""
     star = Star.from_raw(spark, data_dir)
     months = listings.listing_months(listings.standing(star.revisions))
     stored_months, histories = concurrently(

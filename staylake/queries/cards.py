@@ -26,47 +26,65 @@ def _show(spark: SparkSession, data_dir: str, card: Card, filters: Filters) -> D
     return card.show(star.mart(mart), filters)
 
 
-def card_active_listings(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
+def card_active_listings(
+    spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
+) -> DataFrame:
     """How many listings have been active."""
     return _show(spark, data_dir, dashboard.ACTIVE_LISTINGS, filters)
 
 
-def card_estimated_revenue(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
+def card_estimated_revenue(
+    spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
+) -> DataFrame:
     """Total estimated revenue."""
     return _show(spark, data_dir, dashboard.ESTIMATED_REVENUE, filters)
 
 
-def card_active_trend(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
+def card_active_trend(
+    spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
+) -> DataFrame:
     """Active listings per month."""
     return _show(spark, data_dir, dashboard.ACTIVE_TREND, filters)
 
 
-def card_neighbourhood_revenue(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
+def card_neighbourhood_revenue(
+    spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
+) -> DataFrame:
     """Revenue per active listing by neighbourhood, in the latest or the selected month."""
     return _show(spark, data_dir, dashboard.NEIGHBOURHOOD_REVENUE, filters)
 
 
-def card_neighbourhood_median_price(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
+def card_neighbourhood_median_price(
+    spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
+) -> DataFrame:
     """Median price by neighbourhood, in the latest or the selected month."""
     return _show(spark, data_dir, dashboard.NEIGHBOURHOOD_MEDIAN_PRICE, filters)
 
 
-def card_superhost_rate(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
+def card_superhost_rate(
+    spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
+) -> DataFrame:
     """The share of superhosts by neighbourhood, in the latest or the selected month."""
     return _show(spark, data_dir, dashboard.SUPERHOST_RATE, filters)
 
 
-def card_host_lga_revenue(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
+def card_host_lga_revenue(
+    spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
+) -> DataFrame:
     """Mean monthly revenue per host, by the host's area."""
     return _show(spark, data_dir, dashboard.HOST_AREA_REVENUE, filters)
 
 
-def card_property_performance(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
+def card_property_performance(
+    spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
+) -> DataFrame:
     """Mean revenue per active listing, by property type and room type."""
     return _show(spark, data_dir, dashboard.PROPERTY_PERFORMANCE, filters)
 
 
-def card_property_occupancy(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
+def card_property_occupancy(
+    spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
+) -> DataFrame:
     """Estimated stays by property type, room type and capacity."""
     return _show(spark, data_dir, dashboard.PROPERTY_OCCUPANCY, filters)
 
@@ -87,7 +105,7 @@ def dashboard_filter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, filters: Filters = NO_FILTERS
 ) -> DataFrame:
-    """All ten cards from one build, left as views of their names; the nine summaries as one table."""
+    """The nine summarising cards of one build as a table. All ten are also left as views."""
     warehouse = build_warehouse(spark, data_dir, output)
     cards = dashboard.refresh(warehouse, filters)
     for name, card in cards.items():

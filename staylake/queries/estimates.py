@@ -1,4 +1,4 @@
-"""Estimates, models and forecasts. Each stores what it learnt beside a report of how well it did."""
+"""Estimates, models and forecasts. A model is stored beside a report of how well it did."""
 
 import logging
 import uuid
@@ -11,7 +11,7 @@ from staylake.analytics import sketches
 from staylake.learning import exits, forecasts, prices, segments
 from staylake.models import listings
 from staylake.models.marts import NEIGHBOURHOOD_MART
-from staylake.plans.star import Star, in_last_months
+from staylake.plans.star import Star
 from staylake.queries.layers import listing_month_measures
 from staylake.session import concurrently
 from staylake.sources.raw import read_extracts
@@ -23,13 +23,17 @@ log = logging.getLogger(__name__)
 SUPPLY_SUMMARIES = "supply_summaries"
 
 
-def approx_distinct_supply(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_distinct_supply(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Distinct active listings and hosts per neighbourhood and month, with all roll-ups.
 
     The monthly summaries are stored, so that `estimate_supply` can answer for any range of months.
     """
     store = TableStore(spark, output)
-    store.replace(SUPPLY_SUMMARIES, sketches.supply_summaries(listing_month_measures(spark, data_dir)))
+    store.replace(
+        SUPPLY_SUMMARIES, sketches.supply_summaries(listing_month_measures(spark, data_dir))
+    )
     return sketches.estimate_supply(store.read(SUPPLY_SUMMARIES))
 
 
@@ -67,10 +71,12 @@ def _store_model(store: TableStore, name: str, model: PipelineModel, report: Dat
 def price_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn nightly prices from four fifths of the listings; score the rest in the latest month."""
     months = materialize(listing_month_measures(spark, data_dir), "listing-months")
-    latest = in_last_months(F.col("fact_month"), months, 1)
+    latest = F.col("fact_month") == months.agg(F.max("fact_month").cast("string")).first()[0]
     training = prices.priced(months).where(~prices.is_held_out())
     model = prices.fit_prices(training)
-    scored = prices.predict_prices(model, prices.priced(months).where(prices.is_held_out() & latest))
+    scored = prices.predict_prices(
+        model, prices.priced(months).where(prices.is_held_out() & latest)
+    )
     report = prices.price_errors(scored, training.where(latest))
     _store_model(TableStore(spark, output), "price_model", model, report)
     return scored
@@ -81,25 +87,32 @@ def listing_exit_model(spark: SparkSession, data_dir: str, output: str | None =
     clean = listings.clean_listings(read_extracts(spark, data_dir))
     examples = materialize(exits.exit_examples(clean), "exit-examples")
     month = F.col("fact_month")
-    test_month = examples.agg(F.add_months(F.max(month), -1)).scalar()
+    test_month = examples.agg(F.add_months(F.max(month), -1).cast("string")).first()[0]
     model = exits.fit_exits(examples.where(month < test_month))
     scored = exits.score_exits(model, examples.where(month == test_month))
-    _store_model(TableStore(spark, output), "listing_exit_model", model, exits.ranking_quality(scored))
+    _store_model(
+        TableStore(spark, output), "listing_exit_model", model, exits.ranking_quality(scored)
+    )
     return scored
 
 
-def listing_market_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def listing_market_segments(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Eight segments among the latest month's active listings, by price, capacity and stays."""
     extracts = read_extracts(spark, data_dir)
-    latest = in_last_months(listings.fact_month(), listings.typed_rows(extracts), 1)
+    since = listings.start_of_last_months(listings.typed_rows(extracts), 1)
+    latest = F.col("scraped_date") >= since
     months = listings.listing_months(listings.clean_listings(extracts).where(latest))
     segmented = segments.assign_segments(segments.standardise(months))
     _report(TableStore(spark, output), "market_segments", segments.describe_segments(segmented))
     return segmented.select("listing_id", *segments.Z_SCORES, "segment")
 
 
-def neighbourhood_revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
-    """Each neighbourhood's active listings and revenue for the coming months, with typical errors."""
+def neighbourhood_revenue_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = 3
+) -> DataFrame:
+    """Each neighbourhood's coming months of active listings and revenue, with typical errors."""
     mart = NEIGHBOURHOOD_MART
     figures = mart.monthly_figures(Star.from_raw(spark, data_dir).fact(*mart.dimensions))
     measures = ["active_listings", "revenue"]

@@ -25,7 +25,7 @@ def host_history_hard_deletes(
     output: str | None = None,
     run_time: Callable[[Column], Column] = start_of_next_month,
 ) -> DataFrame:
-    """Host history with each monthly file as a full snapshot, closing missing hosts at `run_time`."""
+    """Host history with each file as a full snapshot, closing missing hosts at `run_time`."""
     return merge_host_snapshots(TableStore(spark, output), read_extracts(spark, data_dir), run_time)
 
 

@@ -38,7 +38,9 @@ def csv_clip_columns(spark: SparkSession, data_dir: str, output: str | None = No
     return appends.append_suburb_files(TableStore(spark, output), _files(spark, data_dir))
 
 
-def csv_bad_record_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def csv_bad_record_quarantine(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Set aside the malformed records of all delivered files, with the reason for each."""
     store = TableStore(spark, output)
     store.replace(RECORD_QUARANTINE, deliveries.malformed_records(_files(spark, data_dir)))
@@ -50,11 +52,15 @@ def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return replacements.schema_drift(_files(spark, data_dir))
 
 
-def csv_full_replace_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def csv_full_replace_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The content of the header-defined tables after all replacements, cell by cell."""
     return replacements.replace_feed_tables(TableStore(spark, output), _files(spark, data_dir))
 
 
-def lga_history_from_releases(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def lga_history_from_releases(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The history of areas across releases of the code list, closing those that one drops."""
     return releases.merge_releases(TableStore(spark, output), _files(spark, data_dir))

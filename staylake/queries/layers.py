@@ -63,7 +63,9 @@ def census_population_table(
     return _publish(TableStore(spark, output), "census_population_table", table)
 
 
-def census_medians_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def census_medians_table(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Census medians and averages per area, under the warehouse's names."""
     table = census.medians_table(read_raw(spark, data_dir, "census_medians"))
     return _publish(TableStore(spark, output), "census_medians_table", table)
@@ -126,7 +128,9 @@ def dim_lga(spark: SparkSession, data_dir: str, output: str | None = None) -> Da
     return _publish(TableStore(spark, output), "dim_lga", areas)
 
 
-def fact_listing_monthly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fact_listing_monthly(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Listing-months with the five dimension versions that were valid at the time."""
     star = Star.from_raw(spark, data_dir)
     fact = published(star.fact(*DIMENSIONS))
@@ -147,7 +151,9 @@ def _mart(spark: SparkSession, data_dir: str, mart: Mart, ordered: bool) -> Data
     return rows
 
 
-def mart_listing_neighbourhood(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
+def mart_listing_neighbourhood(
+    spark: SparkSession, data_dir: str, ordered: bool = False
+) -> DataFrame:
     """Monthly supply, price, host, stay and revenue figures per neighbourhood."""
     return _mart(spark, data_dir, NEIGHBOURHOOD_MART, ordered)
 

@@ -30,7 +30,9 @@ def lga_revenue_ranking(spark: SparkSession, data_dir: str, months: int = YEAR)
     return areas.rank_areas(Star.from_raw(spark, data_dir).fact(months=months))
 
 
-def top_bottom_lga_demographics(spark: SparkSession, data_dir: str, months: int = YEAR) -> DataFrame:
+def top_bottom_lga_demographics(
+    spark: SparkSession, data_dir: str, months: int = YEAR
+) -> DataFrame:
     """Age structure and household size of the three best and the three worst areas."""
     ranking = lga_revenue_ranking(spark, data_dir, months)
     return areas.compare_extremes(ranking, _population(spark, data_dir), _medians(spark, data_dir))

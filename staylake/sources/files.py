@@ -79,7 +79,7 @@ class Files:
             raise OSError(f"could not move {source} to {target}")
 
     def archive(self, location: str, folder: str) -> str:
-        """Move a loaded file into `folder`, adding the UTC time to its name; return its new path."""
+        """Move a loaded file into `folder`, adding the UTC time to its name; return its path."""
         stem, extension = posixpath.splitext(posixpath.basename(location))
         stamped = f"{folder}/{stem}_{datetime.now(timezone.utc):%Y%m%d-%H%M%S}"
         target, copy = stamped + extension, 1

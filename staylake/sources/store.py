@@ -75,7 +75,7 @@ class TableStore:
         return sorted(self._tables[table]["parts"]) if table in self else []
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
-        """A table, or those of the given parts that it has. Later commits don't alter the result."""
+        """A table, or those of the given parts that it has, unaffected by later commits."""
         stored = self._tables[table]["parts"]
         folders = [f for part in (stored if parts is None else parts) for f in stored.get(part, [])]
         return self._open(self._tables[table]["schema"], *folders)
@@ -86,7 +86,9 @@ class TableStore:
 
     def append(self, table: str, rows: DataFrame, part: str) -> None:
         """Add `rows` as one part. A retry under the same label replaces the first attempt."""
-        self._record(table, rows, self._others(table, rows, [part]), {part: [self._write(table, rows)]})
+        self._record(
+            table, rows, self._others(table, rows, [part]), {part: [self._write(table, rows)]}
+        )
 
     def rewrite(self, table: str, rows: DataFrame, label: Column, replacing: Iterable[str]) -> None:
         """Drop the parts in `replacing`, then add each row to the part that `label` names."""

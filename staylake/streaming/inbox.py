@@ -52,7 +52,9 @@ class Inbox:
 
         # Noted in the store, so that resetting the store also starts its streams afresh.
         with store.transaction():
-            progress = store.notes.setdefault(f"stream {name}", f"streams/{name}-{uuid.uuid4().hex}")
+            progress = store.notes.setdefault(
+                f"stream {name}", f"streams/{name}-{uuid.uuid4().hex}"
+            )
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.outputMode(output_mode)

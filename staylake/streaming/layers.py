@@ -29,7 +29,7 @@ def follow_raw(store: TableStore, inbox: Inbox) -> StreamingQuery:
 
 
 def drain_raw(store: TableStore, folder: str, archive: str) -> None:
-    """Append what is waiting in `folder`, then archive it. Later arrivals wait for the next call."""
+    """Append what is waiting in `folder`, then archive it. Later arrivals stay where they are."""
     files = Files(store.spark)
     waiting = [name for name in files.names(folder) if not name.startswith(("_", "."))]
     follow_raw(store, Inbox(folder)).awaitTermination()
@@ -61,7 +61,9 @@ def follow_histories(
     return inbox.start("histories", inbox.read(warehouse.spark), warehouse.store, merge)
 
 
-def follow_marts(warehouse: Warehouse, inbox: Inbox, marts: Sequence[Mart] = MARTS) -> StreamingQuery:
+def follow_marts(
+    warehouse: Warehouse, inbox: Inbox, marts: Sequence[Mart] = MARTS
+) -> StreamingQuery:
     """Keep every layer up to date, on the terms of `follow_histories`. Publish the areas first."""
 
     def advance(batch: DataFrame, _batch_id: int) -> None:

@@ -15,8 +15,12 @@ from tests.support import AREAS, PEOPLE_COLUMNS, SUBURBS, deliveries_table, seen
 
 FILES = ["05_2020.csv", "06_2020.csv", "08_2020.csv", "12_2020.csv", "01_2021.csv", "06_2021.csv"]
 STRAY_FILES = ["13_2020.csv", "06_2020.CSV", "06_2020.csv\n", "6_2020.csv"]
-ODD_DAYS = [None, "", "2020-02-30", "0000-01-01", "1/1/0000", "3/5/1850", "0001-01-01", " 2020-05-03"]
-PLACES = ["Northby", "NORTHBY", " Southby ", "Border", "sea\tside", "Twin", "Élan", "Nowhere", "", None]
+ODD_DAYS = [
+    None, "", "2020-02-30", "0000-01-01", "1/1/0000", "3/5/1850", "0001-01-01", " 2020-05-03"
+]
+PLACES = [
+    "Northby", "NORTHBY", " Southby ", "Border", "sea\tside", "Twin", "Élan", "Nowhere", "", None
+]
 CELLS = {
     "scrape_id": ["9", "10", "draft", "", None],
     "host_id": [1, 1, 1, " +1 ", 2, 3, -4, "NaN", None],
@@ -28,7 +32,9 @@ CELLS = {
     "property_type": ["Flat"] * 4 + ["flat", "UNK", None],
     "room_type": ["Whole home"] * 4 + ["Room", "NaN"],
     "accommodates": [2, 2, 2, 4, 0, "4.0", "\t2", None],
-    "price": ["$1,200.00", "80", "-80", "0", "1.005", "0.01", ".5", "1.2.3", "99999999.994", "1e9", None],
+    "price": [
+        "$1,200.00", "80", "-80", "0", "1.005", "0.01", ".5", "1.2.3", "99999999.994", "1e9", None
+    ],
     "has_availability": ["t", "t", "t", "f", " t "],
     "availability_30": [0, 7, 7, 29, 30, 45, -200, "2147483648", "", None],
     "number_of_reviews": [0, 12, "1,024", "NaN"],
@@ -59,11 +65,17 @@ def csv_content(chance: random.Random, width: int) -> str | None:
     cells = ["", '""', "1", "2", "3", "A b", "a-B", '"x,\r\n""y"""', 'q"r,"s', " é ", "\\", "\r "]
     lines = [",".join(chance.choices(cells, k=width)) for _ in range(chance.randrange(6))]
     ending = chance.choice(["\n", "\r\n", "\n\n"])
-    return chance.choice(["", "\N{BYTE ORDER MARK}"]) + ending.join(lines) + chance.choice(["", ending])
+    start = chance.choice(["", "\N{BYTE ORDER MARK}"])
+    return start + ending.join(lines) + chance.choice(["", ending])
 
 
 def landing_files(chance: random.Random, count: int) -> pa.Table:
-    widths = {"listings": [22, 22, 21], "census": [3, 3, 4], "lga_codes": [2, 2, 2, 3], "lga_suburbs": [1, 2, 5]}
+    widths = {
+        "listings": [22, 22, 21],
+        "census": [3, 3, 4],
+        "lga_codes": [2, 2, 2, 3],
+        "lga_suburbs": [1, 2, 5],
+    }
     rows = []
     for delivery in chance.sample(range(10 * count), count):
         kind, name = chance.choice(list(widths)), chance.choice(FILES + STRAY_FILES)

@@ -70,7 +70,7 @@ def star_of(spark, *rows: dict) -> Star:
 
 
 def deliveries_table(deliveries) -> pa.Table:
-    """Landing files from tuples of id, feed, kind, name, minutes since a fixed time, and content."""
+    """Landing files from tuples of id, feed, kind, name, minute of arrival, and content."""
     schema = pa.schema(
         [
             ("delivery_id", pa.int64()),

@@ -6,7 +6,9 @@ from tests.support import deliver_listings, deliver_reference, drop_in_inbox, se
 
 
 def test_a_warehouse_is_loaded_built_followed_and_checked(spark, tmp_path, capsys):
-    landing, inbox, warehouse = tmp_path / "landing", tmp_path / "inbox", str(tmp_path / "warehouse")
+    landing, inbox, warehouse = tmp_path / "landing", tmp_path / "inbox", str(
+        tmp_path / "warehouse"
+    )
     deliver_reference(landing)
     deliver_listings(landing, seen(1, "2020-05-10"))
     drop_in_inbox(inbox, "june", seen(1, "2020-06-10"))
@@ -22,7 +24,8 @@ def test_a_warehouse_is_loaded_built_followed_and_checked(spark, tmp_path, capsy
 
 def test_a_query_is_found_by_name_and_written_out(spark, data_root, tmp_path):
     target = str(tmp_path / "shares")
-    assert main(["query", "market.census_age_shares", str(data_root / "sf0.001"), "--to", target]) == 0
+    tables = str(data_root / "sf0.001")
+    assert main(["query", "market.census_age_shares", tables, "--to", target]) == 0
     assert "pct_age_65_plus" in spark.read.parquet(target).columns
     with pytest.raises(SystemExit):
         main(["query", "market.no_such_query", str(data_root)])

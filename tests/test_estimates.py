@@ -56,18 +56,24 @@ def test_distinct_counts_are_close_in_every_roll_up_and_range(spark, tables, tmp
     for place, month, count, *distinct in estimated:
         rows = groups[place, month]
         assert count == len(rows)
-        assert distinct == pytest.approx([rows.listing_id.nunique(), rows.host_id.nunique()], 0.05, 2)
+        assert distinct == pytest.approx(
+            [rows.listing_id.nunique(), rows.host_id.nunique()], 0.05, 2
+        )
 
     winter = date(2020, 6, 1), date(2020, 8, 1)
     summaries = TableStore(spark, str(tmp_path)).read(estimates.SUPPLY_SUMMARIES)
-    total = sketches.estimate_supply(summaries, *winter).where("neighbourhood IS NULL AND fact_month IS NULL")
+    total = sketches.estimate_supply(summaries, *winter).where(
+        "neighbourhood IS NULL AND fact_month IS NULL"
+    )
     exact = months[months.fact_month.between(*winter)].listing_id.nunique()
     assert total.first().active_listings == pytest.approx(exact, 0.05)
 
 
 def test_quantiles_are_real_prices_of_nearly_the_right_rank(spark, tables):
     months = exact_months(tables).dropna(subset="avg_price").query("active_flag")
-    groups = dict(list(months.fillna({"room_type": "?"}).groupby(["room_type", "fact_month"]).avg_price))
+    groups = dict(
+        list(months.fillna({"room_type": "?"}).groupby(["room_type", "fact_month"]).avg_price)
+    )
     estimated = tuples(estimates.approx_price_quantiles(spark, str(tables)).fillna("?"))
     assert len(estimated) == len(groups)
     for room, month, count, *quantiles in estimated:
@@ -81,7 +87,9 @@ def test_quantiles_are_real_prices_of_nearly_the_right_rank(spark, tables):
 def test_heavy_hosts_are_all_found(spark, tables):
     cells = run_sql(f"SELECT host_id FROM ({statement('read_cells')}) WHERE is_monthly", tables)
     counts = cells.drop_null().to_pandas().host_id.value_counts()
-    expected = {(host, rows, counts.sum()) for host, rows in counts[counts * 200 >= counts.sum()].items()}
+    expected = {
+        (host, rows, counts.sum()) for host, rows in counts[counts * 200 >= counts.sum()].items()
+    }
     assert set(tuples(estimates.approx_heavy_hosts(spark, str(tables)))) == expected
 
 
@@ -103,7 +111,9 @@ def test_the_price_model_beats_the_median_on_held_out_listings(spark, sample, tm
     assert error <= 0.65 * baseline
 
     store = TableStore(spark, str(tmp_path))
-    assert tuples(store.read("price_model_report")) == [pytest.approx((len(scored), error, baseline), 0.01)]
+    assert tuples(store.read("price_model_report")) == [
+        pytest.approx((len(scored), error, baseline), 0.01)
+    ]
     model = estimates.load_model(store, "price_model")
     again = prices.predict_prices(model, layers.listing_month_measures(spark, str(sample)))
     assert set(scored.predicted_price) <= set(again.toPandas().predicted_price)
@@ -112,7 +122,9 @@ def test_the_price_model_beats_the_median_on_held_out_listings(spark, sample, tm
 def test_held_out_prices_do_not_inform_the_price_model(spark, tmp_path):
     def predictions(held_out_price: int) -> dict:
         rows = [
-            seen(n, day, accommodates=1 + n % 2, price=100 + n % 2 * 100 if n % 5 else held_out_price)
+            seen(
+                n, day, accommodates=1 + n % 2, price=100 + n % 2 * 100 if n % 5 else held_out_price
+            )
             for n in range(1, 200)
             for day in ("2020-05-10", "2020-06-10")
         ]
@@ -150,7 +162,9 @@ def test_the_latest_month_does_not_inform_exit_scores(spark, tmp_path):
     ]
 
     def scores(name: str, latest: list[dict]) -> dict:
-        scored = estimates.listing_exit_model(spark, as_raw_tables(tmp_path / name, earlier + latest))
+        scored = estimates.listing_exit_model(
+            spark, as_raw_tables(tmp_path / name, earlier + latest)
+        )
         return dict(tuples(scored.select("listing_id", "exit_probability")))
 
     if_most_leave = scores("leave", [seen(0, "2020-04-10")])
@@ -165,7 +179,9 @@ def test_segments_are_tight_and_each_listing_is_in_its_nearest(spark, sample, tm
     months = exact_months(sample).astype({"avg_price": float}).sort_values("listing_id")
     latest = months[months.fact_month == months.fact_month.max()].dropna(subset="accommodates")
     latest = latest.query("active_flag and avg_price > 0")
-    values = np.column_stack([np.log(latest.avg_price), latest.accommodates, latest.total_stays_active])
+    values = np.column_stack(
+        [np.log(latest.avg_price), latest.accommodates, latest.total_stays_active]
+    )
     points = found[list(Z_SCORES)].to_numpy()
     assert points == pytest.approx((values - values.mean(0)) / values.std(0))
 
@@ -203,7 +219,10 @@ def test_forecasts_follow_trends_skip_gaps_and_stay_above_zero(spark):
     }
     rows = [(key, date(2020, m, 1), v) for key, points in series.items() for m, v in points.items()]
     monthly = spark.createDataFrame(rows, "key string, month date, level int")
-    ahead = {row.key: row for row in forecasts.forecast(monthly, ["key"], "month", ["level"], 1).collect()}
+    ahead = {
+        row.key: row
+        for row in forecasts.forecast(monthly, ["key"], "month", ["level"], 1).collect()
+    }
     assert {row.month for row in ahead.values()} == {date(2021, 1, 1)}
     assert [ahead[key].level for key in series] == pytest.approx([40, 130, 0, 7], abs=3)
     assert (ahead["flat"].level_error, ahead["single"].level_error) == (0, None)

@@ -40,11 +40,15 @@ def test_prices_keep_only_digits_and_dots(assert_reads):
 
 
 def test_only_a_bare_t_is_true(assert_reads):
-    assert_reads(parsing.parse_flag, {"t": True, "T": True, " t": False, "true": False, None: False})
+    assert_reads(
+        parsing.parse_flag, {"t": True, "T": True, " t": False, "true": False, None: False}
+    )
 
 
 def test_text_loses_outer_spaces_and_the_exact_marker(assert_reads):
-    assert_reads(parsing.parse_text, {" a  b ": "a  b", "\ta": "\ta", " NaN": None, "nan": "nan", " ": ""})
+    assert_reads(
+        parsing.parse_text, {" a  b ": "a  b", "\ta": "\ta", " NaN": None, "nan": "nan", " ": ""}
+    )
 
 
 def test_place_keys_ignore_case_and_spacing_but_not_accents(assert_reads):
@@ -52,18 +56,24 @@ def test_place_keys_ignore_case_and_spacing_but_not_accents(assert_reads):
 
 
 def test_area_numbers_ignore_prefixes_and_leading_zeros(assert_reads):
-    assert_reads(keys.area_number, {"LGA01230": "1230", "000": "0", "9" * 50: "9" * 50, "LGA": None})
+    assert_reads(
+        keys.area_number, {"LGA01230": "1230", "000": "0", "9" * 50: "9" * 50, "LGA": None}
+    )
 
 
 def test_only_exact_names_are_monthly_files(assert_reads):
     stray = ["13_2020.csv", "6_2020.csv", "06_2020.CSV", "06_2020.csv\n", "06_2020 (1).csv"]
     assert_reads(months.is_monthly_file, {"12_2020.csv": True} | dict.fromkeys(stray, False))
-    assert months.in_load_order(["01_2021.csv", *stray, "12_2020.csv"]) == ["12_2020.csv", "01_2021.csv"]
+    assert months.in_load_order(["01_2021.csv", *stray, "12_2020.csv"]) == [
+        "12_2020.csv", "01_2021.csv"
+    ]
 
 
 def test_an_older_file_is_refused_unless_it_was_applied():
     applied = ["05_2020.csv", "07_2020.csv"]
-    assert months.extend_in_order(applied, ["01_2021.csv", "05_2020.csv"]) == [*applied, "01_2021.csv"]
+    assert months.extend_in_order(applied, ["01_2021.csv", "05_2020.csv"]) == [
+        *applied, "01_2021.csv"
+    ]
     with pytest.raises(months.OutOfOrderError, match="06_2020"):
         months.extend_in_order(applied, ["06_2020.csv", "08_2020.csv"])
 
@@ -79,7 +89,9 @@ def test_headings_become_safe_names(assert_reads):
         None: "col",
     }
     assert_reads(csv_text.safe_name, names)
-    assert_reads(lambda t: csv_text.unique_names(F.split(t, ",")), {"a,b,a,a": ["a", "b", "a__3", "a__4"]})
+    assert_reads(
+        lambda t: csv_text.unique_names(F.split(t, ",")), {"a,b,a,a": ["a", "b", "a__3", "a__4"]}
+    )
 
 
 def test_records_end_at_unquoted_line_breaks(assert_reads):
@@ -107,7 +119,9 @@ def test_a_cell_with_very_many_quotes_does_not_exhaust_the_stack(assert_reads):
 
 
 def test_ratios_round_halves_away_from_zero_and_survive_a_zero_divisor(spark):
-    pairs = spark.sql("SELECT * FROM VALUES (1, 8), (-1, 8), (4999999, 1000000000), (1, 0) AS t(a, b)")
+    pairs = spark.sql(
+        "SELECT * FROM VALUES (1, 8), (-1, 8), (4999999, 1000000000), (1, 0) AS t(a, b)"
+    )
     ratios = pairs.select(arithmetic.ratio(F.col("a"), F.col("b")).cast("string")).collect()
     assert [row[0] for row in ratios] == ["0.13", "-0.13", "0.00", None]
 
@@ -122,4 +136,5 @@ def test_ratios_round_halves_away_from_zero_and_survive_a_zero_divisor(spark):
 )
 def test_correlation_is_null_without_variation(spark, pairs, expected):
     rows = spark.sql(f"SELECT double(x) AS x, double(y) AS y FROM VALUES {pairs} AS t(x, y)")
-    assert rows.agg(arithmetic.correlation(F.col("x"), F.col("y"))).first()[0] == pytest.approx(expected)
+    found = rows.agg(arithmetic.correlation(F.col("x"), F.col("y"))).first()[0]
+    assert found == pytest.approx(expected)

@@ -54,7 +54,9 @@ def test_a_raw_table_with_other_columns_is_rebuilt(spark, store):
 def test_a_refused_replacement_leaves_the_stored_content(spark, store):
     files = feed(spark, "census", "Code,Age\n1,30\n", 'Area,Years\n2,""\n', 'a,b,c\n"cut off')
     for delivery in (1, 2, 3):
-        cells = replacements.replace_feed_tables(store, files.where(F.col("delivery_id") == delivery))
+        cells = replacements.replace_feed_tables(
+            store, files.where(F.col("delivery_id") == delivery)
+        )
     assert shown(cells, "delivery_id", "column_name", "value") == ["2|age|", "2|code|2"]
 
 

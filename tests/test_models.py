@@ -30,7 +30,9 @@ def test_an_undated_row_is_the_current_state_but_never_a_version(spark):
 def test_every_later_sighting_opens_a_version_and_late_rows_open_none(spark):
     late = seen(2, "2020-05-20", "07_2020.csv", host_name="Late")
     versions = star_of(spark, seen(1, MAY), seen(1, JUNE), late).histories(HOST)[HOST]
-    assert shown(versions, "host_name", "valid_from", "valid_to") == [f"Ann|{MAY}|{JUNE}", f"Ann|{JUNE}|null"]
+    assert shown(versions, "host_name", "valid_from", "valid_to") == [
+        f"Ann|{MAY}|{JUNE}", f"Ann|{JUNE}|null"
+    ]
 
 
 def test_a_row_makes_history_only_if_it_won_when_it_arrived(spark):
@@ -58,7 +60,9 @@ def test_several_days_of_a_month_add_up_and_their_attributes_may_mix(spark):
 
 def test_a_listing_seen_before_its_hosts_first_version_is_unresolved(spark):
     fact = star_of(spark, seen(1, "2020-05-09"), seen(2, MAY)).fact(HOST)
-    assert shown(fact, "listing_id", "host_dim_id = '-1'", "host_id") == ["1|true|null", "2|false|7"]
+    assert shown(fact, "listing_id", "host_dim_id = '-1'", "host_id") == [
+        "1|true|null", "2|false|7"
+    ]
 
 
 def test_a_null_attribute_matches_no_property_although_the_dimension_has_it(spark):
@@ -68,12 +72,16 @@ def test_a_null_attribute_matches_no_property_although_the_dimension_has_it(spar
 
 
 def test_only_the_recorded_spelling_of_a_neighbourhood_resolves(spark):
-    fact = star_of(spark, seen(1, MAY), seen(2, MAY, listing_neighbourhood="NORTHBY")).fact(NEIGHBOURHOOD)
-    assert shown(fact, "listing_id", "listing_neighbourhood", "listing_lga_code") == ["1|null|10", "2|NORTHBY|10"]
+    star = star_of(spark, seen(1, MAY), seen(2, MAY, listing_neighbourhood="NORTHBY"))
+    fact = star.fact(NEIGHBOURHOOD)
+    assert shown(fact, "listing_id", "listing_neighbourhood", "listing_lga_code") == [
+        "1|null|10", "2|NORTHBY|10"
+    ]
 
 
 def test_a_suburb_of_two_areas_repeats_the_fact_unless_the_grain_is_strict(spark):
-    fact = star_of(spark, seen(1, MAY, listing_neighbourhood="border", host_neighbourhood="Border")).fact()
+    row = seen(1, MAY, listing_neighbourhood="border", host_neighbourhood="Border")
+    fact = star_of(spark, row).fact()
     codes = ["listing_lga_code", "host_lga_code"]
     assert shown(fact, *codes) == ["10|10", "10|20", "20|10", "20|20"]
     assert shown(strict_grain(fact), *codes) == ["10|10"]
@@ -82,7 +90,11 @@ def test_a_suburb_of_two_areas_repeats_the_fact_unless_the_grain_is_strict(spark
 def test_marts_interpolate_medians_and_compare_with_the_previous_month_present(spark):
     rows = [seen(1, MAY, price="1.10"), seen(2, MAY, price="2.25"), seen(3, MAY, price=None)]
     rows += [seen(1, JUNE, has_availability="f")]
-    rows += [seen(1, AUGUST), seen(2, AUGUST, has_availability="f"), seen(3, AUGUST, has_availability="f")]
+    rows += [
+        seen(1, AUGUST),
+        seen(2, AUGUST, has_availability="f"),
+        seen(3, AUGUST, has_availability="f"),
+    ]
     mart = star_of(spark, *rows).mart(NEIGHBOURHOOD_MART, ordered=True)
     assert [row.month_year.month for row in mart.collect()] == [5, 6, 8]
     columns = ["month(month_year)", "median_price", "pct_change_active", "pct_change_inactive"]
@@ -100,9 +112,12 @@ def test_a_host_who_swaps_listings_has_several_as_an_account_but_not_per_version
 
 
 def test_with_few_areas_one_is_listed_among_both_the_best_and_the_worst(spark):
-    fact = star_of(spark, seen(1, MAY), seen(2, MAY, listing_neighbourhood="Southby", price="1")).fact()
+    cheap = seen(2, MAY, listing_neighbourhood="Southby", price="1")
+    fact = star_of(spark, seen(1, MAY), cheap).fact()
     population = census.population_table(spark.createDataFrame(text_table(PEOPLE_COLUMNS, [])))
-    medians = census.medians_table(spark.createDataFrame(text_table(census.MEDIAN_NAMES, [("LGA010", " 41 ")])))
+    medians = census.medians_table(
+        spark.createDataFrame(text_table(census.MEDIAN_NAMES, [("LGA010", " 41 ")]))
+    )
     ranking = areas.rank_areas(fact, more_than=0)
 
     def extremes(count: int) -> list[str]:
@@ -118,7 +133,9 @@ def test_dashboard_filters_narrow_the_cards_whose_source_has_them(spark):
     warehouse.publish_areas(*area_lists(spark))
     rows = [seen(1, MAY), seen(2, MAY, room_type="Room", price="50"), seen(3, JUNE, price="7")]
     warehouse.advance(extracts(spark, *rows))
-    watched = ["card_estimated_revenue", "card_neighbourhood_median_price", "card_property_occupancy"]
+    watched = [
+        "card_estimated_revenue", "card_neighbourhood_median_price", "card_property_occupancy"
+    ]
 
     def view(filters: dashboard.Filters) -> list[list[str]]:
         cards = dashboard.refresh(warehouse, filters)
@@ -129,4 +146,6 @@ def test_dashboard_filters_narrow_the_cards_whose_source_has_them(spark):
     assert view(dashboard.NO_FILTERS) == [["1570.00"], ["7.0"], ["10", "20"], ["3"]]
     rooms_in_may = dashboard.Filters(month=date(2020, 5, 1), room_type="Room")
     assert view(rooms_in_may) == [["500.00"], ["75.0"], ["10"], ["2"]]
-    assert view(dashboard.Filters(host_neighbourhood_lga="Southby")) == [["null"], ["7.0"], ["10", "20"], []]
+    assert view(dashboard.Filters(host_neighbourhood_lga="Southby")) == [
+        ["null"], ["7.0"], ["10", "20"], []
+    ]

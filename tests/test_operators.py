@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staylake.operators import checks, history, joins
 from staylake.operators.components import connected_components
 from staylake.operators.median import with_middle_values
-from staylake.operators.sequences import with_nearest
+from staylake.operators.sequences import OrderedRows
 from staylake.sources.scratch import materialize
 from tests.support import settings, shown, tuples
 
@@ -63,14 +63,18 @@ def test_replayed_history_equals_merging_batch_by_batch(batches, sightings):
 
 def test_replayed_snapshots_close_and_reopen_as_merging_batch_by_batch_does(batches, sightings):
     versions = history.snapshot_versions(sightings, "key", "batch", "next_run")
-    assert Counter(tuples(versions.drop("end_reason"))) == merge_one_by_one(batches, close_missing=True)
+    assert Counter(tuples(versions.drop("end_reason"))) == merge_one_by_one(
+        batches, close_missing=True
+    )
     reasons = versions.selectExpr("valid_to >= 100 AS at_run_time", "end_reason").distinct()
     assert shown(reasons) == ["false|replaced", "null|null", "true|deleted"]
 
 
 def test_a_return_to_earlier_attributes_starts_a_new_run(spark):
     rows = [(1, None, 1, 2), (1, None, 2, 3), (1, "b", 3, 4), (1, None, 4, 5), (1, None, 5, None)]
-    merged = history.merge_unchanged(frame(spark, "key name valid_from valid_to", rows), "key", ["name"])
+    merged = history.merge_unchanged(
+        frame(spark, "key name valid_from valid_to", rows), "key", ["name"]
+    )
     assert shown(merged) == ["1|1|3|null|2", "1|3|4|b|1", "1|4|null|null|2"]
 
 
@@ -87,7 +91,9 @@ def test_as_of_join_takes_the_version_of_the_moment(spark, limit):
 
 
 def test_a_join_too_large_to_broadcast_spreads_hot_and_null_keys(spark):
-    rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 1L WHEN 1 THEN id END AS key")
+    rows = spark.range(30_000).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN 1L WHEN 1 THEN id END AS key"
+    )
     table = materialize(spark.range(30_000).selectExpr("id AS key", "-id AS found"), "table")
     shuffled = {
         joins.BROADCAST_LIMIT_SETTING: "1000",
@@ -109,7 +115,7 @@ def test_only_a_stored_table_is_ever_broadcast(spark):
 
 
 @pytest.mark.parametrize("later", [False, True])
-def test_nearest_value_is_found_across_minutes_and_nulls(spark, later):
+def test_nearest_value_is_found_across_slices_and_nulls(spark, later):
     chance, start = random.Random(2), datetime(2020, 10, 4, 2)
     rows = [
         (chance.choice([1, 1, 2]), start + timedelta(seconds=20 * chance.randrange(60)), number)
@@ -122,7 +128,12 @@ def test_nearest_value_is_found_across_minutes_and_nulls(spark, later):
             nearest[key] = number
     timed = spark.createDataFrame(rows, "key int, at timestamp_ntz, number int")
     value = F.expr("if(number % 15 = 0, number, null)")
-    found = with_nearest(timed, "nearest", value, ["key"], ["at", "number"], later)
+    with settings(
+        spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "30"}
+    ):
+        in_order = OrderedRows.of(timed, ["key"], ["at", "number"])
+    assert in_order.sliced.groupBy("_slice").count().agg(F.max("count")).first()[0] <= 15
+    found = in_order.with_nearest("nearest", value, later).rows
     assert dict(tuples(found.select("number", "nearest"))) == expected
 
 
@@ -132,8 +143,11 @@ def test_the_middle_values_of_a_histogram_give_the_exact_median(spark):
     for key, value in rows:
         groups[key] += [] if value is None else [value]
     histogram = frame(spark, "key value", rows).groupBy("key", "value").count()
-    medians = with_middle_values(histogram, ["key"], "value", "count", "middle").groupBy("key").avg("middle")
-    assert dict(tuples(medians)) == {k: statistics.median(v) if v else None for k, v in groups.items()}
+    marked = with_middle_values(histogram, ["key"], "value", "count", "middle")
+    medians = marked.groupBy("key").avg("middle")
+    assert dict(tuples(medians)) == {
+        k: statistics.median(v) if v else None for k, v in groups.items()
+    }
 
 
 @pytest.mark.parametrize("finish_at", [0, 40, 10_000])

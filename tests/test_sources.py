@@ -1,4 +1,4 @@
-"""CSV files, the table store and scratch space. File contents are made up, some of them malformed."""
+"""CSV files, the table store and scratch space. File contents are made up, some malformed."""
 
 import re
 from pathlib import Path
@@ -12,7 +12,9 @@ from staylake.sources.scratch import materialize
 from staylake.sources.store import UNLABELLED, TableStore
 from tests.support import settings, shown, tuples
 
-AWKWARD_CELLS = [None, "", " pad ", "NaN", "#x", 'a,"b"', "\\", "x\n\n,y\n", "x\r\ny", "x\ry", "岚\U0001f3e1"]
+AWKWARD_CELLS = [
+    None, "", " pad ", "NaN", "#x", 'a,"b"', "\\", "x\n\n,y\n", "x\r\ny", "x\ry", "岚\U0001f3e1"
+]
 
 
 @pytest.fixture(params=["whole", "split"])
@@ -48,7 +50,9 @@ def test_a_malformed_record_fails_the_read(read, record):
 
 
 def test_clipping_drops_extra_cells_but_still_refuses_short_records(read):
-    assert read('a,b,,\n1,2\n3,4,"x,\ny",,\n,,\n', clip=True) == [("1", "2"), ("3", "4"), (None, None)]
+    assert read('a,b,,\n1,2\n3,4,"x,\ny",,\n,,\n', clip=True) == [
+        ("1", "2"), ("3", "4"), (None, None)
+    ]
     with pytest.raises(Exception, match="malformed"):
         read("a,b\n1\n", clip=True)
 

@@ -17,7 +17,14 @@ from staylake.sources.raw import read_area_lists
 from staylake.streaming import layers, monitors
 from staylake.streaming.inbox import Inbox
 from tests.odd_tables import FILES, listing_rows, write_odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, drop_in_inbox, extracts, run_sql, seen
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    drop_in_inbox,
+    extracts,
+    run_sql,
+    seen,
+)
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +63,9 @@ def feed(tmp_path, warehouse):
 
 
 def by_month(rows: list[dict]) -> list[list[dict]]:
-    return [[r for r in rows if (r["source_file"] in FILES[:3]) == early] for early in (True, False)]
+    return [
+        [r for r in rows if (r["source_file"] in FILES[:3]) == early] for early in (True, False)
+    ]
 
 
 def test_raw_rows_are_appended_exactly_once(spark, warehouse, feed, rows):
@@ -96,12 +105,16 @@ def test_a_file_older_than_the_last_applied_stops_the_stream(warehouse, feed):
 def test_the_mart_follows_late_rows_and_corrections(spark, warehouse, feed, rows, tables):
     warehouse.publish_areas(*read_area_lists(spark, str(tables)))
     feed(lambda inbox: layers.follow_marts(warehouse, inbox, [NEIGHBOURHOOD_MART]), *by_month(rows))
-    assert_matches_sql(spark.table(NEIGHBOURHOOD_MART.name), statement(NEIGHBOURHOOD_MART.name), tables)
+    assert_matches_sql(
+        spark.table(NEIGHBOURHOOD_MART.name), statement(NEIGHBOURHOOD_MART.name), tables
+    )
 
 
 def test_area_activity_counts_each_listing_once(spark, warehouse, feed, rows, tables):
     store, gazetteer = warehouse.store, Star.from_raw(spark, str(tables)).gazetteer
-    feed(lambda inbox: monitors.follow_area_activity(store, inbox, gazetteer), rows[::2], rows[1::2])
+    feed(
+        lambda inbox: monitors.follow_area_activity(store, inbox, gazetteer), rows[::2], rows[1::2]
+    )
     assert_matches_sql(store.read(monitors.AREA_ACTIVITY), statement("area_activity"), tables)
 
 

@@ -15,7 +15,7 @@ from staylake.plans.monthly import run_monthly
 from staylake.plans.quality import SUITE, TEST_RESULTS, QualityError, verdict
 from staylake.plans.raw_layer import RAW_LISTINGS
 from staylake.plans.snapshots import merge_host_snapshots
-from staylake.plans.warehouse import Warehouse
+from staylake.plans.warehouse import WIDE_FACT, Warehouse
 from staylake.sources.raw import SUBURB_COLUMNS
 from staylake.sources.store import TableStore
 from tests.odd_tables import FILES, listing_rows
@@ -72,15 +72,19 @@ def test_a_load_rebuilds_only_the_months_that_it_can_change(spark, reopen):
     warehouse = reopen()
     warehouse.publish_areas(*area_lists(spark))
     # December is filed under a villa for nine, which no single row has shown so far.
-    rows = [seen(1, MAY), seen(2, DECEMBER, property_type="Villa"), seen(2, "2020-12-11", accommodates=9)]
+    rows = [
+        seen(1, MAY),
+        seen(2, DECEMBER, property_type="Villa"),
+        seen(2, "2020-12-11", accommodates=9),
+    ]
     warehouse.advance(extracts(spark, *rows), marts=())
-    untouched = warehouse.store.read(FACT, ["2020-05-01"]).inputFiles()
+    untouched = warehouse.store.read(WIDE_FACT, ["2020-05-01"]).inputFiles()
     assert shown(warehouse.fact(months=1), "property_type") == ["null"]
 
     late = seen(3, "2020-08-01", "01_2021.csv", property_type="Villa", accommodates=9)
     assert warehouse.advance(extracts(spark, late), marts=()) == ["2020-08-01", "2020-12-01"]
     assert shown(warehouse.fact(months=1), "property_type") == ["Villa"]
-    assert warehouse.store.read(FACT, ["2020-05-01"]).inputFiles() == untouched
+    assert warehouse.store.read(WIDE_FACT, ["2020-05-01"]).inputFiles() == untouched
 
 
 def test_the_monthly_job_loads_in_month_order_tests_logs_and_archives(spark, landing, reopen):
@@ -115,7 +119,9 @@ def test_catching_up_takes_one_build_but_keeps_a_version_per_file(landing, reope
 @pytest.mark.parametrize(
     ("owner", "step"), [(Warehouse, "test"), (raw_layer.LandingFolder, "archive")]
 )
-def test_a_stopped_job_resumes_without_losing_or_doubling(landing, reopen, monkeypatch, owner, step):
+def test_a_stopped_job_resumes_without_losing_or_doubling(
+    landing, reopen, monkeypatch, owner, step
+):
     original = getattr(owner, step)
 
     def stop_at_december(self, *arguments):
@@ -172,7 +178,8 @@ def test_the_baseline_load_is_all_or_nothing_and_the_next_run_builds_on_it(spark
     profile = fill_profile({"suburbs": reopen().table("lga_suburbs")})
     assert shown(profile) == ["suburbs|lga_name|1|4|4|28", "suburbs|suburb_name|2|4|4|28"]
     assert waiting(landing) == []
-    assert shown(run_monthly(reopen(), str(landing)), "source_file", "fact_rows") == ["05_2020.csv|1"]
+    log = run_monthly(reopen(), str(landing))
+    assert shown(log, "source_file", "fact_rows") == ["05_2020.csv|1"]
 
 
 def test_a_header_defined_table_keeps_its_names_until_its_width_changes(store, tmp_path):
@@ -207,7 +214,9 @@ def test_strict_mode_fails_on_a_bad_cell_after_setting_it_aside(spark, store):
 def test_host_snapshots_merged_in_steps_equal_those_merged_at_once(spark, store):
     rows = listing_rows(random.Random(6), 150)
     for files in (FILES[:1], FILES[:1], FILES[1:4], FILES[3:]):
-        merged = merge_host_snapshots(store, extracts(spark, *(r for r in rows if r["source_file"] in files)))
+        merged = merge_host_snapshots(
+            store, extracts(spark, *(r for r in rows if r["source_file"] in files))
+        )
     assert_same_rows(merged, merge_host_snapshots(TableStore(spark), extracts(spark, *rows)))
 
 
