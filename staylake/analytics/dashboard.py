@@ -34,9 +34,11 @@ class Filters:
     accommodates: int | None = None
 
     def chosen(self) -> dict[str, object]:
+        """The filters that are set, with their values."""
         return {name: value for name, value in asdict(self).items() if value is not None}
 
     def apply(self, source: DataFrame) -> DataFrame:
+        """The rows that pass every chosen filter for which `source` has a column."""
         for name, value in self.chosen().items():
             for column in _FILTERED_COLUMNS.get(name, [name]):
                 if column in source.columns:
@@ -62,6 +64,7 @@ class Card:
     monthly: bool = False
 
     def show(self, source: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
+        """The card's rows, from the table named as its source."""
         rows = filters.apply(source).where(self.where)
         if self.monthly and filters.month is None:
             rows = rows.where(F.col("month_year") == source.agg(F.max("month_year")).scalar())

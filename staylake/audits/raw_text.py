@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ class UnreadableCellError(ValueError):
 
 
 @cache
-def bad_cell_tests() -> dict[str, Column]:
+def _bad_cell_tests() -> dict[str, Column]:
     """For each typed column, whether its raw cell claims to hold a value that cannot be read.
 
     Cleaning turns such a cell into null; a strict cast would stop on it. A test may be null.
@@ -46,14 +47,20 @@ def bad_cell_tests() -> dict[str, Column]:
     return {name: typed_columns()[name].isNull() & claim for name, claim in claims.items()}
 
 
+def has_bad_cell() -> Column:
+    """True for a raw row with at least one bad cell; otherwise false or null."""
+    return reduce(or_, _bad_cell_tests().values())
+
+
 def bad_cells(extracts: DataFrame) -> DataFrame:
     """One row per bad cell of the monthly files, with what is needed to find it at the source."""
     cells = (
         F.when(is_bad, F.struct(*named(column_name=F.lit(name), raw_value=F.col(name))))
-        for name, is_bad in bad_cell_tests().items()
+        for name, is_bad in _bad_cell_tests().items()
     )
     return (
         monthly_rows(extracts)
+        .where(has_bad_cell())
         .select(
             "source_file",
             *named(raw_listing_id=F.col("listing_id"), raw_scraped_date=F.col("scraped_date")),

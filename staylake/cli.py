@@ -7,8 +7,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from staylake.functions.months import OutOfOrderError
 from staylake.plans.monthly import run_monthly
-from staylake.plans.quality import MINIMUM_ROWS, verdict
+from staylake.plans.quality import MINIMUM_ROWS, QualityError, verdict
 from staylake.plans.raw_layer import RAW_LISTINGS, load_baseline
 from staylake.plans.warehouse import Warehouse
 from staylake.session import get_session
@@ -24,7 +25,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("staylake").setLevel(logging.INFO)
-    return options.run(get_session(), options) or 0
+    try:
+        return options.run(get_session(), options) or 0
+    except (FileNotFoundError, OutOfOrderError, QualityError) as error:
+        logging.error("%s: %s", type(error).__name__, error)
+        return 1
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:

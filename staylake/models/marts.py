@@ -50,6 +50,7 @@ class Mart:
     compare: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
 
     def monthly_figures(self, fact: DataFrame) -> DataFrame:
+        """The first step, for all months of `fact`."""
         return self.monthly(fact.withColumnRenamed("fact_month", "month_year"), self.segment)
 
     def finish(self, figures: DataFrame, ordered: bool = False) -> DataFrame:

@@ -26,6 +26,7 @@ class OrderedRows:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with the columns added so far."""
         return self.sliced.drop("_slice")
 
     def with_nearest(self, name: str, value: Column, later: bool = False) -> "OrderedRows":

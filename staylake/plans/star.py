@@ -32,17 +32,21 @@ class Star:
 
     @cached_property
     def revisions(self) -> DataFrame:
+        """The stored revisions of all observations."""
         file_rows = listings.clean_each_file(self.extracts)
         return materialize(listings.revisions(file_rows), "revisions")
 
     @cached_property
     def gazetteer(self) -> DataFrame:
+        """The stored readings of all known place names."""
         return materialize(geography.gazetteer(self.bridge), "gazetteer")
 
     def areas(self) -> DataFrame:
+        """The area dimension."""
         return geography.area_dimension(self.bridge)
 
     def places(self) -> DataFrame:
+        """The places that observations name, with their readings."""
         return geography.locate_places(listings.clean_listings(self.extracts), self.gazetteer)
 
     def histories(self, *wanted: Dimension) -> dict[Dimension, DataFrame]:
@@ -60,6 +64,7 @@ class Star:
         return wide_fact(clean, gazetteer, self.histories(*wanted), since)
 
     def mart(self, mart: Mart, ordered: bool = False) -> DataFrame:
+        """A mart, from a fact with just the dimensions that it needs."""
         return mart.of(self.fact(*mart.dimensions), ordered)
 
     def _observations(self, stored: bool, months: int | None) -> tuple[DataFrame, str | None]:

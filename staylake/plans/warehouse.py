@@ -69,6 +69,7 @@ class Warehouse:
         return published(self.fact()) if name == FACT else self.store.read(name)
 
     def tables(self, names: Iterable[str] = TESTED_TABLES) -> dict[str, DataFrame]:
+        """Several tables by name; by default, all that the test suite reads."""
         return {name: self.table(name) for name in names}
 
     def fact(self, months: int | None = None) -> DataFrame:
@@ -79,18 +80,20 @@ class Warehouse:
         return self.store.read(WIDE_FACT, parts)
 
     def mart(self, mart: Mart, ordered: bool = False) -> DataFrame:
+        """A mart as of the current fact, sorted by its key if `ordered`."""
         return mart.finish(self.store.read(mart.name), ordered)
 
     def publish_areas(self, codes: DataFrame, suburbs: DataFrame) -> None:
-        """Replace the bridge, area dimension and gazetteer, and refile any existing fact."""
+        """Replace the bridge, area dimension and gazetteer, and refile the fact if need be."""
         bridge = geography.bridge_suburbs(codes, suburbs)
+        filed_by = self.store.read("gazetteer") if WIDE_FACT in self.store else None
         with self.store.transaction():
             self._replace(
                 suburb_bridge=bridge,
                 dim_lga=geography.area_dimension(bridge),
                 gazetteer=geography.gazetteer(bridge),
             )
-            if WIDE_FACT in self.store:
+            if filed_by is not None and _differ(filed_by, self.store.read("gazetteer")):
                 self._rebuild_fact(self.store.parts(WIDE_FACT))
                 self._refresh_marts(self.store.parts(WIDE_FACT), ())
 
@@ -215,6 +218,10 @@ def store_versions(store: TableStore, table: str, versions: DataFrame) -> None:
     store.rewrite(table, versions, state, ["open"])
 
 
+def _differ(old: DataFrame, new: DataFrame) -> bool:
+    return not old.exceptAll(new).union(new.exceptAll(old)).isEmpty()
+
+
 def _month_number(label: str) -> int:
     year, month, _ = label.split("-")
     return int(year) * 12 + int(month)

@@ -1,7 +1,8 @@
 """Spark session settings, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,17 +15,16 @@ RUNTIME_DEFAULTS = {
 }
 
 
-def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def get_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """A session for the warehouse jobs. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("staylake").config(
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.session.timeZone": "UTC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # One monthly build compiles more stages than the default cache holds.
             "spark.sql.codegen.cache.maxEntries": "2000",
-            **(settings or {}),
+            **(config or {}),
         }
     )
     if master:
@@ -40,6 +40,22 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that one job's tail does not leave the cluster idle.
 

@@ -20,12 +20,14 @@ class Files:
         return path.getFileSystem(self._configuration), path
 
     def exists(self, location: str) -> bool:
+        """Whether there is a file or folder at `location`."""
         system, path = self._locate(location)
         return system.exists(path)
 
     def require(self, location: str) -> None:
+        """Raise unless there is a file or folder at `location`."""
         if not self.exists(location):
-            raise FileNotFoundError(location)
+            raise FileNotFoundError(f"there is nothing at {location}")
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
@@ -35,6 +37,7 @@ class Files:
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
     def size(self, location: str) -> int:
+        """A file's length in bytes."""
         system, path = self._locate(location)
         return system.getFileStatus(path).getLen()
 
@@ -45,6 +48,7 @@ class Files:
         return system.getFileStatus(path).getModificationTime()
 
     def read_text(self, location: str) -> str:
+        """The content of a small UTF-8 file."""
         system, path = self._locate(location)
         stream = system.open(path)
         try:

@@ -76,6 +76,8 @@ class TableStore:
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A table, or those of the given parts that it has, unaffected by later commits."""
+        if table not in self:
+            raise FileNotFoundError(f"there is no table {table} in {self.root}")
         stored = self._tables[table]["parts"]
         folders = [f for part in (stored if parts is None else parts) for f in stored.get(part, [])]
         return self._open(self._tables[table]["schema"], *folders)

@@ -23,6 +23,7 @@ class Inbox:
     interval: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The stream of raw rows, under their fixed all-text schema."""
         return (
             apply_defaults(spark)
             .readStream.schema(text_schema(EXTRACT_COLUMNS))

@@ -1,18 +1,16 @@
 """Live figures taken straight from arriving rows, ahead of the warehouse."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylake.audits.raw_text import bad_cell_tests
+from staylake.audits.raw_text import has_bad_cell
 from staylake.functions.columns import named
 from staylake.functions.keys import or_unknown, place_key
 from staylake.functions.months import is_monthly_file
 from staylake.models import listings
 from staylake.operators.joins import lookup_join
+from staylake.session import settings
 from staylake.sources.store import TableStore
 from staylake.streaming.inbox import Inbox
 
@@ -32,7 +30,7 @@ _MISSING = {
 def file_quality(extracts: DataFrame) -> DataFrame:
     """Per file, stray ones too: its rows, and those that lack a value or have a bad cell."""
     faults = {name: listings.typed_columns()[column].isNull() for name, column in _MISSING.items()}
-    faults["bad_cell_rows"] = reduce(or_, bad_cell_tests().values())
+    faults["bad_cell_rows"] = has_bad_cell()
     return (
         extracts.select("source_file", *named(**faults))
         .groupBy("source_file")
@@ -50,7 +48,9 @@ def follow_file_quality(store: TableStore, inbox: Inbox) -> StreamingQuery:
         store.replace(FILE_QUALITY, counts)
 
     counts = file_quality(inbox.read(store.spark))
-    return inbox.start(FILE_QUALITY, counts, store, publish, "complete")
+    # A stream keeps the partitions that it starts with, and saves state for each in every batch.
+    with settings(store.spark, {"spark.sql.shuffle.partitions": "4"}):
+        return inbox.start(FILE_QUALITY, counts, store, publish, "complete")
 
 
 def follow_area_activity(store: TableStore, inbox: Inbox, gazetteer: DataFrame) -> StreamingQuery:

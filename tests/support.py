@@ -2,7 +2,6 @@
 
 import csv
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -148,18 +147,3 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: Path) -> Non
     for name in inexact:
         assert got[name].is_null() == expected[name].is_null()
         np.testing.assert_allclose(got[name], expected[name], rtol=1e-9)
-
-
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

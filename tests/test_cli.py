@@ -22,6 +22,11 @@ def test_a_warehouse_is_loaded_built_followed_and_checked(spark, tmp_path, capsy
     assert main(["check", warehouse, "--minimum", "fact_listing_monthly=3"]) == 1
 
 
+def test_a_missing_input_is_reported_by_name(spark, tmp_path, caplog):
+    assert main(["monthly", str(tmp_path), str(tmp_path / "warehouse"), "--bootstrap"]) == 1
+    assert "reference/lga_codes.csv" in caplog.text
+
+
 def test_a_query_is_found_by_name_and_written_out(spark, data_root, tmp_path):
     target = str(tmp_path / "shares")
     tables = str(data_root / "sf0.001")

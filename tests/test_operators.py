@@ -13,8 +13,9 @@ from staylake.operators import checks, history, joins
 from staylake.operators.components import connected_components
 from staylake.operators.median import with_middle_values
 from staylake.operators.sequences import OrderedRows
+from staylake.session import settings
 from staylake.sources.scratch import materialize
-from tests.support import settings, shown, tuples
+from tests.support import shown, tuples
 
 
 def frame(spark, columns: str, rows):

@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from staylake.session import settings
 from staylake.sources.csv_files import LARGEST_UNSPLIT_FILE, header_names, read_csv
 from staylake.sources.files import Files
 from staylake.sources.scratch import materialize
 from staylake.sources.store import UNLABELLED, TableStore
-from tests.support import settings, shown, tuples
+from tests.support import shown, tuples
 
 AWKWARD_CELLS = [
     None, "", " pad ", "NaN", "#x", 'a,"b"', "\\", "x\n\n,y\n", "x\r\ny", "x\ry", "岚\U0001f3e1"
