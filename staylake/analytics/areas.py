@@ -152,10 +152,11 @@ def revenue_flows(strict_fact: DataFrame) -> DataFrame:
         strict_fact.where(F.col("active_flag") & F.col("listing_lga_code").isNotNull())
         .groupBy("listing_lga_code", or_unknown("host_lga_code").alias("host_lga_code"))
         .agg(
-            *named(active_listings=active_listings(), revenue=money_total_or_zero("revenue_active"))
+            active_listings().alias("active_listings"),
+            money_total_or_zero("revenue_active").alias("revenue"),
         )
     )
+    # By now an area has one row per host area.
     area_total = F.sum("revenue").over(Window.partitionBy("listing_lga_code"))
-    return flows.withColumn(
-        "revenue_share", percentage(F.col("revenue"), area_total, "decimal(18,2)")
-    )
+    share = percentage(F.col("revenue"), area_total, "decimal(18,2)")
+    return flows.withColumn("revenue_share", share)

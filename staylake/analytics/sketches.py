@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from staylake.functions.columns import named
 from staylake.models.listings import monthly_rows, typed_columns
 
-# 2^14 registers give a distinct count a standard error of 0.8%, from about 8 KB.
+# 2^14 registers give a distinct count a standard error of 0.8%, from 16 KB at most.
 _REGISTER_BITS = 14
 
 # A quantile's rank is off by no more than one part in this many.

@@ -30,20 +30,13 @@ def _bad_cell_tests() -> dict[str, Column]:
 
     Cleaning turns such a cell into null; a strict cast would stop on it. A test may be null.
     """
-    claims = {
-        **{name: F.trim(name) != "" for name in ("listing_id", "host_id")},
-        **{
-            name: parsing.date_layout(F.col(name)) != "other"
-            for name in ("scraped_date", "host_since")
-        },
-        **{
-            name: F.col(name) != parsing.MISSING_MARKER
-            for name in (
-                "accommodates", "availability_30", "number_of_reviews", "review_scores_rating"
-            )
-        },
-        "price": parsing.amount_characters(F.col("price")).isNotNull(),
-    }
+    counts = ("accommodates", "availability_30", "number_of_reviews", "review_scores_rating")
+    claims = {name: F.col(name) != parsing.MISSING_MARKER for name in counts}
+    for name in ("listing_id", "host_id"):
+        claims[name] = F.trim(name) != ""
+    for name in ("scraped_date", "host_since"):
+        claims[name] = parsing.date_layout(F.col(name)) != "other"
+    claims["price"] = parsing.amount_characters(F.col("price")).isNotNull()
     return {name: typed_columns()[name].isNull() & claim for name, claim in claims.items()}
 
 

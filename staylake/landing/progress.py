@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from staylake.landing.deliveries import ARRIVAL
 from staylake.operators.joins import lookup_join
-from staylake.operators.ranking import first_per_key
 from staylake.sources.store import TableStore
 
 
 def last_per_feed(deliveries: DataFrame) -> DataFrame:
     """Each feed's last delivery."""
-    return first_per_key(deliveries, ["feed_id"], [F.desc(column) for column in ARRIVAL])
+    # Not a window: Spark would move it below other windows per feed, and shuffle feeds whole.
+    last = F.max_by(F.struct(*deliveries.columns), F.struct(*ARRIVAL))
+    return deliveries.groupBy("feed_id").agg(last.alias("last")).select("last.*")
 
 
 def after_stored(store: TableStore, table: str, deliveries: DataFrame) -> DataFrame:

@@ -31,9 +31,8 @@ def merge_releases(store: TableStore, files: DataFrame) -> DataFrame:
     releases = materialize(releases, "releases")
     versions = _versions(_changes(releases))
     if AREA_HISTORY in store:
-        versions = _continue(
-            versions, store.read(AREA_HISTORY, ["open"]), store.read(LAST_RELEASES)
-        )
+        still_open = store.read(AREA_HISTORY, ["open"])
+        versions = _continue(versions, still_open, store.read(LAST_RELEASES))
     with store.transaction():
         concurrently(
             store.spark,

@@ -64,9 +64,8 @@ def replace_feed_tables(store: TableStore, files: DataFrame) -> DataFrame:
         cells = _cells(files.join(current, "delivery_id"))
         if FEED_CELLS in store:
             unchanged = current.join(files, "delivery_id", "left_anti")
-            cells = cells.unionByName(
-                store.read(FEED_CELLS).join(unchanged, "delivery_id", "left_semi")
-            )
+            kept = store.read(FEED_CELLS).join(unchanged, "delivery_id", "left_semi")
+            cells = cells.unionByName(kept)
         store.replace(FEED_CELLS, cells)
     return store.read(FEED_CELLS)
 

@@ -48,6 +48,20 @@ def exit_examples(clean: DataFrame) -> DataFrame:
     )
 
 
+def split_in_time(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The examples to learn from, and those to test on: the month before the latest.
+
+    A month before a gap in the deliveries teaches nothing, as all its listings only seem to exit.
+    """
+    month = F.col("fact_month")
+    month_before = F.add_months(month, -1)
+    followed, test_month = examples.agg(
+        F.collect_set(month_before).cast("array<string>"), F.max(month_before).cast("string")
+    ).first()
+    has_next = F.array_contains(F.lit(followed).cast("array<date>"), month)
+    return examples.where(has_next & (month < test_month)), examples.where(month == test_month)
+
+
 def _inputs() -> dict[str, Column]:
     rating, reviews = F.col("rating"), F.greatest("reviews", F.lit(0))
     numbers = {

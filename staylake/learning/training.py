@@ -20,9 +20,8 @@ def weighted_cells(
     them. Each `prior` label adds one row without inputs, so that there is always a fit.
     """
     cells = rows.groupBy(*named(**inputs)).agg(*named(label=label, weight=F.count("*")))
-    assumed = rows.sparkSession.tvf.explode(F.lit(list(prior))).selectExpr(
-        "col AS label", "1L AS weight"
-    )
+    labels = rows.sparkSession.tvf.explode(F.lit(list(prior)))
+    assumed = labels.selectExpr("col AS label", "1L AS weight")
     return materialize(cells.unionByName(assumed, allowMissingColumns=True).fillna(0), "cells")
 
 

@@ -61,10 +61,13 @@ def _finish(edges: DataFrame) -> DataFrame:
             return
         nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
         ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends := np.sort(root[ends[root[ends[:, 0]] != root[ends[:, 1]]]])):
-            np.minimum.at(root, ends[:, 1], ends[:, 0])
+        while len(ends):
+            # Hang the larger end of each edge under the smaller, then flatten the trees.
+            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
             while not np.array_equal(root, root[root]):
                 root = root[root]
+            ends = root[ends]
+            ends = ends[ends[:, 0] != ends[:, 1]]
         yield pa.record_batch({"node": nodes, "label": nodes[root]})
 
     return edges.coalesce(1).mapInArrow(label_nodes, "node bigint, label bigint")

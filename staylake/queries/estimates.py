@@ -31,9 +31,8 @@ def approx_distinct_supply(
     The monthly summaries are stored, so that `estimate_supply` can answer for any range of months.
     """
     store = TableStore(spark, output)
-    store.replace(
-        SUPPLY_SUMMARIES, sketches.supply_summaries(listing_month_measures(spark, data_dir))
-    )
+    summaries = sketches.supply_summaries(listing_month_measures(spark, data_dir))
+    store.replace(SUPPLY_SUMMARIES, summaries)
     return sketches.estimate_supply(store.read(SUPPLY_SUMMARIES))
 
 
@@ -73,10 +72,9 @@ def price_model(spark: SparkSession, data_dir: str, output: str | None = None) -
     months = materialize(listing_month_measures(spark, data_dir), "listing-months")
     latest = F.col("fact_month") == months.agg(F.max("fact_month").cast("string")).first()[0]
     training = prices.priced(months).where(~prices.is_held_out())
+    held_out = prices.priced(months).where(prices.is_held_out())
     model = prices.fit_prices(training)
-    scored = prices.predict_prices(
-        model, prices.priced(months).where(prices.is_held_out() & latest)
-    )
+    scored = prices.predict_prices(model, held_out.where(latest))
     report = prices.price_errors(scored, training.where(latest))
     _store_model(TableStore(spark, output), "price_model", model, report)
     return scored
@@ -86,13 +84,11 @@ def listing_exit_model(spark: SparkSession, data_dir: str, output: str | None =
     """Score the last month whose exits are known, by a model learnt from the months before it."""
     clean = listings.clean_listings(read_extracts(spark, data_dir))
     examples = materialize(exits.exit_examples(clean), "exit-examples")
-    month = F.col("fact_month")
-    test_month = examples.agg(F.add_months(F.max(month), -1).cast("string")).first()[0]
-    model = exits.fit_exits(examples.where(month < test_month))
-    scored = exits.score_exits(model, examples.where(month == test_month))
-    _store_model(
-        TableStore(spark, output), "listing_exit_model", model, exits.ranking_quality(scored)
-    )
+    training, tested = exits.split_in_time(examples)
+    model = exits.fit_exits(training)
+    scored = exits.score_exits(model, tested)
+    report = exits.ranking_quality(scored)
+    _store_model(TableStore(spark, output), "listing_exit_model", model, report)
     return scored
 
 

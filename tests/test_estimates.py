@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from staylake.analytics import sketches
-from staylake.learning import forecasts, prices
+from staylake.learning import exits, forecasts, prices
 from staylake.learning.segments import Z_SCORES
+from staylake.models.listings import clean_listings
 from staylake.queries import estimates, layers
 from staylake.queries.sql import statement
 from staylake.sources.raw import EXTRACT_COLUMNS
@@ -173,6 +174,12 @@ def test_the_latest_month_does_not_inform_exit_scores(spark, tmp_path):
     assert if_most_leave[3] > 0.5 > if_most_leave[4]
 
 
+def test_a_missing_delivery_is_not_learnt_as_a_wave_of_exits(spark):
+    rows = extracts(spark, *(seen(1, f"2020-0{month}-10") for month in (1, 2, 4, 5, 6)))
+    training, tested = exits.split_in_time(exits.exit_examples(clean_listings(rows)))
+    assert [shown(part, "month(fact_month)") for part in (training, tested)] == [["1", "4"], ["5"]]
+
+
 def test_segments_are_tight_and_each_listing_is_in_its_nearest(spark, sample, tmp_path):
     found = estimates.listing_market_segments(spark, str(sample), str(tmp_path)).toPandas()
     found = found.sort_values("listing_id")
