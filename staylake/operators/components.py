@@ -1,5 +1,11 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by alternating star steps (Kiveris et al., 2014), made partition-aware.
 
+Nodes are hashed into parts, and every edge points from a `node` to a smaller `label`. Neither step
+adds edges. Between the steps a part sends one node per component to the component's root (Park et
+al., 2016), so a component of any size stays spread over all parts.
+"""
+
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -7,67 +13,98 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.operators.joins import lookup_join
 from staylake.sources.scratch import materialize
+from staylake.workers import ship_package
+
+EDGES_PER_PART = 500_000
 
-# Contraction stops once the graph is down to this many edges, some 16 MB, which one task finishes.
-FINISH_AT_EDGES = 1_000_000
+_EDGES = "node bigint, label bigint"
 
 
-def connected_components(edges: DataFrame, finish_at: int = FINISH_AT_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """A stored table of each `node` of the bigint edges (`a`, `b`) and its component's `label`.
 
-    In each pass every node merges into whichever of itself and its neighbours has the smallest
-    hash. With a new hash each time, that removes a fixed share of the nodes on average, so the
-    number of passes is logarithmic even for one long chain. A label is one of its own nodes.
+    The label is the component's smallest node. Loops and edges with a null end are ignored. The
+    number of passes grows with the logarithm of the longest chain.
+    """
+    spark = edges.sparkSession
+    ship_package(spark)
+    edges = materialize(edges.where("a != b").selectExpr("a AS node", "b AS label"), "edges")
+    parts = max(math.ceil(edges.count() / EDGES_PER_PART), spark.sparkContext.defaultParallelism)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        ends = ("node", "label")
+        homes = (F.pmod(F.xxhash64(end), F.lit(parts)).alias(f"{end}_part") for end in ends)
+        return rows.select(*ends, *homes)
+
+    # Merging before the first shuffle breaks up a node with very many neighbours.
+    edges = placed(edges).mapInArrow(_merge_each, _EDGES)
+    while True:
+        merged = placed(edges).groupBy("node_part").applyInArrow(_merge, _EDGES)
+        both_homes = F.explode(F.array_distinct(F.array("node_part", "label_part")))
+        by_part = placed(merged).withColumn("part", both_homes).groupBy("part")
+        edges = materialize(by_part.applyInArrow(_jump, f"{_EDGES}, settled boolean"), "labels")
+        if not edges.where(~F.col("settled")).count():
+            return edges.drop("settled")
+
+
+def smallest_reachable(size: int, ends: np.ndarray) -> np.ndarray:
+    """For each of `size` nodes in memory, the smallest that the pairs in `ends` connect it to."""
+    root = np.arange(size)
+    while len(ends):
+        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+        root = _flattened(root)
+        ends = root[ends]
+        ends = ends[ends[:, 0] != ends[:, 1]]
+    return root
+
+
+def _flattened(parent: np.ndarray) -> np.ndarray:
+    while not np.array_equal(parent, parent[parent]):
+        parent = parent[parent]
+    return parent
+
+
+def _numbered(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted nodes, the part of each, and the edges as pairs of places among the nodes."""
+    pairs = np.column_stack([edges["node"], edges["label"]])
+    nodes, seen_at, ends = np.unique(pairs.ravel(), return_index=True, return_inverse=True)
+    parts = np.column_stack([edges["node_part"], edges["label_part"]]).ravel()[seen_at]
+    return nodes, parts, ends.reshape(-1, 2)
+
+
+def _merge(edges: pa.Table) -> pa.Table:
+    """Hang connected nodes under the smallest of their own part, and those under the smallest."""
+    nodes, parts, ends = _numbered(edges)
+    own, root = np.arange(len(nodes)), smallest_reachable(len(nodes), ends)
+    _, leads, team = np.unique(parts * len(nodes) + root, return_index=True, return_inverse=True)
+    parent = np.where(leads[team] == own, root, leads[team])
+    return pa.table({"node": nodes[parent != own], "label": nodes[parent[parent != own]]})
+
+
+def _merge_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _merge(pa.table(batch)).to_batches()
+
+
+def _jump(edges: pa.Table) -> pa.Table:
+    """Move each edge that ends in this part on to the smallest node that its end leads to.
+
+    The part is settled if none of its nodes has two parents and all edges from outside end at
+    roots. When every part is, the edges returned are the final labels.
     """
-    edges = _simple(edges)
-    passes = []
-    while edges.count() > finish_at:
-        merges = _merges(edges, seed=len(passes))
-        passes.append(merges)
-        edges = _simple(_relabel(_relabel(edges, "a", merges, "b"), "b", merges, "a"))
-
-    labels = materialize(_finish(edges), "labels")
-    for merges in reversed(passes):
-        labels = materialize(_relabel(merges, "label", labels, "node"), "labels")
-    return labels
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct(), "edges")
-
-
-def _merges(edges: DataFrame, seed: int) -> DataFrame:
-    lower = F.when(F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed)), F.col("a"))
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), lower.otherwise(F.col("b")).alias("label")
-    )
-    lowest = F.min_by("label", F.xxhash64("label", F.lit(seed)))
-    return materialize(offers.groupBy("node").agg(lowest.alias("label")), "merges")
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) -> DataFrame:
-    table = labels.withColumnRenamed("label", "_new")
-    joined = lookup_join(rows, table, {"node": F.col(column)}, [spread_by])
-    return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    def label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            # Hang the larger end of each edge under the smaller, then flatten the trees.
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch({"node": nodes, "label": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label_nodes, "node bigint, label bigint")
+    nodes, parts, ends = _numbered(edges)
+    at_home = parts == edges["part"][0].as_py()
+    child, target = np.divmod(np.unique(ends[:, 0] * len(nodes) + ends[:, 1]), len(nodes))
+    parent = np.arange(len(nodes))
+    np.minimum.at(parent, child, target)
+    is_root = parent == np.arange(len(nodes))
+
+    forked = child[at_home[child] & (parent[child] != target)]
+    child, target = child[at_home[target]], target[at_home[target]]
+    settled = len(forked) == 0 and bool((at_home[child] | is_root[target]).all())
+    # Roots label themselves. A loop on a forked node carries the flag if nothing else does.
+    loops = np.concatenate([np.flatnonzero(at_home & is_root), forked[:1]])
+    node = nodes[np.concatenate([child, loops])]
+    label = nodes[np.concatenate([_flattened(parent)[target], loops])]
+    return pa.table({"node": node, "label": label, "settled": np.full(len(node), settled)})

@@ -32,6 +32,11 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return total > 0
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if its size allows. For keys that cannot be hot."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def lookup_join(
     rows: DataFrame,
     stored: DataFrame,

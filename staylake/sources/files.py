@@ -57,11 +57,15 @@ class Files:
             stream.close()
 
     def create_text(self, location: str, text: str) -> None:
+        """Write a new UTF-8 file. An existing one is an error."""
+        self.create_bytes(location, text.encode())
+
+    def create_bytes(self, location: str, content: bytes) -> None:
         """Write a new file. An existing one is an error."""
         system, path = self._locate(location)
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
