@@ -44,6 +44,12 @@ def starts_run(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    ordered = np.sort(values)
+    return ordered[starts_run(ordered)]
+
+
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Whether each of `size` places lies in any of the half-open intervals."""
     change = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)

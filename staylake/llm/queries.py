@@ -3,16 +3,26 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.llm.bpe import BytePairCodec
+from staylake.llm.decontamination import Decontaminator, completion_items
+from staylake.llm.html_extraction import extract_main_text
 from staylake.llm.jaccard_join import similar_documents
+from staylake.llm.language_model import LogBilinearModel
+from staylake.llm.license_rules import PLAIN_NAMES, RULES
+from staylake.llm.licenses import scan_licenses
+from staylake.llm.quality import QualityClassifier
 from staylake.llm.substring_dedup import SubstringDedup
+from staylake.llm.toxicity import ToxicityClassifier
+from staylake.llm.vector_search import quantized, top_k
 from staylake.session import apply_defaults
 from staylake.sources.files import input_sizes
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+GOOD_FROM = 0.3
+TOXIC_FROM = 0.7
 
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
@@ -22,12 +32,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return apply_defaults(spark).read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Deal out a table that is too small for its scan to keep the cores busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * len(rows.inputFiles()) > cores or sum(input_sizes(rows)) > _ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(cores, key)
+    cores, files = rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles())
+    if 0 < 2 * files <= cores and sum(input_sizes(rows)) <= _ROW_GROUP_BYTES:
+        return rows.repartition(cores, key)
+    return rows
 
 
 def load_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> BytePairCodec:
@@ -37,7 +47,30 @@ def load_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> BytePai
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+    return read_table(spark, data_dir, "documents")
+
+
+def _in_fold(folds: int, fold: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _classify(
+    classifier: type[QualityClassifier] | type[ToxicityClassifier],
+    docs: DataFrame,
+    labels: DataFrame,
+    held_out: Column,
+    cut: float,
+) -> DataFrame:
+    scored = classifier.fit(docs, labels.where(~held_out)).score(spread(docs))
+    predicted = (F.col("score") >= cut).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest quantized inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    points = embeddings.select("vec_id", quantized("embedding", 64).alias("vector"))
+    return top_k(points, points.where(F.col("vec_id") % 20 == 0), k=20)
 
 
 def bpe_round_trip(
@@ -45,7 +78,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     codec = load_codec(spark, tokenizer_dir)
-    return codec.encode(_documents(spark, data_dir), round_trip=True).select(
+    return codec.encode(spread(_documents(spark, data_dir)), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -53,12 +86,75 @@ def bpe_round_trip(
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, learned without a fifth of the labels."""
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
+    docs = _documents(spark, data_dir)
+    return _classify(QualityClassifier, docs, labels, _in_fold(5, 0), GOOD_FROM)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses. The three plain names count even where another rule covers them."""
+    plain = [RULES.index(rule) for rule in PLAIN_NAMES]
+    found = scan_licenses(spread(_documents(spark, data_dir)))
+    found = found.withColumn("base", F.filter("detections", lambda one: one["rule"].isin(plain)))
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        listed(F.col("base.label")).alias("base_labels"),
+        listed(F.concat("base.label", "labels")).alias("labels"),
+        "score",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives away a passage of the benchmark, and how much of it."""
+    items = completion_items(read_table(spark, data_dir, "benchmark"))
+    return Decontaminator().report(spread(_documents(spark, data_dir)), items)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without a third of the labels."""
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS label")
+    docs = _documents(spark, data_dir)
+    return _classify(ToxicityClassifier, docs, labels, _in_fold(3, 1), TOXIC_FROM)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of nine tenths of the corpus."""
+    docs, held_out = spread(_documents(spark, data_dir)), _in_fold(10, 0)
+    model = LogBilinearModel.fit(docs, learn_from=~held_out)
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 0.85 on four-word shingles."""
-    return similar_documents(_documents(spark, data_dir), shingle_words=4, threshold=0.85)
+    return similar_documents(spread(_documents(spark, data_dir)), shingle_words=4, threshold=0.85)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length."""
+    texts = extract_main_text(spread(read_table(spark, data_dir, "pages"), "page_id"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the paragraphs and passages of earlier ones, and what was cut."""
-    report = SubstringDedup().report(_documents(spark, data_dir))
-    return report.withColumn("has_repeats", F.col("removed_words") > 0)
+    report = SubstringDedup().report(spread(_documents(spark, data_dir)))
+    has_repeats = (F.col("removed_words") > 0).alias("has_repeats")
+    return report.select("doc_id", has_repeats, "removed_words", "removed_spans", "text")

@@ -90,11 +90,18 @@ class SubstringDedup:
         """
         return self._with_cuts(docs.select("doc_id", "text")).select("doc_id", "cut.*")
 
-    def apply(self, docs: DataFrame) -> DataFrame:
-        """`docs` with all their columns and their texts cut. Those with nothing left go."""
-        rows = self._with_cuts(docs).where("cut.removed_words = 0 OR cut.text != ''")
-        restored = F.col("rest").withField("text", F.col("cut.text"))
-        return rows.select(restored.alias("row")).select("row.*")
+    def apply(self, docs: DataFrame, length_column: str | None = None) -> DataFrame:
+        """`docs` with all their columns and their texts cut. Those with nothing left go.
+
+        If they have `length_column`, it gets the new number of characters where a text was cut.
+        """
+        was_cut, text = F.col("cut.removed_words") > 0, F.col("cut.text")
+        row = F.col("rest").withField("text", text)
+        if length_column in docs.columns:
+            length = F.length(text).cast(docs.schema[length_column].dataType)
+            row = row.withField(length_column, F.when(was_cut, length).otherwise(row[length_column]))
+        rows = self._with_cuts(docs).where(~was_cut | (text != ""))
+        return rows.select(row.alias("row")).select("row.*")
 
     def _with_cuts(self, docs: DataFrame) -> DataFrame:
         texts, size = _identified(texts_of(docs))

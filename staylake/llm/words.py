@@ -51,6 +51,14 @@ class Words:
         self.offsets = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.offsets)
 
+    def spelled(self, chosen: np.ndarray) -> str:
+        """The `chosen` words with a blank before, between and after them."""
+        sizes = (self.ends - self.starts)[chosen]
+        word, place = expand(sizes)
+        line = np.full(len(word) + len(chosen) + 1, ord(" "), np.uint8)
+        line[np.arange(len(word)) + word + 1] = self._bytes[self.starts[chosen][word] + place]
+        return line.tobytes().decode()
+
     @cached_property
     def hashes(self) -> np.ndarray:
         """The hash of each word, summed up from its bytes eight at a time."""
