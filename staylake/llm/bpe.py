@@ -26,8 +26,24 @@ from staylake.llm.arrays import offsets_of, unpack
 from staylake.llm.batches import map_partitions, slices, texts_of
 from staylake.sources.files import Files
 
+# Letters and numbers that came after Unicode 16. The `tokenizers` library takes them for symbols.
+_AFTER_UNICODE_16 = (
+    "558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D"
+    " 107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F"
+    " 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA"
+    " 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24"
+    " 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479"
+    " 3D000-3FC3F"
+)
+_RECENT = regex.sub(r" ?(\w+)", lambda code: chr(int(code[1], 16)), _AFTER_UNICODE_16)
+# The intersection changes nothing, but lets most characters pass with a single comparison.
+_LETTER, _NUMBER = (rf"[\p{{{kind}}}--[[^\x00-՗]&&[{_RECENT}]]]" for kind in "LN")
+
 # How byte-level tokenizers split a text into words before any merge.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+WORD = regex.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?{_LETTER}+| ?{_NUMBER}+| ?[^\s{_LETTER}{_NUMBER}]+|\s+(?!\S)|\s+",
+    regex.VERSION1,
+)
 
 _REMEMBERED_WORDS = 1 << 18
 _LONGEST_REMEMBERED = 64

@@ -94,7 +94,7 @@ def _paths(elements: list[Element]) -> dict[Element, TagPath]:
         if element.tag in BLOCKS:
             # Without a name, only its place tells one column of a layout from the next.
             is_column = element.tag == "td" or (element.tag == "div" and element.block_children > 1)
-            key = path, element.tag, element.words or (is_column and element)
+            key = path, element.tag, element.name or (is_column and element)
             path = known.setdefault(key, TagPath(element.tag, path))
             path.elements += 1
         path_of[element] = path

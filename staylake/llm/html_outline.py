@@ -50,17 +50,19 @@ _IMPLIED_ENDS = {
 }
 # Classes such as "has-sidebar" or "tag-social" do not say what the element itself is.
 _ASIDE_REMARK = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+_MARKUP_START = re.compile("<[a-zA-Z/!?]")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element with the `words` of its class and id. The flags hold for all inside it too."""
+    """An element, and the `words` in its class and id. The flags hold for all inside it too."""
 
     tag: str
     parent: "Element | None" = None
     words: frozenset[str] = frozenset()
+    name: str = ""
     is_furniture: bool = False
     in_link: bool = False
     block_children: int = 0
@@ -79,7 +81,9 @@ class Outline(HTMLParser):
         self._open = self.elements[:]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self.feed(html)
-        self.close()
+        # What is left over is either text, or a tag or comment in which the page was cut off.
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         self._judge_by_name()
 
     @property
@@ -146,7 +150,8 @@ class Outline(HTMLParser):
             or attributes.get("aria-hidden") == "true"
             or _HIDING_STYLE.search(attributes.get("style", "")) is not None
         )
-        return Element(tag, parent, words, is_furniture, parent.in_link or "href" in attributes)
+        in_link = parent.in_link or "href" in attributes
+        return Element(tag, parent, words, named.strip(), is_furniture, in_link)
 
     def _first(self, tag: str) -> Element | None:
         return next((e for e in self.elements if e.tag == tag and not e.is_furniture), None)

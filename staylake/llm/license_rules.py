@@ -65,7 +65,7 @@ TAGS = _tier(
 # Phrases from the terms themselves.
 WORDINGS = _tier(
     95,
-    ("apache-2.0", "asf contributor", "licensed to the apache software foundation asf under one"),
+    ("apache-2.0", "asf apache", "licensed to the apache software foundation asf under one"),
     ("beerware", "beer stuff", "this stuff is worth it you can buy me a beer in return"),
     ("bsd", "redistribution binary", "redistribution and use in source and binary forms"),
     ("bsd-3-clause", "endorse promote", "may (?:not )?be used to endorse or promote products"),
@@ -168,10 +168,10 @@ VARIANTS = _tier(
     ("gpl-3.0-or-later", "general public", f"{GPL}3(?: 0)? (?:of the {LICENSE} )?{LATER}"),
     ("lgpl-2.0", "lesser|library public", f"{LGPL}2(?: 0)?"),
     ("lgpl-2.0-or-later", "lesser|library public", f"{LGPL}2(?: 0)? (?:of the {LICENSE} )?{LATER}"),
-    ("lgpl-2.1", "lesser public", f"{LGPL}2 1"),
-    ("lgpl-2.1-or-later", "lesser public", f"{LGPL}2 1 (?:of the {LICENSE} )?{LATER}"),
-    ("lgpl-3.0", "lesser public", f"{LGPL}3(?: 0)?"),
-    ("lgpl-3.0-or-later", "lesser public", f"{LGPL}3(?: 0)? (?:of the {LICENSE} )?{LATER}"),
+    ("lgpl-2.1", "lesser|library public", f"{LGPL}2 1"),
+    ("lgpl-2.1-or-later", "lesser|library public", f"{LGPL}2 1 (?:of the {LICENSE} )?{LATER}"),
+    ("lgpl-3.0", "lesser|library public", f"{LGPL}3(?: 0)?"),
+    ("lgpl-3.0-or-later", "lesser|library public", f"{LGPL}3(?: 0)? (?:of the {LICENSE} )?{LATER}"),
     ("lppl-1.3", "latex", f"latex project public {LICENSE} (?:either )?{VERSION}1 3[abc]?"),
     ("mit-0", "mit attribution", "mit no attribution"),
     ("mpl-1.0", "mozilla", f"mozilla public {LICENSE} {VERSION}1 0"),
