@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions.columns import named
 from staylake.functions.keys import place_key
-from staylake.learning.training import fit_hashed, weighted_cells
+from staylake.learning.training import MOST_ITERATIONS, fit_hashed, weighted_cells
 from staylake.models.listings import by_listing_month
 
 _HASH_SLOTS = 2**12
@@ -73,8 +73,7 @@ def _inputs() -> dict[str, Column]:
         "rating_gap": F.least(F.greatest(100 - rating, F.lit(0)), F.lit(40)) / 10,
         "log_reviews": F.log1p(reviews),
     }
-    # In steps of a tenth, so that few combinations occur.
-    inputs = {name: F.rint(value.cast("double") * 10) / 10 for name, value in numbers.items()}
+    inputs = {name: value.cast("double") for name, value in numbers.items()}
     return inputs | {"room": place_key(F.col("room_type"))}
 
 
@@ -84,7 +83,12 @@ def fit_exits(training: DataFrame) -> PipelineModel:
     outcome = F.col("exited").cast("double")
     cells = weighted_cells(training, inputs | {"outcome": outcome}, F.max(outcome), [0.0, 1.0])
     regression = LogisticRegression(
-        family="binomial", weightCol="weight", regParam=1e-4, standardization=False, tol=1e-4
+        family="binomial",
+        weightCol="weight",
+        regParam=1e-4,
+        standardization=False,
+        tol=1e-4,
+        maxIter=MOST_ITERATIONS,
     )
     return fit_hashed(cells, list(inputs), _HASH_SLOTS, regression)
 

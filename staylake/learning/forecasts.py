@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.columns import named
+from staylake.functions.keys import place_key
+from staylake.functions.months import file_months
 
 # The settings tried: how much of each surprise goes into the level, and how much into the trend.
 SMOOTHING = ((0.1, 0.0), (0.3, 0.0), (0.6, 0.0), (1.0, 0.0), (0.3, 0.1), (0.6, 0.2), (0.9, 0.5))
@@ -18,6 +20,27 @@ SMOOTHING = ((0.1, 0.0), (0.3, 0.0), (0.6, 0.0), (1.0, 0.0), (0.3, 0.1), (0.6, 0
 DAMPING = 0.9
 
 
+def neighbourhood_series(
+    figures: DataFrame, measures: Sequence[str], files: Sequence[str]
+) -> DataFrame:
+    """Each neighbourhood's `measures` in every month of the delivered `files`, from its first on.
+
+    Spellings that differ in case or spacing are one neighbourhood, under the one with the most
+    active listings. A delivered month without it counts as zero; one not delivered stays a gap.
+    """
+    name, month = F.col("listing_neighbourhood"), F.col("month_year")
+    delivered = F.array(*file_months(files)).cast("array<date>")
+    seen = figures.where(F.array_contains(delivered, month)).withColumn("place", place_key(name))
+    places = seen.groupBy("place").agg(
+        F.max_by(name, F.struct("active_listings", name)).alias("listing_neighbourhood"),
+        F.min(month).alias("first_month"),
+    )
+    calendar = places.withColumn("month_year", F.explode(delivered)).where("month_year >= first_month")
+    totals = seen.groupBy("place", month).agg(*(F.sum(m).alias(m) for m in measures))
+    filled = calendar.join(totals, ["place", "month_year"], "left").fillna(0, list(measures))
+    return filled.select(name, month, *measures)
+
+
 def forecast(
     monthly: DataFrame, keys: Sequence[str], month: str, measures: Sequence[str], horizon: int = 3
 ) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from staylake.functions.columns import named
 from staylake.functions.keys import place_key
-from staylake.learning.training import fit_hashed, weighted_cells
+from staylake.learning.training import MOST_ITERATIONS, fit_hashed, weighted_cells
 
 _HASH_SLOTS = 2**15
 _PRICE_WITHOUT_DATA = 100
+_TOLERANCE = 1e-6
 
 # A value seen in this many listing-months keeps half of the effect that it seems to have.
 _PRIOR_LISTING_MONTHS = 10
@@ -56,7 +57,8 @@ def fit_prices(training: DataFrame) -> PipelineModel:
         regParam=_PRIOR_LISTING_MONTHS / cells.agg(F.sum("weight")).first()[0],
         standardization=False,
         solver="l-bfgs",
-        maxIter=15,
+        tol=_TOLERANCE,
+        maxIter=MOST_ITERATIONS,
     )
     return fit_hashed(cells, list(inputs), _HASH_SLOTS, regression)
 

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from staylake.functions.columns import named
 from staylake.sources.scratch import materialize
 
+# Fits stop on their tolerance. Spark wants a limit as well, and reaching this one is an error.
+MOST_ITERATIONS = 5000
+
 
 def weighted_cells(
     rows: DataFrame, inputs: Mapping[str, Column], label: Column, prior: Sequence[float]
 ) -> DataFrame:
     """A stored table with one row per combination of `inputs`: its `weight` and aggregate `label`.
 
-    A fit to it equals a fit to the rows, but its passes run over a table that hardly grows with
-    them. Each `prior` label adds one row without inputs, so that there is always a fit.
+    A fit to it equals a fit to the rows, but its passes run over no more rows than there are
+    combinations. Each `prior` label adds one row without inputs, so that there is always a fit.
     """
     cells = rows.groupBy(*named(**inputs)).agg(*named(label=label, weight=F.count("*")))
     labels = rows.sparkSession.tvf.explode(F.lit(list(prior)))
@@ -33,4 +36,7 @@ def fit_hashed(
     So the model has a fixed size however many spellings occur, and takes unseen and missing values.
     """
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=slots)
-    return Pipeline(stages=[hasher, regression]).fit(cells)
+    model = Pipeline(stages=[hasher, regression]).fit(cells)
+    if model.stages[-1].summary.totalIterations >= MOST_ITERATIONS:
+        raise ArithmeticError(f"the fit did not converge in {MOST_ITERATIONS} iterations")
+    return model

@@ -110,7 +110,9 @@ def neighbourhood_revenue_forecast(
 ) -> DataFrame:
     """Each neighbourhood's coming months of active listings and revenue, with typical errors."""
     mart = NEIGHBOURHOOD_MART
-    figures = mart.monthly_figures(Star.from_raw(spark, data_dir).fact(*mart.dimensions))
-    measures = ["active_listings", "revenue"]
-    series = materialize(figures.select(*mart.segment, "month_year", *measures), "series")
+    star, measures = Star.from_raw(spark, data_dir), ["active_listings", "revenue"]
+    figures = mart.monthly_figures(star.fact(*mart.dimensions))
+    figures = materialize(figures.select(*mart.segment, "month_year", *measures), "figures")
+    files = listings.monthly_files(star.extracts)
+    series = materialize(forecasts.neighbourhood_series(figures, measures, files), "series")
     return forecasts.forecast(series, mart.segment, "month_year", measures, horizon)
