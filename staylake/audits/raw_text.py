@@ -12,9 +12,7 @@ from staylake.functions.arithmetic import percent_change
 from staylake.functions.columns import named
 from staylake.functions.months import file_month
 from staylake.models.listings import OBSERVATION_KEY, monthly_rows, typed_columns, typed_rows
-from staylake.operators.joins import fits_broadcast, lookup_join
 from staylake.sources.raw import LISTING_COLUMNS
-from staylake.sources.scratch import materialize
 from staylake.sources.store import TableStore
 
 CELL_QUARANTINE = "cell_quarantine"
@@ -145,28 +143,19 @@ def fill_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def duplicate_observations(extracts: DataFrame) -> DataFrame:
     """The listing-days that came more than once. More than one variant means a conflict."""
-    typed = typed_rows(extracts)
-    # A struct, since two of them match even where both dates are null.
-    listing_day = F.struct(*OBSERVATION_KEY)
-    counts = typed.groupBy(*OBSERVATION_KEY).count().where("count > 1")
-    repeated = materialize(
-        counts.select(*named(day=listing_day, row_count=F.col("count"))), "repeats"
-    )
-    if not fits_broadcast(repeated):
-        # Identical copies cannot be spread by salting, so merge them ahead of the join's shuffle.
-        typed = typed.distinct()
-    # Repeats are rare, so they are picked out before the costly distinct counts.
-    counted = lookup_join(typed, repeated, {"day": listing_day}, typed.columns)
-    copies = counted.where("row_count > 1")
+    # Identical copies merge before the first shuffle, however many there are.
+    variants = typed_rows(extracts).groupBy(*typed_columns(), "loaded_in").count()
     all_have_ids = F.every(F.col("scrape_id").isNotNull())
-    return copies.groupBy(*OBSERVATION_KEY, "row_count").agg(
+    listing_days = variants.groupBy(*OBSERVATION_KEY).agg(
         *named(
+            row_count=F.sum("count"),
             variant_count=F.count_distinct(F.struct(*typed_columns())),
             file_count=F.count_distinct("loaded_in"),
             host_count=F.count_distinct("host_id"),
             kept_scrape_id=F.when(all_have_ids, F.max("scrape_id")),
         )
     )
+    return listing_days.where("row_count > 1")
 
 
 def volume_and_freshness(extracts: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Any layer of the warehouse straight from the raw tables, building only what is asked for."""
 
+from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,17 @@ from staylake.sources.scratch import materialize
 class Star:
     """The star schema that loading the monthly files one by one would leave behind.
 
-    Layers that are read more than once are computed once, into scratch tables.
+    Layers that are read more than once are computed once, into scratch tables. Host names can be
+    long and no fact or report uses them, so they are left out of those unless `host_names` is set.
     """
 
-    def __init__(self, extracts: DataFrame, codes: DataFrame, suburbs: DataFrame):
+    def __init__(
+        self, extracts: DataFrame, codes: DataFrame, suburbs: DataFrame, host_names: bool = False
+    ):
         self.spark = extracts.sparkSession
         self.extracts = extracts
         self.bridge = geography.bridge_suburbs(codes, suburbs)
+        self._left_out = [] if host_names else ["host_name"]
         self._histories: dict[Dimension, DataFrame] = {}
 
     @classmethod
@@ -34,7 +39,7 @@ class Star:
     def revisions(self) -> DataFrame:
         """The stored revisions of all observations."""
         file_rows = listings.clean_each_file(self.extracts)
-        return materialize(listings.revisions(file_rows), "revisions")
+        return materialize(listings.revisions(file_rows).drop(*self._left_out), "revisions")
 
     @cached_property
     def gazetteer(self) -> DataFrame:
@@ -80,6 +85,8 @@ class Star:
 
 
 def _stored_history(dimension: Dimension, revisions: DataFrame) -> DataFrame:
+    kept = tuple(name for name in dimension.attributes if name in revisions.columns)
+    dimension = replace(dimension, attributes=kept)
     # The hashed key would be most of the stored bytes, and many readers never use it.
     versions = dimensions.history(dimension, revisions).drop(dimension.surrogate)
     return dimensions.with_surrogate(dimension, materialize(versions, dimension.table))

@@ -65,7 +65,7 @@ def area_lists(spark) -> tuple[DataFrame, DataFrame]:
 
 
 def star_of(spark, *rows: dict) -> Star:
-    return Star(extracts(spark, *rows), *area_lists(spark))
+    return Star(extracts(spark, *rows), *area_lists(spark), host_names=True)
 
 
 def deliveries_table(deliveries) -> pa.Table:

@@ -2,12 +2,14 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from staylake.models import listings
 from staylake.models.marts import PROPERTY_MART
 from staylake.plans.star import Star
 from staylake.queries import audits, ingestion, layers
+from staylake.sources.csv_files import read_csv
 from staylake.sources.raw import read_extracts
 
 
@@ -48,6 +50,25 @@ def test_validating_files_needs_no_shuffle_and_splits_each_file_once(spark, data
     assert (plan.count("Exchange"), plan.count("regexp_extract_all")) == (0, 1)
 
 
+def test_the_lines_of_a_large_csv_file_are_never_shuffled(spark, tmp_path, plan_of):
+    (tmp_path / "large.csv").write_text('a,b\n1,"two\nlines"\n')
+    plan = plan_of(read_csv(spark, str(tmp_path / "large.csv"), "ab", split_above=0))
+    from_the_file, from_the_summaries = plan.split("FileScan text")
+    assert not re.search("Exchange|Join|Window", from_the_file)
+    assert "FileScan parquet" in from_the_summaries
+
+
+def test_the_duplicate_audit_scans_once_and_joins_nothing(spark, data_dir, plan_of):
+    plan = plan_of(audits.duplicate_observation_audit(spark, data_dir))
+    assert (plan.count("FileScan"), plan.count("Join")) == (1, 0)
+
+
+def test_the_scratch_tables_of_a_mart_hold_no_host_names(spark, data_dir):
+    files = Star.from_raw(spark, data_dir).mart(PROPERTY_MART).inputFiles()
+    columns = {name for file in files for name in pq.read_schema(file).names}
+    assert "host_id" in columns and "host_name" not in columns
+
+
 def test_scans_read_only_the_columns_they_need(spark, data_dir, plan_of):
     assert "ReadSchema: struct<price:string>" in plan_of(audits.price_text_audit(spark, data_dir))
     assert "content" not in plan_of(ingestion.monthly_file_discovery(spark, data_dir))
