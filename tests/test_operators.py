@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pyarrow as pa
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,17 +152,30 @@ def test_the_middle_values_of_a_histogram_give_the_exact_median(spark):
     }
 
 
-@pytest.mark.parametrize("finish_at", [0, 40, 10_000])
-def test_components_are_found_in_chains_stars_and_rings(spark, finish_at):
-    shuffled = random.Random(4).sample(range(-500, -100), 40)
+def test_components_are_found_in_chains_stars_and_rings(spark):
+    shuffled = random.Random(4).sample(range(-5000, -100), 2000)
     components = [list(range(60)), shuffled, list(range(100, 150)), [2**62, 7_000, 7_001]]
     edges = [pair for chain in components[:2] for pair in zip(chain, chain[1:])]
     edges += [(149, leaf) for leaf in components[2]] * 2
     edges += [(2**62, 7_000), (7_000, 7_001), (7_001, 2**62), (None, 1)]
     found = defaultdict(list)
-    for node, label in tuples(connected_components(frame(spark, "a b", edges), finish_at)):
+    for node, label in tuples(connected_components(frame(spark, "a b", edges))):
         found[label].append(node)
-    assert sorted(map(sorted, found.values())) == sorted(map(sorted, components))
+    assert {label: sorted(nodes) for label, nodes in found.items()} == {
+        min(nodes): sorted(nodes) for nodes in components
+    }
+
+
+def test_components_of_a_random_graph_over_many_parts_equal_those_found_in_memory(spark, monkeypatch):
+    monkeypatch.setattr("staylake.operators.components.EDGES_PER_PART", 100)
+    ends = np.random.default_rng(5).integers(0, 5000, (2700, 2))
+    ends = ends[ends[:, 0] != ends[:, 1]]
+    label = list(range(5000))
+    while any(label[a] != label[b] for a, b in ends):
+        for a, b in ends:
+            label[a] = label[b] = min(label[a], label[b])
+    found = connected_components(frame(spark, "a b", ends.tolist()))
+    assert sorted(tuples(found)) == [(node, label[node]) for node in np.unique(ends)]
 
 
 def test_each_kind_of_check_counts_its_failures_and_shows_its_rows(spark):
