@@ -1,4 +1,4 @@
-"""The command line: load, run, follow and check a warehouse, or run a single query."""
+"""The command line: load, run, backfill, follow and check a warehouse, or run a single query."""
 
 import argparse
 import importlib
@@ -8,9 +8,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from staylake.functions.months import OutOfOrderError
+from staylake.plans.backfill import backfill
 from staylake.plans.monthly import run_monthly
 from staylake.plans.quality import MINIMUM_ROWS, QualityError, verdict
-from staylake.plans.raw_layer import RAW_LISTINGS, load_baseline
+from staylake.plans.raw_layer import RAW_LISTINGS, LandingFolder, load_baseline
 from staylake.plans.warehouse import Warehouse
 from staylake.session import get_session
 from staylake.sources.store import TableStore
@@ -46,6 +47,15 @@ def _monthly(spark: SparkSession, options: argparse.Namespace) -> None:
     log.orderBy("raw_rows").show(_SHOWN_ROWS)
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Work in a waiting file of an earlier month that is late or has been corrected."""
+    landing = LandingFolder(spark, options.landing)
+    if options.file not in landing.waiting_months():
+        raise FileNotFoundError(f"no monthly file {options.file} is waiting in {landing.root}")
+    backfill(Warehouse(spark, options.warehouse), landing.read_listings(options.file))
+    landing.archive(landing.listing_file(options.file))
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a bootstrapped warehouse up to date from a folder of Parquet extracts."""
     inbox = Inbox(options.inbox, options.interval)
@@ -56,7 +66,7 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the table tests and row-count gates; exit with 1 if any fails."""
     warehouse = Warehouse(spark, options.warehouse)
     counts = warehouse.count_rows(warehouse.table(RAW_LISTINGS), **dict(options.minimum))
-    reports = [warehouse.test("check"), counts]
+    reports = [warehouse.test("check", afresh=True), counts]
     for report in reports:
         report.show(_SHOWN_ROWS, truncate=False)
     return 0 if all(map(verdict, reports)) else 1
@@ -106,6 +116,9 @@ def _parser() -> argparse.ArgumentParser:
     monthly.add_argument("--fatal-tests", action="store_true", help="stop at a failed table test")
     monthly.add_argument("--catch-up", action="store_true", help="build once for all waiting files")
 
+    late = command("backfill", _backfill, "landing", "warehouse")
+    late.add_argument("file", help="its name, as in 07_2020.csv")
+
     follow = command("follow", _follow, "inbox", "warehouse")
     follow.add_argument("--interval", help="keep running, and look this often, as in '10 minutes'")
 

@@ -1,8 +1,12 @@
 """Where each feed has got to, so that a later run can carry on from its last delivery."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylake.functions.months import OutOfOrderError
 from staylake.landing.deliveries import ARRIVAL
 from staylake.operators.joins import lookup_join
 from staylake.sources.store import TableStore
@@ -15,12 +19,35 @@ def last_per_feed(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("feed_id").agg(last.alias("last")).select("last.*")
 
 
-def after_stored(store: TableStore, table: str, deliveries: DataFrame) -> DataFrame:
-    """Each feed's last delivery as stored in `table`, followed by the `deliveries` after it."""
-    if table not in store:
-        return deliveries
-    stored, arrival = store.read(table), F.struct(*ARRIVAL)
-    reached = stored.select("feed_id", arrival.alias("reached"))
-    compared = lookup_join(deliveries, reached, {"feed_id": F.col("feed_id")}, ["delivery_id"])
-    newer = compared.where(F.col("reached").isNull() | (arrival > F.col("reached")))
-    return stored.unionByName(newer.drop("reached"))
+@contextmanager
+def continuing(store: TableStore, table: str, deliveries: DataFrame) -> Iterator[DataFrame]:
+    """A transaction over each feed's last delivery in `table` and the new `deliveries` after it.
+
+    An unseen delivery that is stamped before its feed's last cannot take effect any more. It is
+    recorded as refused, and `OutOfOrderError` is raised once the others have been committed.
+    """
+    ledger, part, resumed = _ledger_of(table), f"load-{store.version + 1}", table in store
+    if resumed:
+        stored, arrival = store.read(table), F.struct(*ARRIVAL)
+        unseen = deliveries.join(store.read(ledger), "delivery_id", "anti")
+        reached = stored.select("feed_id", arrival.alias("reached"))
+        compared = lookup_join(unseen, reached, {"feed_id": F.col("feed_id")}, ["delivery_id"])
+        judged = compared.withColumn("refused", (arrival < F.col("reached")).eqNullSafe(True))
+        to_apply = stored.unionByName(judged.where("NOT refused").select(stored.columns))
+    else:
+        judged, to_apply = deliveries.withColumn("refused", F.lit(False)), deliveries
+
+    with store.transaction():
+        store.append(ledger, judged.select("feed_id", *ARRIVAL, "refused"), part)
+        yield to_apply
+    if resumed and (refused := store.read(ledger, [part]).where("refused").count()):
+        raise OutOfOrderError(f"{refused} deliveries came after later ones of their feed; see {ledger}")
+
+
+def overtaken_deliveries(store: TableStore, table: str) -> DataFrame:
+    """The deliveries that were refused for `table` because a later one had been applied."""
+    return store.read(_ledger_of(table)).where("refused").drop("refused")
+
+
+def _ledger_of(table: str) -> str:
+    return f"{table}_ledger"

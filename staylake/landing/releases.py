@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from staylake.functions.columns import named
 from staylake.landing.deliveries import ARRIVAL, accepted, data_records
-from staylake.landing.progress import after_stored, last_per_feed
+from staylake.landing.progress import continuing, last_per_feed
 from staylake.models.geography import areas_valid_from
+from staylake.operators.joins import lookup_join
 from staylake.operators.sequences import OrderedRows
 from staylake.plans.warehouse import store_versions
 from staylake.session import concurrently
@@ -25,15 +26,15 @@ def merge_releases(store: TableStore, files: DataFrame) -> DataFrame:
 
     A release is a full list. A code opens a version when it appears, which is closed at the arrival
     of the first release without it. Lists have no time that could advance, so renames go unnoticed.
+    A release that turns up after a later one is refused, as `continuing` describes.
     """
     lists = accepted(files, "lga_codes").where(F.col("header_cells") == len(AREA_COLUMNS))
-    releases = after_stored(store, LAST_RELEASES, lists.select("feed_id", *ARRIVAL, "records"))
-    releases = materialize(releases, "releases")
-    versions = _versions(_changes(releases))
-    if AREA_HISTORY in store:
-        still_open = store.read(AREA_HISTORY, ["open"])
-        versions = _continue(versions, still_open, store.read(LAST_RELEASES))
-    with store.transaction():
+    with continuing(store, LAST_RELEASES, lists.select("feed_id", *ARRIVAL, "records")) as releases:
+        releases = materialize(releases, "releases")
+        versions = _versions(_changes(releases))
+        if AREA_HISTORY in store:
+            still_open = store.read(AREA_HISTORY, ["open"])
+            versions = _continue(versions, still_open, store.read(LAST_RELEASES))
         concurrently(
             store.spark,
             lambda: store_versions(store, AREA_HISTORY, versions),
@@ -86,7 +87,8 @@ def _versions(changes: DataFrame) -> DataFrame:
 
 def _continue(versions: DataFrame, still_open: DataFrame, last_releases: DataFrame) -> DataFrame:
     """Give the versions that seem to start with the last stored release their true beginnings."""
-    starts = still_open.join(last_releases, "feed_id").select(
+    last = last_releases.select("feed_id", "delivery_id")
+    starts = lookup_join(still_open, last, {"feed_id": F.col("feed_id")}, ["lga_code"]).select(
         *_AREA,
         F.col("delivery_id").alias("opened_by"),
         F.struct("opened_by", "lga_name").alias("start"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions.columns import named
 from staylake.landing.deliveries import ARRIVAL, accepted, data_records, with_column_names
-from staylake.landing.progress import after_stored, last_per_feed
+from staylake.landing.progress import continuing, last_per_feed
 from staylake.operators.sequences import OrderedRows
 from staylake.sources.scratch import materialize
 from staylake.sources.store import TableStore
@@ -54,11 +54,11 @@ def schema_drift(files: DataFrame) -> DataFrame:
 def replace_feed_tables(store: TableStore, files: DataFrame) -> DataFrame:
     """Give each feed the content of its last accepted delivery; return all tables cell by cell.
 
-    A feed without a newer accepted delivery keeps what is stored for it.
+    A feed without a newer accepted delivery keeps what is stored for it. A delivery that turns up
+    after a later one is refused, as `continuing` describes.
     """
-    headers = after_stored(store, FEED_TABLES, _headers(files))
-    last = last_per_feed(_with_table_names(headers))
-    with store.transaction():
+    with continuing(store, FEED_TABLES, _headers(files)) as headers:
+        last = last_per_feed(_with_table_names(headers))
         store.replace(FEED_TABLES, last.selectExpr("feed_id", *ARRIVAL, "table_names AS names"))
         current = store.read(FEED_TABLES).select("delivery_id", "names")
         cells = _cells(files.join(current, "delivery_id"))

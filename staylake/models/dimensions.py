@@ -70,7 +70,8 @@ NEIGHBOURHOOD = Dimension(
 DIMENSIONS = (HOST, PROPERTY, NEIGHBOURHOOD)
 
 
-def _latest_first() -> list[Column]:
+def latest_first() -> list[Column]:
+    """The order of observations from the latest back: undated ones first, ties by listing."""
     return [F.desc_nulls_first("updated_at"), F.desc("listing_id")]
 
 
@@ -78,7 +79,7 @@ def _contenders(dimension: Dimension, observations: DataFrame, *within: str) ->
     """A few observations per key and value of `within`, among them the latest."""
     known = F.col(dimension.key).isNotNull()
     if not dimension.derive_key:
-        return first_per_key(observations.where(known), [dimension.key, *within], _latest_first())
+        return first_per_key(observations.where(known), [dimension.key, *within], latest_first())
     # Few combinations occur, so a hash aggregate leaves next to nothing to digest and sort.
     return (
         observations.groupBy(*dimension.attributes, "updated_at", *within)
@@ -95,7 +96,7 @@ def latest_state(dimension: Dimension, observations: DataFrame, *within: str) ->
     """
     latest = _contenders(dimension, observations, *within)
     if dimension.derive_key:
-        latest = first_per_key(latest, [dimension.key, *within], _latest_first())
+        latest = first_per_key(latest, [dimension.key, *within], latest_first())
     return latest.select(dimension.key, *dimension.attributes, "updated_at", *within)
 
 

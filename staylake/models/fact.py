@@ -6,6 +6,10 @@ attributes never change, so this is safe, and it spares every report a join of t
 
 A place that lies in several areas repeats its listing-months, measures and all. Exactly one of
 those rows has `is_primary` set.
+
+A version opens only after all earlier observations of its key, so it cannot refile a listing-month
+that was filed under what it showed. But type, room and capacity are each the month's greatest, which
+may make a combination that none of its rows had. Such rows keep it in `mixed_property`.
 """
 
 from collections.abc import Mapping
@@ -16,10 +20,10 @@ from pyspark.sql import functions as F
 
 from staylake.functions.columns import named
 from staylake.functions.keys import or_unknown, place_key
-from staylake.models.dimensions import DIMENSIONS, HOST, Dimension
+from staylake.models.dimensions import DIMENSIONS, HOST, PROPERTY, Dimension
 from staylake.models.geography import areas_valid_from
 from staylake.models.listings import MEASURES, listing_months
-from staylake.operators.joins import as_of_join, lookup_join
+from staylake.operators.joins import as_of_join, is_valid_at, lookup_join
 
 FACT = "fact_listing_monthly"
 GRAIN = ("listing_id", "fact_month")
@@ -51,10 +55,9 @@ def wide_fact(
     """
     if since:
         clean = clean.where(F.col("scraped_date") >= since)
-        in_reach = F.col("valid_to").isNull() | (F.col("valid_to") > since)
-        histories = {d: versions.where(in_reach) for d, versions in histories.items()}
+        histories = {d: in_reach(versions, since) for d, versions in histories.items()}
     dimensions = tuple(dimension for dimension in DIMENSIONS if dimension in histories)
-    rows = listing_months(clean)
+    rows = listing_months(clean, _mixed_property())
     for dimension in dimensions:
         columns = [dimension.surrogate, *dimension.matched_on, "valid_from", "valid_to"]
         if dimension is HOST:
@@ -63,12 +66,34 @@ def wide_fact(
         rows = as_of_join(rows, versions, dimension.matched_on, "anchor_ts", GRAIN, clean)
         rows = rows.drop("valid_from", "valid_to")
     for role in _ROLES:
-        readings = gazetteer.selectExpr(
-            "place_key", *(f"{name} AS {role}_{name}" for name in (*_AREA_COLUMNS, "is_primary"))
-        )
+        renamed = (f"{name} AS {role}_{name}" for name in (*_AREA_COLUMNS, "is_primary", "closed_at"))
+        readings, closed_at = gazetteer.selectExpr("place_key", *renamed), F.col(f"{role}_closed_at")
+        applies = closed_at.isNull() | is_valid_at(F.col("anchor_ts"), areas_valid_from(), closed_at)
         place = {"place_key": place_key(F.col(f"{role}_neighbourhood"))}
-        rows = lookup_join(rows, readings, place, GRAIN, key_source=clean)
-    return rows.select(*GRAIN, *MEASURES, *_resolved_columns(dimensions))
+        rows = lookup_join(rows, readings, place, GRAIN, applies, clean)
+    return rows.select(*GRAIN, *MEASURES, *_resolved_columns(dimensions), "mixed_property")
+
+
+def in_reach(versions: DataFrame, since: str | None) -> DataFrame:
+    """The versions that had not ended by the day `since`; without one, the open ones."""
+    return versions.where(F.col("valid_to").isNull() | (F.col("valid_to") > since))
+
+
+def misfiled(fact: DataFrame, property_versions: DataFrame) -> DataFrame:
+    """The grain of the stored fact rows for which there is now another property version."""
+    mixed = fact.where("mixed_property IS NOT NULL").selectExpr(
+        *GRAIN, f"{PROPERTY.surrogate} AS filed_under", "mixed_property.*"
+    )
+    refiled = as_of_join(mixed, property_versions, PROPERTY.matched_on, "anchor_ts", GRAIN)
+    return refiled.where(or_unknown(PROPERTY.surrogate) != F.col("filed_under")).select(*GRAIN)
+
+
+@cache
+def _mixed_property() -> Column:
+    greatest = [F.max(name).alias(name) for name in PROPERTY.matched_on]
+    is_mixed = F.struct(*greatest) != F.max(F.struct(*PROPERTY.matched_on))
+    at_anchor = F.struct(*greatest, F.min("updated_at").alias("anchor_ts"))
+    return F.when(is_mixed, at_anchor).alias("mixed_property")
 
 
 @cache

@@ -36,6 +36,20 @@ def area_dimension(bridge: DataFrame) -> DataFrame:
     )
 
 
+def merge_area_versions(stored: DataFrame, listed: DataFrame, run_time: str) -> DataFrame:
+    """The `stored` versions after a run that found the areas `listed` by `area_dimension`.
+
+    An open version whose area is missing closes at `run_time`, and an area without an open version
+    gets one. The lists have no time that could advance, so a version keeps its first name, and an
+    area that returns repeats its id.
+    """
+    is_open = F.col("valid_to").isNull()
+    marked = stored.join(listed.selectExpr("lga_code", "true AS listed"), "lga_code", "left")
+    closing = F.when(F.col("listed").isNull(), F.lit(run_time).cast("timestamp_ntz"))
+    kept = marked.withColumn("valid_to", F.coalesce("valid_to", closing)).select(stored.columns)
+    return kept.unionByName(listed.join(stored.where(is_open), "lga_code", "anti"))
+
+
 def gazetteer(bridge: DataFrame) -> DataFrame:
     """Every reading of every known place name, by `place_key`.
 
@@ -67,10 +81,23 @@ def gazetteer(bridge: DataFrame) -> DataFrame:
             lga_name=chosen["lga_name"],
             lga_dim_id=version_key(chosen["lga_code"], areas_valid_from()),
             is_primary=F.greatest("direct_no", "suburb_no") == 0,
+            closed_at=F.lit(None).cast("timestamp_ntz"),
         ),
     )
 
 
+def versioned_gazetteer(bridge: DataFrame, versions: DataFrame) -> DataFrame:
+    """As `gazetteer`, with a row for each version of a reading's area, valid until `closed_at`."""
+    readings = gazetteer(bridge)
+    named_versions = versions.selectExpr("lga_code", "lga_name", "valid_to AS closed_at")
+    return (
+        readings.drop("lga_name", "closed_at")
+        .join(named_versions, "lga_code")
+        .withColumn("is_primary", F.expr("is_primary AND closed_at IS NULL"))
+        .select(readings.columns)
+    )
+
+
 def locate_places(clean: DataFrame, stored_gazetteer: DataFrame) -> DataFrame:
     """Each place that observations name, in its own spelling, with each of its readings.
 

@@ -74,7 +74,7 @@ def monthly_files(extracts: DataFrame) -> list[str]:
     return in_load_order(monthly_rows(extracts).agg(F.collect_set("source_file")).first()[0])
 
 
-def typed_rows(extracts: DataFrame) -> DataFrame:
+def typed_rows(extracts: DataFrame, *kept: str) -> DataFrame:
     """Typed rows that name a listing, duplicates included. `loaded_in` is their file's month."""
     rows = monthly_rows(extracts)
     # Nearly every reader filters on the key, and each such filter would parse it anew.
@@ -82,7 +82,8 @@ def typed_rows(extracts: DataFrame) -> DataFrame:
         rows = rows.withColumn(name, evaluated_once(typed_columns()[name]))
     columns = typed_columns() | {name: F.col(name) for name in OBSERVATION_KEY}
     loaded_in = file_month(F.col("source_file"))
-    return rows.where("listing_id IS NOT NULL").select(*named(**columns, loaded_in=loaded_in))
+    listed = rows.where("listing_id IS NOT NULL")
+    return listed.select(*kept, *named(**columns, loaded_in=loaded_in))
 
 
 def dated(rows: DataFrame) -> DataFrame:
@@ -90,19 +91,20 @@ def dated(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("scraped_date").isNotNull())
 
 
-def _preferred(typed: DataFrame, *within: str) -> DataFrame:
+def preferred(typed: DataFrame, *within: str) -> DataFrame:
+    """The winning typed row of each listing and day, separately for each value of `within`."""
     rows = first_per_key(typed, [*OBSERVATION_KEY, *within], _preference())
     return rows.withColumn("updated_at", F.col("scraped_date").cast("timestamp_ntz"))
 
 
 def clean_listings(extracts: DataFrame) -> DataFrame:
     """One typed observation per listing and scrape date, over all monthly files."""
-    return _preferred(typed_rows(extracts).drop("loaded_in"))
+    return preferred(typed_rows(extracts).drop("loaded_in"))
 
 
 def clean_each_file(extracts: DataFrame) -> DataFrame:
     """One typed observation per listing, scrape date and monthly file."""
-    return _preferred(typed_rows(extracts), "loaded_in")
+    return preferred(typed_rows(extracts), "loaded_in")
 
 
 def revisions(file_rows: DataFrame) -> DataFrame:
@@ -172,13 +174,15 @@ def by_listing_month(clean: DataFrame) -> GroupedData:
     return by_listing.groupBy("listing_id", fact_month().alias("fact_month"))
 
 
-def listing_months(clean: DataFrame) -> DataFrame:
+def listing_months(clean: DataFrame, *more: Column) -> DataFrame:
     """One row per listing and month, with its measures and what it is to be filed under.
 
     `anchor_ts`, the month's first observation, is the time at which dimensions are looked up.
+    `more` are further aggregates over the observations.
     """
     return by_listing_month(clean).agg(
         F.min("updated_at").alias("anchor_ts"),
         *measure_columns(),
         *(F.max(name).alias(name) for name in DESCRIPTORS),
+        *more,
     )

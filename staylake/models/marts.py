@@ -63,6 +63,23 @@ class Mart:
         return self.finish(self.monthly_figures(fact), ordered)
 
 
+def headlines(mart: Mart, rows: DataFrame) -> DataFrame:
+    """A mart's key and main figures, in a shape that all three marts share."""
+    labels = [*mart.segment, "''", "''"][:3]
+    optional = {"total_stays": "bigint", "pct_change_active": "decimal(18, 2)"}
+    return rows.selectExpr(
+        f"'{mart.name}' AS mart",
+        *(f"string({label}) AS label_{number}" for number, label in enumerate(labels, 1)),
+        "month_year",
+        "distinct_hosts",
+        *(
+            f"cast({name if name in rows.columns else 'null'} AS {kind}) AS {name}"
+            for name, kind in optional.items()
+        ),
+        f"cast({rows.columns[-1]} AS decimal(20, 2)) AS unit_revenue",
+    )
+
+
 @cache
 def _tallies() -> dict[str, Column]:
     """Aggregates over fact rows that can be added up across any division of those rows."""

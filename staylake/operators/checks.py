@@ -9,9 +9,12 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylake.operators.joins import lookup_join
+from staylake.sources.scratch import materialize
+
 
 @dataclass(frozen=True)
 class Check:
@@ -80,6 +83,26 @@ def offending_values(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -
     )
 
 
+def failures_by_scope(
+    checks: Sequence[Check], tables: Mapping[str, DataFrame], scopes: Mapping[str, Column]
+) -> DataFrame:
+    """The `failures` of each test, by its `number`, within each `scope` that has any.
+
+    `scopes` divides some of the tables by a text; the others have one null scope. Failures add up
+    over scopes, provided that equal values of a unique column always share one. The exception is a
+    test of accepted values, which counts its distinct `refused` values instead.
+    """
+    is_listed = f"{_described(checks)}[number].test_name = 'accepted_values'"
+    return _query(
+        checks,
+        tables,
+        f"""SELECT number, scope, sum(failures) AS failures,
+            collect_set(if({is_listed}, value, null)) AS refused
+        FROM judged WHERE failures > 0 GROUP BY number, scope""",
+        scopes,
+    )
+
+
 def _described(checks: Sequence[Check]) -> str:
     tests = (
         f"struct('{c.table}' AS table_name, '{c.column}' AS column_name, '{c.test}' AS test_name)"
@@ -88,7 +111,12 @@ def _described(checks: Sequence[Check]) -> str:
     return f"array({', '.join(tests)})"
 
 
-def _query(checks: Sequence[Check], tables: Mapping[str, DataFrame], select: str) -> DataFrame:
+def _query(
+    checks: Sequence[Check],
+    tables: Mapping[str, DataFrame],
+    select: str,
+    scopes: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Run `select` over `judged`, which has the failures of each test `number` and tested value."""
     probes = defaultdict(list)
 
@@ -101,29 +129,33 @@ def _query(checks: Sequence[Check], tables: Mapping[str, DataFrame], select: str
         if check.parent_table:
             probe(check.parent_table, number, check.parent_column, "true", True)
     scans = (
-        f"SELECT inline(array({', '.join(found)})) FROM {{{table}}}"
+        f"SELECT inline(array({', '.join(found)})), _scope AS scope FROM {{{table}}}"
         for table, found in probes.items()
     )
+    has_parent = "bool_or(parent) OVER (PARTITION BY number, value)" if scopes else "parent"
     judged = f"""
-        SELECT number, value, count_if(NOT parent) AS row_count,
+        SELECT number, value, scope, row_count,
             CASE {_described(checks)}[number].test_name
                 WHEN 'unique' THEN if(row_count > 1, 1, 0)
                 WHEN 'accepted_values' THEN 1
-                ELSE if(bool_or(parent), 0, row_count)
+                ELSE if({has_parent}, 0, row_count)
             END AS failures
-        FROM ({" UNION ALL ".join(scans)})
-        WHERE number IS NOT NULL
-        GROUP BY number, value"""
-    read = {table: tables[table] for table in probes}
+        FROM (SELECT number, value, scope,
+                  count_if(NOT parent) AS row_count, bool_or(parent) AS parent
+              FROM ({" UNION ALL ".join(scans)})
+              WHERE number IS NOT NULL
+              GROUP BY number, value, scope)"""
+    scope_of = defaultdict(lambda: F.lit(None).cast("string"), scopes or {})
+    read = {table: tables[table].withColumn("_scope", scope_of[table]) for table in probes}
     return tables[checks[0].table].sparkSession.sql(f"WITH judged AS ({judged}) {select}", **read)
 
 
 def offending_rows(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of the tested table that are behind a test's failures."""
-    rows = tables[check.table].where(check.where).withColumn("_value", F.expr(check.value))
-    if check.test == "unique":
-        rows = rows.join(rows.groupBy("_value").count().where("count > 1"), "_value", "left_semi")
-    elif check.parent_table:
-        parents = tables[check.parent_table].select(F.col(check.parent_column).alias("_value"))
-        rows = rows.join(parents, "_value", "left_anti")
-    return rows.drop("_value")
+    rows = tables[check.table].where(check.where)
+    if check.test not in ("unique", "relationships"):
+        return rows
+    failed = offending_values([check], tables).selectExpr("value", "true AS _failed")
+    on = {"value": F.expr(f"string({check.value})")}
+    marked = lookup_join(rows, materialize(failed, "failed-values"), on, rows.columns)
+    return marked.where("_failed").drop("_failed")

@@ -47,3 +47,14 @@ class OrderedRows:
         found = F.coalesce(nearest(piece, self.order), "_beyond")
         extended = rows.join(beyond, piece).withColumn(name, found).drop("_value", "_beyond")
         return replace(self, sliced=extended)
+
+    def with_running_sums(self, **summed: str) -> "OrderedRows":
+        """Add, under each keyword, the sum of a column over the key's rows up to this one."""
+        piece = [*self.keys, "_slice"]
+        by_slice = Window.partitionBy(*self.keys).orderBy("_slice")
+        in_slice = Window.partitionBy(*piece).orderBy(*self.order)
+        summary = self.sliced.groupBy(*piece).agg(*(F.sum(c).alias(n) for n, c in summed.items()))
+        earlier = F.struct(*((F.sum(n).over(by_slice) - F.col(n)).alias(n) for n in summed))
+        rows = self.sliced.join(summary.select(*piece, earlier.alias("_earlier")), piece)
+        sums = {n: F.col("_earlier")[n] + F.sum(c).over(in_slice) for n, c in summed.items()}
+        return replace(self, sliced=rows.withColumns(sums).drop("_earlier"))

@@ -1,10 +1,12 @@
 """The warehouse's declared table tests and row-count gates."""
 
 import logging
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.functions.columns import named
@@ -12,7 +14,15 @@ from staylake.functions.keys import UNKNOWN_KEY
 from staylake.models.dimensions import DIMENSIONS
 from staylake.models.fact import FACT, GRAIN
 from staylake.models.marts import MARTS
-from staylake.operators.checks import accepted_values, not_null, relationships, run_checks, unique
+from staylake.operators.checks import (
+    accepted_values,
+    failures_by_scope,
+    not_null,
+    relationships,
+    run_checks,
+    unique,
+)
+from staylake.sources.monthly_table import month_label
 from staylake.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -54,6 +64,14 @@ SUITE = (
 )
 TESTED_TABLES = sorted({table for check in SUITE for table in check.tables})
 
+# The tables that are tested month by month, and the date that puts a row in its month. A version's
+# id is made from its start, so repeats share a month, and no load takes a fact's versions away.
+MONTH_COLUMNS = {
+    "listings_clean": "scraped_date",
+    FACT: "fact_month",
+    **{dimension.table: "valid_from" for dimension in DIMENSIONS},
+}
+
 # The fact may repeat a listing-month, so only its strict variant is held to the grain.
 STRICT_GRAIN = unique("fact_strict_grain", "_".join(GRAIN), f"struct({', '.join(GRAIN)})")
 
@@ -103,13 +121,45 @@ def record_tests(
 ) -> DataFrame:
     """Run the suite, or `only` one table's tests, and store the results as those of `build`."""
     checks = [check for check in (*SUITE, STRICT_GRAIN) if check.table == only] if only else SUITE
-    results = run_checks(checks, tables)
-    store.append(TEST_RESULTS, results.withColumn("build", F.lit(build)), build)
-    stored = store.read(TEST_RESULTS, [build]).drop("build")
+    stored = store_results(store, run_checks(checks, tables), build)
     signal_failures(stored, fatal)
     return stored
 
 
+def store_results(store: TableStore, results: DataFrame, build: str) -> DataFrame:
+    """Store test results as those of `build`, and return them as stored."""
+    store.append(TEST_RESULTS, results.withColumn("build", F.lit(build)), build)
+    return store.read(TEST_RESULTS, [build]).drop("build")
+
+
+def findings_by_month(tables: Mapping[str, DataFrame]) -> dict[str | None, list]:
+    """What the suite finds in each month; under None, in the tables that have no months."""
+    scopes = {table: month_label(day) for table, day in MONTH_COLUMNS.items()}
+    found = defaultdict(list)
+    for number, month, failures, refused in failures_by_scope(SUITE, tables, scopes).collect():
+        found[month].append([_test_name(number), failures, refused])
+    return {month: sorted(findings) for month, findings in found.items()}
+
+
+def results_of(spark: SparkSession, findings: Iterable[list]) -> DataFrame:
+    """The suite's results over whole tables, from the findings of all months."""
+    failures, refused = Counter(), defaultdict(set)
+    for test, count, values in chain.from_iterable(findings):
+        failures[test] += count
+        refused[test].update(values)
+    tests = map(_test_name, range(len(SUITE)))
+    rows = ", ".join(f"({test}, {len(refused[test]) or failures[test]}L)" for test in tests)
+    return spark.sql(
+        f"SELECT /*+ COALESCE(1) */ *, failures = 0 AS passed FROM VALUES {rows}"
+        " AS results (table_name, column_name, test_name, failures)"
+    )
+
+
+def _test_name(number: int) -> str:
+    check = SUITE[number]
+    return f"'{check.table}', '{check.column}', '{check.test}'"
+
+
 def gate_row_counts(tables: Mapping[str, DataFrame], **minimums: int) -> DataFrame:
     """Each table's row count against its minimum. Keywords override `MINIMUM_ROWS`."""
     required = MINIMUM_ROWS | minimums

@@ -5,10 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.months import extend_in_order, file_months
+from staylake.functions.months import file_months
 from staylake.models import listings
 from staylake.models.dimensions import HOST, latest_state
 from staylake.operators.history import snapshot_versions
+from staylake.plans.applied import AppliedFiles, contents
 from staylake.plans.warehouse import store_versions
 from staylake.sources.store import TableStore
 
@@ -28,10 +29,12 @@ def merge_host_snapshots(
     """Merge the monthly files that are not applied yet into the stored history, and return it.
 
     A host missing from a file is closed at `run_time(file month)`. Taking that from the file
-    rather than from the clock makes a rerun give the same history.
+    rather than from the clock makes a rerun give the same history. A file that is too old, or has
+    changed since it was applied, raises `OutOfOrderError`.
     """
-    applied = store.notes.get(HOST_SNAPSHOTS, [])
-    files = extend_in_order(applied, listings.monthly_files(extracts))
+    record = AppliedFiles(store, HOST_SNAPSHOTS)
+    applied, new = list(record.contents), record.new_among(contents(extracts))
+    files = [*applied, *new]
     names = F.lit(files).cast("array<string>")
     months = F.array(*file_months(files)).cast("array<date>")
 
@@ -52,5 +55,5 @@ def merge_host_snapshots(
     with store.transaction():
         versions = snapshot_versions(sightings, "host_id", "batch", "next_run")
         store_versions(store, HOST_SNAPSHOTS, versions)
-        store.notes[HOST_SNAPSHOTS] = files
+        record.record(new)
     return store.read(HOST_SNAPSHOTS)

@@ -1,61 +1,68 @@
 """The stored warehouse, brought up to date at a cost that follows each load, not all history.
 
-Observations and fact are stored by month. A load rewrites and re-aggregates only the months that
-it can change. A history keeps its closed versions apart, and a load never reads them to merge.
+Observations and fact are stored by month, and a load writes only the listing-months that it changes.
+Marts, tests and totals are worked out again only for the months in which something changed. A history
+keeps its closed versions apart, and a load never reads them to merge.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.functions.months import extend_in_order, file_months, in_load_order
+from staylake.functions.months import file_months
 from staylake.models import census, geography, listings
-from staylake.models.dimensions import DIMENSIONS, HOST, Dimension, history, latest_state
-from staylake.models.fact import FACT, published, wide_fact
+from staylake.models.dimensions import DIMENSIONS, HOST, PROPERTY, Dimension, history, latest_state
+from staylake.models.fact import FACT, in_reach, misfiled, published, wide_fact
 from staylake.models.marts import MARTS, Mart
 from staylake.operators.checks import offending_rows
-from staylake.plans.quality import (
-    MINIMUM_ROWS,
-    SUITE,
-    TESTED_TABLES,
-    gate_row_counts,
-    record_tests,
-    signal_failures,
-)
+from staylake.plans import quality
+from staylake.plans.applied import AppliedFiles, contents, months_of
+from staylake.plans.hosts import CURRENT_HOSTS, current_hosts, merge_current_hosts
 from staylake.session import concurrently
-from staylake.sources.store import UNLABELLED, TableStore
+from staylake.sources.monthly_table import UNDATED, MonthlyTable
+from staylake.sources.scratch import materialize
+from staylake.sources.store import TableStore
 
 REVISIONS = "listing_revisions"
 WIDE_FACT = "wide_fact"
 ROW_COUNTS = "row_counts"
+AREAS = "dim_lga"
+
+# The names under which SQL finds the warehouse, and the stored table behind each.
+VIEWS = {
+    FACT: WIDE_FACT,
+    **{name: name for name in (AREAS, *(d.table for d in DIMENSIONS), *(m.name for m in MARTS))},
+}
 
 
 @dataclass(frozen=True)
 class Load:
-    """What a batch of raw rows brought: its monthly files, and the months of its dated rows."""
+    """The new monthly `files` of a batch, and all revisions of the listing-months they touch."""
 
     files: list[str]
     months: list[str]
+    changed: DataFrame
 
 
 class Warehouse:
-    """The modelled tables under `root`; without one, in a new scratch folder."""
+    """The modelled tables under `root`; without one, in a new scratch folder.
+
+    Opening it offers the `VIEWS` to the session's SQL, and they follow every commit made through
+    that session. To catch up with a writer elsewhere, open it again.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.store = TableStore(spark, root)
-
-    @property
-    def applied_files(self) -> list[str]:
-        """The monthly files that the histories have had, oldest first."""
-        return self.store.notes.get("applied_files", [])
-
-    def unapplied(self, extracts: DataFrame) -> DataFrame:
-        """The raw rows of the files that are still to be applied."""
-        return extracts.where(~F.col("source_file").isin(self.applied_files))
+        self.store = TableStore(spark, root, on_commit=self._publish_views)
+        self.applied = AppliedFiles(self.store, "applied_files")
+        self.revisions = MonthlyTable(self.store, REVISIONS, "scraped_date")
+        self.facts = MonthlyTable(self.store, WIDE_FACT, "fact_month")
+        self._published: dict[str, list[str]] = {}
+        self._publish_views()
 
     def table(self, name: str) -> DataFrame:
         """A table as consumers see it, without the columns that only serve its upkeep."""
@@ -63,63 +70,80 @@ class Warehouse:
         if name in marts:
             return self.mart(marts[name])
         if name == "listings_clean":
-            return listings.standing(self.store.read(REVISIONS))
+            return listings.standing(self.revisions.read())
+        if name == "host_current" and CURRENT_HOSTS in self.store:
+            return current_hosts(self.store)
         if name == "host_current":
             return latest_state(HOST, self.table("listings_clean"))
         return published(self.fact()) if name == FACT else self.store.read(name)
 
-    def tables(self, names: Iterable[str] = TESTED_TABLES) -> dict[str, DataFrame]:
+    def tables(self, names: Iterable[str] = quality.TESTED_TABLES) -> dict[str, DataFrame]:
         """Several tables by name; by default, all that the test suite reads."""
         return {name: self.table(name) for name in names}
 
+    def monthly_tables(self, months: list[str]) -> dict[str, DataFrame]:
+        """The observations and fact of `months`, and the versions that reach into them."""
+        since = min(set(months) - {UNDATED}, default=None)
+        return {
+            "listings_clean": listings.standing(self.revisions.read(months)),
+            FACT: published(self.facts.read(months)),
+            **{d.table: in_reach(self.store.read(d.table), since) for d in DIMENSIONS},
+        }
+
     def fact(self, months: int | None = None) -> DataFrame:
         """The wide fact, or its last `months` calendar months; the others are not even listed."""
-        parts = self.store.parts(WIDE_FACT)
+        parts = self.facts.months
         if months:
             parts = [p for p in parts if _month_number(parts[-1]) - _month_number(p) < months]
-        return self.store.read(WIDE_FACT, parts)
+        return self.facts.read(parts)
 
     def mart(self, mart: Mart, ordered: bool = False) -> DataFrame:
         """A mart as of the current fact, sorted by its key if `ordered`."""
         return mart.finish(self.store.read(mart.name), ordered)
 
-    def publish_areas(self, codes: DataFrame, suburbs: DataFrame) -> None:
-        """Replace the bridge, area dimension and gazetteer, and refile the fact if need be."""
-        bridge = geography.bridge_suburbs(codes, suburbs)
-        filed_by = self.store.read("gazetteer") if WIDE_FACT in self.store else None
-        with self.store.transaction():
-            self._replace(
-                suburb_bridge=bridge,
-                dim_lga=geography.area_dimension(bridge),
-                gazetteer=geography.gazetteer(bridge),
-            )
-            if filed_by is not None and _differ(filed_by, self.store.read("gazetteer")):
-                self._rebuild_fact(self.store.parts(WIDE_FACT))
-                self._refresh_marts(self.store.parts(WIDE_FACT), ())
+    def publish_areas(
+        self, codes: DataFrame, suburbs: DataFrame, run_time: datetime | None = None
+    ) -> None:
+        """Replace the bridge, merge it into the area history, and refile the fact if need be.
+
+        An area that the lists no longer have is closed at `run_time`, by default now in UTC.
+        """
+        store = self.store
+        filed_by = store.read("gazetteer") if self.facts.exists else None
+        with store.transaction():
+            store.replace("suburb_bridge", geography.bridge_suburbs(codes, suburbs))
+            bridge = store.read("suburb_bridge")
+            store.replace(AREAS, merged_areas(store, bridge, run_time))
+            store.replace("gazetteer", geography.versioned_gazetteer(bridge, store.read(AREAS)))
+            if filed_by is not None and not difference(filed_by, store.read("gazetteer")).isEmpty():
+                self.rebuild_months(self.facts.months)
 
     def publish_census(self, people: DataFrame, medians: DataFrame) -> None:
         """Replace the two census tables."""
+        replace = self.store.replace
         with self.store.transaction():
-            self._replace(
-                census_population_table=census.population_table(people),
-                census_medians_table=census.medians_table(medians),
+            concurrently(
+                self.spark,
+                partial(replace, "census_population_table", census.population_table(people)),
+                partial(replace, "census_medians_table", census.medians_table(medians)),
             )
 
-    def merge_observations(self, extracts: DataFrame) -> Load:
+    def merge_observations(self, extracts: DataFrame) -> None:
         """Upsert raw rows into the cleaned observations. Order and repeats make no difference."""
-        arrived = listings.monthly_rows(extracts).select(
-            "source_file", listings.typed_columns()["scraped_date"].alias("scraped_date")
-        )
-        # Both sets hold months, so the calendar bounds them.
-        files, months = arrived.agg(
-            F.collect_set("source_file"), F.collect_set(listings.fact_month()).cast("array<string>")
-        ).first()
-        touched = [*months, UNLABELLED]
-        rows = listings.clean_each_file(extracts)
-        if REVISIONS in self.store:
-            rows = rows.unionByName(self.store.read(REVISIONS, touched).drop("superseded_in"))
-        self.store.rewrite(REVISIONS, listings.revisions(rows), listings.fact_month(), touched)
-        return Load(in_load_order(files), sorted(months))
+        with self.store.transaction():
+            load = self._merge_revisions(extracts, lambda offered: offered)
+            if CURRENT_HOSTS in self.store:
+                merge_current_hosts(self.store, self.revisions, load.changed)
+
+    def apply_files(
+        self, extracts: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
+    ) -> None:
+        """Merge whole monthly files into the observations and histories, on the terms of `advance`."""
+        if self.facts.exists:
+            self.advance(extracts, marts=())
+            return
+        with self.store.transaction():
+            self.merge_histories(self._merge_revisions(extracts, self._admit), dimensions)
 
     def merge_histories(
         self, load: Load, dimensions: Sequence[Dimension] = DIMENSIONS, file_by_file: bool = True
@@ -127,75 +151,154 @@ class Warehouse:
         """Close and open versions for the files of a load whose observations are merged.
 
         Each file takes effect on its own, unless `file_by_file` is off: then the load counts as one
-        snapshot. A file applied before adds no version, and any other old file is refused.
-        Existing histories are kept up along with `dimensions`; a new one is replayed in full.
+        snapshot. Existing histories are kept up along with `dimensions`; a new one is replayed.
         """
         in_load = F.col("loaded_in").isin(file_months(load.files))
 
         def merge(dimension: Dimension) -> None:
             if dimension.table in self.store:
-                arrivals = self.store.read(REVISIONS, load.months).where(in_load)
+                arrivals = load.changed.where(in_load)
                 still_open = self.store.read(dimension.table, ["open"])
             else:
-                arrivals, still_open = self.store.read(REVISIONS), None
+                arrivals, still_open = self.revisions.read(), None
             if not file_by_file:
                 arrivals = listings.standing(arrivals).withColumn("loaded_in", F.lit(1))
             store_versions(self.store, dimension.table, history(dimension, arrivals, still_open))
 
-        kept = [d for d in DIMENSIONS if d in dimensions or d.table in self.store]
+        due = [d for d in DIMENSIONS if (load.files if d.table in self.store else d in dimensions)]
         with self.store.transaction():
-            self.store.notes["applied_files"] = extend_in_order(self.applied_files, load.files)
-            concurrently(self.spark, *(partial(merge, dimension) for dimension in kept))
+            concurrently(self.spark, *(partial(merge, dimension) for dimension in due))
 
     def advance(
         self, extracts: DataFrame, marts: Sequence[Mart] = MARTS, file_by_file: bool = True
     ) -> list[str]:
-        """Carry raw rows through every layer in one commit; return the fact months rebuilt.
+        """Carry whole monthly files through every layer in one commit; return the changed months.
 
-        The areas must have been published. Marts that exist are kept up along with `marts`.
+        A file that was applied before is passed over. If it has changed since, or a new one is
+        older than the last, `OutOfOrderError` is raised and nothing is stored. The areas must have
+        been published. Marts that exist are kept up along with `marts`.
         """
-        with self.store.transaction():
-            load = self.merge_observations(extracts)
+
+        def keep_hosts(load: Load) -> None:
+            if load.files:
+                merge_current_hosts(self.store, self.revisions, load.changed)
+
+        def keep_star(load: Load) -> list[str]:
             self.merge_histories(load, file_by_file=file_by_file)
-            # A version opens on the date of a new row, and can refile any fact from then on.
-            months = [m for m in self.store.parts(REVISIONS) if m != UNLABELLED]
-            stale = [m for m in months if load.months and m >= load.months[0]]
-            self._rebuild_fact(stale if WIDE_FACT in self.store else months)
-            self._refresh_marts(stale, marts)
-        return stale
+            months = self._patch_fact(load) if self.facts.exists else self._rebuild_fact()
+            self._refresh_marts(months, marts)
+            return months
 
-    def test(self, build: str, fatal: bool = False) -> DataFrame:
-        """Run and record the whole test suite."""
-        return record_tests(self.store, self.tables(), build, fatal)
+        with self.store.transaction():
+            load = self._merge_revisions(extracts, self._admit)
+            return concurrently(self.spark, partial(keep_star, load), partial(keep_hosts, load))[0]
+
+    def rebuild_months(self, months: list[str]) -> None:
+        """Make the fact and marts of `months` anew from the stored observations and histories."""
+        with self.store.transaction():
+            self._refresh_marts(self._rebuild_fact(months), ())
+
+    def by_month(self, name: str, work_out: Callable[[list[str]], dict]) -> list:
+        """Every month's figures called `name`. `work_out` is asked only for the changed months."""
+        kept = self.store.notes.get(name, {})
+        states = {m: self.revisions.state(m) + self.facts.state(m) for m in self.revisions.months}
+        stale = [m for m, state in states.items() if kept.get(m, {}).get("state") != state]
+        fresh = work_out(stale)
+        kept = kept | {month: {"state": states[month], "figures": fresh.get(month)} for month in stale}
+        self.store.notes[name] = {month: kept[month] for month in states}
+        return [kept[month]["figures"] for month in states if kept[month]["figures"]]
+
+    def test(self, build: str, fatal: bool = False, afresh: bool = False) -> DataFrame:
+        """Run and record the whole suite. Unless `afresh`, unchanged months keep their findings."""
+        findings = []
+
+        def find(months: list[str]) -> dict:
+            monthly = self.monthly_tables(months)
+            others = self.tables(name for name in quality.TESTED_TABLES if name not in monthly)
+            found = quality.findings_by_month(monthly | others)
+            findings.append(found.get(None, []))
+            return found
+
+        with self.store.transaction():
+            if afresh:
+                self.store.notes.pop("findings", None)
+            findings += self.by_month("findings", find)
+            results = quality.store_results(self.store, quality.results_of(self.spark, findings), build)
+        quality.signal_failures(results, fatal)
+        return results
 
     def offending_rows(self, table: str, column: str, test: str) -> DataFrame:
         """The rows behind the failures of one test of the suite, named as in its results."""
-        declared = {(check.table, check.column, check.test): check for check in SUITE}
+        declared = {(check.table, check.column, check.test): check for check in quality.SUITE}
         check = declared[table, column, test]
         return offending_rows(check, self.tables(check.tables))
 
     def count_rows(self, raw: DataFrame, fatal: bool = False, **minimums: int) -> DataFrame:
         """Count and record the rows of the `raw` listings and the main tables, and gate them."""
-        modelled = self.tables(name for name in MINIMUM_ROWS if name != "raw_listings")
-        counts = gate_row_counts({"raw_listings": raw, **modelled}, **minimums)
+        modelled = self.tables(name for name in quality.MINIMUM_ROWS if name != "raw_listings")
+        counts = quality.gate_row_counts({"raw_listings": raw, **modelled}, **minimums)
         self.store.replace(ROW_COUNTS, counts)
-        signal_failures(self.table(ROW_COUNTS), fatal)
+        quality.signal_failures(self.table(ROW_COUNTS), fatal)
         return self.table(ROW_COUNTS)
 
-    def publish_views(self) -> None:
-        """Offer the marts to SQL, under their names and as of the present commit."""
-        for mart in MARTS:
-            if mart.name in self.store:
-                self.mart(mart).createOrReplaceTempView(mart.name)
-
-    def _replace(self, **tables: DataFrame) -> None:
-        concurrently(self.spark, *(partial(self.store.replace, *table) for table in tables.items()))
-
-    def _rebuild_fact(self, months: list[str]) -> None:
-        clean = listings.standing(self.store.read(REVISIONS, months))
+    def _publish_views(self) -> None:
+        for name, table in VIEWS.items():
+            if table not in self.store:
+                if self._published.pop(name, None) is not None:
+                    self.spark.catalog.dropTempView(name)
+            elif self._published.get(name) != self.store.folders(table):
+                self.table(name).createOrReplaceTempView(name)
+                self._published[name] = self.store.folders(table)
+
+    def _admit(self, offered: dict) -> dict:
+        new = self.applied.new_among(offered)
+        self.applied.record(new)
+        return new
+
+    def _merge_revisions(self, extracts: DataFrame, choose: Callable[[dict], dict]) -> Load:
+        """Merge the rows of the files that `choose` picks by their contents."""
+
+        def touched() -> DataFrame | None:
+            if self.revisions.months:
+                return materialize(self.revisions.groups_of(listings.typed_rows(extracts)), "touched")
+            return None
+
+        offered, groups = concurrently(self.spark, partial(contents, extracts), touched)
+        files = choose(offered)
+        if self.revisions.exists and not files:
+            return Load([], [], self.revisions.read([]))
+        rows = listings.clean_each_file(extracts.where(F.col("source_file").isin(list(files))))
+        if groups is not None:
+            stored = self.revisions.read(months_of(files), groups)
+            rows = rows.unionByName(stored.drop("superseded_in"))
+        return Load(list(files), *self.revisions.upsert(listings.revisions(rows)))
+
+    def _fact_of(self, revisions: DataFrame, months: list[str]) -> DataFrame:
         histories = {dimension: self.store.read(dimension.table) for dimension in DIMENSIONS}
-        fact = wide_fact(clean, self.store.read("gazetteer"), histories, min(months, default=None))
-        self.store.rewrite(WIDE_FACT, fact, F.col("fact_month"), months)
+        clean, since = listings.standing(revisions), min(months, default=None)
+        return wide_fact(clean, self.store.read("gazetteer"), histories, since)
+
+    def _rebuild_fact(self, months: list[str] | None = None) -> list[str]:
+        months = [m for m in (self.revisions.months if months is None else months) if m != UNDATED]
+        self.facts.replace(self._fact_of(self.revisions.read(months), months), months)
+        return months
+
+    def _patch_fact(self, load: Load) -> list[str]:
+        """Rewrite the listing-months that the load touched, and those that its versions refile."""
+        months = [month for month in load.months if month != UNDATED]
+        if not months:
+            return []
+        later = [month for month in self.facts.months if month >= months[0]]
+        wrong = self.facts.groups_of(misfiled(self.facts.read(later), self.store.read(PROPERTY.table)))
+
+        def to_refile() -> DataFrame | None:
+            return None if wrong.isEmpty() else materialize(wrong, "misfiled")
+
+        patch = partial(self.facts.upsert, self._fact_of(load.changed, months))
+        _, groups = concurrently(self.spark, patch, to_refile)
+        if groups is not None:
+            months += self.facts.upsert(self._fact_of(self.revisions.read(later, groups), later))[0]
+        return sorted(set(months))
 
     def _refresh_marts(self, months: list[str], wanted: Sequence[Mart]) -> None:
         def refresh(mart: Mart) -> None:
@@ -204,12 +307,20 @@ class Warehouse:
             else:
                 rebuilt = F.array_contains(F.lit(months).cast("array<date>"), F.col("month_year"))
                 unchanged = self.store.read(mart.name).where(~rebuilt)
-                changed = mart.monthly_figures(self.store.read(WIDE_FACT, months))
-                figures = changed.unionByName(unchanged)
+                figures = mart.monthly_figures(self.facts.read(months)).unionByName(unchanged)
             self.store.replace(mart.name, figures.hint("rebalance"))
 
-        kept = [mart for mart in MARTS if mart in wanted or mart.name in self.store]
-        concurrently(self.spark, *(partial(refresh, mart) for mart in kept))
+        due = [mart for mart in MARTS if (months if mart.name in self.store else mart in wanted)]
+        concurrently(self.spark, *(partial(refresh, mart) for mart in due))
+
+
+def merged_areas(store: TableStore, bridge: DataFrame, run_time: datetime | None) -> DataFrame:
+    """The store's area history, if it has one, after a run at `run_time` that found `bridge`."""
+    listed = geography.area_dimension(bridge)
+    if AREAS not in store:
+        return listed
+    moment = run_time or datetime.now(timezone.utc)
+    return geography.merge_area_versions(store.read(AREAS), listed, f"{moment:%Y-%m-%d %H:%M:%S}")
 
 
 def store_versions(store: TableStore, table: str, versions: DataFrame) -> None:
@@ -218,8 +329,9 @@ def store_versions(store: TableStore, table: str, versions: DataFrame) -> None:
     store.rewrite(table, versions, state, ["open"])
 
 
-def _differ(old: DataFrame, new: DataFrame) -> bool:
-    return not old.exceptAll(new).union(new.exceptAll(old)).isEmpty()
+def difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that one side has more often than the other."""
+    return old.exceptAll(new).union(new.exceptAll(old))
 
 
 def _month_number(label: str) -> int:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.landing import appends, deliveries, releases, replacements
+from staylake.landing import appends, deliveries, intake, releases, replacements
 from staylake.sources.raw import read_raw
 from staylake.sources.store import TableStore
 
@@ -33,6 +33,11 @@ def csv_listing_append(spark: SparkSession, data_dir: str, output: str | None =
     return appends.append_listing_files(TableStore(spark, output), _files(spark, data_dir))
 
 
+def landing_intake_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Take each feed's listing deliveries through to cleaned rows; say what became of each."""
+    return intake.take_in(TableStore(spark, output), _files(spark, data_dir))
+
+
 def csv_clip_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The two-column table of accepted suburb files, without their ragged ends."""
     return appends.append_suburb_files(TableStore(spark, output), _files(spark, data_dir))

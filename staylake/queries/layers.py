@@ -16,7 +16,8 @@ from staylake.models.fact import FACT, published, strict_grain
 from staylake.models.marts import HOST_AREA_MART, NEIGHBOURHOOD_MART, PROPERTY_MART, Mart
 from staylake.plans.quality import record_tests
 from staylake.plans.star import Star
-from staylake.plans.warehouse import Warehouse
+from staylake.plans.warehouse import AREAS, Warehouse, merged_areas
+from staylake.queries.builds import build_warehouse
 from staylake.session import concurrently
 from staylake.sources.raw import read_area_lists, read_extracts, read_raw
 from staylake.sources.store import TableStore
@@ -101,8 +102,7 @@ def _history(spark: SparkSession, data_dir: str, output: str | None, of: Dimensi
     """Merge the monthly files that a stored history has not had yet, and test the result."""
     warehouse = Warehouse(spark, output)
     with warehouse.store.transaction():
-        load = warehouse.merge_observations(warehouse.unapplied(read_extracts(spark, data_dir)))
-        warehouse.merge_histories(load, [of])
+        warehouse.apply_files(read_extracts(spark, data_dir), [of])
         record_tests(warehouse.store, warehouse.tables([of.table]), of.table, only=of.table)
     return warehouse.table(of.table)
 
@@ -123,9 +123,10 @@ def dim_neighbourhood(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def dim_lga(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The static area dimension: one open version for each area that has a suburb."""
-    areas = geography.area_dimension(geography.bridge_suburbs(*read_area_lists(spark, data_dir)))
-    return _publish(TableStore(spark, output), "dim_lga", areas)
+    """One open version for each area that has a suburb, merged into any stored dimension."""
+    store = TableStore(spark, output)
+    bridge = geography.bridge_suburbs(*read_area_lists(spark, data_dir))
+    return _publish(store, AREAS, merged_areas(store, bridge, run_time=None))
 
 
 def fact_listing_monthly(
@@ -144,25 +145,37 @@ def fact_strict_grain(spark: SparkSession, data_dir: str, output: str | None = N
     return _publish(TableStore(spark, output), "fact_strict_grain", fact)
 
 
-def _mart(spark: SparkSession, data_dir: str, mart: Mart, ordered: bool) -> DataFrame:
-    """A mart, which is also left as a view of its name for SQL to read."""
+def _mart(
+    spark: SparkSession, data_dir: str, output: str | None, mart: Mart, ordered: bool
+) -> DataFrame:
+    """A mart, which is also left as a view of its name for SQL to read.
+
+    With `output` it is kept in the warehouse there: its view follows every later load, and any
+    session that opens the warehouse finds it. Without, it is worked out once from the raw tables.
+    """
+    if output:
+        return build_warehouse(spark, data_dir, output, marts=[mart]).mart(mart, ordered)
     rows = Star.from_raw(spark, data_dir).mart(mart, ordered)
     rows.createOrReplaceTempView(mart.name)
     return rows
 
 
 def mart_listing_neighbourhood(
-    spark: SparkSession, data_dir: str, ordered: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, ordered: bool = False
 ) -> DataFrame:
     """Monthly supply, price, host, stay and revenue figures per neighbourhood."""
-    return _mart(spark, data_dir, NEIGHBOURHOOD_MART, ordered)
+    return _mart(spark, data_dir, output, NEIGHBOURHOOD_MART, ordered)
 
 
-def mart_property_type(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
+def mart_property_type(
+    spark: SparkSession, data_dir: str, output: str | None = None, ordered: bool = False
+) -> DataFrame:
     """The same monthly figures per property type, room type and capacity."""
-    return _mart(spark, data_dir, PROPERTY_MART, ordered)
+    return _mart(spark, data_dir, output, PROPERTY_MART, ordered)
 
 
-def mart_host_lga(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
+def mart_host_lga(
+    spark: SparkSession, data_dir: str, output: str | None = None, ordered: bool = False
+) -> DataFrame:
     """Monthly hosts, revenue and revenue per host, by the area in which the host lives."""
-    return _mart(spark, data_dir, HOST_AREA_MART, ordered)
+    return _mart(spark, data_dir, output, HOST_AREA_MART, ordered)

@@ -41,11 +41,10 @@ class Files:
         system, path = self._locate(location)
         return system.getFileStatus(path).getLen()
 
-    def modified_at(self, location: str) -> int:
-        """The time of the last change, in milliseconds since 1970."""
-        self.require(location)
-        system, path = self._locate(location)
-        return system.getFileStatus(path).getModificationTime()
+    def total_size(self, folder: str) -> int:
+        """The bytes in all files under a folder."""
+        system, path = self._locate(folder)
+        return system.getContentSummary(path).getLength()
 
     def read_text(self, location: str) -> str:
         """The content of a small UTF-8 file."""
@@ -86,9 +85,9 @@ class Files:
         if not system.rename(self._path(source), path):
             raise OSError(f"could not move {source} to {target}")
 
-    def archive(self, location: str, folder: str) -> str:
+    def archive(self, location: str, folder: str, name: str | None = None) -> str:
         """Move a loaded file into `folder`, adding the UTC time to its name; return its path."""
-        stem, extension = posixpath.splitext(posixpath.basename(location))
+        stem, extension = posixpath.splitext(name or posixpath.basename(location))
         stamped = f"{folder}/{stem}_{datetime.now(timezone.utc):%Y%m%d-%H%M%S}"
         target, copy = stamped + extension, 1
         while self.exists(target):

@@ -10,7 +10,7 @@ replace only those that it touches. Nothing is ever deleted. One job may write a
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import lru_cache
 
@@ -26,10 +26,16 @@ UNLABELLED = "__HIVE_DEFAULT_PARTITION__"
 class TableStore:
     """The tables under `root`, as of their last commit. Without a root, a new scratch store."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        on_commit: Callable[[], object] = lambda: None,
+    ):
         self.spark = spark
         self.root = root or scratch_folder(spark, "tables")
         self._files = Files(spark)
+        self._on_commit = on_commit
         self._in_transaction = False
         # Written folders never change, so their files need listing only once.
         self._open = lru_cache(maxsize=64)(self._scan)
@@ -58,6 +64,7 @@ class TableStore:
                 self._files.create_text(draft, self._manifest())
                 self._files.move(draft, self._commit(self.version + 1))
                 self.version += 1
+                self._on_commit()
         except BaseException:
             self.refresh()
             raise
@@ -78,9 +85,21 @@ class TableStore:
         """A table, or those of the given parts that it has, unaffected by later commits."""
         if table not in self:
             raise FileNotFoundError(f"there is no table {table} in {self.root}")
-        stored = self._tables[table]["parts"]
-        folders = [f for part in (stored if parts is None else parts) for f in stored.get(part, [])]
-        return self._open(self._tables[table]["schema"], *folders)
+        return self._open(self._tables[table]["schema"], *self.folders(table, parts))
+
+    def read_last_write(self, table: str, parts: Iterable[str]) -> DataFrame:
+        """The rows that were added last to each of the given parts."""
+        newest = (self.folders(table, [part])[-1] for part in parts)
+        return self._open(self._tables[table]["schema"], *newest)
+
+    def folders(self, table: str, parts: Iterable[str] | None = None) -> list[str]:
+        """The folders of a table or of some of its parts, relative to the root."""
+        stored = self._tables[table]["parts"] if table in self else {}
+        return [f for part in (stored if parts is None else parts) for f in stored.get(part, [])]
+
+    def size(self, table: str, parts: Iterable[str]) -> int:
+        """The bytes that the given parts take up."""
+        return sum(self._files.total_size(f"{self.root}/{f}") for f in self.folders(table, parts))
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -92,13 +111,16 @@ class TableStore:
             table, rows, self._others(table, rows, [part]), {part: [self._write(table, rows)]}
         )
 
-    def rewrite(self, table: str, rows: DataFrame, label: Column, replacing: Iterable[str]) -> None:
-        """Drop the parts in `replacing`, then add each row to the part that `label` names."""
+    def rewrite(
+        self, table: str, rows: DataFrame, label: Column, replacing: Iterable[str]
+    ) -> list[str]:
+        """Drop the parts in `replacing`, add each row to the part `label` names; return those."""
         kept = self._others(table, rows, replacing)
         folder = self._write(table, rows.withColumn("part", label), "part")
         written = [name for name in self._files.names(f"{self.root}/{folder}") if "=" in name]
         added = {name.removeprefix("part="): [f"{folder}/{name}"] for name in written}
         self._record(table, rows, kept, added)
+        return list(added)
 
     def drop(self, table: str) -> None:
         """Forget a table, if there is one."""

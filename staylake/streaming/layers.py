@@ -1,12 +1,14 @@
 """Streams that maintain the warehouse, each up to a later layer than the one before.
 
 State lives in the stored tables rather than in Spark's state store. No row is ever too late, so
-no watermark could bound that store, whereas a table only has its touched months rewritten.
+no watermark could bound that store, whereas a table is only patched where rows change.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylake.models.dimensions import DIMENSIONS, Dimension
@@ -15,9 +17,12 @@ from staylake.models.marts import MARTS, Mart
 from staylake.plans.raw_layer import RAW_LISTINGS
 from staylake.plans.warehouse import Warehouse
 from staylake.sources.files import Files
+from staylake.sources.raw import EXTRACT_COLUMNS, text_schema
 from staylake.sources.store import TableStore
 from staylake.streaming.inbox import Inbox
 
+_LOADED = "loaded deliveries"
+
 
 def follow_raw(store: TableStore, inbox: Inbox) -> StreamingQuery:
     """Append the rows of monthly files to the raw table, each exactly once."""
@@ -29,12 +34,43 @@ def follow_raw(store: TableStore, inbox: Inbox) -> StreamingQuery:
 
 
 def drain_raw(store: TableStore, folder: str, archive: str) -> None:
-    """Append what is waiting in `folder`, then archive it. Later arrivals stay where they are."""
-    files = Files(store.spark)
-    waiting = [name for name in files.names(folder) if not name.startswith(("_", "."))]
-    follow_raw(store, Inbox(folder)).awaitTermination()
-    for name in waiting:
-        files.archive(f"{folder}/{name}", archive)
+    """Append what is waiting in `folder`, then archive it. Later arrivals stay where they are.
+
+    Spark never reads a path twice, but a name may be delivered again. So each delivery first moves
+    to a path of its own in `<folder>-loading`, and stays there until a run has loaded it.
+    """
+    files, loading = Files(store.spark), f"{folder.rstrip('/')}-loading"
+    for name in _deliveries(files, folder):
+        files.move(f"{folder}/{name}", f"{loading}/{uuid.uuid4().hex}-{name}")
+    claimed = _deliveries(files, loading)
+    if not claimed:
+        return
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        store.append(RAW_LISTINGS, monthly_rows(batch).drop("claim"), f"drained-{batch_id}")
+        read = batch.agg(F.collect_set("claim")).first()[0]
+        store.notes[_LOADED] = sorted({*store.notes.get(_LOADED, []), *read})
+
+    inbox = Inbox(loading)
+    claim = F.regexp_extract("_metadata.file_path", ".*-loading/([0-9a-f]{32})-", 1)
+    rows = inbox.read(store.spark).withColumn("claim", claim)
+    inbox.start("drain", rows, store, append).awaitTermination()
+
+    # A stream that is stopped from outside ends without an error, perhaps before its batch.
+    reader = store.spark.read.schema(text_schema(EXTRACT_COLUMNS))
+    for entry in claimed:
+        (token, _, name), path = entry.partition("-"), f"{loading}/{entry}"
+        loaded = token in store.notes.get(_LOADED, [])
+        if not (loaded or reader.parquet(path, recursiveFileLookup=True).isEmpty()):
+            raise RuntimeError(f"{path} was not loaded; it stays there for the next run")
+        files.archive(path, archive, name)
+    with store.transaction():
+        store.notes.pop(_LOADED, None)
+
+
+def _deliveries(files: Files, folder: str) -> list[str]:
+    hidden = ("_", ".")
+    return [n for n in files.names(folder) if not (n.startswith(hidden) or n.endswith("_COPYING_"))]
 
 
 def follow_observations(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
@@ -51,12 +87,13 @@ def follow_histories(
 ) -> StreamingQuery:
     """Keep observations and histories up to date.
 
-    Monthly files must come whole and in order; a file older than the last one applied stops the
-    stream. Several may share a batch, and each still takes effect on its own.
+    Monthly files must come whole and in order; one that is older than the last applied, or that has
+    changed since it was applied, stops the stream. Several may share a batch, and each still takes
+    effect on its own.
     """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        warehouse.merge_histories(warehouse.merge_observations(batch), dimensions)
+        warehouse.apply_files(batch, dimensions)
 
     return inbox.start("histories", inbox.read(warehouse.spark), warehouse.store, merge)
 
@@ -68,6 +105,5 @@ def follow_marts(
 
     def advance(batch: DataFrame, _batch_id: int) -> None:
         warehouse.advance(batch, marts)
-        warehouse.publish_views()
 
     return inbox.start("marts", inbox.read(warehouse.spark), warehouse.store, advance)

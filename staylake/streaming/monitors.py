@@ -11,6 +11,8 @@ from staylake.functions.months import is_monthly_file
 from staylake.models import listings
 from staylake.operators.joins import lookup_join
 from staylake.session import settings
+from staylake.sources.monthly_table import MonthlyTable, month_label
+from staylake.sources.scratch import materialize
 from staylake.sources.store import TableStore
 from staylake.streaming.inbox import Inbox
 
@@ -56,27 +58,36 @@ def follow_file_quality(store: TableStore, inbox: Inbox) -> StreamingQuery:
 def follow_area_activity(store: TableStore, inbox: Inbox, gazetteer: DataFrame) -> StreamingQuery:
     """Keep exact listing counts and the active price range per area and month in a stored table.
 
-    Behind it stands a table with a row per area, month and listing. Merging into that takes only
-    minima and maxima, so rows and batches may come twice. `gazetteer` is a stored table.
+    Behind it stands a table with a row per area, month and listing. A batch adds to the totals only
+    the listings that are new or newly active there, so rows and batches may come twice.
+    `gazetteer` is a stored table.
     """
     areas = gazetteer.where("is_primary").select("place_key", "lga_code")
-    label = F.col("month")
+    known = MonthlyTable(store, AREA_LISTINGS, "month", ("lga_code", "listing_id"))
+    cell, counts = ["lga_code", "month"], ("listings", "active_listings")
     price_range = named(min_price=F.min("min_price"), max_price=F.max("max_price"))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        months = batch.agg(F.collect_set(label).cast("array<string>")).first()[0]
         located = lookup_join(batch, areas, {"place_key": F.col("place")}, ["listing_id"])
-        seen = located.withColumn("lga_code", or_unknown("lga_code")).drop("place")
-        if AREA_LISTINGS in store:
-            seen = seen.unionByName(store.read(AREA_LISTINGS, months))
-        merged = seen.groupBy("lga_code", "month", "listing_id").agg(
-            F.bool_or("active").alias("active"), *price_range
+        by_listing = located.withColumn("lga_code", or_unknown("lga_code")).groupBy(*cell, "listing_id")
+        seen = materialize(by_listing.agg(F.bool_or("active").alias("active"), *price_range), "seen")
+        months = seen.agg(F.collect_set(month_label("month"))).first()[0]
+        if not known.exists:
+            known.replace(seen.select(*cell, "listing_id", "active").limit(0), [])
+        before = known.read(months, known.groups_of(seen)).withColumnRenamed("active", "was_active")
+        compared = seen.join(before, [*cell, "listing_id"], "left").withColumns(
+            {
+                "listings": F.expr("bigint(was_active IS NULL)"),
+                "active_listings": F.expr("bigint(active AND was_active IS NOT true)"),
+            }
         )
-        store.rewrite(AREA_LISTINGS, merged, label, months)
-        totals = store.read(AREA_LISTINGS, months).groupBy("lga_code", "month").agg(
-            *named(listings=F.count("*"), active_listings=F.count_if("active")), *price_range
-        )
-        store.rewrite(AREA_ACTIVITY, totals, label, months)
+        gains = compared.select(*cell, *counts, "min_price", "max_price")
+        if AREA_ACTIVITY in store:
+            gains = gains.unionByName(store.read(AREA_ACTIVITY, months))
+        totals = gains.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in counts), *price_range)
+        store.rewrite(AREA_ACTIVITY, totals, F.col("month"), months)
+        changed = compared.where("listings + active_listings > 0")
+        known.upsert(changed.select(*cell, "listing_id", "active"))
 
     active_price = F.when(F.col("has_availability"), F.col("price"))
     observations = listings.dated(listings.typed_rows(inbox.read(store.spark))).select(

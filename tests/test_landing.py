@@ -1,15 +1,20 @@
 """Loading delivered files over several runs gives what one run over all of them gives."""
 
+import csv
+import io
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from staylake.landing import appends, releases, replacements
-from staylake.sources.raw import LANDING_SCHEMA
+from staylake.functions.months import OutOfOrderError
+from staylake.landing import appends, intake, progress, releases, replacements
+from staylake.models.listings import clean_listings
+from staylake.sources.raw import LANDING_SCHEMA, LISTING_COLUMNS
 from staylake.sources.store import TableStore
 from tests.odd_tables import landing_files
-from tests.support import assert_same_rows, deliveries_table, shown
+from tests.support import assert_same_rows, deliveries_table, extracts, seen, shown, tuples
 
 
 def feed(spark, kind: str, *contents: str):
@@ -26,6 +31,7 @@ def feed(spark, kind: str, *contents: str):
         appends.append_suburb_files,
         replacements.replace_feed_tables,
         releases.merge_releases,
+        intake.take_in,
     ],
 )
 def test_overlapping_runs_end_as_a_single_run(spark, store, load):
@@ -37,6 +43,70 @@ def test_overlapping_runs_end_as_a_single_run(spark, store, load):
     assert_same_rows(load(store, files), load(TableStore(spark), files))
 
 
+@pytest.mark.parametrize(
+    ("load", "table"),
+    [
+        (releases.merge_releases, releases.LAST_RELEASES),
+        (replacements.replace_feed_tables, replacements.FEED_TABLES),
+    ],
+)
+def test_a_delivery_stamped_before_the_last_is_refused_aloud_and_holds_up_no_other(spark, store, load, table):
+    files = feed(spark, "lga_codes", *(f"c,n\n{code},Name\n" for code in "1234"))
+    load(store, files.where("delivery_id IN (1, 3)"))
+    with pytest.raises(OutOfOrderError, match="1 deliveries"):
+        load(store, files)
+    assert shown(progress.overtaken_deliveries(store, table), "delivery_id") == ["2"]
+    assert_same_rows(load(store, files), load(TableStore(spark), files.where("delivery_id != 2")))
+
+
+def test_intake_in_several_runs_equals_taking_one_delivery_at_a_time(spark, store):
+    chance, deliveries, expected = random.Random(8), [], []
+    loaded, raw = defaultdict(list), defaultdict(list)
+    for number in range(150):
+        owner, month = chance.choice([1, 1, 1, 2, 3]), min(number // 30 + chance.randint(1, 2), 12)
+        name = chance.choice([f"{month:02}_2020.csv"] * 9 + ["13_2020.csv"])
+        rows = [
+            seen(chance.choice([1, 2, None]), chance.choice([None, "2020-01-05"]), name, scrape_id=month % 3)
+            for _ in range(chance.randint(0, 2))
+        ]
+        text = io.StringIO()
+        csv.writer(text).writerows([LISTING_COLUMNS, *([r[c] for c in LISTING_COLUMNS] for r in rows)])
+        sound = text.getvalue()
+        content = chance.choice([sound] * 12 + [None, f'"{sound}', f"{sound}short\n"])
+        deliveries.append((number, owner, "listings", name, number // 2, content))
+        if name.startswith("13"):
+            outcome = "ignored"
+        elif content != sound:
+            outcome = "malformed"
+        elif (name, content) in loaded[owner]:
+            outcome = "repeat"
+        elif any(other > name for other, _ in loaded[owner]):
+            outcome = "out_of_order"
+        else:
+            outcome = "loaded"
+            loaded[owner].append((name, content))
+            raw[owner] += rows
+        keys = {(row["listing_id"], row["scraped_date"]) for row in raw[owner] if row["listing_id"]}
+        added = len(rows) * (outcome == "loaded")
+        expected.append((number, owner, name, outcome, added, len(raw[owner]), len(keys)))
+
+    files = spark.createDataFrame(deliveries_table(deliveries), LANDING_SCHEMA)
+    for until in (50, 110, 150):
+        record = intake.take_in(store, files.where(F.col("delivery_id") < until))
+    assert len({row[3] for row in expected}) == 5
+    assert sorted(tuples(record)) == expected
+    stored = intake.intake_observations(store).read().where("feed_id = 1").drop("feed_id")
+    assert_same_rows(stored, clean_listings(extracts(spark, *raw[1])))
+
+
+def test_intake_takes_an_unseen_delivery_that_is_stamped_earlier(spark, store):
+    header = ",".join(LISTING_COLUMNS)
+    files = feed(spark, "listings", *(f"{header}\n{listing}{',' * 21}\n" for listing in "121"))
+    intake.take_in(store, files.where("delivery_id = 3"))
+    record = shown(intake.take_in(store, files), "delivery_id", "outcome", "clean_rows")
+    assert record == ["1|repeat|1", "2|loaded|2", "3|loaded|1"]
+
+
 def test_a_file_is_appended_whole_or_reported_as_refused(spark, store):
     files = feed(spark, "lga_suburbs", "h,h\nA,B,,\n", "h,h\nC,D\nshort\n", None)
     assert shown(appends.append_suburb_files(store, files)) == ["1|1|A|B"]

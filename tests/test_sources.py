@@ -1,14 +1,19 @@
 """CSV files, the table store and scratch space. File contents are made up, some malformed."""
 
+import random
 import re
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from staylake.session import settings
+from staylake.session import concurrently, settings
+from staylake.sources import monthly_table
 from staylake.sources.csv_files import LARGEST_UNSPLIT_FILE, header_names, read_csv
+from staylake.sources.csv_splits import LONGEST_RECORD
 from staylake.sources.files import Files
+from staylake.sources.monthly_table import UNDATED, MonthlyTable
 from staylake.sources.scratch import materialize
 from staylake.sources.store import UNLABELLED, TableStore
 from tests.support import shown, tuples
@@ -50,6 +55,62 @@ def test_a_malformed_record_fails_the_read(read, record):
         read(f"a,b\n1,2\n{record}\n")
 
 
+@pytest.mark.parametrize("text", ['a,"b\n1,2\n3,4\n', "a,b\n1,2\n\r"])
+def test_an_open_quote_in_the_header_or_a_last_line_of_one_return_fails_the_read(read, text):
+    with pytest.raises(Exception, match="malformed|inside quotes"):
+        read(text)
+
+
+def test_a_return_without_a_line_feed_belongs_to_the_last_cell(read):
+    assert read("a,b\n1,2\r") == [("1", "2\r")]
+
+
+@pytest.mark.parametrize(
+    ("split_above", "split_size"), [(LARGEST_UNSPLIT_FILE, "128m"), (0, "128m"), (0, "1m")]
+)
+def test_two_stray_quotes_far_apart_fail_clearly(spark, tmp_path, split_above, split_size):
+    path = tmp_path / "delivery.csv"
+    path.write_text('a,b\n1,"2\n' + f"3,{'4' * 1021}\n" * (LONGEST_RECORD // 1000) + '5,6"\n')
+    sizes = {"spark.sql.files.maxPartitionBytes": split_size, "spark.sql.files.minPartitionNum": "1"}
+    with settings(spark, sizes), pytest.raises(Exception, match="stray quote"):
+        read_csv(spark, str(path), "ab", split_above=split_above).collect()
+
+
+def test_random_text_has_the_same_outcome_whole_and_in_splits(spark, tmp_path):
+    chance = random.Random(2)
+    cells = ["", "x", "é", '""', '"a,b"', '"l\n\nm"', '"\r\n"', '"q""\n""q"', "y\r", '"' + "z\n" * 9 + '"']
+
+    def file(flaw: str = "") -> str:
+        records = (",".join(chance.choices(cells, k=2)) for _ in range(chance.randint(0, 6)))
+        text = "".join(chance.choice(["\n", "\r\n", "\n\r\n"]) + record for record in records)
+        text = text[chance.randint(0, 1) :] + chance.choice(["", "\n", "\r", "\r\n"])
+        at = chance.randint(0, len(text))
+        return chance.choice(["", "\N{BYTE ORDER MARK}"]) + text[:at] + flaw + text[at:]
+
+    def outcome(folder: Path, split_above: int) -> list | None:
+        try:
+            return sorted(tuples(read_csv(spark, str(folder), "ab", split_above=split_above)), key=repr)
+        except Exception as error:
+            assert re.search("malformed record|inside quotes", str(error))
+            return None
+
+    small = {
+        "spark.sql.files.maxPartitionBytes": "13",
+        "spark.sql.files.maxPartitionNum": "3",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+    }
+    deliveries = [[file() for _ in range(150)], *([file(flaw)] for flaw in '""",\n\r')]
+    for number, parts in enumerate(deliveries):
+        folder = tmp_path / str(number)
+        folder.mkdir()
+        for part, text in enumerate(parts):
+            (folder / f"{part}.csv").write_bytes(text.encode())
+        with settings(spark, small):
+            reads = (partial(outcome, folder, limit) for limit in (LARGEST_UNSPLIT_FILE, -1))
+            whole, split = concurrently(spark, *reads)
+        assert whole == split and (number > 0 or len(whole) > 200)
+
+
 def test_clipping_drops_extra_cells_but_still_refuses_short_records(read):
     assert read('a,b,,\n1,2\n3,4,"x,\ny",,\n,,\n', clip=True) == [
         ("1", "2"), ("3", "4"), (None, None)
@@ -95,6 +156,28 @@ def test_a_table_can_be_replaced_by_a_plan_that_reads_it(spark, store):
     assert [folder in before.inputFiles()[0] for folder in store.unused_folders()] == [True]
 
 
+@pytest.mark.parametrize(
+    ("limits", "folders"),
+    [({}, 4), ({"MOST_PATCHES": 2}, 2), ({"COMPACT_AT_BYTES": 0}, 1)],
+    ids=["patched", "patches merged", "month rewritten"],
+)
+def test_a_monthly_table_shows_the_newest_rows_of_each_key(spark, store, monkeypatch, limits, folders):
+    for name, value in limits.items():
+        monkeypatch.setattr(monthly_table, name, value)
+    table = MonthlyTable(store, "visits", "day", ["key"])
+    may, june = "DATE '2020-05-09'", "DATE '2020-06-09'"
+    for values in (
+        f"(1, {may}, 'a'), (1, {may}, 'b'), (2, {may}, 'c'), (1, {june}, 'd'), (1, null, 'e')",
+        f"(1, {may}, 'f'), (1, null, 'g')",
+        f"(3, {may}, 'h')",
+        f"(1, {may}, 'i'), (1, {may}, 'i')",
+    ):
+        table.upsert(spark.sql(f"VALUES {values} AS visits (key, day, value)"))
+    assert table.months == ["2020-05-01", "2020-06-01", UNDATED]
+    assert shown(table.read(), "value") == list("cdghii")
+    assert len(store.folders("visits", ["2020-05-01", "2020-05-01_patches"])) == folders
+
+
 def test_a_failed_transaction_changes_nothing(spark, store):
     store.replace("kept", spark.range(1))
     with pytest.raises(Exception, match="halfway"), store.transaction():

@@ -1,16 +1,23 @@
 """Entry points that are given a store: what they leave in it, and what a second call does."""
 
+import shutil
+from collections import Counter
+
+import pyarrow.parquet as pq
 import pytest
 
+from staylake.functions.months import OutOfOrderError
+from staylake.models.dimensions import DIMENSIONS
 from staylake.models.fact import FACT
+from staylake.models.marts import MARTS
 from staylake.plans.quality import TEST_RESULTS, QualityError
 from staylake.plans.raw_layer import RAW_LISTINGS
 from staylake.plans.warehouse import Warehouse
 from staylake.queries import builds, layers
 from staylake.queries.sql import statement
 from staylake.sources.store import TableStore
-from tests.odd_tables import write_odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, shown
+from tests.odd_tables import FILES, write_odd_tables
+from tests.support import assert_matches_sql, assert_same_rows, extracts, run_sql, seen, shown, tuples
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +30,63 @@ def run(spark, tables, tmp_path):
     return lambda query, **options: query(spark, str(tables), str(tmp_path), **options)
 
 
+@pytest.fixture
+def only(tables, tmp_path_factory):
+    """A copy of the tables with just the listing rows that meet a condition."""
+
+    def copy(condition: str):
+        folder = shutil.copytree(tables, tmp_path_factory.mktemp("fewer") / "tables")
+        rows = run_sql(f"FROM listing_extracts WHERE {condition}", tables)
+        pq.write_table(rows, folder / "listing_extracts.parquet")
+        return folder
+
+    return copy
+
+
+def test_new_rows_under_an_applied_name_are_refused(spark, run, only, tmp_path):
+    layers.dim_host(spark, str(only("host_id IS DISTINCT FROM '1'")), str(tmp_path))
+    with pytest.raises(OutOfOrderError, match="has changed"):
+        run(layers.dim_host)
+
+
+def test_a_stored_mart_follows_later_loads(spark, run, tables, tmp_path):
+    assert_matches_sql(run(layers.mart_host_lga), statement("mart_host_lga"), tables)
+    area = spark.table("mart_host_lga").first().host_neighbourhood_lga
+    later = extracts(spark, seen(1, "2031-01-10", host_neighbourhood=area))
+    Warehouse(spark, str(tmp_path)).advance(later, marts=())
+    assert not spark.table("mart_host_lga").where("month_year = '2031-01-01'").isEmpty()
+
+
+def test_readers_see_the_marts_of_the_files_loaded_so_far(run, tables, only):
+    earlier, expected = only(f"source_file != '{FILES[-1]}'"), Counter()
+    for reading, folder in {"before": earlier, "after": tables, "reopened": tables}.items():
+        for mart in MARTS:
+            for row in run_sql(statement(mart.name), folder).to_pylist():
+                labels = [*(str(row[name]) for name in mart.segment), "", ""][:3]
+                figures = map(row.get, ["month_year", "distinct_hosts", "total_stays", "pct_change_active"])
+                expected[reading, mart.name, *labels, *figures, [*row.values()][-1]] += 1
+    assert Counter(tuples(run(builds.warehouse_mart_serving))) == expected
+
+
+def test_a_backfill_reports_the_versions_that_differ_from_a_load_without_the_file(run, tables, only):
+    def state(folder, dimension) -> tuple[dict, Counter]:
+        versions = run_sql(statement(dimension.table), folder).to_pylist()
+        facts = run_sql(statement(FACT), folder)[dimension.surrogate].to_pylist()
+        return {version[dimension.surrogate]: version for version in versions}, Counter(facts)
+
+    without, expected = only(f"source_file != '{FILES[-3]}'"), Counter()
+    for dimension in DIMENSIONS:
+        (before, rows_before), (after, rows_after) = (state(f, dimension) for f in (without, tables))
+        for key in before.keys() | after.keys():
+            old, new = before.get(key, {}), after.get(key, {})
+            if old != new:
+                kind = "changed" if old and new else "added" if new else "removed"
+                times = (old or new)["valid_from"], old.get("valid_to"), new.get("valid_to")
+                expected[dimension.table, key, kind, *times, rows_before[key], rows_after[key]] += 1
+    assert Counter(tuples(run(builds.warehouse_backfill))) == expected != Counter()
+    assert run(builds.warehouse_backfill).isEmpty()
+
+
 def test_a_published_table_comes_with_its_tests_and_its_unreadable_cells(
     spark, run, tables, tmp_path
 ):

@@ -18,12 +18,14 @@ from staylake.streaming import layers, monitors
 from staylake.streaming.inbox import Inbox
 from tests.odd_tables import FILES, listing_rows, write_odd_tables
 from tests.support import (
+    area_lists,
     assert_matches_sql,
     assert_same_rows,
     drop_in_inbox,
     extracts,
     run_sql,
     seen,
+    shown,
 )
 
 
@@ -82,6 +84,39 @@ def test_draining_archives_what_it_has_loaded(spark, store, tmp_path):
     assert_same_rows(store.read(RAW_LISTINGS), listings.monthly_rows(extracts(spark, *rows * 2)))
 
 
+def test_a_name_delivered_twice_is_loaded_twice(store, tmp_path):
+    for rows in ([seen(1, "2020-05-10")], [seen(2, "2020-05-10")], []):
+        drop_in_inbox(tmp_path / "inbox", "extract", *rows)
+        layers.drain_raw(store, str(tmp_path / "inbox"), str(tmp_path / "archive"))
+    assert shown(store.read(RAW_LISTINGS), "listing_id") == ["1", "2"]
+    assert len(list((tmp_path / "archive").glob("extract_*.parquet"))) == 3
+
+
+def test_a_delivery_whose_batch_failed_is_not_archived_but_loaded_next_time(store, tmp_path, monkeypatch):
+    drop_in_inbox(tmp_path / "inbox", "extract", seen(1, "2020-05-10"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(store, "append", None)
+        layers.drain_raw(store, str(tmp_path / "inbox"), str(tmp_path / "archive"))
+    assert not (tmp_path / "archive").exists()
+    layers.drain_raw(store, str(tmp_path / "inbox"), str(tmp_path / "archive"))
+    assert store.read(RAW_LISTINGS).count() == len(list((tmp_path / "archive").iterdir())) == 1
+
+
+@pytest.mark.parametrize("follow", [layers.follow_histories, layers.follow_marts])
+def test_a_changed_old_file_stops_the_stream_and_a_replay_changes_nothing(spark, warehouse, tmp_path, follow):
+    def deliver(name: str, *rows: dict) -> None:
+        drop_in_inbox(tmp_path / "inbox", name, *rows)
+        follow(warehouse, Inbox(str(tmp_path / "inbox"))).awaitTermination()
+
+    warehouse.publish_areas(*area_lists(spark))
+    deliver("first", seen(1, "2020-05-10"), seen(2, "2020-06-10", host_id=8))
+    version = warehouse.store.version
+    deliver("again", seen(1, "2020-05-10"))
+    with pytest.raises(StreamingQueryException, match="05_2020.csv has changed"):
+        deliver("amended", seen(1, "2020-05-10"), seen(2, "2020-05-10", host_id=8))
+    assert Warehouse(spark, warehouse.store.root).store.version == version
+
+
 def test_observations_do_not_depend_on_the_order_of_arrival(warehouse, feed, rows, tables):
     feed(lambda inbox: layers.follow_observations(warehouse, inbox), rows[::2], rows[1::2])
     assert_matches_sql(warehouse.table("listings_clean"), statement("listings_clean"), tables)

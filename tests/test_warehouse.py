@@ -1,22 +1,26 @@
 """The stored warehouse and its jobs: step by step, stopped halfway, and run again."""
 
 import random
+from datetime import datetime
 
 import pytest
 
 from staylake.audits.raw_text import UnreadableCellError, fill_profile, quarantine_cells
 from staylake.functions.months import OutOfOrderError
 from staylake.models import listings
-from staylake.models.dimensions import DIMENSIONS
+from staylake.models.dimensions import DIMENSIONS, HOST, latest_state
 from staylake.models.fact import FACT, published
 from staylake.models.marts import MARTS
+from staylake.operators.checks import run_checks
 from staylake.plans import raw_layer
+from staylake.plans.areas import refresh_areas
+from staylake.plans.backfill import backfill
 from staylake.plans.monthly import run_monthly
 from staylake.plans.quality import SUITE, TEST_RESULTS, QualityError, verdict
 from staylake.plans.raw_layer import RAW_LISTINGS
 from staylake.plans.snapshots import merge_host_snapshots
-from staylake.plans.warehouse import WIDE_FACT, Warehouse
-from staylake.sources.raw import SUBURB_COLUMNS
+from staylake.plans.warehouse import REVISIONS, VIEWS, WIDE_FACT, Warehouse
+from staylake.sources.raw import AREA_COLUMNS, SUBURB_COLUMNS
 from staylake.sources.store import TableStore
 from tests.odd_tables import FILES, listing_rows
 from tests.support import (
@@ -52,7 +56,9 @@ def waiting(landing) -> list[str]:
 
 def assert_equals_one_pass_build(warehouse: Warehouse, rows: list[dict]) -> None:
     star = star_of(warehouse.spark, *rows)
-    assert_same_rows(warehouse.table("listings_clean"), listings.clean_listings(star.extracts))
+    clean = listings.clean_listings(star.extracts)
+    assert_same_rows(warehouse.table("listings_clean"), clean)
+    assert_same_rows(warehouse.table("host_current"), latest_state(HOST, clean))
     for dimension, versions in star.histories(*DIMENSIONS).items():
         assert_same_rows(warehouse.table(dimension.table), versions)
     assert_same_rows(warehouse.table(FACT), published(star.fact(*DIMENSIONS)))
@@ -60,12 +66,83 @@ def assert_equals_one_pass_build(warehouse: Warehouse, rows: list[dict]) -> None
         assert_same_rows(warehouse.mart(mart), star.mart(mart))
 
 
-def test_loads_of_any_grouping_and_repeats_end_as_the_one_pass_build(spark, reopen):
+def test_loads_of_any_grouping_and_repeats_end_as_the_one_pass_build(spark, landing, reopen):
     rows = listing_rows(random.Random(5), 400)
-    reopen().publish_areas(*area_lists(spark))
+    run_monthly(reopen(), str(landing), bootstrap=True)
     for files in ([], FILES[:1], FILES[1:4], FILES[2:3], FILES[4:]):
         reopen().advance(extracts(spark, *(row for row in rows if row["source_file"] in files)))
+        results = reopen().test("build")
+    assert_equals_one_pass_build(reopen(), rows)
+    assert_same_rows(results, run_checks(SUITE, reopen().tables()))
+
+
+def test_one_late_row_rewrites_and_retests_only_what_it_touches(spark, landing, reopen, monkeypatch):
+    warehouse = reopen()
+    run_monthly(warehouse, str(landing), bootstrap=True)
+    rows = [seen(n, day, host_id=n) for n in range(20) for day in (MAY, DECEMBER)]
+    rows.append(seen(99, DECEMBER, listing_neighbourhood="Nowhere"))
+    warehouse.advance(extracts(spark, *rows))
+    warehouse.test("first")
+    before = {table: warehouse.store.read(table).inputFiles() for table in (REVISIONS, WIDE_FACT)}
+
+    rows.append(seen(3, "2020-05-20", "01_2021.csv", host_id=3, price="7"))
+    assert warehouse.advance(extracts(spark, rows[-1])) == ["2020-05-01"]
+    for table, written_rows in ((REVISIONS, 2), (WIDE_FACT, 1)):
+        files = set(warehouse.store.read(table).inputFiles())
+        assert files > set(before[table])
+        assert spark.read.parquet(*files.difference(before[table])).count() == written_rows
+
+    asked, read = [], warehouse.monthly_tables
+    monkeypatch.setattr(warehouse, "monthly_tables", lambda m: asked.append(m) or read(m))
+    failed = warehouse.test("second").where("NOT passed")
+    assert asked == [["2020-05-01"]]
+    assert shown(failed, "column_name", "failures") == ["listing_lga_dim_id|1"]
+    assert_equals_one_pass_build(warehouse, rows)
+
+
+def test_a_host_whose_latest_row_is_corrected_away_falls_back_to_an_older_one(spark, reopen):
+    reopen().publish_areas(*area_lists(spark))
+    rows = [seen(1, MAY, host_name="Old"), seen(2, DECEMBER), seen(3, DECEMBER, host_id=8)]
+    reopen().advance(extracts(spark, *rows), marts=())
+    corrected = [seen(n, DECEMBER, "01_2021.csv", scrape_id="2", host_id=9) for n in (2, 3)]
+    reopen().advance(extracts(spark, *corrected), marts=())
+    assert shown(reopen().table("host_current"), "host_id", "host_name") == ["7|Old", "9|Ann"]
+
+
+def test_views_follow_every_load_and_a_new_session_finds_them(spark, reopen):
+    warehouse = reopen()
+    warehouse.publish_areas(*area_lists(spark))
+    for months, day in enumerate((MAY, DECEMBER), 1):
+        warehouse.advance(extracts(spark, seen(1, day)))
+        assert spark.table("mart_property_type").count() == months
+    reader = Warehouse(spark.newSession(), warehouse.store.root).spark
+    assert [reader.table(name).count() for name in VIEWS] == [2] * 8
+
+
+def test_backfills_of_a_late_and_a_corrected_file_end_as_a_load_in_order(spark, reopen, monkeypatch):
+    rows = listing_rows(random.Random(11), 300)
+    late, corrected = ([row for row in rows if row["source_file"] == FILES[n]] for n in (3, 1))
+    flawed = [row | {"scrape_id": None, "host_id": "5"} for row in corrected[::2]]
+    flawed.append(seen(77, "2019-02-03", FILES[1]))
+    delivered = extracts(spark, *flawed, *(row for row in rows if row not in late + corrected))
+    warehouse = reopen()
+    warehouse.publish_areas(*area_lists(spark))
+    warehouse.advance(delivered)
+    with pytest.raises(OutOfOrderError):
+        warehouse.advance(extracts(spark, *late))
+    with pytest.raises(ValueError, match="needs the raw rows"):
+        backfill(warehouse, extracts(spark, *late))
+    raw_layer.store_files(warehouse.store, delivered, FILES)
+
+    version = warehouse.store.version
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehouse, "rebuild_months", lambda months: 1 / 0)
+        backfill(warehouse, extracts(spark, *late))
+    for file in (late, corrected, corrected):
+        backfill(reopen(), extracts(spark, *file))
+    assert reopen().store.version == version + 2
     assert_equals_one_pass_build(reopen(), rows)
+    assert_same_rows(reopen().table(RAW_LISTINGS), listings.monthly_rows(extracts(spark, *rows)))
 
 
 def test_a_load_rebuilds_only_the_months_that_it_can_change(spark, reopen):
@@ -167,6 +244,56 @@ def test_a_month_that_comes_after_a_later_one_is_refused(landing, reopen):
     assert reopen().table(RAW_LISTINGS).count() == 1
 
 
+def test_a_changed_old_file_is_refused_and_an_unchanged_one_alters_nothing(landing, reopen):
+    may = [seen(1, MAY), seen(2, MAY)]
+    deliver_listings(landing, *may, seen(3, DECEMBER, host_id=8))
+    run_monthly(reopen(), str(landing), bootstrap=True)
+    version = reopen().store.version
+
+    deliver_listings(landing, *reversed(may))
+    run_monthly(reopen(), str(landing))
+    assert (waiting(landing), reopen().store.version) == ([], version)
+    deliver_listings(landing, *may, seen(3, MAY, host_id=8))
+    with pytest.raises(OutOfOrderError, match="05_2020.csv has changed"):
+        run_monthly(reopen(), str(landing))
+    assert (waiting(landing), reopen().store.version) == (["05_2020.csv"], version)
+
+
+def test_a_file_with_a_stray_quote_in_its_header_fails_and_stays(landing, reopen):
+    deliver_listings(landing, seen(1, MAY))
+    path = landing / "listings/05_2020.csv"
+    path.write_text(path.read_text().replace("host_id", '"host_id'))
+    with pytest.raises(Exception, match="malformed record"):
+        run_monthly(reopen(), str(landing), bootstrap=True)
+    assert waiting(landing) == ["05_2020.csv"] and not reopen().applied.contents
+
+
+def test_an_area_is_closed_when_dropped_kept_when_renamed_and_reopened(landing, reopen):
+    def run_with(*areas: tuple[str, str]) -> list[str]:
+        write_csv(landing / "reference/lga_codes.csv", AREA_COLUMNS, areas)
+        run_monthly(reopen(), str(landing), run_time=datetime(2020, 10, 4, 2, 30))
+        return shown(reopen().table("dim_lga"), "lga_code", "lga_name", "valid_to")
+
+    deliver_listings(landing, seen(1, MAY, host_neighbourhood="Southby"))
+    run_monthly(reopen(), str(landing), bootstrap=True)
+    closed, renamed = "10|Northby|2020-10-04 02:30:00", "20|Southby|null"
+    assert run_with(("20", "SOUTHBY")) == [closed, renamed]
+    assert shown(reopen().fact(), "listing_lga_name", "host_lga_name") == ["null|Southby"]
+
+    deliver_listings(landing, seen(1, DECEMBER, host_neighbourhood="Southby"))
+    assert run_with(("10", "NORTHBY"), ("20", "SOUTHBY")) == ["10|NORTHBY|null", closed, renamed]
+    facts = shown(reopen().fact(), "month(fact_month)", "listing_lga_name", "is_primary")
+    assert facts == ["12|NORTHBY|true", "5|NORTHBY|true", "5|Northby|false"]
+    failed = reopen().table(TEST_RESULTS).where("NOT passed")
+    assert shown(failed, "column_name", "test_name") == ["lga_code|unique", "lga_dim_id|unique"]
+
+
+def test_refreshing_the_same_area_lists_changes_nothing(spark, reopen):
+    refresh_areas(reopen(), *area_lists(spark))
+    refresh_areas(reopen(), *area_lists(spark))
+    assert reopen().store.version == 1 and verdict(reopen().table(TEST_RESULTS))
+
+
 def test_the_baseline_load_is_all_or_nothing_and_the_next_run_builds_on_it(spark, landing, reopen):
     reopen().store.replace("leftover", spark.range(1))
     with pytest.raises(FileNotFoundError):
@@ -221,6 +348,12 @@ def test_host_snapshots_merged_in_steps_equal_those_merged_at_once(spark, store)
     assert_same_rows(merged, merge_host_snapshots(TableStore(spark), extracts(spark, *rows)))
 
 
+def test_host_snapshots_refuse_new_rows_under_an_applied_name(spark, store):
+    merge_host_snapshots(store, extracts(spark, seen(1, MAY)))
+    with pytest.raises(OutOfOrderError):
+        merge_host_snapshots(store, extracts(spark, seen(1, MAY), seen(2, MAY, host_id=8)))
+
+
 def test_a_file_without_hosts_closes_them_all_at_the_given_run_time(spark, store):
     merge_host_snapshots(store, extracts(spark, seen(1, MAY)))
     hostless = extracts(spark, seen(None, DECEMBER))
