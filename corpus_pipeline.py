@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier fitted to the labelled `documents` does not reject."""
     labels = read_table(spark, sf_dir, "labels").selectExpr("doc_id", "toxic AS label")
     classifier = ToxicityClassifier.fit(read_table(spark, sf_dir, "documents"), labels)
-    return _without(docs, classifier.score(spread(docs)).where(F.col("score") >= TOXIC_FROM))
+    return _without(docs, lambda texts: classifier.score(texts).where(F.col("score") >= TOXIC_FROM))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that give away no passage of the `benchmark`."""
     items = completion_items(read_table(spark, sf_dir, "benchmark"))
-    return _without(docs, Decontaminator().matches(spread(docs), items))
+    return _without(docs, lambda texts: Decontaminator().matches(texts, items))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +60,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Null and empty texts pass every stage and have no tokens, and long ones are processed whole.
     Rows that share an id are judged together by the filters, and the second stage leaves one of
-    them; it drops rows without an id. Other columns are carried along unchanged, whatever their
-    names, up to the last stage. An empty table gives an empty result.
+    them. Rows without an id are filtered but not deduplicated. Other columns are carried along,
+    whatever their names, up to the last stage. An empty table gives an empty result.
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
@@ -67,6 +69,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, rejects: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`docs` but for those whose `doc_id` is returned by `rejects`."""
+    key = F.coalesce(docs["doc_id"].cast("bigint"), F.xxhash64(docs["text"]))
+    rejected = rejects(spread(docs.select(key.alias("doc_id"), "text")))
     ids = broadcast_if_small(materialize(rejected.select("doc_id"), "rejected"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "anti")
+    return docs.join(ids, key == ids["doc_id"], "anti")

@@ -153,16 +153,15 @@ def similar_documents(
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """`docs` with all their columns, but of each component only the row with its smallest id.
 
-    Rows with a null id go. If several rows have the id that stays, the one with the first text in
-    sort order does.
+    Rows with a null id link with nothing, so they stay. If several rows have the id that stays, the
+    one with the first text in sort order does.
     """
     found = similar_documents(docs, shingle_words, threshold)
     by_id = found.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays"))
-    special = materialize(by_id.count().where("count > 1 OR NOT stays"), "not-kept-as-they-are")
-    identified = docs.dropna(subset="doc_id")
+    special = materialize(by_id.count().where("count > 1 OR NOT stays"), "dropped-or-repeated")
 
     def among(ids: DataFrame, how: str) -> DataFrame:
-        return identified.join(broadcast_if_small(ids), docs["doc_id"] == ids["doc_id"], how)
+        return docs.join(broadcast_if_small(ids), docs["doc_id"] == ids["doc_id"], how)
 
     kept, repeated = among(special, "anti"), special.where("stays")
     if repeated.isEmpty():

@@ -53,12 +53,13 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, tmp_path, li
     texts |= {doc: f"{prose(rng, 70)} {passage} {prose(rng, 70)}" for doc in (103, 104)}
     texts |= {105: passage, 106: f"{prose(rng, 99)} {test_item}", 107: None, 108: ""}
     texts[109] = prose(rng, 20_000)
-    rows = [*texts.items(), (50, texts[50]), (None, "no id")]
+    texts[None] = "no id"
+    rows = [*texts.items(), (50, texts[50]), (None, insulting())]
     folder = write_tables(tmp_path, rows, {doc: int(doc < 30) for doc in range(90)}, [test_item])
 
     docs = read_table(spark, folder, "documents")
-    columns, left = docs.dtypes, {*texts, None}
-    removed = [{*range(30), 100}, {101, 102, None}, {105}, {106}]
+    columns, left = docs.dtypes, set(texts)
+    removed = [{*range(30), 100}, {101, 102}, {105}, {106}]
     for (name, stage), gone in zip(corpus_pipeline.STAGES, removed):
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}.parquet")
         docs, left = read_table(spark, folder, name), left - gone
