@@ -5,7 +5,7 @@ punctuated. So text length and punctuation are added up for each path, and their
 into one score. Scores are smoothed along the tree of paths, so that headings, lists and quotes gain
 from the paragraphs beside them. The paths that come close to the page's best are its content.
 
-Text that the markup itself declares to be furniture, such as a menu or a comment, counts for nothing.
+Text that the markup declares to be furniture, such as a menu or a comment, counts for nothing.
 """
 
 import math
@@ -25,9 +25,9 @@ _PARAGRAPH_TAGS = HEADINGS | names("blockquote dd dl dt li ol p pre ul")
 # Factors for the scores within an <article> or <main>, and within the element that the title heads.
 _ARTICLE_BOOST = 4
 _TITLE_BOOST = 16
-# What is left of a score after a step out of a container, and after a step into anything.
-_OUTWARD_DECAY = 0.3
-_INWARD_DECAY = 0.95
+# What is left of a score after it crosses the border of a box, and after any other step inwards.
+_BORDER_DECAY = 0.3
+_STEP_DECAY = 0.95
 _MAX_LINK_SHARE = 0.6
 
 
@@ -37,6 +37,7 @@ class TagPath:
 
     tag: str
     parent: "TagPath | None" = None
+    name: str = ""
     elements: int = 0
     blocks: int = 0
     characters: int = 0
@@ -95,7 +96,7 @@ def _paths(elements: list[Element]) -> dict[Element, TagPath]:
             # Without a name, only its place tells one column of a layout from the next.
             is_column = element.tag == "td" or (element.tag == "div" and element.block_children > 1)
             key = path, element.tag, element.name or (is_column and element)
-            path = known.setdefault(key, TagPath(element.tag, path))
+            path = known.setdefault(key, TagPath(element.tag, path, element.name))
             path.elements += 1
         path_of[element] = path
     return path_of
@@ -130,7 +131,9 @@ def _score(paths: list[TagPath], title: TagPath | None) -> None:
         headed = headed.parent
 
     for path in paths[1:]:
-        path.in_article = path.parent.in_article or path.tag == "article" or path is headed
+        # A title in a box of its own may as well be that of the site, and head the whole page.
+        is_article = path.tag == "article" or (path is headed and path is title.parent)
+        path.in_article = path.parent.in_article or is_article
         path.boost = path.parent.boost * (_TITLE_BOOST if path is headed else 1)
         if path.tag in ("article", "main") and path.boost <= _ARTICLE_BOOST:
             path.boost *= _ARTICLE_BOOST
@@ -142,7 +145,9 @@ def _smooth(paths: list[TagPath]) -> None:
     """Raise each path to the best score of any other, less the decay on the way between them."""
     for path in reversed(paths[1:]):
         is_a_part = path.tag in _PARAGRAPH_TAGS or path.elements > 1 or path.parent.in_article
-        passed = path.score * (1 if is_a_part else _OUTWARD_DECAY)
+        passed = path.score * (1 if is_a_part else _BORDER_DECAY)
         path.parent.score = max(path.parent.score, passed)
     for path in paths[1:]:
-        path.score = max(path.score, path.parent.score * _INWARD_DECAY)
+        # Loose text in a named box, such as a byline or an offer, has to stand on its own.
+        is_box = path.tag == "div" and path.name and path.blocks
+        path.score = max(path.score, path.parent.score * (_BORDER_DECAY if is_box else _STEP_DECAY))

@@ -1,7 +1,7 @@
 """A web page as elements and runs of text, and what its markup says about each element."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -71,7 +71,7 @@ class Element:
 class Outline(HTMLParser):
     """A page's `elements` in order, and its `runs`: the pieces of text between block boundaries.
 
-    `title` is the first main heading outside the furniture. End tags may be missing or stray.
+    `title` is the longest main heading outside the furniture. End tags may be missing or stray.
     """
 
     def __init__(self, html: str):
@@ -79,17 +79,15 @@ class Outline(HTMLParser):
         self.elements = [Element("body")]
         self.runs: list[list[tuple[Element, str]]] = [[]]
         self._open = self.elements[:]
+        self._heading_lengths: Counter[Element] = Counter()
         self._depths: dict[str, list[int]] = defaultdict(list)
         self.feed(html)
         # What is left over is either text, or a tag or comment in which the page was cut off.
         if not _MARKUP_START.match(self.rawdata):
             self.close()
+        self.title = self._longest_heading()
         self._judge_by_name()
 
-    @property
-    def title(self) -> Element | None:
-        return self._first("h1")
-
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
@@ -108,6 +106,8 @@ class Outline(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.runs[-1].append((self._open[-1], data))
+        if self._depths["h1"] and not self._open[-1].is_furniture:
+            self._heading_lengths[self._open[self._depths["h1"][-1]]] += len(data.strip())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip `<![...>` as browsers do. The base class raises on sections that it doesn't know."""
@@ -153,13 +153,13 @@ class Outline(HTMLParser):
         in_link = parent.in_link or "href" in attributes
         return Element(tag, parent, words, named.strip(), is_furniture, in_link)
 
-    def _first(self, tag: str) -> Element | None:
-        return next((e for e in self.elements if e.tag == tag and not e.is_furniture), None)
+    def _longest_heading(self) -> Element | None:
+        return max(self._heading_lengths, key=self._heading_lengths.get, default=None)
 
     def _judge_by_name(self) -> None:
         """Forms, and elements named like furniture, are furniture unless they wrap the article."""
-        wrappers = set()
-        for element in (self._first("main"), self.title):
+        wrappers, main = set(), next((e for e in self.elements if e.tag == "main"), None)
+        for element in (main, self.title):
             while element:
                 wrappers.add(element)
                 element = element.parent

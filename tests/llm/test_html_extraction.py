@@ -41,6 +41,10 @@ LAYOUTS = {
         f"<div><ul>{LINKS}</ul></div><div><p>We use biscuits.</p></div><div>{STORY}</div>"
         f"<div><h3>About</h3><p>{THREE}</p></div><div>Made-up Ltd.</div>"
     ),
+    "site heading and a box": (
+        f'<div id="z"><div id="y"><h1>Hub</h1></div><div id="x">{STORY}<div class="v">Try our offer.'
+        f'</div></div><div id="u"><p>{THREE}</p></div></div>'
+    ),
     "table in a form": (
         f"<form><table><tr><td><ul>{LINKS}</ul><td>{STORY}<td><p>Buy now, today!</table></form>"
     ),
