@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame
 
 from staylake.llm.arrays import distinct, expand, mix, offsets_of
 from staylake.llm.batches import map_partitions, slices, texts_of
-from staylake.llm.training import SparseRows, fit_logistic, labelled_sample, log_odds, sigmoid
+from staylake.llm.training import (
+    Sample,
+    SparseRows,
+    fit_logistic,
+    labelled_sample,
+    log_odds,
+    sigmoid,
+)
 from staylake.llm.words import LETTERS_AND_DIGITS, Words
 
 NGRAM_SIZES = range(3, 9)
@@ -25,8 +32,10 @@ MAX_FEATURES = 50_000
 
 _BUCKET_BITS = 23
 _BUCKETS = 1 << _BUCKET_BITS
-# An n-gram becomes a feature if a G-test links it to the label at p = 0.005.
+# An n-gram becomes a feature if a G-test links it to the label at p = 0.005, and one label has it
+# at least twice as often. Those with a weaker ratio are the commonest and would count for least.
 _LEAST_EVIDENCE = 7.88
+_LEAST_RATIO = np.log(2)
 # Added to every text's length, so that one word cannot decide a very short text.
 _LENGTH_OFFSET = 50
 _FIT_SLICE_BYTES = 1 << 18
@@ -59,11 +68,7 @@ class ToxicityClassifier:
         if not sample.has_both_labels:
             return cls(np.zeros(0, int), np.zeros(0), log_odds(sample.prior))
 
-        holders = np.zeros(2 * _BUCKETS, np.int32)
-        for row, bucket, _ in _features(sample.texts):
-            np.add.at(holders, sample.labels[row] * _BUCKETS + bucket, np.int32(1))
-        buckets, ratios = _telling_ngrams(holders.reshape(2, -1), np.bincount(sample.labels))
-
+        buckets, ratios = _telling_ngrams(sample)
         column_of = np.full(_BUCKETS, -1, np.int32)
         column_of[buckets] = np.arange(len(buckets))
         cells = []
@@ -136,19 +141,25 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
         done += len(batch)
 
 
-def _telling_ngrams(holders: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that tell the labels apart, and their log-count ratios.
+def _holders(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that several texts have, and for each label how many of its texts do."""
+    counts = np.zeros((2, _BUCKETS), np.min_scalar_type(len(sample.labels)))
+    for row, bucket, _ in _features(sample.texts):
+        np.add.at(counts.ravel(), sample.labels[row] * _BUCKETS + bucket, counts.dtype.type(1))
+    buckets = np.flatnonzero(counts[0] + counts[1] > 1)
+    return buckets, counts[:, buckets].astype(np.int32)
+
 
-    `holders` counts by label the texts that have each bucket, and `texts` all texts.
-    """
-    buckets = np.flatnonzero(holders[0] + holders[1] > 1)
-    holders, texts = holders[:, buckets], texts[:, None]
+def _telling_ngrams(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that tell the labels apart, and their log-count ratios."""
+    (buckets, holders), texts = _holders(sample), np.bincount(sample.labels)[:, None]
     share = texts / texts.sum()
     evidence = np.zeros(len(buckets))
     for seen in (holders, texts - holders):
         expected = np.maximum(seen.sum(axis=0), 1) * share
         evidence += 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
-    chosen = np.flatnonzero(evidence >= _LEAST_EVIDENCE)
+    clean_rate, toxic_rate = (holders + share) / texts
+    ratios = np.log(toxic_rate / clean_rate)
+    chosen = np.flatnonzero((evidence >= _LEAST_EVIDENCE) & (abs(ratios) >= _LEAST_RATIO))
     chosen = chosen[np.argsort(-evidence[chosen], kind="stable")[:MAX_FEATURES]]
-    clean_rate, toxic_rate = (holders[:, chosen] + share) / texts
-    return buckets[chosen], np.log(toxic_rate / clean_rate)
+    return buckets[chosen], ratios[chosen]
