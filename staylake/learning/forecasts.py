@@ -2,16 +2,20 @@
 
 A year or so of history is too short to learn seasons from, so a series is a level and a trend.
 Each series is run under a few settings, and keeps the one that best foresaw its own next months.
+
+A single neighbourhood is too noisy for that: one mistyped price can triple a month's revenue. But
+neighbourhoods move together, so the trend is learned from the whole market and shared among them.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.columns import named
 from staylake.functions.keys import place_key
 from staylake.functions.months import file_months
+from staylake.sources.scratch import materialize
 
 # The settings tried: how much of each surprise goes into the level, and how much into the trend.
 SMOOTHING = ((0.1, 0.0), (0.3, 0.0), (0.6, 0.0), (1.0, 0.0), (0.3, 0.1), (0.6, 0.2), (0.9, 0.5))
@@ -35,10 +39,53 @@ def neighbourhood_series(
         F.max_by(name, F.struct("active_listings", name)).alias("listing_neighbourhood"),
         F.min(month).alias("first_month"),
     )
-    calendar = places.withColumn("month_year", F.explode(delivered)).where("month_year >= first_month")
+    calendar = places.withColumn("month_year", F.explode(delivered))
     totals = seen.groupBy("place", month).agg(*(F.sum(m).alias(m) for m in measures))
     filled = calendar.join(totals, ["place", "month_year"], "left").fillna(0, list(measures))
-    return filled.select(name, month, *measures)
+    return filled.where("month_year >= first_month").select(name, month, *measures)
+
+
+def forecast_with_market(
+    monthly: DataFrame, keys: Sequence[str], month: str, measures: Sequence[str], horizon: int = 3
+) -> DataFrame:
+    """As `forecast`, for series that follow one market and have a value in each of its months.
+
+    The market's index grows by the median growth of the series, and is forecast by smoothing. A
+    series keeps its size relative to the index, taken as the median of its last three months.
+    `<measure>_error` is the mean absolute error of that size, a month on in an unchanged market.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(month)
+    growth = {name: F.ln(name) - F.ln(F.lag(name).over(in_order)) for name in measures}
+    by_month = monthly.withColumns(growth).groupBy(month)
+    typical = by_month.agg(*(F.percentile_approx(name, 0.5).alias(name) for name in measures))
+    # One row for each month of the calendar at most.
+    so_far = Window.partitionBy("market").orderBy(month)
+    index = typical.fillna(0).withColumn("market", F.lit("all"))
+    index = index.withColumns({name: F.exp(F.sum(name).over(so_far)) for name in measures})
+    index = materialize(index, "market-index")
+
+    rows = monthly.join(F.broadcast(index.select(month, F.struct(*measures).alias("index"))), month)
+    figures = named(months_seen=F.count("*"))
+    for name in measures:
+        size = F.col(name) / F.col("index")[name]
+        recent = [size, *(F.lag(size, back).over(in_order) for back in (1, 2))]
+        middle = F.when(recent[2].isNull(), size).otherwise(F.sort_array(F.array(*recent))[1])
+        rows = rows.withColumn(f"{name}_size", middle)
+        expected = F.lag(F.col(f"{name}_size") * F.col("index")[name]).over(in_order)
+        rows = rows.withColumn(f"{name}_error", F.abs(F.col(name) - expected))
+        figures.append(F.max_by(f"{name}_size", month).alias(name))
+        figures.append(F.avg(f"{name}_error").alias(f"{name}_error"))
+
+    coming = forecast(index, ["market"], month, measures, horizon)
+    outlook = coming.agg(F.collect_list(F.struct(month, "months_ahead", *measures))).scalar()
+    ahead = rows.groupBy(*keys).agg(*figures).withColumn("outlook", outlook)
+    results = {}
+    for name in measures:
+        results[name] = F.greatest(F.col(name) * F.col("market")[name], F.lit(0.0))
+        results[f"{name}_error"] = F.col(f"{name}_error")
+    return ahead.withColumn("market", F.explode("outlook")).select(
+        *keys, f"market.{month}", "market.months_ahead", *named(**results), "months_seen"
+    )
 
 
 def forecast(

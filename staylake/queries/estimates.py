@@ -115,4 +115,4 @@ def neighbourhood_revenue_forecast(
     figures = materialize(figures.select(*mart.segment, "month_year", *measures), "figures")
     files = listings.monthly_files(star.extracts)
     series = materialize(forecasts.neighbourhood_series(figures, measures, files), "series")
-    return forecasts.forecast(series, mart.segment, "month_year", measures, horizon)
+    return forecasts.forecast_with_market(series, mart.segment, "month_year", measures, horizon)

@@ -240,9 +240,11 @@ def test_forecasts_follow_trends_skip_gaps_and_stay_above_zero(spark):
 
 
 def test_spellings_are_one_series_and_a_delivered_month_without_it_is_zero(spark):
-    rows = [("Sea Side", 5, 9), ("SEA  SIDE", 5, 1), ("Sea Side", 8, 7), ("Gone", 5, 1), ("New", 8, 2)]
+    rows = [
+        ("Sea Side", 5, 9), ("SEA  SIDE", 5, 1), ("Sea Side", 8, 7), ("Gone", 5, 1), ("New", 8, 2)
+    ]
     figures = spark.createDataFrame(
-        [(name, date(2020, month, 1), listings) for name, month, listings in [*rows, ("New", 9, 1)]],
+        [(name, date(2020, month, 1), active) for name, month, active in [*rows, ("New", 9, 1)]],
         "listing_neighbourhood string, month_year date, active_listings long",
     )
     files, measures = ["05_2020.csv", "06_2020.csv", "08_2020.csv"], ["active_listings"]
@@ -251,20 +253,23 @@ def test_spellings_are_one_series_and_a_delivered_month_without_it_is_zero(spark
         *("Gone|5|1", "Gone|6|0", "Gone|8|0", "New|8|2"),
         *("Sea Side|5|10", "Sea Side|6|0", "Sea Side|8|7"),
     ]
-    ahead = forecasts.forecast(series, ["listing_neighbourhood"], "month_year", measures, 1)
+    ahead = forecasts.forecast_with_market(series, series.columns[:1], "month_year", measures, 1)
     assert shown(ahead.where("listing_neighbourhood = 'Gone'"), *measures) == ["0.0"]
 
 
 def test_a_backtest_on_the_sample_mart_beats_repeating_the_last_month(spark, sample):
     star, mart = Star.from_raw(spark, str(sample)), NEIGHBOURHOOD_MART
-    figures, measures = mart.monthly_figures(star.fact(*mart.dimensions)), ["active_listings", "revenue"]
+    figures, measures = mart.monthly_figures(star.fact(*mart.dimensions)), [
+        "active_listings", "revenue"
+    ]
     series = forecasts.neighbourhood_series(figures, measures, monthly_files(star.extracts))
     series = materialize(series, "series")
     truth = {row[:2]: np.array(row[2:], float) for row in series.collect()}
     error = naive = np.zeros(2)
     for origin in sorted({month for _, month in truth})[5:-1]:
         known = series.where(F.col("month_year") <= origin)
-        for row in forecasts.forecast(known, mart.segment, "month_year", measures, 1).collect():
+        ahead = forecasts.forecast_with_market(known, mart.segment, "month_year", measures, 1)
+        for row in ahead.collect():
             error = error + abs(truth[row[:2]] - [row[name] for name in measures])
             naive = naive + abs(truth[row[:2]] - truth[row[0], origin])
     assert (error < naive).all(), (error, naive)
