@@ -1,8 +1,8 @@
 """Take listing deliveries from arrival to cleaned rows, and account for every one of them.
 
-A feed's deliveries take effect one after another, yet no loop is needed. Only a loaded file can move
-a feed on to a later month, and only the first of several equal files can be loaded. So two small
-tables of first arrivals settle all outcomes at once.
+A feed's deliveries take effect one after another, yet no loop is needed. Only a loaded file can
+move a feed on to a later month, and only the first of several equal files can be loaded. So two
+small tables of first arrivals settle all outcomes at once.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -49,7 +49,8 @@ def take_in(store: TableStore, files: DataFrame) -> DataFrame:
         if files.isEmpty():
             return recorded.select(*_REPORTED)
 
-    outcomes = materialize(_outcomes(materialize(_inspected(files), "inspected"), recorded), "outcomes")
+    inspected = materialize(_inspected(files), "inspected")
+    outcomes = materialize(_outcomes(inspected, recorded), "outcomes")
     with store.transaction():
         store.append(INTAKE_ROWS, _loaded_rows(files, outcomes), part)
         gains = _merge_observations(intake_observations(store), store.read(INTAKE_ROWS, [part]))
@@ -74,7 +75,9 @@ def _outcomes(inspected: DataFrame, recorded: DataFrame | None) -> DataFrame:
     rows = placed(inspected, True)
     sound = rows.where("fault IS NULL").select(*content, "place")
     if recorded is not None:
-        sound = sound.union(placed(recorded.where("outcome = 'loaded'"), False).select(sound.columns))
+        sound = sound.union(
+            placed(recorded.where("outcome = 'loaded'"), False).select(sound.columns)
+        )
     firsts = materialize(sound.groupBy(*content).agg(F.min("place").alias("first")), "firsts")
 
     # A feed has at most one name for each month of the calendar.

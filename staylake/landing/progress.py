@@ -41,7 +41,9 @@ def continuing(store: TableStore, table: str, deliveries: DataFrame) -> Iterator
         store.append(ledger, judged.select("feed_id", *ARRIVAL, "refused"), part)
         yield to_apply
     if resumed and (refused := store.read(ledger, [part]).where("refused").count()):
-        raise OutOfOrderError(f"{refused} deliveries came after later ones of their feed; see {ledger}")
+        raise OutOfOrderError(
+            f"{refused} deliveries came after later ones of their feed; see {ledger}"
+        )
 
 
 def overtaken_deliveries(store: TableStore, table: str) -> DataFrame:

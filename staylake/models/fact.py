@@ -8,8 +8,8 @@ A place that lies in several areas repeats its listing-months, measures and all.
 those rows has `is_primary` set.
 
 A version opens only after all earlier observations of its key, so it cannot refile a listing-month
-that was filed under what it showed. But type, room and capacity are each the month's greatest, which
-may make a combination that none of its rows had. Such rows keep it in `mixed_property`.
+that was filed under what it showed. But type, room and capacity are each the month's greatest,
+which may make a combination that none of its rows had. Such rows keep it in `mixed_property`.
 """
 
 from collections.abc import Mapping
@@ -66,14 +66,19 @@ def wide_fact(
         rows = as_of_join(rows, versions, dimension.matched_on, "anchor_ts", GRAIN, clean)
         rows = rows.drop("valid_from", "valid_to")
     for role in _ROLES:
-        renamed = (f"{name} AS {role}_{name}" for name in (*_AREA_COLUMNS, "is_primary", "closed_at"))
-        readings, closed_at = gazetteer.selectExpr("place_key", *renamed), F.col(f"{role}_closed_at")
-        applies = closed_at.isNull() | is_valid_at(F.col("anchor_ts"), areas_valid_from(), closed_at)
-        place = {"place_key": place_key(F.col(f"{role}_neighbourhood"))}
-        rows = lookup_join(rows, readings, place, GRAIN, applies, clean)
+        rows = _with_areas(rows, gazetteer, role, clean)
     return rows.select(*GRAIN, *MEASURES, *_resolved_columns(dimensions), "mixed_property")
 
 
+def _with_areas(rows: DataFrame, gazetteer: DataFrame, role: str, clean: DataFrame) -> DataFrame:
+    added = (*_AREA_COLUMNS, "is_primary", "closed_at")
+    readings = gazetteer.selectExpr("place_key", *(f"{name} AS {role}_{name}" for name in added))
+    closed_at = F.col(f"{role}_closed_at")
+    applies = closed_at.isNull() | is_valid_at(F.col("anchor_ts"), areas_valid_from(), closed_at)
+    place = {"place_key": place_key(F.col(f"{role}_neighbourhood"))}
+    return lookup_join(rows, readings, place, GRAIN, applies, key_source=clean)
+
+
 def in_reach(versions: DataFrame, since: str | None) -> DataFrame:
     """The versions that had not ended by the day `since`; without one, the open ones."""
     return versions.where(F.col("valid_to").isNull() | (F.col("valid_to") > since))

@@ -35,7 +35,9 @@ def contents(extracts: DataFrame) -> dict[str, Content]:
     found: dict[str, Content] = {}
     for name, label, rows, part in sorted(by_month.agg(F.count("*"), digest).collect()):
         so_far = found.get(name, Content())
-        found[name] = Content(so_far.rows + rows, so_far.digest + int(part), (*so_far.months, label))
+        found[name] = Content(
+            so_far.rows + rows, so_far.digest + int(part), (*so_far.months, label)
+        )
     return found
 
 
@@ -55,10 +57,12 @@ class AppliedFiles:
         """The applied files, oldest first."""
         noted = self._store.notes.get(self._note, {})
         in_order = ((name, *noted[name]) for name in in_load_order(noted))
-        return {name: Content(rows, digest, tuple(months)) for name, rows, digest, months in in_order}
+        return {
+            name: Content(rows, digest, tuple(months)) for name, rows, digest, months in in_order
+        }
 
     def new_among(self, offered: Mapping[str, Content]) -> dict[str, Content]:
-        """The offered files that are still to be applied, oldest first. Raises if one is refused."""
+        """The offered files still to be applied, oldest first. Raises if one is refused."""
         applied = self.contents
         for name in in_load_order(offered):
             if applied.get(name, offered[name]) != offered[name]:

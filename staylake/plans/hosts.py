@@ -29,7 +29,8 @@ def merge_current_hosts(store: TableStore, revisions: MonthlyTable, changed: Dat
         stored = store.read(CURRENT_HOSTS).drop("withdrawn")
         revised = standing(changed).selectExpr("listing_id AS listing", "updated_at AS day")
         is_same = F.expr("listing_id = listing AND updated_at <=> day")
-        marked = stored.join(revised, is_same, "left").withColumn("withdrawn", F.isnotnull("listing"))
+        joined = stored.join(revised, is_same, "left")
+        marked = joined.withColumn("withdrawn", F.isnotnull("listing"))
         contenders = _sightings(changed).unionByName(marked.drop("listing", "day"))
     else:
         contenders = _sightings(revisions.read())
@@ -49,4 +50,5 @@ def _sightings(revisions: DataFrame) -> DataFrame:
 
 def _store_latest(store: TableStore, contenders: DataFrame, replacing: list[str]) -> None:
     latest = first_per_key(contenders, [HOST.key], [*latest_first(), F.asc("withdrawn")])
-    store.rewrite(CURRENT_HOSTS, latest, F.expr("if(withdrawn, 'withdrawn', 'standing')"), replacing)
+    part = F.when(F.col("withdrawn"), "withdrawn").otherwise("standing")
+    store.rewrite(CURRENT_HOSTS, latest, part, replacing)

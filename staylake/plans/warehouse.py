@@ -1,8 +1,8 @@
 """The stored warehouse, brought up to date at a cost that follows each load, not all history.
 
-Observations and fact are stored by month, and a load writes only the listing-months that it changes.
-Marts, tests and totals are worked out again only for the months in which something changed. A history
-keeps its closed versions apart, and a load never reads them to merge.
+Observations and fact are stored by month, and a load writes only the listing-months that it
+changes. Marts, tests and totals are worked out again only for the months in which something
+changed. A history keeps its closed versions apart, and a load never reads them to merge.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -138,7 +138,7 @@ class Warehouse:
     def apply_files(
         self, extracts: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
     ) -> None:
-        """Merge whole monthly files into the observations and histories, on the terms of `advance`."""
+        """Merge whole monthly files into observations and histories, as `advance` does."""
         if self.facts.exists:
             self.advance(extracts, marts=())
             return
@@ -204,7 +204,9 @@ class Warehouse:
         states = {m: self.revisions.state(m) + self.facts.state(m) for m in self.revisions.months}
         stale = [m for m, state in states.items() if kept.get(m, {}).get("state") != state]
         fresh = work_out(stale)
-        kept = kept | {month: {"state": states[month], "figures": fresh.get(month)} for month in stale}
+        kept = kept | {
+            month: {"state": states[month], "figures": fresh.get(month)} for month in stale
+        }
         self.store.notes[name] = {month: kept[month] for month in states}
         return [kept[month]["figures"] for month in states if kept[month]["figures"]]
 
@@ -223,7 +225,8 @@ class Warehouse:
             if afresh:
                 self.store.notes.pop("findings", None)
             findings += self.by_month("findings", find)
-            results = quality.store_results(self.store, quality.results_of(self.spark, findings), build)
+            totals = quality.results_of(self.spark, findings)
+            results = quality.store_results(self.store, totals, build)
         quality.signal_failures(results, fatal)
         return results
 
@@ -260,7 +263,9 @@ class Warehouse:
 
         def touched() -> DataFrame | None:
             if self.revisions.months:
-                return materialize(self.revisions.groups_of(listings.typed_rows(extracts)), "touched")
+                return materialize(
+                    self.revisions.groups_of(listings.typed_rows(extracts)), "touched"
+                )
             return None
 
         offered, groups = concurrently(self.spark, partial(contents, extracts), touched)
@@ -289,7 +294,9 @@ class Warehouse:
         if not months:
             return []
         later = [month for month in self.facts.months if month >= months[0]]
-        wrong = self.facts.groups_of(misfiled(self.facts.read(later), self.store.read(PROPERTY.table)))
+        wrong = self.facts.groups_of(
+            misfiled(self.facts.read(later), self.store.read(PROPERTY.table))
+        )
 
         def to_refile() -> DataFrame | None:
             return None if wrong.isEmpty() else materialize(wrong, "misfiled")

@@ -1,7 +1,7 @@
 """A stored table by month, in which an update costs what it changes and not what the month holds.
 
-Rows for a month that is already stored are added to it as a *patch*, and readers leave out the older
-rows of the patched keys. Patches are folded in once they have grown large or numerous.
+Rows for a month that is already stored are added to it as a *patch*, and readers leave out the
+older rows of the patched keys. Patches are folded in once they have grown large or numerous.
 """
 
 import hashlib
@@ -55,7 +55,7 @@ class MonthlyTable:
         return hashlib.sha256(" ".join(folders).encode()).hexdigest()[:16]
 
     def groups_of(self, rows: DataFrame) -> DataFrame:
-        """The distinct keys and months of `rows` that lie in stored months, as `read` takes them."""
+        """The keys and months of those `rows` that lie in stored months, as `read` takes them."""
         labelled = rows.withColumn("_month", month_label(self._day))
         return labelled.where(F.col("_month").isin(self.months)).select(self._keys).distinct()
 
@@ -88,7 +88,9 @@ class MonthlyTable:
     def _stamped(self, rows: DataFrame) -> DataFrame:
         counter = f"writes to {self._name}"
         number = self._store.notes[counter] = self._store.notes.get(counter, 0) + 1
-        return rows.withColumns({"_month": month_label(self._day), "_write": F.lit(f"{number:010}")})
+        return rows.withColumns(
+            {"_month": month_label(self._day), "_write": F.lit(f"{number:010}")}
+        )
 
     def _rewrite(self, rows: DataFrame, part: Column, replacing: Iterable[str]) -> list[str]:
         return self._store.rewrite(self._name, rows, part, replacing)

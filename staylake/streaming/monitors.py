@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylake.audits.raw_text import has_bad_cell
 from staylake.functions.columns import named
-from staylake.functions.keys import or_unknown, place_key
+from staylake.functions.keys import UNKNOWN_KEY, place_key
 from staylake.functions.months import is_monthly_file
 from staylake.models import listings
 from staylake.operators.joins import lookup_join
@@ -69,8 +69,8 @@ def follow_area_activity(store: TableStore, inbox: Inbox, gazetteer: DataFrame)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         located = lookup_join(batch, areas, {"place_key": F.col("place")}, ["listing_id"])
-        by_listing = located.withColumn("lga_code", or_unknown("lga_code")).groupBy(*cell, "listing_id")
-        seen = materialize(by_listing.agg(F.bool_or("active").alias("active"), *price_range), "seen")
+        by_listing = located.fillna(UNKNOWN_KEY, "lga_code").groupBy(*cell, "listing_id")
+        seen = materialize(by_listing.agg(*named(active=F.bool_or("active")), *price_range), "seen")
         months = seen.agg(F.collect_set(month_label("month"))).first()[0]
         if not known.exists:
             known.replace(seen.select(*cell, "listing_id", "active").limit(0), [])
@@ -84,7 +84,9 @@ def follow_area_activity(store: TableStore, inbox: Inbox, gazetteer: DataFrame)
         gains = compared.select(*cell, *counts, "min_price", "max_price")
         if AREA_ACTIVITY in store:
             gains = gains.unionByName(store.read(AREA_ACTIVITY, months))
-        totals = gains.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in counts), *price_range)
+        totals = gains.groupBy(*cell).agg(
+            *(F.sum(name).alias(name) for name in counts), *price_range
+        )
         store.rewrite(AREA_ACTIVITY, totals, F.col("month"), months)
         changed = compared.where("listings + active_listings > 0")
         known.upsert(changed.select(*cell, "listing_id", "active"))

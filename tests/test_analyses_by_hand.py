@@ -74,8 +74,9 @@ def test_mortgage_cover_by_host_adds_up_the_months(ask):
 def test_best_configurations_break_ties_by_name_and_put_inactive_places_last(ask):
     prices = {"A": 500, "B": 400, "C": 300, "D": 200, "F": 100, "E": 100}
     rows = [seen(n, JUNE, listing_neighbourhood=p, price=prices[p]) for n, p in enumerate(prices)]
+    busier_villa = {"property_type": "Villa", "availability_30": 19}
     rows += [
-        seen(10, JUNE, listing_neighbourhood="A", price=500, property_type="Villa", availability_30=19),
+        seen(10, JUNE, listing_neighbourhood="A", price=500, **busier_villa),
         seen(11, JUNE, listing_neighbourhood="B", price=400, property_type="Barn"),
         seen(12, JUNE, listing_neighbourhood="C", price=300, accommodates=None, availability_30=0),
         seen(13, JUNE, listing_neighbourhood="D", price=200, accommodates=10),
@@ -90,8 +91,12 @@ def test_best_configurations_break_ties_by_name_and_put_inactive_places_last(ask
 
 def test_supply_counts_the_latest_month_and_a_shared_suburb_in_both_areas(ask):
     rows = seen(1, JUNE), seen(2, JUNE, listing_neighbourhood="Border", host_neighbourhood="Border")
-    found = ask(market.supply_versus_census, *rows, seen(3, MAY), seen(4, JUNE, has_availability="f"))
-    assert found == ["10|Northby|2|4000.0|0.5|35.0|1500.0|400.0", "20|Southby|1|0.0|null|null|null|null"]
+    found = ask(
+        market.supply_versus_census, *rows, seen(3, MAY), seen(4, JUNE, has_availability="f")
+    )
+    assert found == [
+        "10|Northby|2|4000.0|0.5|35.0|1500.0|400.0", "20|Southby|1|0.0|null|null|null|null"
+    ]
 
 
 def test_market_shares_are_of_all_hosts_and_null_without_revenue(ask):
@@ -123,7 +128,8 @@ def test_transitions_ignore_respellings_and_missing_homes(ask):
 
     assert ask(
         host_history.superhost_transitions,
-        *(host(1, MAY, "f", "Sea Side"), host(1, JUNE, "t", "SEA  SIDE"), host(1, JULY, "t", "Hilltop")),
+        *(host(1, MAY, "f", "Sea Side"), host(1, JUNE, "t", "SEA  SIDE")),
+        host(1, JULY, "t", "Hilltop"),
         *(host(2, MAY, "t", "Hilltop"), host(2, JULY, "f", None), host(3, JULY, "t", None)),
     ) == ["2020-05-01|2|2|0|0|0|0", "2020-06-01|1|0|1|0|0|0", "2020-07-01|3|1|0|1|1|1"]
 
@@ -189,7 +195,8 @@ def test_duplicates_are_told_from_conflicts_after_typing(ask):
         audits.duplicate_observation_audit,
         *(seen(1, MAY), seen(1, MAY), seen(1, "10/5/2020", "06_2020.csv", price="100")),
         *(seen(2, MAY, scrape_id="9"), seen(2, MAY, scrape_id="10", host_id=8)),
-        *(seen(3, None, "05_2020.csv"), seen(3, "never", "05_2020.csv", scrape_id="", host_id=None)),
+        seen(3, None, "05_2020.csv"),
+        seen(3, "never", "05_2020.csv", scrape_id="", host_id=None),
         *(seen(4, MAY), seen(4, MAY, "05_2020 (1).csv"), seen(None, MAY), seen(None, MAY)),
     ) == ["1|2020-05-10|3|1|2|1|1", "2|2020-05-10|2|2|1|2|9", "3|null|2|2|1|1|null"]
 

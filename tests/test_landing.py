@@ -50,7 +50,9 @@ def test_overlapping_runs_end_as_a_single_run(spark, store, load):
         (replacements.replace_feed_tables, replacements.FEED_TABLES),
     ],
 )
-def test_a_delivery_stamped_before_the_last_is_refused_aloud_and_holds_up_no_other(spark, store, load, table):
+def test_a_delivery_stamped_before_the_last_is_refused_aloud_and_holds_up_no_other(
+    spark, store, load, table
+):
     files = feed(spark, "lga_codes", *(f"c,n\n{code},Name\n" for code in "1234"))
     load(store, files.where("delivery_id IN (1, 3)"))
     with pytest.raises(OutOfOrderError, match="1 deliveries"):
@@ -65,12 +67,12 @@ def test_intake_in_several_runs_equals_taking_one_delivery_at_a_time(spark, stor
     for number in range(150):
         owner, month = chance.choice([1, 1, 1, 2, 3]), min(number // 30 + chance.randint(1, 2), 12)
         name = chance.choice([f"{month:02}_2020.csv"] * 9 + ["13_2020.csv"])
-        rows = [
-            seen(chance.choice([1, 2, None]), chance.choice([None, "2020-01-05"]), name, scrape_id=month % 3)
-            for _ in range(chance.randint(0, 2))
-        ]
+        days = chance.choices([None, "2020-01-05"], k=chance.randint(0, 2))
+        rows = [seen(chance.choice([1, 2, None]), day, name, scrape_id=month % 3) for day in days]
         text = io.StringIO()
-        csv.writer(text).writerows([LISTING_COLUMNS, *([r[c] for c in LISTING_COLUMNS] for r in rows)])
+        csv.writer(text).writerows(
+            [LISTING_COLUMNS, *([r[c] for c in LISTING_COLUMNS] for r in rows)]
+        )
         sound = text.getvalue()
         content = chance.choice([sound] * 12 + [None, f'"{sound}', f"{sound}short\n"])
         deliveries.append((number, owner, "listings", name, number // 2, content))

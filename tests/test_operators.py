@@ -166,7 +166,7 @@ def test_components_are_found_in_chains_stars_and_rings(spark):
     }
 
 
-def test_components_of_a_random_graph_over_many_parts_equal_those_found_in_memory(spark, monkeypatch):
+def test_components_of_a_random_graph_over_many_parts(spark, monkeypatch):
     monkeypatch.setattr("staylake.operators.components.EDGES_PER_PART", 100)
     ends = np.random.default_rng(5).integers(0, 5000, (2700, 2))
     ends = ends[ends[:, 0] != ends[:, 1]]

@@ -71,14 +71,17 @@ def test_a_return_without_a_line_feed_belongs_to_the_last_cell(read):
 def test_two_stray_quotes_far_apart_fail_clearly(spark, tmp_path, split_above, split_size):
     path = tmp_path / "delivery.csv"
     path.write_text('a,b\n1,"2\n' + f"3,{'4' * 1021}\n" * (LONGEST_RECORD // 1000) + '5,6"\n')
-    sizes = {"spark.sql.files.maxPartitionBytes": split_size, "spark.sql.files.minPartitionNum": "1"}
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": split_size, "spark.sql.files.minPartitionNum": "1"
+    }
     with settings(spark, sizes), pytest.raises(Exception, match="stray quote"):
         read_csv(spark, str(path), "ab", split_above=split_above).collect()
 
 
 def test_random_text_has_the_same_outcome_whole_and_in_splits(spark, tmp_path):
     chance = random.Random(2)
-    cells = ["", "x", "é", '""', '"a,b"', '"l\n\nm"', '"\r\n"', '"q""\n""q"', "y\r", '"' + "z\n" * 9 + '"']
+    cells = ["", "x", "é", '""', '"a,b"', '"l\n\nm"', '"\r\n"', '"q""\n""q"', "y\r"]
+    cells.append(quoted("z\n" * 9))
 
     def file(flaw: str = "") -> str:
         records = (",".join(chance.choices(cells, k=2)) for _ in range(chance.randint(0, 6)))
@@ -89,7 +92,9 @@ def test_random_text_has_the_same_outcome_whole_and_in_splits(spark, tmp_path):
 
     def outcome(folder: Path, split_above: int) -> list | None:
         try:
-            return sorted(tuples(read_csv(spark, str(folder), "ab", split_above=split_above)), key=repr)
+            return sorted(
+                tuples(read_csv(spark, str(folder), "ab", split_above=split_above)), key=repr
+            )
         except Exception as error:
             assert re.search("malformed record|inside quotes", str(error))
             return None
@@ -161,7 +166,9 @@ def test_a_table_can_be_replaced_by_a_plan_that_reads_it(spark, store):
     [({}, 4), ({"MOST_PATCHES": 2}, 2), ({"COMPACT_AT_BYTES": 0}, 1)],
     ids=["patched", "patches merged", "month rewritten"],
 )
-def test_a_monthly_table_shows_the_newest_rows_of_each_key(spark, store, monkeypatch, limits, folders):
+def test_a_monthly_table_shows_the_newest_rows_of_each_key(
+    spark, store, monkeypatch, limits, folders
+):
     for name, value in limits.items():
         monkeypatch.setattr(monthly_table, name, value)
     table = MonthlyTable(store, "visits", "day", ["key"])

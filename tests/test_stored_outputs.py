@@ -17,7 +17,15 @@ from staylake.queries import builds, layers
 from staylake.queries.sql import statement
 from staylake.sources.store import TableStore
 from tests.odd_tables import FILES, write_odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, extracts, run_sql, seen, shown, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    extracts,
+    run_sql,
+    seen,
+    shown,
+    tuples,
+)
 
 
 @pytest.fixture(scope="module")
@@ -63,12 +71,14 @@ def test_readers_see_the_marts_of_the_files_loaded_so_far(run, tables, only):
         for mart in MARTS:
             for row in run_sql(statement(mart.name), folder).to_pylist():
                 labels = [*(str(row[name]) for name in mart.segment), "", ""][:3]
-                figures = map(row.get, ["month_year", "distinct_hosts", "total_stays", "pct_change_active"])
-                expected[reading, mart.name, *labels, *figures, [*row.values()][-1]] += 1
+                figures = map(
+                    row.get, ["month_year", "distinct_hosts", "total_stays", "pct_change_active"]
+                )
+                expected[(reading, mart.name, *labels, *figures, [*row.values()][-1])] += 1
     assert Counter(tuples(run(builds.warehouse_mart_serving))) == expected
 
 
-def test_a_backfill_reports_the_versions_that_differ_from_a_load_without_the_file(run, tables, only):
+def test_a_backfill_reports_how_versions_differ_from_a_load_without_the_file(run, tables, only):
     def state(folder, dimension) -> tuple[dict, Counter]:
         versions = run_sql(statement(dimension.table), folder).to_pylist()
         facts = run_sql(statement(FACT), folder)[dimension.surrogate].to_pylist()
@@ -76,13 +86,16 @@ def test_a_backfill_reports_the_versions_that_differ_from_a_load_without_the_fil
 
     without, expected = only(f"source_file != '{FILES[-3]}'"), Counter()
     for dimension in DIMENSIONS:
-        (before, rows_before), (after, rows_after) = (state(f, dimension) for f in (without, tables))
+        (before, rows_before), (after, rows_after) = (
+            state(f, dimension) for f in (without, tables)
+        )
         for key in before.keys() | after.keys():
             old, new = before.get(key, {}), after.get(key, {})
             if old != new:
                 kind = "changed" if old and new else "added" if new else "removed"
                 times = (old or new)["valid_from"], old.get("valid_to"), new.get("valid_to")
-                expected[dimension.table, key, kind, *times, rows_before[key], rows_after[key]] += 1
+                counts = rows_before[key], rows_after[key]
+                expected[(dimension.table, key, kind, *times, *counts)] += 1
     assert Counter(tuples(run(builds.warehouse_backfill))) == expected != Counter()
     assert run(builds.warehouse_backfill).isEmpty()
 

@@ -92,7 +92,9 @@ def test_a_name_delivered_twice_is_loaded_twice(store, tmp_path):
     assert len(list((tmp_path / "archive").glob("extract_*.parquet"))) == 3
 
 
-def test_a_delivery_whose_batch_failed_is_not_archived_but_loaded_next_time(store, tmp_path, monkeypatch):
+def test_a_delivery_whose_batch_failed_is_not_archived_but_loaded_next_time(
+    store, tmp_path, monkeypatch
+):
     drop_in_inbox(tmp_path / "inbox", "extract", seen(1, "2020-05-10"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(store, "append", None)
@@ -103,7 +105,9 @@ def test_a_delivery_whose_batch_failed_is_not_archived_but_loaded_next_time(stor
 
 
 @pytest.mark.parametrize("follow", [layers.follow_histories, layers.follow_marts])
-def test_a_changed_old_file_stops_the_stream_and_a_replay_changes_nothing(spark, warehouse, tmp_path, follow):
+def test_a_changed_old_file_stops_the_stream_and_a_replay_changes_nothing(
+    spark, warehouse, tmp_path, follow
+):
     def deliver(name: str, *rows: dict) -> None:
         drop_in_inbox(tmp_path / "inbox", name, *rows)
         follow(warehouse, Inbox(str(tmp_path / "inbox"))).awaitTermination()

@@ -76,7 +76,9 @@ def test_loads_of_any_grouping_and_repeats_end_as_the_one_pass_build(spark, land
     assert_same_rows(results, run_checks(SUITE, reopen().tables()))
 
 
-def test_one_late_row_rewrites_and_retests_only_what_it_touches(spark, landing, reopen, monkeypatch):
+def test_one_late_row_rewrites_and_retests_only_what_it_touches(
+    spark, landing, reopen, monkeypatch
+):
     warehouse = reopen()
     run_monthly(warehouse, str(landing), bootstrap=True)
     rows = [seen(n, day, host_id=n) for n in range(20) for day in (MAY, DECEMBER)]
@@ -119,7 +121,9 @@ def test_views_follow_every_load_and_a_new_session_finds_them(spark, reopen):
     assert [reader.table(name).count() for name in VIEWS] == [2] * 8
 
 
-def test_backfills_of_a_late_and_a_corrected_file_end_as_a_load_in_order(spark, reopen, monkeypatch):
+def test_backfills_of_a_late_and_a_corrected_file_end_as_a_load_in_order(
+    spark, reopen, monkeypatch
+):
     rows = listing_rows(random.Random(11), 300)
     late, corrected = ([row for row in rows if row["source_file"] == FILES[n]] for n in (3, 1))
     flawed = [row | {"scrape_id": None, "host_id": "5"} for row in corrected[::2]]
