@@ -157,7 +157,9 @@ class Decontaminator:
         own = place - place % self.piece_words
         starts = (own, np.maximum(own - self.piece_words, 0))
         pairs = distinct(np.concatenate([(words.offsets[row] + at) << 32 | term for at in starts]))
-        passages, pieces, scores = shard.index.search(pairs >> 32, pairs & 0xFFFFFFFF, self.min_score)
+        passages, pieces, scores = shard.index.search(
+            pairs >> 32, pairs & 0xFFFFFFFF, self.min_score
+        )
 
         rows = np.searchsorted(words.offsets, passages, side="right") - 1
         best: dict[tuple[int, int], float] = defaultdict(float)

@@ -29,6 +29,7 @@ GPL = f"(?:gnu )?general public {LICENSE} (?:gpl )?{FSF}{VERSION}"
 LGPL = f"(?:gnu )?(?:lesser|library) general public {LICENSE} (?:lgpl )?{FSF}{VERSION}"
 AGPL = f"(?:gnu )?affero general public {LICENSE} (?:agpl )?{FSF}{VERSION}"
 GFDL = f"(?:gnu )?free documentation {LICENSE} {VERSION}"
+CDDL = f"common development and distribution {LICENSE}"
 CC = "creative commons attribution"
 NC, SA, ND = "non ?commercial", "share ?alike", "no ?deriv(?:s|atives|ative works)"
 SPDX = "spdx license identifier"
@@ -76,14 +77,14 @@ WORDINGS = _tier(
     ("elastic-2.0", "hosted managed", "to third parties as a hosted or managed service"),
     ("fsfap", "royalty medium", "are permitted in any medium without royalty provided"),
     ("gfdl", "invariant sections", "with no invariant sections (?:with )?no front cover texts"),
-    ("hpnd", "fee documentation", "and its documentation for any purpose and without fee is hereby"),
+    ("hpnd", "fee documentation", "and its documentation for any purpose and without fee"),
     ("isc", "fee hereby", "this software for any purpose with or without fee is hereby granted"),
     ("json", "good evil", "the software shall be used for good not evil"),
-    ("mit", "hereby obtaining", "permission is hereby granted free of charge to any person obtaining"),
+    ("mit", "obtaining", "permission is hereby granted free of charge to any person obtaining"),
     ("mpl-2.0", "mpl distributed", "if a copy of the mpl was not distributed with this file"),
     ("ofl-1.1", "reserved font", "with reserved font names?"),
-    ("openssl", "openssl toolkit", "developed by the openssl project for use in the openssl toolkit"),
-    ("postgresql", "fee agreement", "without fee and without a written agreement is hereby granted"),
+    ("openssl", "openssl", "developed by the openssl project for use in the openssl toolkit"),
+    ("postgresql", "fee agreement", "without fee and without a written agreement"),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
 )
@@ -134,7 +135,7 @@ VARIANTS = _tier(
     ("bsd-3-clause", "bsd clause", f"(?:bsd 3 clause|(?:3|three) clause bsd)(?: {LICENSE})?"),
     ("bsd-3-clause", "bsd", f"(?:new|modified|revised) bsd {LICENSE}"),
     ("bsd-3-clause-clear", "bsd clear", f"clear bsd {LICENSE}|bsd 3 clause clear"),
-    ("bsd-4-clause", "bsd", f"(?:bsd 4 clause|(?:4 clause|four clause|original) bsd)(?: {LICENSE})?"),
+    ("bsd-4-clause", "bsd", f"(?:bsd 4 clause|(?:(?:4|four) clause|original) bsd)(?: {LICENSE})?"),
     ("busl-1.1", "business source", f"business source {LICENSE} {VERSION}1 1"),
     ("cc-by", "commons attribution", CC),
     ("cc-by-nc", "commons attribution", f"{CC} {NC}"),
@@ -143,8 +144,8 @@ VARIANTS = _tier(
     ("cc-by-nd", "commons attribution", f"{CC} {ND}"),
     ("cc-by-sa", "commons attribution", f"{CC} {SA}"),
     ("cc0-1.0", "creative commons", "creative commons (?:zero|cc0|public domain dedication)"),
-    ("cddl-1.0", "development distribution", f"common development and distribution {LICENSE} {VERSION}1 0"),
-    ("cddl-1.1", "development distribution", f"common development and distribution {LICENSE} {VERSION}1 1"),
+    ("cddl-1.0", "development distribution", f"{CDDL} {VERSION}1 0"),
+    ("cddl-1.1", "development distribution", f"{CDDL} {VERSION}1 1"),
     ("cdla-permissive", "community permissive", f"community data {LICENSE} agreement permissive"),
     ("cdla-sharing", "community sharing", f"community data {LICENSE} agreement sharing"),
     ("cecill-2.1", "cecill", f"cecill (?:{LICENSE} )?{VERSION}2 1"),
@@ -232,7 +233,7 @@ NAMES = _tier(
     ("bsd", "bsd", f"bsd (?:style |like )?{LICENSE}d?"),
     ("bsl-1.0", "boost", f"boost software {LICENSE}"),
     ("busl", "business source", f"business source {LICENSE}"),
-    ("cddl", "development distribution", f"common development and distribution {LICENSE}"),
+    ("cddl", "development distribution", CDDL),
     ("cecill", "cecill", "cecill"),
     ("classpath-exception", "classpath", "classpath exception"),
     ("commons-clause", "commons clause", "commons clause"),
@@ -315,7 +316,7 @@ STATEMENTS = _tier(
     ("proprietary", "confidential", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "end agreement", f"end user {LICENSE} agreement"),
     ("proprietary", "copying prohibited", "unauthori[sz]ed copying(?: [^ ]+){0,8} prohibited"),
-    ("public-domain", "public domain", "(?:dedicated to|placed in|released into|is in) the public domain"),
+    ("public-domain", "public domain", "(?:dedicated to|placed in|released into) the public domain"),
     ("public-domain", "domain mark", "public domain mark"),
 )
 
@@ -335,4 +336,6 @@ HINTS = _tier(
     ("some-rights-reserved", "rights reserved", "some rights reserved"),
 )
 
-RULES = TAGS + WORDINGS + LINKS + VARIANTS + ABBREVIATIONS + PLAIN_NAMES + NAMES + STATEMENTS + HINTS
+RULES = (
+    TAGS + WORDINGS + LINKS + VARIANTS + ABBREVIATIONS + PLAIN_NAMES + NAMES + STATEMENTS + HINTS
+)

@@ -58,9 +58,9 @@ def verified_links(
     crowded = materialize(_block_counts(rows, block_sets, "blocks").where("blocks > 1"), "crowded")
     rows = _with_family(rows, crowded).fillna({"blocks": 1})
 
-    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    tiles = F.when(F.col("node") == F.col("family"), every_block)
-    linked = materialize(_compare(rows, tiles.otherwise(F.array(_block("blocks"))), threshold), "links")
+    own_block, every_block = F.array(_block("blocks")), F.sequence(F.lit(0), F.col("blocks") - 1)
+    tiles = F.when(F.col("node") == F.col("family"), every_block).otherwise(own_block)
+    linked = materialize(_compare(rows, tiles, threshold), "links")
     if not crowded.isEmpty():
         places = _with_family(linked, crowded).where("blocks > 1").drop("label").distinct()
         rest = _compare_strays(materialize(places, "crowds"), sets, threshold, block_sets)

@@ -70,7 +70,9 @@ class QualityClassifier:
 
         measures, truth = map(np.concatenate, zip(*measured))
         centre, spread = measures.mean(axis=0), measures.std(axis=0) + 1e-3
-        weights, intercept = fit_logistic((measures - centre) / spread, truth, sample.prior, _PENALTY)
+        weights, intercept = fit_logistic(
+            (measures - centre) / spread, truth, sample.prior, _PENALTY
+        )
         return cls(pairs, weights / spread, intercept - weights @ (centre / spread), sample.prior)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -114,8 +116,10 @@ class _Compressors:
         )
 
     def measure(self, texts: Sequence[bytes]) -> np.ndarray:
-        """For each text its normalised size difference, shrinkage and length, with their products."""
+        """Each text's normalised size difference, shrinkage and length, and their products."""
         sizes = [(len(t), len(self._bad.compress(t)), len(self._good.compress(t))) for t in texts]
         plain, bad, good = np.reshape(sizes, (-1, 3)).T + _PADDING_BYTES
         terms = [(bad - good) / (bad + good), np.log(np.maximum(bad, good) / plain), np.log(plain)]
-        return np.column_stack([*terms, *(a * b for a, b in combinations_with_replacement(terms, 2))])
+        return np.column_stack(
+            [*terms, *(a * b for a, b in combinations_with_replacement(terms, 2))]
+        )

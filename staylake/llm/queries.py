@@ -63,7 +63,9 @@ def _classify(
 ) -> DataFrame:
     scored = classifier.fit(docs, labels.where(~held_out)).score(spread(docs))
     predicted = (F.col("score") >= cut).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

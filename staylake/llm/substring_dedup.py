@@ -8,7 +8,6 @@ similar. So every window of `min_words` words is a paragraph too, with a single
 which neighbouring windows mostly share. Windows that collide are verified by equality.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -99,7 +98,9 @@ class SubstringDedup:
         row = F.col("rest").withField("text", text)
         if length_column in docs.columns:
             length = F.length(text).cast(docs.schema[length_column].dataType)
-            row = row.withField(length_column, F.when(was_cut, length).otherwise(row[length_column]))
+            row = row.withField(
+                length_column, F.when(was_cut, length).otherwise(row[length_column])
+            )
         rows = self._with_cuts(docs).where(~was_cut | (text != ""))
         return rows.select(row.alias("row")).select("row.*")
 
@@ -224,7 +225,9 @@ class SubstringDedup:
         starts = F.col("starts")
         opening = F.filter(starts, lambda start, at: ~F.get(starts, at - 1).eqNullSafe(start - 1))
         closing = F.filter(starts, lambda start, at: ~F.get(starts, at + 1).eqNullSafe(start + 1))
-        runs = F.zip_with(opening, closing, lambda start, last: F.struct(start, last + self.min_words))
+        runs = F.zip_with(
+            opening, closing, lambda start, last: F.struct(start, last + self.min_words)
+        )
         repeated = starts_by_document(equal.where(~F.col("first")))
         return repeated.select("doc_id", F.inline_outer(runs).alias("start", "end"))
 

@@ -54,7 +54,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         .toArrow()
         .sort_by([("draw", "ascending"), ("before", "ascending")])
     )
-    return Sample(table["text"].combine_chunks(), table["label"].to_numpy(), (ones + 1) / (rows + 2))
+    return Sample(
+        table["text"].combine_chunks(), table["label"].to_numpy(), (ones + 1) / (rows + 2)
+    )
 
 
 class SparseRows(NamedTuple):

@@ -133,7 +133,9 @@ class KDTree:
 
     def _visit(self, node: int, active: np.ndarray, queries: np.ndarray, metric: Metric) -> tuple:
         low, high, _ = self._boxes[node]
-        bounds = metric.bounds(queries[active], low.astype(queries.dtype), high.astype(queries.dtype))
+        bounds = metric.bounds(
+            queries[active], low.astype(queries.dtype), high.astype(queries.dtype)
+        )
         return -bounds.max(), node, active, bounds
 
     def _home_leaves(self, queries: np.ndarray) -> np.ndarray:
@@ -174,7 +176,9 @@ def top_k(
     """
     spark = points.sparkSession
     ship_package(spark)
-    points, queries = materialize(_usable(points), "points"), materialize(_usable(queries), "queries")
+    points, queries = materialize(_usable(points), "points"), materialize(
+        _usable(queries), "queries"
+    )
     (n_points, point_width), (n_queries, query_width) = (
         rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (points, queries)
     )

@@ -28,7 +28,9 @@ def labels_of(spark, rows):
         (queries.toxicity_scores, "toxic", (3, 1), 0.7, 0.97),
     ],
 )
-def test_held_out_rows_are_classified_well(spark, data_root, query, column, fold, cut, least_ranking):
+def test_held_out_rows_are_classified_well(
+    spark, data_root, query, column, fold, cut, least_ranking
+):
     folder = data_root / "sf0.1"
     scored = by_id(query(spark, str(folder)))
     for doc, row in scored.items():
@@ -46,8 +48,12 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, data_root, tmp
     before = by_id(query(spark, str(folder)))
     held = [doc for doc, row in before.items() if row.held_out]
     flipped = ", ".join(f"xor({c}, (doc_id IN {held})::INT) AS {c}" for c in ("quality", "toxic"))
-    pq.write_table(run_sql(f"SELECT doc_id, {flipped} FROM labels", folder), tmp_path / "labels.parquet")
-    pq.write_table(run_sql("SELECT doc_id, text FROM documents", folder), tmp_path / "documents.parquet")
+    pq.write_table(
+        run_sql(f"SELECT doc_id, {flipped} FROM labels", folder), tmp_path / "labels.parquet"
+    )
+    pq.write_table(
+        run_sql("SELECT doc_id, text FROM documents", folder), tmp_path / "documents.parquet"
+    )
     assert by_id(query(spark, str(tmp_path))) == before
 
 

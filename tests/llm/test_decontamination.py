@@ -23,7 +23,9 @@ def items_of(spark, rows):
 @pytest.mark.parametrize("threshold", [0.2, 1.5, 3])
 def test_block_max_wand_finds_what_scoring_everything_finds(block_size, threshold):
     rng = np.random.default_rng(17)
-    impacts = rng.random((60, 300)) ** 3 * (rng.random((60, 300)) < np.geomspace(0.9, 0.05, 60)[:, None])
+    impacts = rng.random((60, 300)) ** 3 * (
+        rng.random((60, 300)) < np.geomspace(0.9, 0.05, 60)[:, None]
+    )
     asked = rng.random((80, 60)) < 0.2
     terms, entries = np.nonzero(impacts)
     index = InvertedIndex(terms, entries, impacts[terms, entries], block_size)
@@ -39,13 +41,17 @@ def test_the_score_is_the_share_of_bm25_that_a_passage_reaches(spark):
     found = Decontaminator(term_words=1).matches(documents(spark, ["a b c d e"]), items).first()
     damping = 1.2 * (0.25 + 0.75 * 7 / 6)
     common, rare = math.log(1.2) * 2 * 2.2 / (2 + damping), math.log(2) * 2.2 / (1 + damping)
-    assert tuple(found) == pytest.approx((0, 1, (common + 4 * rare) / (common + 5 * rare), 1, 0, 5 / 7))
+    assert tuple(found) == pytest.approx(
+        (0, 1, (common + 4 * rare) / (common + 5 * rare), 1, 0, 5 / 7)
+    )
 
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 2500])
 def test_leaks_are_found_in_any_place_and_form_and_nothing_else_is(spark, shard_bytes):
     rng = random.Random(18)
-    items = [(n, prose(rng, rng.randint(12, 45)), prose(rng, rng.randint(1, 12))) for n in range(20)]
+    items = [
+        (n, prose(rng, rng.randint(12, 45)), prose(rng, rng.randint(1, 12))) for n in range(20)
+    ]
     items += [(20, prose(rng, 400), "straße"), items[0], (21, None, None), (22, "too short", None)]
     texts, expected = [*ODD_TEXTS, "too short"], set()
 
@@ -88,6 +94,7 @@ def test_a_passage_is_split_into_a_question_and_its_completion(spark):
 
 def test_the_query_flags_just_the_documents_that_hold_a_passage(spark, data_root):
     folder = data_root / "sf0.01"
-    holding = "SELECT DISTINCT doc_id FROM documents d, benchmark b WHERE contains(lower(d.text), lower(b.text))"
+    holding = """SELECT DISTINCT doc_id FROM documents d, benchmark b
+        WHERE contains(lower(d.text), lower(b.text))"""
     flagged = queries.benchmark_leaks(spark, str(folder)).where("contaminated").select("doc_id")
     assert sorted(tuples(flagged)) == sorted(tuples(run_sql(holding, folder))) != []

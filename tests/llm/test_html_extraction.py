@@ -12,7 +12,9 @@ from tests.llm.corpus import by_id, prose, with_clashing_columns
 from tests.support import run_sql, tuples
 
 _RNG = random.Random(19)
-ONE, TWO, THREE, REMARK = (f"{prose(_RNG, 20)}, {prose(_RNG, 15)}. {prose(_RNG, 12)}." for _ in range(4))
+ONE, TWO, THREE, REMARK = (
+    f"{prose(_RNG, 20)}, {prose(_RNG, 15)}. {prose(_RNG, 12)}." for _ in range(4)
+)
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8))
 STORY = f"<h1>Title</h1><p>{ONE}</p><h2>Part</h2><p>{TWO}</p><ul><li>a point</li></ul><p>End.</p>"
 STORY_TEXT = f"Title\n{ONE}\nPart\n{TWO}\na point\nEnd."
@@ -25,8 +27,8 @@ LAYOUTS = {
         f"<footer><p>{THREE}</p></footer>"
     ),
     "named": (
-        f'<div class="cookieNotice">{THREE}</div><div class="page sidebar-left"><div id="post">{STORY}'
-        f'<div class="ad-slot">{THREE}</div><form><p>{THREE}</p></form></div>'
+        f'<div class="cookieNotice">{THREE}</div><div class="page sidebar-left">'
+        f'<div id="post">{STORY}<div class="ad-slot">{THREE}</div><form><p>{THREE}</p></form></div>'
         f'<div class="sidebar"><p>{THREE}</p></div></div>'
     ),
     "meaningless names": (
@@ -42,23 +44,24 @@ LAYOUTS = {
         f"<div><h3>About</h3><p>{THREE}</p></div><div>Made-up Ltd.</div>"
     ),
     "site heading and a box": (
-        f'<div id="z"><div id="y"><h1>Hub</h1></div><div id="x">{STORY}<div class="v">Try our offer.'
-        f'</div></div><div id="u"><p>{THREE}</p></div></div>'
+        f'<div id="z"><div id="y"><h1>Hub</h1></div><div id="x">{STORY}'
+        f'<div class="v">Try our offer.</div></div><div id="u"><p>{THREE}</p></div></div>'
     ),
     "table in a form": (
         f"<form><table><tr><td><ul>{LINKS}</ul><td>{STORY}<td><p>Buy now, today!</table></form>"
     ),
     "sections": (
         f"<article><header><h1>Title</h1></header><section><p>{ONE}</section><section><h2>Part</h2>"
-        f"<div><p>{TWO}</div><ul><li>a point</ul></section><ul>{LINKS}</ul><p>End.</article>{REMARKS}"
+        f"<div><p>{TWO}</div><ul><li>a point</ul></section><ul>{LINKS}</ul><p>End.</article>"
+        + REMARKS
     ),
 }
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_kept(layout):
-    page = f"<html><head><title>Tab</title><style>p{{}}</style></head><body>{LAYOUTS[layout]}</body>"
-    assert main_text(page) == STORY_TEXT
+    head = "<head><title>Tab</title><style>p{}</style></head>"
+    assert main_text(f"<html>{head}<body>{LAYOUTS[layout]}</body>") == STORY_TEXT
 
 
 def test_ratios_alone_tell_prose_from_lists_of_the_same_length():
@@ -70,7 +73,7 @@ def test_ratios_alone_tell_prose_from_lists_of_the_same_length():
     ("page", "text"),
     [
         ("<p> a&amp;b &lt;i&gt; &#233;&#x1F600;\n\t&copy; </p>", "a&b <i> é😀 ©"),
-        ('<p>in<b>line</b> and a <a href="/">link</a> in a sentence</p>', "inline and a link in a sentence"),
+        ('<p>in<b>line</b> and a <a href="/">link</a> in it</p>', "inline and a link in it"),
         ("<p><b>never closed<br><p>next</i></div>", "never closed\nnext"),
         ('<p>a<script>x="</p>"</script><!-- <p>b --><span hidden>c</span>d', "ad"),
         ("<![odd]><p>text</p><a href='cut off", "text"),

@@ -68,8 +68,12 @@ def test_a_family_over_many_blocks_loses_no_link_even_without_broadcasts(spark):
     outliers = [edited(rng, base, 4) for _ in range(30)]
     texts += [*outliers, *(edited(rng, text, 2) for text in outliers + texts[1:31])]
     rng.shuffle(texts)
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_equals_all_pairs(similar_documents(documents(spark, texts), block_sets=12), texts, 5, 0.8)
+    with settings(
+        spark, {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    ):
+        assert_equals_all_pairs(
+            similar_documents(documents(spark, texts), block_sets=12), texts, 5, 0.8
+        )
 
 
 def test_null_and_repeated_ids_and_exact_ties(spark):

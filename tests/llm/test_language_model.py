@@ -27,12 +27,13 @@ def small_network() -> Network:
 
 def test_gradients_are_those_of_the_noise_contrastive_loss():
     network = small_network()
-    contexts, targets, noise = np.array([[6, 6], [1, 6], [1, 1]]), np.array([1, 1, 4]), np.array([0, 4])
+    contexts = np.array([[6, 6], [1, 6], [1, 1]])
+    targets, noise = np.array([1, 1, 4]), np.array([0, 4])
 
     def loss() -> float:
         context, position, target, bias = network.parameters.values()
         odds = context[contexts].reshape(3, -1) @ position @ target.T + bias - math.log(2)
-        return np.logaddexp(0, -odds[range(3), targets]).sum() + np.logaddexp(0, odds[:, noise]).sum()
+        return np.logaddexp(0, np.append(-odds[range(3), targets], odds[:, noise])).sum()
 
     for name, gradient in network.gradients(contexts, targets, noise).items():
         for at in np.ndindex(gradient.shape):
@@ -55,8 +56,9 @@ def test_scores_equal_a_plain_computation_whatever_is_broadcast(spark, broadcast
     texts = [*ODD_TEXTS, "Same WORDS", "same words", *(prose(rng, 60) for _ in range(40))]
     ids = [*range(len(texts) - 3), 7, 7, None]
     docs = documents(spark, texts, ids)
+    learn_from = F.col("doc_id") % 4 != 0
     model = LogBilinearModel.fit(
-        docs, F.col("doc_id") % 4 != 0, shortlist_size=20, rounds=2, broadcast_tokens=broadcast_tokens
+        docs, learn_from, shortlist_size=20, rounds=2, broadcast_tokens=broadcast_tokens
     )
     counts = Counter(t for n, text in zip(ids, texts) if n and n % 4 for t in tokens_of(text))
     assert (model.train_tokens, model.train_types) == (counts.total(), len(counts))
@@ -71,7 +73,9 @@ def test_scores_equal_a_plain_computation_whatever_is_broadcast(spark, broadcast
     def expected(text: str | None) -> tuple:
         tokens, total = tokens_of(text), counts.total() + 0.1 * (len(counts) + 1)
         symbols = [len(bias), len(bias), *(shortlist.get(t, classes[t]) for t in tokens)]
-        score = sum(math.log10((counts[t] + 0.1) / mass[classes[t]]) for t in tokens if t not in shortlist)
+        score = sum(
+            math.log10((counts[t] + 0.1) / mass[classes[t]]) for t in tokens if t not in shortlist
+        )
         for (far, near, symbol), times in Counter(zip(symbols, symbols[1:], symbols[2:])).items():
             predicted = context[[near, far]].ravel().astype(float) @ position
             weights = model.network.prior * np.exp(target @ predicted + bias)
@@ -80,7 +84,9 @@ def test_scores_equal_a_plain_computation_whatever_is_broadcast(spark, broadcast
         return len(tokens), sum(counts[t] > 0 for t in tokens), unigram, score
 
     found = sorted(tuples(model.score(docs)), key=lambda row: (row[0] is None, row))
-    wanted = sorted(((n, *expected(t)) for n, t in zip(ids, texts)), key=lambda row: (row[0] is None, row))
+    wanted = sorted(
+        ((n, *expected(t)) for n, t in zip(ids, texts)), key=lambda row: (row[0] is None, row)
+    )
     for row, other in zip(found, wanted, strict=True):
         assert row[:4] == (*other[:3], pytest.approx(other[3], rel=1e-9))
         assert row[4] == pytest.approx(other[4], abs=1e-5 * row[1])

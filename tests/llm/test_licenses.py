@@ -38,7 +38,7 @@ def standing(scanner: Scanner, text: str) -> list[str]:
         ("CC BY-NC-SA 4.0, or CC BY", ["cc-by-nc-sa", "cc-by"]),
         ("Creative Commons Attribution-NonCommercial-NoDerivatives", ["cc-by-nc-nd"]),
         ("https://creativecommons.org/licenses/by-sa/4.0/", ["cc-by-sa"]),
-        ("Copyright © 2021 Made-up Ltd. All rights reserved.", ["copyright-notice", "all-rights-reserved"]),
+        ("© 2021 Made-up Ltd. All rights reserved.", ["copyright-notice", "all-rights-reserved"]),
         ("Tous droits réservés.", ["all-rights-reserved"]),
         ("Dual: BSD 3-Clause License / MPL-2.0", ["bsd-3-clause", "mpl-2.0"]),
         ("Er kam mit dem Zug, ohne license.", []),
@@ -80,9 +80,13 @@ def test_odd_rows_and_empty_tables(spark):
 
 def test_the_query_counts_every_plain_name(spark, data_root, tmp_path):
     texts = run_sql("SELECT text FROM documents", data_root / "sf0.01")["text"].to_pylist()
-    texts += [*ODD_TEXTS, "MIT_license mit\x7flicense émit license", "lesser general public license"]
+    texts += [
+        *ODD_TEXTS, "MIT_license mit\x7flicense émit license", "lesser general public license"
+    ]
     texts.append("word " * 50_000 + "Apache-License 2.0")
-    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    pq.write_table(
+        pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet"
+    )
     found = by_id(queries.license_findings(spark, str(tmp_path)))
     names = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
     for doc, text in enumerate(texts):

@@ -14,7 +14,9 @@ from staylake.llm.queries import TOKENIZER_FILE, read_table
 from tests.llm.corpus import CLASHING_NAMES, by_id, edited, made_up_words, prose
 
 
-def write_tables(folder: Path, rows: list[tuple], toxic: dict[int, int], passages: list[str]) -> str:
+def write_tables(
+    folder: Path, rows: list[tuple], toxic: dict[int, int], passages: list[str]
+) -> str:
     def column(values, kind) -> pa.Array:
         return pa.array(list(values), kind)
 
@@ -25,7 +27,9 @@ def write_tables(folder: Path, rows: list[tuple], toxic: dict[int, int], passage
             "n_chars": column((len(text or "") for _, text in rows), pa.int64()),
             **{name: column(["kept"] * len(rows), pa.string()) for name in CLASHING_NAMES},
         },
-        "labels": {"doc_id": column(toxic, pa.int64()), "toxic": column(toxic.values(), pa.int32())},
+        "labels": {
+            "doc_id": column(toxic, pa.int64()), "toxic": column(toxic.values(), pa.int32())
+        },
         "benchmark": {
             "item_id": column(range(len(passages)), pa.int64()),
             "text": column(passages, pa.string()),

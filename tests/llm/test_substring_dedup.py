@@ -62,7 +62,9 @@ def test_cuts_equal_those_of_trying_everything(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS]
     for _ in range(80):
         passage = rng.choice(passages)
-        form = rng.choice([passage, passage.upper(), passage.replace(" ", "\n", 3), edited(rng, passage, 1)])
+        form = rng.choice(
+            [passage, passage.upper(), passage.replace(" ", "\n", 3), edited(rng, passage, 1)]
+        )
         parts = [prose(rng, rng.randint(0, 90)), form, prose(rng, rng.randint(0, 90))]
         texts.append(rng.choice(" \n").join(parts))
     rng.shuffle(texts)

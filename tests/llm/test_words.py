@@ -21,7 +21,9 @@ def test_shingle_hashes_are_equal_exactly_where_the_shingles_are(texts, width):
     sets = words.text_shingles(width)
     hashed = [set(sets.hashes[a:b].tolist()) for a, b in zip(sets.offsets, sets.offsets[1:])]
     plain = [shingles_of(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == [
+        len(a & b) for a in plain for b in plain
+    ]
 
 
 def test_slices_keep_every_row_and_exceed_their_size_by_one_row_at_most():
