@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from staylake.llm.arrays import expand, list_sums, mix, offsets_of, pack
 from staylake.llm.batches import map_texts, texts_of
 from staylake.llm.collisions import Keys, shared_keys
-from staylake.llm.linking import BLOCK_SETS, SETS, exact_ratio, verified_links
+from staylake.llm.linking import BLOCK_SETS, SETS, count_partners, exact_ratio, verified_links
 from staylake.llm.words import Sets, Words
 from staylake.operators.components import connected_components
 from staylake.operators.joins import broadcast_if_small, lookup_join
@@ -150,6 +150,38 @@ def similar_documents(
     )
 
 
+def count_links(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = BLOCK_SETS
+) -> DataFrame:
+    """As `similar_documents`, with `n_links`: how many other documents each links with directly.
+
+    That takes comparing all the different sets of a component with each other, which finding the
+    components does not. An id with several texts counts once for each, and gets the highest number.
+    """
+
+    def shingle(batch: pa.RecordBatch) -> dict:
+        sets = Words(batch["text"]).text_shingles(shingle_words)
+        columns = {"node": sets.fingerprints(), "size": sets.sizes, "shingles": pack(*sets)}
+        return {"doc_id": batch["doc_id"], "family": batch["family"], **columns}
+
+    found = materialize(similar_documents(docs, shingle_words, threshold, block_sets), "components")
+    members = found.where("doc_id != component_id").selectExpr(
+        "explode(array(doc_id, component_id)) AS doc_id", "component_id AS family"
+    )
+    members = broadcast_if_small(materialize(members.distinct(), "linked"))
+    schema = f"doc_id bigint, family bigint, {SETS}"
+    held = map_texts(texts_of(docs).join(members, "doc_id"), shingle, schema).where("size > 0")
+    held = materialize(held.dropDuplicates(["doc_id", "node"]), "held-sets")
+
+    sets = held.groupBy("family", "node", "size", "shingles").agg(F.count("*").alias("weight"))
+    sets = materialize(sets, "distinct-sets")
+    counted = count_partners(sets, exact_ratio(threshold), block_sets).join(sets, "node")
+    links = materialize(counted.selectExpr("node", "partners + weight - 1 AS n_links"), "links")
+    by_id = lookup_join(held, links, {"node": F.col("node")}, ["doc_id"]).groupBy("doc_id")
+    most = by_id.agg(F.max("n_links").alias("n_links"))
+    return found.join(most, "doc_id", "left").fillna(0, "n_links")
+
+
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """`docs` with all their columns, but of each component only the row with its smallest id.
 

@@ -68,6 +68,32 @@ def verified_links(
     return linked.selectExpr("node AS a", "label AS b")
 
 
+def count_partners(sets: DataFrame, threshold: Fraction, block_sets: int = BLOCK_SETS) -> DataFrame:
+    """For each `node`, the summed `weight` of the others in its `family` that are similar to it.
+
+    `sets` is a stored table of `SETS` with those two columns. Every two blocks of a family meet in
+    a tile, so the work is quadratic in its size, though no pair becomes a row.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for table, tiles in _whole_tiles(batches):
+            side, weight = table["side"].to_numpy(), table["weight"].to_numpy()
+            partners = [
+                (similar & (side[rows][band, None] != side[rows])) @ weight[rows]
+                for rows, tile in tiles
+                for band, similar in _similarities(tile, threshold)
+            ]
+            yield {"node": table["node"], "partners": np.concatenate(partners)}
+
+    rows = _with_family(sets, materialize(_block_counts(sets, block_sets, "blocks"), "blocks"))
+    own, blocks = _block("blocks"), F.col("blocks")
+    placed = rows.withColumn("tile", F.explode(_tiles(own, blocks, blocks)))
+    # A block's own pairs count only in the tile where it meets itself.
+    side = F.when(F.col("tile") == own * blocks + own, F.col("node")).otherwise(own)
+    counted = _in_tiles(placed.withColumn("side", side), count, "node bigint, partners bigint")
+    return counted.groupBy("node").agg(F.sum("partners").alias("partners"))
+
+
 def _families(buckets: DataFrame) -> DataFrame:
     """Each `family` and `node`, such that any two similar nodes of a bucket share a family."""
     buckets = materialize(buckets, "buckets")
@@ -112,11 +138,8 @@ def _compare_strays(
     # Strays fill the first blocks and meet every block. The others meet only those first blocks.
     stray, first_blocks = F.col("stray"), F.col("stray_blocks")
     own = F.when(stray, _block("stray_blocks")).otherwise(first_blocks + _block("blocks"))
-    partners = F.sequence(F.lit(0), first_blocks + F.when(stray, F.col("blocks")).otherwise(0) - 1)
-    tiles = F.transform(
-        partners, lambda other: F.greatest(own, other) * first_blocks + F.least(own, other)
-    )
-    return _compare(rows, tiles, threshold)
+    met = first_blocks + F.when(stray, F.col("blocks")).otherwise(0)
+    return _compare(rows, _tiles(own, met, first_blocks), threshold)
 
 
 def _mostly_shared(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -143,6 +166,12 @@ def _block(count: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(count))
 
 
+def _tiles(own: Column, met: Column, width: Column) -> Column:
+    """The tiles where block `own` meets the first `met` blocks. One of two is below `width`."""
+    others = F.sequence(F.lit(0), met - 1)
+    return F.transform(others, lambda other: F.greatest(own, other) * width + F.least(own, other))
+
+
 def _with_family(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return lookup_join(rows, stored, {"family": F.col("family")}, ["node"])
 
@@ -151,47 +180,62 @@ def _compare(rows: DataFrame, tiles: Column, threshold: Fraction) -> DataFrame:
     """Send each set to its `tiles`, and label it there with one of the nodes that it reaches."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for table, bounds in _whole_tiles(batches):
-            hashes, offsets = unpack(table["shingles"], np.uint64)
+        for table, sets_by_rows in _whole_tiles(batches):
             family, node = table["family"].to_numpy(), table["node"].to_numpy()
-            root = np.empty(len(node), np.int64)
-            for start, end in pairwise(bounds):
-                within = offsets[start : end + 1]
-                tile = Sets(hashes[within[0] : within[-1]], within - within[0])
-                root[start:end] = start + _similar_groups(tile, threshold)
+            root = np.concatenate(
+                [rows.start + _similar_groups(tile, threshold) for rows, tile in sets_by_rows]
+            )
             stray = ~np.isin(root, root[node == family])
             yield {"family": family, "node": node, "label": node[root], "stray": stray}
 
     placed = rows.select("family", "node", "shingles", F.explode(tiles).alias("tile"))
+    return _in_tiles(placed, label, "family bigint, node bigint, label bigint, stray boolean")
+
+
+def _in_tiles(placed: DataFrame, work: Callable, schema: str) -> DataFrame:
     in_order = placed.repartition("family", "tile").sortWithinPartitions("family", "tile", "node")
-    schema = "family bigint, node bigint, label bigint, stray boolean"
-    return map_partitions(in_order, label, schema)
+    return map_partitions(in_order, work, schema)
+
+
+def _whole_tiles(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.Table, Iterator[tuple[slice, Sets]]]]:
+    """Sorted rows in tables that end with a tile, each with the rows and sets of its tiles."""
 
+    def tiles(table: pa.Table, bounds: list[int]) -> Iterator[tuple[slice, Sets]]:
+        hashes, offsets = unpack(table["shingles"], np.uint64)
+        for start, end in pairwise(bounds):
+            within = offsets[start : end + 1]
+            yield slice(start, end), Sets(hashes[within[0] : within[-1]], within - within[0])
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[int]]]:
-    """Sorted rows in tables that end with a tile, and the row numbers between their tiles."""
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
         table = pa.Table.from_batches([*unfinished, batch])
         bounds = np.flatnonzero(starts_run(table["family"].to_numpy(), table["tile"].to_numpy()))
         if len(bounds) > 1:
-            yield table.slice(0, bounds[-1]), bounds.tolist()
+            yield table.slice(0, bounds[-1]), tiles(table, bounds.tolist())
         unfinished = table.slice(bounds[-1]).to_batches()
     if unfinished:
         table = pa.Table.from_batches(unfinished)
-        yield table, [0, len(table)]
+        yield table, tiles(table, [0, len(table)])
+
+
+def _similarities(sets: Sets, threshold: Fraction) -> Iterator[tuple[slice, np.ndarray]]:
+    """Which two different sets are similar, for one band of the matrix's rows at a time."""
+    sizes, common = sets.sizes, _intersections(sets)
+    step = max(_MATRIX_CELLS // 8 // len(sizes), 1)
+    for band in (slice(start, start + step) for start in range(0, len(sizes), step)):
+        both = common[band].astype(np.int64)
+        either = sizes[band, None] + sizes - both
+        yield band, both * threshold.denominator >= either * threshold.numerator
 
 
 def _similar_groups(sets: Sets, threshold: Fraction) -> np.ndarray:
     """For each set, the first set that a chain of similar pairs leads to."""
-    sizes, common = sets.sizes, _intersections(sets)
-    root, step = np.arange(len(sizes)), max(_MATRIX_CELLS // 8 // len(sizes), 1)
-    for start in range(0, len(sizes), step):
-        both = common[start : start + step].astype(np.int64)
-        either = sizes[start : start + step, None] + sizes - both
-        similar = both * threshold.denominator >= either * threshold.numerator
-        pairs = np.argwhere(similar & (root[start : start + step, None] != root)) + [start, 0]
-        root = smallest_reachable(len(sizes), root[pairs])[root]
+    root = np.arange(len(sets.sizes))
+    for band, similar in _similarities(sets, threshold):
+        pairs = np.argwhere(similar & (root[band, None] != root)) + [band.start, 0]
+        root = smallest_reachable(len(root), root[pairs])[root]
     return root
 
 

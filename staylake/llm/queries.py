@@ -158,5 +158,4 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the paragraphs and passages of earlier ones, and what was cut."""
     report = SubstringDedup().report(spread(_documents(spark, data_dir)))
-    has_repeats = (F.col("removed_words") > 0).alias("has_repeats")
-    return report.select("doc_id", has_repeats, "removed_words", "removed_spans", "text")
+    return report.select("doc_id", "shares_text", "removed_words", "removed_spans", "text")

@@ -85,9 +85,11 @@ class SubstringDedup:
     def report(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id`, remaining `text`, `removed_words` and `removed_spans`.
 
-        Spans are half-open ranges of code points in the original text. Other columns are ignored.
+        Spans are half-open ranges of code points in the original text. `shares_text` also holds
+        for a document that keeps what others lose. Other columns are ignored.
         """
-        return self._with_cuts(docs.select("doc_id", "text")).select("doc_id", "cut.*")
+        rows = self._with_cuts(docs.select("doc_id", "text"))
+        return rows.select("doc_id", "cut.*", "shares_text")
 
     def apply(self, docs: DataFrame, length_column: str | None = None) -> DataFrame:
         """`docs` with all their columns and their texts cut. Those with nothing left go.
@@ -107,14 +109,16 @@ class SubstringDedup:
     def _with_cuts(self, docs: DataFrame) -> DataFrame:
         texts, size = _identified(texts_of(docs))
         repeats = self._repeated_paragraphs(texts).union(self._repeated_windows(texts, size))
-        runs = repeats.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("runs"))
+        run = F.when(F.col("start").isNotNull(), F.array("start", "end"))
+        runs = repeats.groupBy("doc_id").agg(F.collect_set(run).alias("runs"))
         rows = docs.select(
             F.col("doc_id").cast("bigint"),
             F.make_valid_utf8(F.col("text").cast("string")).alias("text"),
             F.struct("*").withField("text", F.lit("")).alias("rest"),
         )
         joined = rows.join(broadcast_if_small(materialize(runs, "repeats")), "doc_id", "left")
-        return joined.select("doc_id", "rest", _cut_column("text", "runs").alias("cut"))
+        shares_text = F.col("runs").isNotNull().alias("shares_text")
+        return joined.select("doc_id", "rest", shares_text, _cut_column("text", "runs").alias("cut"))
 
     def _paragraphs(self, batch: pa.RecordBatch) -> tuple[dict, Sets]:
         """Where each paragraph lies, and its shingles. Equal sets are the same `node`."""
@@ -129,7 +133,7 @@ class SubstringDedup:
         return {**places, "node": sets.fingerprints()}, sets
 
     def _repeated_paragraphs(self, texts: DataFrame) -> DataFrame:
-        """The `doc_id` and the word range of each paragraph whose cluster begins earlier."""
+        """Each shared paragraph's `doc_id` and word range, whose start is null where it stays."""
         banding = Banding.tuned(self.threshold, self.recall)
         schema = "doc_id bigint, start int, end int, node bigint"
         paragraphs = map_texts(texts, lambda batch: self._paragraphs(batch)[0], schema)
@@ -155,7 +159,8 @@ class SubstringDedup:
         )
         keepers = materialize(keepers.where("keeper < latest").drop("latest"), "keepers")
         judged = lookup_join(clustered, keepers, {"cluster": F.col("cluster")}, ["doc_id"])
-        return judged.where("doc_id > keeper").select("doc_id", "start", "end")
+        shared = judged.where("keeper IS NOT NULL")
+        return shared.selectExpr("doc_id", "if(doc_id > keeper, start, null) AS start", "`end`")
 
     def _paragraph_sets(
         self, texts: DataFrame, paragraphs: DataFrame, nodes: DataFrame
@@ -195,7 +200,7 @@ class SubstringDedup:
         return row[new], first[new], np.diff(new, append=len(row)), lowest[first[new]]
 
     def _repeated_windows(self, texts: DataFrame, size: int) -> DataFrame:
-        """The `doc_id` and the word range of each run of windows that earlier documents have."""
+        """Each `doc_id` that shares windows, with any word ranges that earlier documents have."""
 
         def minhashes_of(batch: pa.RecordBatch) -> Keys:
             words = Words(batch["text"])
@@ -228,7 +233,7 @@ class SubstringDedup:
         runs = F.zip_with(
             opening, closing, lambda start, last: F.struct(start, last + self.min_words)
         )
-        repeated = starts_by_document(equal.where(~F.col("first")))
+        repeated = starts_by_document(equal.withColumn("tag", F.expr("if(first, null, tag)")))
         return repeated.select("doc_id", F.inline_outer(runs).alias("start", "end"))
 
 

@@ -9,12 +9,20 @@ import pytest
 
 from staylake.llm import queries
 from staylake.llm.arrays import offsets_of
-from staylake.llm.jaccard_join import PartEnum, drop_near_copies, similar_documents
+from staylake.llm.jaccard_join import PartEnum, count_links, drop_near_copies, similar_documents
 from staylake.llm.statements import JACCARD_COMPONENTS
 from staylake.llm.words import Sets
 from staylake.operators.joins import BROADCAST_LIMIT_SETTING
 from staylake.session import settings
-from tests.llm.corpus import ODD_TEXTS, components_of, documents, edited, prose, shingles_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    components_of,
+    documents,
+    edited,
+    is_similar,
+    prose,
+    shingles_of,
+)
 from tests.support import assert_matches_sql, tuples
 
 
@@ -76,6 +84,17 @@ def test_a_family_over_many_blocks_loses_no_link_even_without_broadcasts(spark):
         )
 
 
+def test_links_are_counted_once_across_blocks_and_copies(spark):
+    rng = random.Random(21)
+    base = prose(rng, 100)
+    near = [edited(rng, base, rng.randint(0, 2)) for _ in range(40)]
+    texts = [*near, *near[:10], None, None, "alone", "twin", "twin"]
+    sets = [shingles_of(text, 5) for text in texts]
+    expected = [sum(is_similar(own, other, 0.8) for other in sets) - bool(own) for own in sets]
+    found = count_links(documents(spark, texts), block_sets=12).select("doc_id", "n_links")
+    assert sorted(tuples(found)) == list(enumerate(expected))
+
+
 def test_null_and_repeated_ids_and_exact_ties(spark):
     four, five, six = "a b c d", "a b c d e", "b c d e f g"
     texts, ids = [five, four, six, four, four, "p", "p", "q"], [1, 2, 3, None, 2, 5, 6, 6]

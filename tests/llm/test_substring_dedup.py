@@ -76,6 +76,9 @@ def test_cuts_equal_those_of_trying_everything(spark):
         for span in reversed(report[doc].removed_spans):
             text = text[: span.start] + text[span.end :]
         assert report[doc].text == text
+        assert report[doc].shares_text or not report[doc].removed_words
+    first_holder = min(doc for doc, text in enumerate(texts) if passages[2] in (text or ""))
+    assert report[first_holder].shares_text and not report[texts.index("x")].shares_text
 
 
 def test_cutting_keeps_lines_columns_and_clean_documents(spark):
