@@ -24,6 +24,10 @@ class Content(NamedTuple):
     digest: int = 0
     months: tuple[str, ...] = ()
 
+    def repeats(self, other: "Content") -> bool:
+        """Whether both are the same file, even if one batch held it several times over."""
+        return self.months == other.months and self.digest * other.rows == other.digest * self.rows
+
 
 def contents(extracts: DataFrame) -> dict[str, Content]:
     """What each monthly file among the raw rows holds. The calendar bounds files and months."""
@@ -65,7 +69,7 @@ class AppliedFiles:
         """The offered files still to be applied, oldest first. Raises if one is refused."""
         applied = self.contents
         for name in in_load_order(offered):
-            if applied.get(name, offered[name]) != offered[name]:
+            if name in applied and not offered[name].repeats(applied[name]):
                 raise OutOfOrderError(f"{name} has changed since it was applied; backfill it")
         in_order = extend_in_order(list(applied), offered)
         return {name: offered[name] for name in in_order if name not in applied}

@@ -115,7 +115,7 @@ def test_a_changed_old_file_stops_the_stream_and_a_replay_changes_nothing(
     warehouse.publish_areas(*area_lists(spark))
     deliver("first", seen(1, "2020-05-10"), seen(2, "2020-06-10", host_id=8))
     version = warehouse.store.version
-    deliver("again", seen(1, "2020-05-10"))
+    deliver("twice again", seen(1, "2020-05-10"), seen(1, "2020-05-10"))
     with pytest.raises(StreamingQueryException, match="05_2020.csv has changed"):
         deliver("amended", seen(1, "2020-05-10"), seen(2, "2020-05-10", host_id=8))
     assert Warehouse(spark, warehouse.store.root).store.version == version
