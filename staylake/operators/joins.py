@@ -52,14 +52,24 @@ def lookup_join(
     key, null included, are spread over several tasks by their `spread_by` columns. Hot keys are
     counted in `key_source`, a table with much the same keys that is cheaper to scan than `rows`.
     """
-    keys = {name: f"_lookup_{name}" for name in on}
-    matches = [F.col(keys[name]) == value for name, value in on.items()]
-    if condition is not None:
-        matches.append(condition)
-    table = stored.withColumnsRenamed(keys)
-    if fits_broadcast(stored):
-        return rows.join(F.broadcast(table), reduce(and_, matches), "left").drop(*keys.values())
+    if not fits_broadcast(stored):
+        return salted_join(rows, stored, on, spread_by, condition, key_source)
+    keys, matches = _matching(on, condition)
+    table = F.broadcast(stored.withColumnsRenamed(keys))
+    return rows.join(table, reduce(and_, matches), "left").drop(*keys.values())
+
 
+def salted_join(
+    rows: DataFrame,
+    stored: DataFrame,
+    on: Mapping[str, Column],
+    spread_by: Sequence[str],
+    condition: Column | None = None,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """As `lookup_join`, but never by broadcast: for a table nearly as large as `rows`."""
+    keys, matches = _matching(on, condition)
+    table = stored.withColumnsRenamed(keys)
     key_hash = F.xxhash64(*on.values())
     hot = _hot_keys(rows if key_source is None else key_source, key_hash)
     slices = F.coalesce("_slices", F.lit(1))
@@ -76,6 +86,13 @@ def lookup_join(
     return joined.drop("_salt", "_lookup_salt", *keys.values())
 
 
+def _matching(on: Mapping[str, Column], condition: Column | None) -> tuple[dict, list[Column]]:
+    """Names for the table's keys that clash with nothing, and the terms of the join."""
+    keys = {name: f"_lookup_{name}" for name in on}
+    matches = [F.col(keys[name]) == value for name, value in on.items()]
+    return keys, matches if condition is None else [*matches, condition]
+
+
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """The keys that fill more than one slice of the data, and how many slices each fills.
 
