@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from staylake.llm.arrays import pack, starts_run, unpack
@@ -75,23 +76,26 @@ def _owner_range(pool: Keys) -> tuple[np.ndarray, np.ndarray]:
 
 def _blocks(pool: Keys, chosen: np.ndarray, shards: int, salt: int | None) -> dict:
     shard = (pool.keys[chosen] % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    # A stable order keeps an owner's entries together, where they compress well.
+    # A stable order keeps an owner's entries together, where its id and tag shrink to a few bits.
     order = np.argsort(shard, kind="stable")
     shard, chosen = shard[order], chosen[order]
     starts = np.flatnonzero(starts_run(shard))
     offsets = np.append(starts, len(shard))
-    return {
-        "shard": shard[starts],
-        "salt": [salt] * len(starts),
-        "keys": pack(pool.keys[chosen], offsets),
-        "owners": pack(pool.owners[chosen], offsets),
-        "tags": pack(pool.tags[chosen].astype(np.int32), offsets),
-    }
+    compress = zstandard.ZstdCompressor(level=1).compress
+    columns = {"shard": shard[starts], "salt": [salt] * len(starts)}
+    for name, values in (("owners", pool.owners), ("tags", pool.tags.astype(np.int32))):
+        columns[name] = [compress(block.as_buffer()) for block in pack(values[chosen], offsets)]
+    return columns | {"keys": pack(pool.keys[chosen], offsets)}
+
+
+def _expanded(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return np.frombuffer(b"".join(map(decompress, column.to_pylist())), dtype)
 
 
 def _shared(blocks: pa.Table) -> pa.Table:
-    types = (np.int64, np.int64, np.int32)
-    pool = Keys(*(unpack(blocks[name], dtype)[0] for name, dtype in zip(Keys._fields, types)))
+    keys, _ = unpack(blocks["keys"], np.int64)
+    pool = Keys(keys, _expanded(blocks["owners"], np.int64), _expanded(blocks["tags"], np.int32))
     entries = {"key": pool.keys, "owner": pool.owners, "tag": pool.tags}
     if blocks["salt"][0].is_valid:
         return pa.table({**entries, "first": np.zeros(len(pool.keys), bool)})

@@ -22,7 +22,7 @@ from staylake.llm.batches import map_partitions
 from staylake.llm.collisions import Keys, shared_keys
 from staylake.llm.words import Sets
 from staylake.operators.components import smallest_reachable
-from staylake.operators.joins import broadcast_if_small, lookup_join
+from staylake.operators.joins import broadcast_if_small, lookup_join, salted_join
 from staylake.sources.scratch import materialize
 
 SETS = "node bigint, size bigint, shingles binary"
@@ -104,7 +104,7 @@ def _families(buckets: DataFrame) -> DataFrame:
     # empties the buckets which only a common line or passage fills.
     largest_first = Window.partitionBy("node", "spare").orderBy(F.desc("size"), "bucket")
     kept = (
-        lookup_join(buckets, sizes, by_bucket, ["node"])
+        salted_join(buckets, sizes, by_bucket, ["node"])
         .withColumn("weight", F.sum("size").over(Window.partitionBy("node")))
         .withColumn("place", F.row_number().over(largest_first))
         .where("place > spare")
@@ -115,7 +115,7 @@ def _families(buckets: DataFrame) -> DataFrame:
         F.max(F.struct("weight", "node")).alias("leader"), F.count("*").alias("size")
     )
     leaders = materialize(leaders.where("size > 1").drop("size"), "leaders")
-    follows = lookup_join(kept, leaders, by_bucket, ["node"]).select("node", "leader")
+    follows = salted_join(kept, leaders, by_bucket, ["node"]).select("node", "leader")
     follows = materialize(follows.where("leader IS NOT NULL").distinct(), "followers")
 
     # A leader brings its followers along to its own best leader, so most nodes are in one family.
