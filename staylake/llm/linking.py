@@ -159,7 +159,9 @@ def _mostly_shared(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _block_counts(rows: DataFrame, block_sets: int, name: str) -> DataFrame:
     room = F.sum(1 + F.col("size") / _USUAL_SIZE)
-    return rows.groupBy("family").agg(F.ceil(room / block_sets).alias(name))
+    # However large two sets are, they have to meet in one task.
+    blocks = F.ceil(F.least(room / block_sets, F.count("*") / 2))
+    return rows.groupBy("family").agg(blocks.alias(name))
 
 
 def _block(count: str) -> Column:

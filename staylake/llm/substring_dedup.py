@@ -216,25 +216,21 @@ class SubstringDedup:
             hashes = words.run_hashes(first, self.min_words)
             return Keys(hashes, batch["doc_id"].to_numpy()[row], first - words.offsets[row])
 
-        def starts_by_document(shared: DataFrame) -> DataFrame:
-            starts = F.sort_array(F.collect_set("tag")).alias("starts")
-            return shared.groupBy(F.col("owner").alias("doc_id")).agg(starts)
-
         usual_stretch = self.min_words / 4 + 1
         collisions = shared_keys(texts, minhashes_of, size / _USUAL_WORD_BYTES / usual_stretch)
-        suspects = materialize(starts_by_document(collisions), "suspects")
+        doc_id = F.col("owner").alias("doc_id")
+        starts = F.sort_array(F.collect_set("tag")).alias("starts")
+        suspects = materialize(collisions.groupBy(doc_id).agg(starts), "suspects")
         stretches = suspects.agg(F.sum(F.size("starts"))).first()[0] or 0
         suspect_texts = texts.join(broadcast_if_small(suspects), "doc_id")
         equal = shared_keys(suspect_texts, windows_of, stretches * usual_stretch)
 
-        starts = F.col("starts")
-        opening = F.filter(starts, lambda start, at: ~F.get(starts, at - 1).eqNullSafe(start - 1))
-        closing = F.filter(starts, lambda start, at: ~F.get(starts, at + 1).eqNullSafe(start + 1))
-        runs = F.zip_with(
-            opening, closing, lambda start, last: F.struct(start, last + self.min_words)
+        # Windows that start less than their own length apart merge into one range.
+        start = F.when(~F.col("first"), F.col("tag"))
+        ranges = equal.groupBy(doc_id, F.floor(start / self.min_words)).agg(
+            F.min(start).alias("start"), (F.max(start) + self.min_words).alias("end")
         )
-        repeated = starts_by_document(equal.withColumn("tag", F.expr("if(first, null, tag)")))
-        return repeated.select("doc_id", F.inline_outer(runs).alias("start", "end"))
+        return ranges.select("doc_id", "start", "end")
 
 
 def _identified(texts: DataFrame) -> tuple[DataFrame, int]:

@@ -41,12 +41,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         .select("doc_id", "label", F.xxhash64("doc_id").alias("draw"))
     )
     ones, rows = usable.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    drawn = [usable.where(F.col("label") == one).orderBy("draw").limit(max_rows) for one in (0, 1)]
+
+    def drawn(label: int, among: int) -> DataFrame:
+        # Thinned to about twice what is wanted, so that few rows meet in the task that picks them.
+        share = (2 * max_rows + 100) / max(among, 1)
+        early = (F.col("label") == label) & (F.col("draw") <= 2.0**64 * (share - 0.5))
+        return usable.where(early).orderBy("draw").limit(max_rows)
 
     size = F.octet_length("text")
     before = F.sum(size).over(Window.partitionBy("label").orderBy("draw", "text")) - size
     table = (
-        texts.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+        texts.join(F.broadcast(drawn(0, rows - ones).union(drawn(1, ones))), "doc_id")
         .groupBy("label", "text")
         .agg(F.min("draw").alias("draw"))
         .withColumn("before", before)
