@@ -43,9 +43,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = placed(edges).groupBy("node_part").applyInArrow(_merge, _EDGES)
         both_homes = F.explode(F.array_distinct(F.array("node_part", "label_part")))
         by_part = placed(merged).withColumn("part", both_homes).groupBy("part")
-        edges = materialize(by_part.applyInArrow(_jump, f"{_EDGES}, settled boolean"), "labels")
+        jumped = by_part.applyInArrow(_jump, f"{_EDGES}, root bigint, settled boolean")
+        edges = materialize(jumped, "labels")
         if not edges.where(~F.col("settled")).count():
-            return edges.drop("settled")
+            return edges.selectExpr("node", "root AS label")
 
 
 def smallest_reachable(size: int, ends: np.ndarray) -> np.ndarray:
@@ -88,23 +89,27 @@ def _merge_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _jump(edges: pa.Table) -> pa.Table:
-    """Move each edge that ends in this part on to the smallest node that its end leads to.
+    """Move each edge that ends in this part on to `root`, the smallest node that its end leads to.
 
-    The part is settled if none of its nodes has two parents and all edges from outside end at
-    roots. When every part is, the edges returned are the final labels.
+    The part's own nodes go only as far as its border, so that one of them takes the rest along. The
+    part is settled if none of its nodes has two parents and all edges from outside end at roots.
+    When every part is, `root` is the smallest node of the component.
     """
     nodes, parts, ends = _numbered(edges)
     at_home = parts == edges["part"][0].as_py()
     child, target = np.divmod(np.unique(ends[:, 0] * len(nodes) + ends[:, 1]), len(nodes))
-    parent = np.arange(len(nodes))
+    own, parent = np.arange(len(nodes)), np.arange(len(nodes))
     np.minimum.at(parent, child, target)
-    is_root = parent == np.arange(len(nodes))
+    is_root = parent == own
 
     forked = child[at_home[child] & (parent[child] != target)]
     child, target = child[at_home[target]], target[at_home[target]]
     settled = len(forked) == 0 and bool((at_home[child] | is_root[target]).all())
-    # Roots label themselves. A loop on a forked node carries the flag if nothing else does.
+    # Roots label themselves. A spare edge of a forked node carries the flag if nothing else does.
     loops = np.concatenate([np.flatnonzero(at_home & is_root), forked[:1]])
-    node = nodes[np.concatenate([child, loops])]
-    label = nodes[np.concatenate([_flattened(parent)[target], loops])]
-    return pa.table({"node": node, "label": label, "settled": np.full(len(node), settled)})
+    child, target = np.concatenate([child, loops]), np.concatenate([target, loops])
+    root = _flattened(parent)[target]
+    border = _flattened(np.where(at_home[parent], parent, own))[target]
+    label = np.where(at_home[child], border, root)
+    columns = {"node": nodes[child], "label": nodes[label], "root": nodes[root]}
+    return pa.table(columns | {"settled": np.full(len(child), settled)})

@@ -152,7 +152,12 @@ def test_the_middle_values_of_a_histogram_give_the_exact_median(spark):
     }
 
 
-def test_components_are_found_in_chains_stars_and_rings(spark):
+def test_components_of_chains_stars_and_rings_take_few_passes(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        "staylake.operators.components.materialize",
+        lambda rows, purpose: stored.append(purpose) or materialize(rows, purpose),
+    )
     shuffled = random.Random(4).sample(range(-5000, -100), 2000)
     components = [list(range(60)), shuffled, list(range(100, 150)), [2**62, 7_000, 7_001]]
     edges = [pair for chain in components[:2] for pair in zip(chain, chain[1:])]
@@ -164,6 +169,7 @@ def test_components_are_found_in_chains_stars_and_rings(spark):
     assert {label: sorted(nodes) for label, nodes in found.items()} == {
         min(nodes): sorted(nodes) for nodes in components
     }
+    assert stored.count("labels") <= 12
 
 
 def test_components_of_a_random_graph_over_many_parts(spark, monkeypatch):
