@@ -16,8 +16,12 @@ def test_a_warehouse_is_loaded_built_followed_and_checked(spark, tmp_path, capsy
     assert main(["load", str(landing), warehouse]) == 0
     assert main(["monthly", str(landing), warehouse, "--fatal-tests"]) == 0
     assert "05_2020.csv" in capsys.readouterr().out
+    deliver_listings(landing, seen(1, "2020-05-10", price="5"))
+    assert main(["monthly", str(landing), warehouse]) == 1
+    assert main(["backfill", str(landing), warehouse, "05_2020.csv"]) == 0
+    assert spark.table("fact_listing_monthly").first().avg_price == 5
     assert main(["follow", str(inbox), warehouse]) == 0
-    assert Warehouse(spark, warehouse).applied_files == ["05_2020.csv", "06_2020.csv"]
+    assert list(Warehouse(spark, warehouse).applied.contents) == ["05_2020.csv", "06_2020.csv"]
     assert main(["check", warehouse]) == 0
     assert main(["check", warehouse, "--minimum", "fact_listing_monthly=3"]) == 1
 
