@@ -35,11 +35,12 @@ SUFFIX_CLASSES = 512
 BROADCAST_TOKENS = 1 << 18
 
 _LONGEST_BROADCAST_TOKEN = 256
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 21
 _BATCH = 1024
 _NOISE_SAMPLES = 32
 _LEARNING_RATE = 0.15
 _TOKENS_PER_TASK = 500_000
+_NETWORKS_PER_TASK = 16
 
 
 class Tokens:
@@ -212,7 +213,7 @@ class LogBilinearModel:
         for number in range(rounds if tokens else 0):
             share = texts.where(F.col("learn") & (turn == number))
             tasks = math.ceil(tokens / rounds / _TOKENS_PER_TASK)
-            network = _train_round(share.coalesce(tasks), network, shortlist)
+            network = _train_round(share, tasks, network, shortlist)
 
         frequent = pa.concat_tables([top, _most_frequent(counts.where(is_short), broadcast_tokens)])
         frequent = frequent.select(["token", "count"]).combine_chunks()
@@ -321,13 +322,13 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     return counts.where(level >= lowest).toArrow()
 
 
-def _train_round(texts: DataFrame, start: Network, shortlist: pa.Array) -> Network:
-    """Train a copy of `start` on each partition, and average them by their numbers of tokens."""
+def _train_round(texts: DataFrame, tasks: int, start: Network, shortlist: pa.Array) -> Network:
+    """Train copies of `start` in up to `tasks` tasks, and average them in a tree of tasks."""
     state = pickle.dumps(start)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         network, seen = pickle.loads(state), 0
-        for batch in slices(batches, _SLICE_BYTES):
+        for batch in slices(batches):
             tokens = Tokens(batch["text"])
             targets = _symbols(tokens.types, shortlist)[tokens.ids]
             random = np.random.default_rng(targets.sum())
@@ -335,10 +336,22 @@ def _train_round(texts: DataFrame, start: Network, shortlist: pa.Array) -> Netwo
             seen += len(targets)
         yield {"tokens": [seen], "network": [pickle.dumps(network)]}
 
-    def average(left: tuple[int, bytes], right: tuple[int, bytes]) -> tuple[int, bytes]:
-        tokens, network = left[0] + right[0], pickle.loads(left[1])
-        network.move_towards(pickle.loads(right[1]), right[0] / max(tokens, 1))
-        return tokens, pickle.dumps(network)
-
-    trained = map_partitions(texts, train, "tokens bigint, network binary").rdd
-    return pickle.loads(trained.treeAggregate((0, state), average, average, depth=3)[1])
+    schema = "tokens bigint, network binary"
+    networks = map_partitions(texts.coalesce(tasks), train, schema)
+    while tasks > 1:
+        tasks = math.ceil(tasks / _NETWORKS_PER_TASK)
+        in_order = networks.repartition(tasks).sortWithinPartitions("tokens")
+        networks = map_partitions(in_order, _average, schema)
+    trained = networks.collect()
+    return pickle.loads(trained[0].network) if trained else start
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The mean of the networks, weighted by their numbers of tokens."""
+    mean, tokens = None, 0
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        network, tokens = pickle.loads(row["network"]), tokens + row["tokens"]
+        mean = mean or network
+        mean.move_towards(network, row["tokens"] / max(tokens, 1))
+    if mean:
+        yield {"tokens": [tokens], "network": [pickle.dumps(mean)]}
