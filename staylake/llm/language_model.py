@@ -5,7 +5,7 @@ two bytes. Within its class a token gets a share by its smoothed count in the wh
 share left for unseen tokens. So probabilities sum to 1 over a vocabulary of any size, which stays
 in a table, while the network has a fixed size.
 
-Training reads every training token once, in a few rounds. In a round each task carries on from the
+Training reads every training token once, in a few phases. In a phase each task carries on from the
 same parameters with its own texts, and the results are averaged.
 """
 
@@ -158,7 +158,9 @@ class Network:
 
 def _row_sums(rows: np.ndarray, values: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
     sums = np.zeros(shape, values.dtype)
-    np.add.at(sums.ravel(), (rows[:, None] * shape[1] + np.arange(shape[1])).ravel(), values.ravel())
+    np.add.at(
+        sums.ravel(), (rows[:, None] * shape[1] + np.arange(shape[1])).ravel(), values.ravel()
+    )
     return sums
 
 
@@ -185,7 +187,7 @@ class LogBilinearModel:
         learn_from: Column,
         shortlist_size: int = 1536,
         dimensions: int = 24,
-        rounds: int = 4,
+        phases: int = 4,
         broadcast_tokens: int = BROADCAST_TOKENS,
     ) -> "LogBilinearModel":
         """Learn from all the rows where `learn_from` is true; repeated rows count each time.
@@ -209,11 +211,11 @@ class LogBilinearModel:
         tokens, types = (sum(row[column] for row in classes) for column in (1, 2))
 
         network, shortlist = Network(mass / mass.sum(), dimensions), top["token"].combine_chunks()
-        turn = F.pmod(F.xxhash64("doc_id"), F.lit(rounds))
-        for number in range(rounds if tokens else 0):
+        turn = F.pmod(F.xxhash64("doc_id"), F.lit(phases))
+        for number in range(phases if tokens else 0):
             share = texts.where(F.col("learn") & (turn == number))
-            tasks = math.ceil(tokens / rounds / _TOKENS_PER_TASK)
-            network = _train_round(share, tasks, network, shortlist)
+            tasks = math.ceil(tokens / phases / _TOKENS_PER_TASK)
+            network = _train_phase(share, tasks, network, shortlist)
 
         frequent = pa.concat_tables([top, _most_frequent(counts.where(is_short), broadcast_tokens)])
         frequent = frequent.select(["token", "count"]).combine_chunks()
@@ -252,7 +254,9 @@ class LogBilinearModel:
     def _score_frequent(self, docs: DataFrame) -> DataFrame:
         """Each row's sums, but for the counts of its `rare` tokens, which are listed instead."""
         network, shortlist, class_mass = self.network, self.shortlist, self.class_mass
-        shared = docs.sparkSession.sparkContext.broadcast((self.frequent, network.log_normalisers()))
+        shared = docs.sparkSession.sparkContext.broadcast(
+            (self.frequent, network.log_normalisers())
+        )
 
         def score(batch: pa.RecordBatch) -> dict:
             frequent, normalisers = shared.value
@@ -322,7 +326,7 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     return counts.where(level >= lowest).toArrow()
 
 
-def _train_round(texts: DataFrame, tasks: int, start: Network, shortlist: pa.Array) -> Network:
+def _train_phase(texts: DataFrame, tasks: int, start: Network, shortlist: pa.Array) -> Network:
     """Train copies of `start` in up to `tasks` tasks, and average them in a tree of tasks."""
     state = pickle.dumps(start)
 

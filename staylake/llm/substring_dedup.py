@@ -118,7 +118,9 @@ class SubstringDedup:
         )
         joined = rows.join(broadcast_if_small(materialize(runs, "repeats")), "doc_id", "left")
         shares_text = F.col("runs").isNotNull().alias("shares_text")
-        return joined.select("doc_id", "rest", shares_text, _cut_column("text", "runs").alias("cut"))
+        return joined.select(
+            "doc_id", "rest", shares_text, _cut_column("text", "runs").alias("cut")
+        )
 
     def _paragraphs(self, batch: pa.RecordBatch) -> tuple[dict, Sets]:
         """Where each paragraph lies, and its shingles. Equal sets are the same `node`."""

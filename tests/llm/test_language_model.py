@@ -58,7 +58,7 @@ def test_scores_equal_a_plain_computation_whatever_is_broadcast(spark, broadcast
     docs = documents(spark, texts, ids)
     learn_from = F.col("doc_id") % 4 != 0
     model = LogBilinearModel.fit(
-        docs, learn_from, shortlist_size=20, rounds=2, broadcast_tokens=broadcast_tokens
+        docs, learn_from, shortlist_size=20, phases=2, broadcast_tokens=broadcast_tokens
     )
     counts = Counter(t for n, text in zip(ids, texts) if n and n % 4 for t in tokens_of(text))
     assert (model.train_tokens, model.train_types) == (counts.total(), len(counts))
