@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import chain
 
@@ -15,6 +15,7 @@ from staylake.models.dimensions import DIMENSIONS
 from staylake.models.fact import FACT, GRAIN
 from staylake.models.marts import MARTS
 from staylake.operators.checks import (
+    Check,
     accepted_values,
     failures_by_scope,
     not_null,
@@ -71,6 +72,8 @@ MONTH_COLUMNS = {
     FACT: "fact_month",
     **{dimension.table: "valid_from" for dimension in DIMENSIONS},
 }
+MONTHLY_CHECKS = tuple(check for check in SUITE if check.table in MONTH_COLUMNS)
+OTHER_CHECKS = tuple(check for check in SUITE if check.table not in MONTH_COLUMNS)
 
 # The fact may repeat a listing-month, so only its strict variant is held to the grain.
 STRICT_GRAIN = unique("fact_strict_grain", "_".join(GRAIN), f"struct({', '.join(GRAIN)})")
@@ -132,22 +135,22 @@ def store_results(store: TableStore, results: DataFrame, build: str) -> DataFram
     return store.read(TEST_RESULTS, [build]).drop("build")
 
 
-def findings_by_month(tables: Mapping[str, DataFrame]) -> dict[str | None, list]:
-    """What the suite finds in each month; under None, in the tables that have no months."""
-    scopes = {table: month_label(day) for table, day in MONTH_COLUMNS.items()}
+def findings(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> dict[str | None, list]:
+    """What the tests find in each month; under None, in the tables that have no months."""
+    scopes = {table: month_label(day) for table, day in MONTH_COLUMNS.items() if table in tables}
     found = defaultdict(list)
-    for number, month, failures, refused in failures_by_scope(SUITE, tables, scopes).collect():
-        found[month].append([_test_name(number), failures, refused])
-    return {month: sorted(findings) for month, findings in found.items()}
+    for number, month, failures, refused in failures_by_scope(checks, tables, scopes).collect():
+        found[month].append([_test_name(checks[number]), failures, refused])
+    return {month: sorted(failed) for month, failed in found.items()}
 
 
-def results_of(spark: SparkSession, findings: Iterable[list]) -> DataFrame:
+def results_of(spark: SparkSession, found: Iterable[list]) -> DataFrame:
     """The suite's results over whole tables, from the findings of all months."""
     failures, refused = Counter(), defaultdict(set)
-    for test, count, values in chain.from_iterable(findings):
+    for test, count, values in chain.from_iterable(found):
         failures[test] += count
         refused[test].update(values)
-    tests = map(_test_name, range(len(SUITE)))
+    tests = map(_test_name, SUITE)
     rows = ", ".join(f"({test}, {len(refused[test]) or failures[test]}L)" for test in tests)
     return spark.sql(
         f"SELECT /*+ COALESCE(1) */ *, failures = 0 AS passed FROM VALUES {rows}"
@@ -155,8 +158,7 @@ def results_of(spark: SparkSession, findings: Iterable[list]) -> DataFrame:
     )
 
 
-def _test_name(number: int) -> str:
-    check = SUITE[number]
+def _test_name(check: Check) -> str:
     return f"'{check.table}', '{check.column}', '{check.test}'"
 
 

@@ -170,13 +170,18 @@ class Warehouse:
             concurrently(self.spark, *(partial(merge, dimension) for dimension in due))
 
     def advance(
-        self, extracts: DataFrame, marts: Sequence[Mart] = MARTS, file_by_file: bool = True
+        self,
+        extracts: DataFrame,
+        marts: Sequence[Mart] = MARTS,
+        file_by_file: bool = True,
+        beside_marts: Sequence[Callable[[], object]] = (),
     ) -> list[str]:
         """Carry whole monthly files through every layer in one commit; return the changed months.
 
         A file that was applied before is passed over. If it has changed since, or a new one is
         older than the last, `OutOfOrderError` is raised and nothing is stored. The areas must have
-        been published. Marts that exist are kept up along with `marts`.
+        been published. Marts that exist are kept up along with `marts`, and the steps in
+        `beside_marts` run meanwhile, on the new fact.
         """
 
         def keep_hosts(load: Load) -> None:
@@ -186,7 +191,7 @@ class Warehouse:
         def keep_star(load: Load) -> list[str]:
             self.merge_histories(load, file_by_file=file_by_file)
             months = self._patch_fact(load) if self.facts.exists else self._rebuild_fact()
-            self._refresh_marts(months, marts)
+            concurrently(self.spark, partial(self._refresh_marts, months, marts), *beside_marts)
             return months
 
         with self.store.transaction():
@@ -203,29 +208,35 @@ class Warehouse:
         kept = self.store.notes.get(name, {})
         states = {m: self.revisions.state(m) + self.facts.state(m) for m in self.revisions.months}
         stale = [m for m, state in states.items() if kept.get(m, {}).get("state") != state]
-        fresh = work_out(stale)
+        fresh = work_out(stale) if stale else {}
         kept = kept | {
             month: {"state": states[month], "figures": fresh.get(month)} for month in stale
         }
         self.store.notes[name] = {month: kept[month] for month in states}
         return [kept[month]["figures"] for month in states if kept[month]["figures"]]
 
+    def test_months(self) -> list:
+        """Test the changed months of observations, histories and fact; return all findings."""
+
+        def find(months: list[str]) -> dict:
+            tables = self.monthly_tables(months) | self.tables([AREAS])
+            return quality.findings(quality.MONTHLY_CHECKS, tables)
+
+        with self.store.transaction():
+            return self.by_month("findings", find)
+
     def test(self, build: str, fatal: bool = False, afresh: bool = False) -> DataFrame:
         """Run and record the whole suite. Unless `afresh`, unchanged months keep their findings."""
-        findings = []
 
-        def find(months: list[str]) -> dict:
-            monthly = self.monthly_tables(months)
-            others = self.tables(name for name in quality.TESTED_TABLES if name not in monthly)
-            found = quality.findings_by_month(monthly | others)
-            findings.append(found.get(None, []))
-            return found
+        def test_others() -> list:
+            tables = self.tables({check.table for check in quality.OTHER_CHECKS})
+            return list(quality.findings(quality.OTHER_CHECKS, tables).values())
 
         with self.store.transaction():
             if afresh:
                 self.store.notes.pop("findings", None)
-            findings += self.by_month("findings", find)
-            totals = quality.results_of(self.spark, findings)
+            monthly, others = concurrently(self.spark, self.test_months, test_others)
+            totals = quality.results_of(self.spark, monthly + others)
             results = quality.store_results(self.store, totals, build)
         quality.signal_failures(results, fatal)
         return results
@@ -294,15 +305,15 @@ class Warehouse:
         if not months:
             return []
         later = [month for month in self.facts.months if month >= months[0]]
-        wrong = self.facts.groups_of(
-            misfiled(self.facts.read(later), self.store.read(PROPERTY.table))
-        )
 
-        def to_refile() -> DataFrame | None:
+        def patch() -> None:
+            self.facts.upsert(self._fact_of(load.changed, months))
+
+        def to_refile(stored: DataFrame) -> DataFrame | None:
+            wrong = self.facts.groups_of(misfiled(stored, self.store.read(PROPERTY.table)))
             return None if wrong.isEmpty() else materialize(wrong, "misfiled")
 
-        patch = partial(self.facts.upsert, self._fact_of(load.changed, months))
-        _, groups = concurrently(self.spark, patch, to_refile)
+        _, groups = concurrently(self.spark, patch, partial(to_refile, self.facts.read(later)))
         if groups is not None:
             months += self.facts.upsert(self._fact_of(self.revisions.read(later, groups), later))[0]
         return sorted(set(months))

@@ -26,6 +26,8 @@ def get_session(master: str | None = None, config: dict[str, str] | None = None)
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # One monthly build compiles more stages than the default cache holds.
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # A job to list some dozens of months takes longer than listing them.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
             **(config or {}),
         }
     )
