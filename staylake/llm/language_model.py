@@ -199,7 +199,8 @@ class LogBilinearModel:
         counts = materialize(_count_tokens(texts), "token-counts")
         known = counts.where("count > 0")
         is_short = F.octet_length("token") <= _LONGEST_BROADCAST_TOKEN
-        top = known.where(is_short).orderBy(F.desc("count"), "token").limit(shortlist_size).toArrow()
+        commonest_first = known.where(is_short).orderBy(F.desc("count"), "token")
+        top = commonest_first.limit(shortlist_size).toArrow()
         classes = known.groupBy("class").agg(F.sum("count"), F.count("*")).collect()
 
         # A class holds its tokens that are not on the shortlist, and one share for unseen ones.

@@ -316,7 +316,7 @@ STATEMENTS = _tier(
     ("proprietary", "confidential", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "end agreement", f"end user {LICENSE} agreement"),
     ("proprietary", "copying prohibited", "unauthori[sz]ed copying(?: [^ ]+){0,8} prohibited"),
-    ("public-domain", "public domain", "(?:dedicated to|placed in|released into) the public domain"),
+    ("public-domain", "domain", "(?:dedicated to|placed in|released into) the public domain"),
     ("public-domain", "domain mark", "public domain mark"),
 )
 

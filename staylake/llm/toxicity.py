@@ -43,7 +43,7 @@ _FIT_SLICE_BYTES = 1 << 18
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """The hashed n-grams that matter, their weights with the ratios folded in, and the intercept."""
+    """The hashed n-grams that matter, their weights times their ratios, and the intercept."""
 
     buckets: np.ndarray
     weights: np.ndarray
