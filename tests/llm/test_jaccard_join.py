@@ -108,8 +108,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, texts, ids)
     kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes
-    expected = [(1, "A B"), (3, "c"), (4, "d"), (5, None), (6, "")]
-    assert sorted(tuples(kept.select("doc_id", "text"))) == expected
+    expected = [(1, "A B"), (3, "c"), (4, "d"), (5, None), (6, ""), (None, "f")]
+    assert Counter(tuples(kept.select("doc_id", "text"))) == Counter(expected)
 
 
 def test_an_empty_table_gives_an_empty_result(spark):
