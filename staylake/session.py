@@ -13,7 +13,7 @@ RUNTIME_DEFAULTS = {
     # Split a skewed join even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows of long text would otherwise reach Python 64 MB at a time, in every task at once.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 1024 * 1024),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 1024 * 1024),
 }
 
 
