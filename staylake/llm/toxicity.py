@@ -38,7 +38,8 @@ _LEAST_EVIDENCE = 7.88
 _LEAST_RATIO = np.log(2)
 # Added to every text's length, so that one word cannot decide a very short text.
 _LENGTH_OFFSET = 50
-_FIT_SLICE_BYTES = 1 << 18
+_FIT_SLICE_BYTES = 1 << 16
+_BUCKETS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -69,14 +70,7 @@ class ToxicityClassifier:
             return cls(np.zeros(0, int), np.zeros(0), log_odds(sample.prior))
 
         buckets, ratios = _telling_ngrams(sample)
-        column_of = np.full(_BUCKETS, -1, np.int32)
-        column_of[buckets] = np.arange(len(buckets))
-        cells = []
-        for row, bucket, value in _features(sample.texts):
-            used = np.flatnonzero(column_of[bucket] >= 0)
-            column = column_of[bucket[used]].astype(np.int64)
-            cells.append((row[used], column, value[used] * ratios[column]))
-        matrix = SparseRows(*map(np.concatenate, zip(*cells)), (len(sample.labels), len(buckets)))
+        matrix = _scaled_features(sample.texts, buckets, ratios)
         weights, intercept = fit_logistic(matrix, sample.labels, prior=0.5, penalty=penalty)
         return cls(buckets, weights * ratios, intercept)
 
@@ -141,25 +135,40 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
         done += len(batch)
 
 
-def _holders(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that several texts have, and for each label how many of its texts do."""
-    counts = np.zeros((2, _BUCKETS), np.min_scalar_type(len(sample.labels)))
-    for row, bucket, _ in _features(sample.texts):
-        np.add.at(counts.ravel(), sample.labels[row] * _BUCKETS + bucket, counts.dtype.type(1))
-    buckets = np.flatnonzero(counts[0] + counts[1] > 1)
-    return buckets, counts[:, buckets].astype(np.int32)
+def _scaled_features(texts: pa.Array, buckets: np.ndarray, ratios: np.ndarray) -> SparseRows:
+    """A row for each text, of its values in the chosen `buckets` times their `ratios`."""
+    column_of = np.full(_BUCKETS, len(buckets), np.min_scalar_type(len(buckets)))
+    column_of[buckets] = np.arange(len(buckets))
+    pieces = []
+    for row, bucket, value in _features(texts):
+        used = np.flatnonzero(column_of[bucket] < len(buckets))
+        row, column = row[used].astype(np.min_scalar_type(len(texts))), column_of[bucket[used]]
+        pieces.append((row, column, (value[used] * ratios[column]).astype(np.float32)))
+    return SparseRows(pieces, (len(texts), len(buckets)))
 
 
 def _telling_ngrams(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that tell the labels apart, and their log-count ratios."""
-    (buckets, holders), texts = _holders(sample), np.bincount(sample.labels)[:, None]
-    share = texts / texts.sum()
-    evidence = np.zeros(len(buckets))
+    holders = np.zeros((2, _BUCKETS), np.min_scalar_type(len(sample.labels)))
+    for row, bucket, _ in _features(sample.texts):
+        np.add.at(holders.ravel(), sample.labels[row] * _BUCKETS + bucket, holders.dtype.type(1))
+
+    found, texts = [], np.bincount(sample.labels)[:, None]
+    for start in range(0, _BUCKETS, _BUCKETS_AT_ONCE):
+        several = start + np.flatnonzero(holders[:, start : start + _BUCKETS_AT_ONCE].sum(0) > 1)
+        evidence, ratios = _association(holders[:, several].astype(np.int64), texts)
+        telling = (evidence >= _LEAST_EVIDENCE) & (abs(ratios) >= _LEAST_RATIO)
+        found.append((several[telling], evidence[telling], ratios[telling]))
+    buckets, evidence, ratios = map(np.concatenate, zip(*found))
+    chosen = np.argsort(-evidence, kind="stable")[:MAX_FEATURES]
+    return buckets[chosen], ratios[chosen]
+
+
+def _association(holders: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """G statistics and log-count ratios, from how many of each label's `texts` hold a bucket."""
+    share, evidence = texts / texts.sum(), np.zeros(holders.shape[1])
     for seen in (holders, texts - holders):
         expected = np.maximum(seen.sum(axis=0), 1) * share
         evidence += 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
     clean_rate, toxic_rate = (holders + share) / texts
-    ratios = np.log(toxic_rate / clean_rate)
-    chosen = np.flatnonzero((evidence >= _LEAST_EVIDENCE) & (abs(ratios) >= _LEAST_RATIO))
-    chosen = chosen[np.argsort(-evidence[chosen], kind="stable")[:MAX_FEATURES]]
-    return buckets[chosen], ratios[chosen]
+    return evidence, np.log(toxic_rate / clean_rate)

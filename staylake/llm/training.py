@@ -65,19 +65,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
 
 
 class SparseRows(NamedTuple):
-    """A matrix of `shape` given by the `values` at (`rows`, `columns`)."""
+    """A matrix of `shape`, as small pieces of (rows, columns, values) that are never joined."""
 
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
+    pieces: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
     shape: tuple[int, int]
 
     @property
     def T(self) -> "SparseRows":
-        return SparseRows(self.columns, self.rows, self.values, self.shape[::-1])
+        return SparseRows([(c, r, values) for r, c, values in self.pieces], self.shape[::-1])
 
     def __matmul__(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+        return sum(
+            np.bincount(r, vector[c] * values, self.shape[0]) for r, c, values in self.pieces
+        )
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
