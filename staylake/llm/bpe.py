@@ -13,7 +13,6 @@ import json
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -233,17 +232,15 @@ def _decoder(automaton: TokenAutomaton) -> Callable[[pa.ListArray], list[str]]:
     return texts
 
 
-_compiled = lru_cache(maxsize=1)(TokenAutomaton.from_json)
-
-
 class BytePairCodec:
     """Encodes and decodes tables with the tokenizer file at `path`.
 
-    The tables that are broadcast depend on the tokenizer alone: about 20 MB for 50,000 merges.
+    The tables that are broadcast depend on the tokenizer alone: about 5 MB for 50,000 merges.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._automaton = spark.sparkContext.broadcast(_compiled(Files(spark).read_text(path)))
+        automaton = TokenAutomaton.from_json(Files(spark).read_text(path))
+        self._automaton = spark.sparkContext.broadcast(automaton)
 
     def encode(self, docs: DataFrame, round_trip: bool = False) -> DataFrame:
         """Each row's `doc_id` and token `ids`; with `round_trip`, also the `decoded` text.

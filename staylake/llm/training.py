@@ -59,6 +59,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         .toArrow()
         .sort_by([("draw", "ascending"), ("before", "ascending")])
     )
+    # Arrow would hold on to the memory of the unsorted copy for the whole fit.
+    pa.default_memory_pool().release_unused()
     return Sample(
         table["text"].combine_chunks(), table["label"].to_numpy(), (ones + 1) / (rows + 2)
     )
