@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from staylake.llm.arrays import starts_run
+from staylake.llm.memory import releasing_memory
 from staylake.workers import ship_package
 
 # Working arrays take some tens of bytes for each byte of text.
@@ -49,8 +50,9 @@ def map_partitions(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield from pa.table(dict(columns), schema=arrow_schema).to_batches()
+        with releasing_memory():
+            for columns in work(batches):
+                yield from pa.table(dict(columns), schema=arrow_schema).to_batches()
 
     return rows.mapInArrow(run, schema)
 

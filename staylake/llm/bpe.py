@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from staylake.llm.arrays import offsets_of, unpack
 from staylake.llm.batches import map_partitions, slices, texts_of
+from staylake.llm.memory import releasing_memory
 from staylake.sources.files import Files
 
 # Letters and numbers that came after Unicode 16. The `tokenizers` library takes them for symbols.
@@ -238,6 +239,7 @@ class BytePairCodec:
     The tables that are broadcast depend on the tokenizer alone: about 5 MB for 50,000 merges.
     """
 
+    @releasing_memory()
     def __init__(self, spark: SparkSession, path: str):
         automaton = TokenAutomaton.from_json(Files(spark).read_text(path))
         self._automaton = spark.sparkContext.broadcast(automaton)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from staylake.llm.arrays import distinct, expand, mix, offsets_of
 from staylake.llm.batches import map_partitions, slices, texts_of
+from staylake.llm.memory import releasing_memory
 from staylake.llm.training import (
     Sample,
     SparseRows,
@@ -51,6 +52,7 @@ class ToxicityClassifier:
     intercept: float
 
     @classmethod
+    @releasing_memory()
     def fit(
         cls,
         docs: DataFrame,
@@ -147,6 +149,7 @@ def _scaled_features(texts: pa.Array, buckets: np.ndarray, ratios: np.ndarray) -
     return SparseRows(pieces, (len(texts), len(buckets)))
 
 
+@releasing_memory()
 def _telling_ngrams(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that tell the labels apart, and their log-count ratios."""
     holders = np.zeros((2, _BUCKETS), np.min_scalar_type(len(sample.labels)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.llm.batches import texts_of
+from staylake.llm.memory import releasing_memory
 
 _NEWTON_STEPS = 200
 
@@ -24,6 +25,7 @@ class Sample(NamedTuple):
         return 0 < self.labels.sum() < len(self.labels)
 
 
+@releasing_memory()
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Sample:
     """Whole texts for each `label` 0 and 1: at most `max_rows`, and `max_bytes` plus one text.
 
@@ -59,8 +61,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         .toArrow()
         .sort_by([("draw", "ascending"), ("before", "ascending")])
     )
-    # Arrow would hold on to the memory of the unsorted copy for the whole fit.
-    pa.default_memory_pool().release_unused()
     return Sample(
         table["text"].combine_chunks(), table["label"].to_numpy(), (ones + 1) / (rows + 2)
     )
