@@ -5,6 +5,9 @@ N-grams lie within a lower-cased word and the blanks around it, so they catch a
 forms. A feature counts the distinct words of a text that hold its n-gram, over the square root of
 all its distinct words. The margin is therefore a sum over words, and a word is worked out only once
 for a whole batch of texts.
+
+Insults that recur add nothing to that sum, while every new harmless word dilutes it. So a long text
+is also scored in overlapping windows that cover all of it, and its highest margin counts.
 """
 
 from collections.abc import Iterator
@@ -30,6 +33,8 @@ from staylake.llm.words import LETTERS_AND_DIGITS, Words
 
 NGRAM_SIZES = range(3, 9)
 MAX_FEATURES = 50_000
+WINDOW_WORDS = 1000
+WINDOW_STEP = 500
 
 _BUCKET_BITS = 23
 _BUCKETS = 1 << _BUCKET_BITS
@@ -79,9 +84,10 @@ class ToxicityClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id` and its `score` from 0 to 1; higher is more likely toxic.
 
-        Every word of a text counts, however long it is. A null or empty text gets the intercept's
-        score. Repeated rows and null ids are scored like any other, other columns are ignored,
-        and an empty table gives an empty result.
+        A text gets the highest score of its whole and of its windows of `WINDOW_WORDS` words,
+        however long it is. A null or empty text gets the intercept's score. Repeated rows and null
+        ids are scored like any other, other columns are ignored, and an empty table gives an empty
+        result.
         """
 
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -91,6 +97,7 @@ class ToxicityClassifier:
                 bag = _BagOfWords(batch["text"])
                 of_word = np.bincount(bag.ngram_word, weight_of[bag.ngram_bucket], bag.words)
                 of_text = np.bincount(bag.row, of_word[bag.word], len(batch)) * bag.scale
+                np.maximum.at(of_text, *bag.window_margins(of_word))
                 yield {"doc_id": batch["doc_id"], "score": sigmoid(of_text + self.intercept)}
 
         return map_partitions(texts_of(docs), work, "doc_id bigint, score double")
@@ -106,6 +113,7 @@ class _BagOfWords:
         pairs = distinct(np.repeat(np.arange(len(texts)), words.counts) << 32 | number)
         self.row, self.word = pairs >> 32, pairs & 0xFFFFFFFF
         self.scale = 1 / np.sqrt(np.bincount(self.row, minlength=len(texts)) + _LENGTH_OFFSET)
+        self._in_order, self._offsets = number, words.offsets
 
         example = np.empty(self.words, np.int64)
         example[number] = np.arange(len(number))
@@ -121,6 +129,16 @@ class _BagOfWords:
         self.ngram_word = np.concatenate(owners)
         self.ngram_bucket = np.concatenate(buckets).view(np.int64)
 
+    def window_margins(self, of_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the margin of each window of the long texts. The last ends with its text."""
+        last_start = np.diff(self._offsets) - WINDOW_WORDS
+        row, place = expand(np.where(last_start > 0, -(-last_start // WINDOW_STEP) + 1, 0))
+        first = self._offsets[row] + np.minimum(place * WINDOW_STEP, last_start[row])
+        words = np.sort(self._in_order[first[:, None] + np.arange(WINDOW_WORDS)])
+        new = np.diff(words, prepend=-1) > 0
+        scale = 1 / np.sqrt(new.sum(axis=1) + _LENGTH_OFFSET)
+        return row, of_word[words].sum(axis=1, where=new) * scale
+
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The row, bucket and value of every feature that the texts have, a few texts at a time."""

@@ -73,6 +73,24 @@ def test_a_stem_is_recognised_in_a_new_form_and_at_the_end_of_a_text(spark):
     assert scores[0] < 0.3 and min(scores[1:]) > 0.7
 
 
+def test_a_few_recurring_insults_are_not_diluted_by_a_very_long_text(spark):
+    rng = random.Random(21)
+    # These insults are made up for the test.
+    insults = ["grumblak", "snorfdig", "blatchum"]
+
+    def insulting(lines: int) -> str:
+        return " ".join(f"{prose(rng, 59)} {insults[line % 3]}" for line in range(lines))
+
+    texts = [insulting(10) if doc % 2 else prose(rng, 600) for doc in range(120)]
+    model = ToxicityClassifier.fit(
+        documents(spark, texts), labels_of(spark, ((doc, doc % 2) for doc in range(120)))
+    )
+    clean, outburst = prose(rng, 50_123), " ".join(insults)
+    unseen = [clean, insulting(834), f"{outburst} {clean}", f"{clean} {outburst}"]
+    scores = [row.score for row in model.score(documents(spark, unseen)).collect()]
+    assert scores[0] < 0.3 and min(scores[1:]) > 0.7, scores
+
+
 @pytest.mark.parametrize("classifier", CLASSIFIERS)
 def test_odd_texts_can_be_learned_from_and_scored(spark, classifier):
     rng = random.Random(13)
