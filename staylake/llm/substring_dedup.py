@@ -1,7 +1,8 @@
 """Removing paragraphs and passages that an earlier document already has, by MinHash banding.
 
 Paragraphs get banded MinHash signatures. Those that collide are verified by their exact Jaccard
-similarity and clustered, and each cluster stays only in its earliest document.
+similarity and clustered, and each cluster stays only in its earliest document. Short paragraphs are
+signed both singly and joined with their short neighbours, and go when they add up to a passage.
 
 A passage pasted into a longer paragraph, or across several, need not make any two paragraphs
 similar. So every window of `min_words` words is a paragraph too, with a single band of one MinHash,
@@ -13,12 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from staylake.llm.arrays import covered, expand, mix, pack, starts_run, true_runs, unpack
+from staylake.llm.arrays import covered, expand, mix, offsets_of, pack, starts_run, true_runs, unpack
 from staylake.llm.batches import map_texts, texts_of
 from staylake.llm.collisions import Keys, shared_keys
 from staylake.llm.linking import SETS, exact_ratio, verified_links
@@ -66,11 +67,16 @@ class Banding:
 class SubstringDedup:
     """Cuts what a document with a smaller `doc_id` has already said.
 
-    A paragraph is a line of at least `min_words` words. It goes if a chain of paragraphs with a
-    similarity of `threshold` or more, on shingles of `shingle_words` words, leads to an earlier
-    document; a pair right at the threshold is found with chance `recall`. Any run of `min_words`
-    words or more that an earlier document has word for word goes too, always. Words are split at
-    ASCII white space, and compared by 64-bit hashes with A-Z in lower case.
+    Every line with a word is a paragraph, and so is a whole run of lines that reach `min_words`
+    words only together. A paragraph is repeated if a chain of paragraphs with a similarity of
+    `threshold` or more, on shingles of `shingle_words` words, leads to an earlier document; a pair
+    right at the threshold is found with chance `recall`.
+
+    Repeated paragraphs form a passage if they touch, or if they come from one document and lie
+    fewer than `min_words` words apart, as on both sides of an edited line. They go if the distinct
+    ones among them have `min_words` words or more. Any run of that many words that an earlier
+    document has word for word goes too, always. Words are split at ASCII white space, and compared
+    by 64-bit hashes with A-Z in lower case.
 
     Repeats within one document stay, and so do null, empty and short texts. Repeated rows are one
     document and are cut alike. An id that is null or that names different texts identifies no
@@ -128,9 +134,18 @@ class SubstringDedup:
         line_breaks = np.flatnonzero(unpack(batch["text"], np.uint8)[0] == ord("\n"))
         bounds = np.union1d(words.offsets, np.searchsorted(words.starts, line_breaks))
         is_long = np.diff(bounds) >= self.min_words
-        first, length = bounds[:-1][is_long], np.diff(bounds)[is_long]
+        breaks = np.union1d(words.offsets, [bounds[:-1][is_long], bounds[1:][is_long]])
+        is_run = (np.diff(breaks) >= self.min_words) & (np.diff(bounds.searchsorted(breaks)) > 1)
+        first = np.append(bounds[:-1], breaks[:-1][is_run])
+        length = np.append(np.diff(bounds), np.diff(breaks)[is_run])
+        sets = words.shingles(self.shingle_words, first, length)
+        # A run is no paragraph if it reaches its length only by repeating itself.
+        kept = sets.sizes > self.min_words - self.shingle_words
+        kept[: len(is_long)] = True
+        sets = Sets(sets.hashes[np.repeat(kept, sets.sizes)], offsets_of(sets.sizes[kept]))
+        first, length = first[kept], length[kept]
         row = np.searchsorted(words.offsets, first, side="right") - 1
-        sets, start = words.shingles(self.shingle_words, first, length), first - words.offsets[row]
+        start = first - words.offsets[row]
         places = {"doc_id": batch["doc_id"].take(row), "start": start, "end": start + length}
         return {**places, "node": sets.fingerprints()}, sets
 
@@ -161,8 +176,27 @@ class SubstringDedup:
         )
         keepers = materialize(keepers.where("keeper < latest").drop("latest"), "keepers")
         judged = lookup_join(clustered, keepers, {"cluster": F.col("cluster")}, ["doc_id"])
-        shared = judged.where("keeper IS NOT NULL")
-        return shared.selectExpr("doc_id", "if(doc_id > keeper, start, null) AS start", "`end`")
+        lost = F.struct("doc_id", "start", "end")
+        kept = lost.withField("doc_id", F.col("keeper")).withField("start", F.lit(None).cast("int"))
+        return self._in_passages(judged.where("doc_id > keeper")).select(
+            F.inline(F.array(lost, kept))
+        )
+
+    def _in_passages(self, repeated: DataFrame) -> DataFrame:
+        """Those of the `repeated` paragraphs whose passage is long enough to go."""
+        in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+        reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        same_source = F.col("keeper") == F.lag("keeper").over(in_order)
+        widest_gap = F.when(same_source, self.min_words - 1).otherwise(0)
+        words = F.col("end") - F.col("start")
+        copies = Window.partitionBy("doc_id", "passage", "cluster").orderBy(words.desc())
+        return (
+            repeated.withColumn("opens", F.col("start") - reached > widest_gap)
+            .withColumn("passage", F.count_if("opens").over(in_order))
+            .withColumn("words", F.when(F.row_number().over(copies) == 1, words))
+            .withColumn("total", F.sum("words").over(Window.partitionBy("doc_id", "passage")))
+            .where(F.col("total") >= self.min_words)
+        )
 
     def _paragraph_sets(
         self, texts: DataFrame, paragraphs: DataFrame, nodes: DataFrame

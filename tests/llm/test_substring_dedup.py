@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -31,14 +32,25 @@ def remaining_words(texts: list[str | None], size: int = 50) -> list[list[str]]:
             if first_in.setdefault(tuple(words[doc][at : at + size]), doc) < doc:
                 gone.update((doc, place) for place in range(at, at + size))
         at = 0
-        for line in (text or "").split("\n"):
-            length = len(words_of(line))
-            if length >= size:
+        lines = filter(words_of, (text or "").split("\n"))
+        for short, run in groupby(lines, lambda line: len(words_of(line)) < size):
+            start, run = at, list(run)
+            for line in run:
+                length = len(words_of(line))
                 paragraphs.append((doc, range(at, at + length), shingles_of(line, 5)))
-            at += length
+                at += length
+            if short and len(joined := shingles_of(" ".join(run), 5)) > size - 5:
+                paragraphs.append((doc, range(start, at), joined))
+    paragraphs.sort(key=lambda p: (p[0], p[1].start, p[1].stop))
+    passage, last = [], (None, None)
     for (doc, places, _), first in zip(paragraphs, components_of((p[2] for p in paragraphs), 0.8)):
-        if paragraphs[first][0] < doc:
-            gone.update((doc, place) for place in places)
+        if (source := paragraphs[first][0]) < doc:
+            gap = size - 1 if last == (doc, source) else 0
+            if last[0] != doc or places.start > max(p.stop for _, p in passage) + gap:
+                passage = []
+            passage, last = [*passage, (first, places)], (doc, source)
+            if sum(dict(sorted((cluster, len(p)) for cluster, p in passage)).values()) >= size:
+                gone.update((doc, place) for _, p in passage for place in p)
     return [[w for at, w in enumerate(ws) if (doc, at) not in gone] for doc, ws in enumerate(words)]
 
 
@@ -108,5 +120,29 @@ def test_cutting_keeps_lines_columns_and_clean_documents(spark):
     assert Counter(result) == Counter(zip(ids, expected, lengths, ["kept"] * len(ids)))
 
 
+def test_an_edited_passage_of_short_paragraphs_is_cut(spark):
+    rng = random.Random(22)
+
+    def changed(line: str, *places: int) -> str:
+        return " ".join("changed" if at in places else word for at, word in enumerate(line.split()))
+
+    a, b, c, d, e, f, g, h, above, below = (
+        prose(rng, length) for length in (25, 48, 23, 30, 20, 30, 20, 30, 40, 40)
+    )
+    sources = [f"{a}\n{b}\n{c}", f"{d}\n{e}\n{f}", f"{g}\n{h}"]
+    # None of these has a run of 50 words in common with an earlier text.
+    left_of = {
+        f"{a}\n{changed(b, 15, 30)}\n{c}": "",
+        f"{above}\n{d}\n{changed(e, 10)}\n{f}": f"{above}\n{changed(e, 10)}",
+        f"{changed(g, 0)}\n{h}\n{below}": below,
+        a: a,
+        f"{c}\n{c}\n{c}": f"{c}\n{c}\n{c}",
+    }
+    report = sorted(SubstringDedup().report(documents(spark, [*sources, *left_of])).collect())
+    assert [row.removed_words for row in report] == [0, 0, 0, 96, 60, 50, 0, 0]
+    assert [row.text for row in report] == [*sources, *left_of.values()]
+    assert [row.shares_text for row in report] == [True] * 6 + [False] * 2
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert SubstringDedup().apply(documents(spark, [])).isEmpty()
