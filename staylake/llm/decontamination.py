@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.llm.arrays import covered, distinct, expand
+from staylake.llm.arrays import covered, distinct, expand, offsets_of
 from staylake.llm.batches import map_texts, texts_of, whole_text
 from staylake.llm.wand import InvertedIndex
 from staylake.llm.words import LETTERS_AND_DIGITS, Words
@@ -57,7 +57,8 @@ class Decontaminator:
 
     An item's word is repeated if it lies in a run of `run_words` words that the document has too; a
     shorter question or answer must be there whole. The document is contaminated if it repeats
-    `min_overlap` of the item's words, or `min_question_overlap` of the question's.
+    `min_question_overlap` of the question's words, or `min_overlap` of the item's or of any
+    `excerpt_words` consecutive ones, so that a long item cannot hide a copied part.
 
     A null text, question or answer is empty. Items of fewer than `run_words` words prove nothing
     and are ignored, and repeated items count once. Texts and items may be of any length, and other
@@ -71,6 +72,7 @@ class Decontaminator:
     run_words: int = 5
     piece_words: int = 64
     shard_bytes: int = 8 << 20
+    excerpt_words: int = 100
 
     def matches(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """Each verified `doc_id` and `item_id`, with the best `score` and the shares repeated."""
@@ -174,7 +176,9 @@ class Decontaminator:
             answer = self._repeated(shard.answers, item, words, row)
             whole = np.concatenate([question, answer])
             shares = [part.sum() / max(len(part), 1) for part in (question, answer, whole)]
-            if shares[0] >= self.min_question_overlap or shares[2] >= self.min_overlap:
+            so_far, width = offsets_of(whole), self.excerpt_words
+            densest = np.max((so_far[width:] - so_far[:-width]) / width, initial=shares[2])
+            if shares[0] >= self.min_question_overlap or densest >= self.min_overlap:
                 found.append((batch["doc_id"][row].as_py(), shard.item_ids[item], score, *shares))
         names = ("doc_id", "item_id", "score", "question_overlap", "answer_overlap", "overlap")
         return {name: [match[at] for match in found] for at, name in enumerate(names)}

@@ -77,6 +77,16 @@ def test_leaks_are_found_in_any_place_and_form_and_nothing_else_is(spark, shard_
     assert (last.question_overlap, last.answer_overlap) == (1, 0)
 
 
+def test_a_long_excerpt_of_a_long_item_is_a_leak(spark):
+    rng = random.Random(23)
+    question, answer = prose(rng, 300), prose(rng, 100)
+    long, enough, short = (" ".join(question.split()[60 : 60 + size]) for size in (150, 50, 49))
+    copied = [long, edited(rng, long, 8), answer, enough, short]
+    docs = documents(spark, [f"{prose(rng, 90)} {part} {prose(rng, 30)}" for part in copied])
+    found = Decontaminator().matches(docs, items_of(spark, [(1, question, answer)]))
+    assert sorted(row.doc_id for row in found.collect()) == [0, 1, 2, 3]
+
+
 def test_the_report_has_a_row_for_every_row_and_takes_empty_tables(spark):
     leak = "which river runs through the made-up town"
     docs = documents(spark, [leak, leak, None, leak], [1, 1, 2, None])
