@@ -1,27 +1,31 @@
 """Finding the training documents that give away test items.
 
 The items are indexed for BM25. Every passage of every document queries that index, and each item
-retrieved is verified by how much of its question and its answer the document repeats. The corpus
-is scanned once for each shard of the index, and its texts are never shuffled.
+retrieved is verified by how much of its question and its answer the document repeats.
+
+Tasks build the index in shards and store them. A small index is broadcast; of a larger one, each
+search task reads its shards from storage. Either way the corpus's texts are never shuffled.
 """
 
 import math
+import pickle
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.llm.arrays import covered, distinct, expand, offsets_of
-from staylake.llm.batches import map_texts, texts_of, whole_text
+from staylake.llm.batches import map_partitions, map_texts, slices, texts_of, whole_text
 from staylake.llm.wand import InvertedIndex
 from staylake.llm.words import LETTERS_AND_DIGITS, Words
-from staylake.operators.joins import broadcast_if_small, lookup_join
+from staylake.operators.joins import broadcast_if_small, fits_broadcast, lookup_join
 from staylake.sources.scratch import materialize
 
 # BM25's usual constants, for the saturation of term counts and the weight of an entry's length.
@@ -33,6 +37,8 @@ _MATCHES = (
     "doc_id bigint, item_id bigint, score double,"
     " question_overlap double, answer_overlap double, overlap double"
 )
+# So much text is searched each time that a stored shard is unpacked.
+_BLOCK_BYTES = 16 << 20
 
 
 def completion_items(passages: DataFrame, answer_share: float = 0.25) -> DataFrame:
@@ -76,14 +82,9 @@ class Decontaminator:
 
     def matches(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """Each verified `doc_id` and `item_id`, with the best `score` and the shares repeated."""
-        texts, context = texts_of(docs), docs.sparkSession.sparkContext
-
-        def search(shard: _Shard) -> DataFrame:
-            shared = context.broadcast(shard)
-            return map_texts(texts, lambda batch: self._match(batch, shared.value), _MATCHES)
-
-        items, postings, shards = self._index(items)
-        return reduce(DataFrame.union, (search(_Shard(items, postings, n)) for n in range(shards)))
+        shards = self._index(items)
+        search = self._search_broadcast if fits_broadcast(shards) else self._search_stored
+        return search(texts_of(docs), shards)
 
     def report(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """Each row's `doc_id`, whether it is `contaminated`, and by how many items (`n_items`).
@@ -105,8 +106,27 @@ class Decontaminator:
             "doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", *figures
         )
 
-    def _index(self, items: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-        """The stored items, their postings with BM25 weights over all shards, and the shards."""
+    def _search_broadcast(self, texts: DataFrame, shards: DataFrame) -> DataFrame:
+        shared = texts.sparkSession.sparkContext.broadcast([row.shard for row in shards.collect()])
+
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            held = [_unpacked(shard) for shard in shared.value]
+            return (self._match(batch, shard) for batch in slices(batches) for shard in held)
+
+        return map_partitions(texts, work, _MATCHES)
+
+    def _search_stored(self, texts: DataFrame, shards: DataFrame) -> DataFrame:
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            for pairs in batches:
+                for pair in zip(pairs["block"], pairs["shard"]):
+                    block, shard = (_unpacked(part.as_buffer()) for part in pair)
+                    yield from (self._match(batch, shard) for batch in slices(block))
+
+        blocks = map_partitions(texts, _blocks, "block binary")
+        return map_partitions(blocks.crossJoin(shards.hint("shuffle_replicate_nl")), work, _MATCHES)
+
+    def _index(self, items: DataFrame) -> DataFrame:
+        """A stored table with a row for each packed `shard`. BM25 weights span all shards."""
         parts = (whole_text(part).alias(part) for part in ("question", "answer"))
         items = items.select(F.col("item_id").cast("bigint"), *parts).distinct()
         items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "items")
@@ -128,7 +148,8 @@ class Decontaminator:
         shards = math.ceil(size / self.shard_bytes)
         shard = F.pmod(F.xxhash64("item"), F.lit(shards)).alias("shard")
         postings = postings.select(shard, "item", "piece", "term", weight.alias("weight"))
-        return items.select("*", shard), postings, shards
+        groups = items.select("*", shard).groupBy("shard").cogroup(postings.groupBy("shard"))
+        return materialize(groups.applyInArrow(_build_shard, "shard binary"), "index")
 
     def _terms(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The row, the place and the hash of every term."""
@@ -198,9 +219,8 @@ class Decontaminator:
 class _Shard:
     """One shard of the items in memory. Weights are scaled so that each piece's add up to 1."""
 
-    def __init__(self, items: DataFrame, postings: DataFrame, number: int):
-        items = items.where(F.col("shard") == number).toArrow().sort_by("item")
-        postings = postings.where(F.col("shard") == number).toArrow()
+    def __init__(self, items: pa.Table, postings: pa.Table):
+        items = items.sort_by("item")
         self.item_ids = items["item_id"].to_pylist()
         self.questions = _folded_words(items["question"])
         self.answers = _folded_words(items["answer"])
@@ -213,6 +233,31 @@ class _Shard:
         self.index = InvertedIndex(term, piece, weight / np.bincount(piece, weight)[piece])
 
 
+def _build_shard(items: pa.Table, postings: pa.Table) -> pa.Table:
+    return pa.table({"shard": [_packed(_Shard(items, postings))]})
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The batches, packed into one `block` for about every `_BLOCK_BYTES`."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= _BLOCK_BYTES:
+            yield {"block": [_packed(waiting)]}
+            waiting, size = [], 0
+    if waiting:
+        yield {"block": [_packed(waiting)]}
+
+
+def _packed(value: object) -> bytes:
+    return zstandard.compress(pickle.dumps(value), level=1)
+
+
+def _unpacked(content: bytes | pa.Buffer):
+    return pickle.loads(zstandard.decompress(content))
+
+
 def _folded_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     folded = [_WIDE_PUNCTUATION.sub(" ", text.casefold()) for text in texts.to_pylist()]
     return Words(pa.array(folded, pa.string()), LETTERS_AND_DIGITS)

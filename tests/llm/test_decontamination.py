@@ -10,6 +10,8 @@ import pytest
 from staylake.llm import queries
 from staylake.llm.decontamination import Decontaminator, completion_items
 from staylake.llm.wand import InvertedIndex
+from staylake.operators.joins import BROADCAST_LIMIT_SETTING
+from staylake.session import settings
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import run_sql, tuples
 
@@ -97,6 +99,27 @@ def test_the_report_has_a_row_for_every_row_and_takes_empty_tables(spark):
     assert Decontaminator().report(documents(spark, []), items).isEmpty()
 
 
+def test_an_index_above_the_broadcast_limit_is_never_collected(spark, monkeypatch):
+    rng = random.Random(24)
+    rows = [(n, prose(rng, 30), prose(rng, 8)) for n in range(12)]
+    docs = documents(spark, [*(f"{prose(rng, 50)} {q} {a}" for _, q, a in rows), *ODD_TEXTS])
+    items, decontaminator = items_of(spark, rows), Decontaminator(shard_bytes=1000)
+
+    def refuse(*_):
+        raise AssertionError("the index left the tasks")
+
+    with monkeypatch.context() as patch, settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        for method in ("collect", "toArrow", "toPandas"):
+            patch.setattr(type(docs), method, refuse)
+        # Totals of one row may still be read.
+        patch.setattr(type(docs), "first", lambda totals: list(totals.toLocalIterator())[0])
+        patch.setattr(spark.sparkContext, "broadcast", refuse)
+        stored = decontaminator.matches(docs, items)
+    found = sorted(stored.collect())
+    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+    np.testing.assert_allclose(found, [(n, n, 1, 1, 1, 1) for n in range(12)])
+
+
 def test_a_passage_is_split_into_a_question_and_its_completion(spark):
     passages = spark.createDataFrame([(1, "a b\nc d"), (2, None)], "item_id long, text string")
     assert tuples(completion_items(passages)) == [(1, "a b c", "d"), (2, "", "")]
