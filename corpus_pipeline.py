@@ -41,9 +41,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, token `ids` and `n_tokens`."""
-    encoded = load_codec(spark).encode(spread(docs))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
+    """Each document's `doc_id`, token `ids` and `n_tokens`, and a digest of the decoded ids."""
+    encoded = load_codec(spark).encode(spread(docs), round_trip=True)
+    return encoded.select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

@@ -2,6 +2,7 @@
 
 import os
 import random
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from staylake.llm.queries import TOKENIZER_FILE, read_table
-from tests.llm.corpus import CLASHING_NAMES, by_id, edited, made_up_words, prose
+from tests.llm.corpus import CLASHING_NAMES, by_id, documents, edited, made_up_words, prose
 
 
 def write_tables(
@@ -78,6 +79,13 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, tmp_path, li
         assert tokens[row.doc_id].ids == library.encode(text or "").ids
 
 
+def test_the_last_stage_decodes_its_tokens_back_to_the_text(spark, tmp_path):
+    texts = [prose(random.Random(25), 200), "ÄÖ 日本語 😀\r\n", "", None]
+    tokens = by_id(corpus_pipeline.tokenize(spark, documents(spark, texts), str(tmp_path)))
+    for doc, text in enumerate(texts):
+        assert tokens[doc].decoded_sha256 == sha256((text or "").encode()).hexdigest()
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, [], {}, []))
-    assert result.columns == ["doc_id", "ids", "n_tokens"] and result.isEmpty()
+    assert result.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"] and result.isEmpty()
