@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from staylake.llm.arrays import covered, expand, mix, offsets_of, pack, starts_run, true_runs, unpack
+from staylake.llm.arrays import (
+    covered,
+    expand,
+    mix,
+    offsets_of,
+    pack,
+    starts_run,
+    true_runs,
+    unpack,
+)
 from staylake.llm.batches import map_texts, texts_of
 from staylake.llm.collisions import Keys, shared_keys
 from staylake.llm.linking import SETS, exact_ratio, verified_links
