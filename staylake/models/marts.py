@@ -17,6 +17,7 @@ from staylake.functions.arithmetic import (
 from staylake.functions.columns import named
 from staylake.models.dimensions import HOST, NEIGHBOURHOOD, PROPERTY, Dimension
 from staylake.models.fact import HOST_VERSION
+from staylake.models.listings import MEASURES
 from staylake.operators.median import with_middle_values
 
 SEGMENT_FIGURES = (
@@ -104,9 +105,18 @@ def _price_histogram(fact: DataFrame, group: Sequence[str]) -> DataFrame:
     spread over many tasks, and only its distinct prices ever meet in one.
     """
     host = [*HOST_VERSION, "host_is_superhost"]
+    by_price = {"price": "if(active_flag, avg_price, null)"}
+    by_price |= {name: name for name in (*MEASURES, "is_primary")}
+    by_host = {name: name for name in host}
+
+    def view(shown: dict[str, str]) -> str:
+        fields = (f"{shown.get(name, 'null')} AS {name}" for name in by_price | by_host)
+        return f"struct({', '.join(fields)})"
+
+    # Host cells are nearly as many as fact rows, so they are shuffled without any measures.
     cells = (
-        fact.selectExpr("*", "if(active_flag, avg_price, null) AS price")
-        .groupingSets([[*group, "price"], [*group, *host]], *group, "price", *host)
+        fact.selectExpr(*group, f"inline(array({view(by_price)}, {view(by_host)}))")
+        .groupBy(*group, "price", *host)
         .agg(*named(**_tallies()))
     )
     return cells.groupBy(*group, "price").agg(
