@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Raw text costs far more to parse than to read, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # Rows take up to 20 times their Parquet size in memory, where a task's sorts should fit.
+    "spark.sql.files.maxPartitionBytes": str(16 * 1024 * 1024),
+    # A task writes to the folders of all its months at once, instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Split a skewed join even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows of long text would otherwise reach Python 64 MB at a time, in every task at once.
