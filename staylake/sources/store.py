@@ -22,6 +22,9 @@ from staylake.sources.scratch import scratch_folder
 # The part that takes the rows whose label is null.
 UNLABELLED = "__HIVE_DEFAULT_PARTITION__"
 
+# Most stored bytes are hexadecimal keys, which Snappy cannot shrink and this codec halves.
+COMPRESSION = "zstd"
+
 
 class TableStore:
     """The tables under `root`, as of their last commit. Without a root, a new scratch store."""
@@ -158,7 +161,7 @@ class TableStore:
 
     def _write(self, table: str, rows: DataFrame, split_by: str | None = None) -> str:
         folder = f"tables/{table}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=split_by)
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=split_by, compression=COMPRESSION)
         return folder
 
     def _others(self, table: str, rows: DataFrame, replacing: Iterable[str]) -> dict:
