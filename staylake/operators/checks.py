@@ -121,7 +121,7 @@ def _query(
     probes = defaultdict(list)
 
     def probe(table: str, number: int, value: str, where: str, parent: bool) -> None:
-        found = f"struct({number} AS number, string({value}) AS value, {parent} AS parent)"
+        found = f"struct({number} AS number, string({value}) AS text, {parent} AS parent)"
         probes[table].append(f"CASE WHEN {where} THEN {found} END")
 
     for number, check in enumerate(checks):
@@ -132,19 +132,21 @@ def _query(
         f"SELECT inline(array({', '.join(found)})), _scope AS scope FROM {{{table}}}"
         for table, found in probes.items()
     )
-    has_parent = "bool_or(parent) OVER (PARTITION BY number, value)" if scopes else "parent"
+    has_parent = "bool_or(parent) OVER (PARTITION BY number, is_hex, bytes)" if scopes else "parent"
+    # Most tested values are hashed keys, which are shuffled as 16 bytes instead of 32 digits.
+    marked = f"""SELECT *, octet_length(text) = 32 AND lower(hex(unhex(text))) <=> text AS is_hex
+        FROM ({" UNION ALL ".join(scans)}) WHERE number IS NOT NULL"""
     judged = f"""
-        SELECT number, value, scope, row_count,
+        SELECT number, if(is_hex, lower(hex(bytes)), string(bytes)) AS value, scope, row_count,
             CASE {_described(checks)}[number].test_name
                 WHEN 'unique' THEN if(row_count > 1, 1, 0)
                 WHEN 'accepted_values' THEN 1
                 ELSE if({has_parent}, 0, row_count)
             END AS failures
-        FROM (SELECT number, value, scope,
+        FROM (SELECT number, is_hex, scope, bytes,
                   count_if(NOT parent) AS row_count, bool_or(parent) AS parent
-              FROM ({" UNION ALL ".join(scans)})
-              WHERE number IS NOT NULL
-              GROUP BY number, value, scope)"""
+              FROM (SELECT *, if(is_hex, unhex(text), binary(text)) AS bytes FROM ({marked}))
+              GROUP BY number, is_hex, scope, bytes)"""
     scope_of = defaultdict(lambda: F.lit(None).cast("string"), scopes or {})
     read = {table: tables[table].withColumn("_scope", scope_of[table]) for table in probes}
     return tables[checks[0].table].sparkSession.sql(f"WITH judged AS ({judged}) {select}", **read)
