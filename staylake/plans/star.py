@@ -38,8 +38,8 @@ class Star:
     @cached_property
     def revisions(self) -> DataFrame:
         """The stored revisions of all observations."""
-        file_rows = listings.clean_each_file(self.extracts)
-        return materialize(listings.revisions(file_rows).drop(*self._left_out), "revisions")
+        revisions = listings.merged_revisions(self.extracts)
+        return materialize(revisions.drop(*self._left_out), "revisions")
 
     @cached_property
     def gazetteer(self) -> DataFrame:
