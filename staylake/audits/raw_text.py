@@ -144,13 +144,21 @@ def fill_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def duplicate_observations(extracts: DataFrame) -> DataFrame:
     """The listing-days that came more than once. More than one variant means a conflict."""
     # Identical copies merge before the first shuffle, however many there are.
-    variants = typed_rows(extracts).groupBy(*typed_columns(), "loaded_in").count()
+    variants = (
+        typed_rows(extracts)
+        .groupBy(*typed_columns())
+        .agg(*named(copies=F.count("*"), files=F.collect_set("loaded_in")))
+    )
+    # Each variant now has one first row, so counting them needs none of its other columns.
+    each_file = F.posexplode("files").alias("position", "file")
+    deliveries = variants.select(*OBSERVATION_KEY, "scrape_id", "host_id", "copies", each_file)
+    is_first = F.col("position") == 0
     all_have_ids = F.every(F.col("scrape_id").isNotNull())
-    listing_days = variants.groupBy(*OBSERVATION_KEY).agg(
+    listing_days = deliveries.repartition(*OBSERVATION_KEY).groupBy(*OBSERVATION_KEY).agg(
         *named(
-            row_count=F.sum("count"),
-            variant_count=F.count_distinct(F.struct(*typed_columns())),
-            file_count=F.count_distinct("loaded_in"),
+            row_count=F.sum(F.when(is_first, F.col("copies"))),
+            variant_count=F.count_if(is_first),
+            file_count=F.size(F.collect_set("file")).cast("bigint"),
             host_count=F.count_distinct("host_id"),
             kept_scrape_id=F.when(all_have_ids, F.max("scrape_id")),
         )
