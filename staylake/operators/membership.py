@@ -21,11 +21,19 @@ def split_by_keys(
 
     Null equals null. The columns must have the same types on both sides.
     """
+    marked = mark_by_keys(rows, keys, on, "_possible", words)
+    return tuple(marked.where(side).drop("_possible") for side in ("_possible", "NOT _possible"))
+
+
+def mark_by_keys(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str, words: int = FILTER_WORDS
+) -> DataFrame:
+    """All rows, with a column `flag` that is true for the first part of `split_by_keys`."""
     word, bits = _position(on, words)
     filled = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     marked = rows.join(F.broadcast(filled), word == F.col("_word"), "left")
     possible = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
-    return marked.where(possible).select(rows.columns), marked.where(~possible).select(rows.columns)
+    return marked.select(*rows.columns, possible.alias(flag))
 
 
 def _position(on: Sequence[str], words: int) -> tuple[Column, Column]:

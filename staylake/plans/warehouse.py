@@ -284,8 +284,12 @@ class Warehouse:
         if self.revisions.exists and not files:
             return Load([], [], self.revisions.read([]))
         rows = extracts.where(F.col("source_file").isin(list(files)))
-        stored = None if groups is None else self.revisions.read(months_of(files), groups)
-        return Load(list(files), *self.revisions.upsert(listings.merged_revisions(rows, stored)))
+        held = stored = None
+        if groups is not None:
+            held = materialize(self.revisions.held_among(groups, months_of(files)), "held")
+            stored = materialize(self.revisions.read(months_of(files), held), "revised")
+        merged = listings.merged_revisions(rows, stored)
+        return Load(list(files), *self.revisions.upsert(merged, held))
 
     def _fact_of(self, revisions: DataFrame, months: list[str]) -> DataFrame:
         histories = {dimension: self.store.read(dimension.table) for dimension in DIMENSIONS}

@@ -3,6 +3,7 @@
 Rows for a month that is already stored are added to it as a *patch*, and readers leave out the
 older rows of the patched keys. Patches are folded in once they have grown large or numerous.
 Reading and folding leave the rows that no patch concerns where they are, without a shuffle.
+Rows that are known to replace nothing need no patch, and join their month directly.
 """
 
 import hashlib
@@ -12,8 +13,8 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.operators.joins import fits_broadcast
-from staylake.operators.membership import split_by_keys
+from staylake.operators.joins import broadcast_if_small, fits_broadcast
+from staylake.operators.membership import mark_by_keys, split_by_keys
 from staylake.sources.store import TableStore
 
 UNDATED = "undated"
@@ -64,6 +65,11 @@ class MonthlyTable:
         labelled = rows.withColumn("_month", month_label(self._day))
         return labelled.where(F.col("_month").isin(self.months)).select(self._keys).distinct()
 
+    def held_among(self, groups: DataFrame, months: Iterable[str]) -> DataFrame:
+        """Those of a stored list of `groups` that have rows in `months`, found from keys alone."""
+        keys = self._store.read(self._name, _with_patches(months)).select(self._keys)
+        return keys.join(broadcast_if_small(groups), self._keys, "semi").distinct()
+
     def read(
         self, months: Iterable[str] | None = None, groups: DataFrame | None = None
     ) -> DataFrame:
@@ -83,16 +89,24 @@ class MonthlyTable:
         with self._store.transaction():
             self._rewrite(self._stamped(rows), F.col("_month"), _with_patches(months))
 
-    def upsert(self, rows: DataFrame) -> tuple[list[str], DataFrame]:
-        """Replace or add the groups that `rows` have; return their months and them as stored."""
+    def upsert(self, rows: DataFrame, held: DataFrame | None = None) -> tuple[list[str], DataFrame]:
+        """Replace or add the groups that `rows` have; return their months and them as stored.
+
+        `held`, if given, must list every one of those groups that the table already has.
+        """
         month = F.col("_month")
-        part = F.when(month.isin(self.months), F.concat(month, F.lit(_PATCHES))).otherwise(month)
+        patches = month.isin(self.months)
         with self._store.transaction():
-            parts = self._rewrite(self._stamped(rows), part, [])
+            rows = self._stamped(rows)
+            if held is not None:
+                rows = mark_by_keys(rows, held, self._keys, "_held")
+                patches &= F.col("_held")
+            part = F.when(patches, F.concat(month, F.lit(_PATCHES))).otherwise(month)
+            parts = self._store.rewrite(self._name, rows, part, [], label_only=["_held"])
             stored = self._store.read_last_write(self._name, parts).drop("_month", "_write")
             months = [part.removesuffix(_PATCHES) for part in parts]
             self._compact([month for month, part in zip(months, parts) if month != part])
-        return months, stored
+        return sorted(set(months)), stored
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         counter = f"writes to {self._name}"
@@ -116,8 +130,13 @@ class MonthlyTable:
         replaced = F.expr(f"{same_group} AND _write < _newer__write")
         if self._is_small(patched):
             return rows.join(F.broadcast(newer), replaced, "anti")
-        concerned, others = split_by_keys(rows, patched, self._keys)
-        return others.union(concerned.join(newer, replaced, "anti"))
+        # Keys alone tell which writes of a group are stale, so the current ones stay put as well.
+        marked = mark_by_keys(rows, patched, self._keys, "_patched")
+        stale = marked.where("_patched").join(newer, replaced, "semi")
+        marked = mark_by_keys(marked, stale, [*self._keys, "_write"], "_stale")
+        suspect = F.col("_patched") & F.col("_stale")
+        cleared = marked.where(suspect).join(newer, replaced, "anti")
+        return marked.where(~suspect).union(cleared).select(rows.columns)
 
     def _compact(self, patched: list[str]) -> None:
         store, name = self._store, self._name

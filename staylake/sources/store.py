@@ -10,7 +10,7 @@ replace only those that it touches. Nothing is ever deleted. One job may write a
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import lru_cache
 
@@ -115,11 +115,20 @@ class TableStore:
         )
 
     def rewrite(
-        self, table: str, rows: DataFrame, label: Column, replacing: Iterable[str]
+        self,
+        table: str,
+        rows: DataFrame,
+        label: Column,
+        replacing: Iterable[str],
+        label_only: Sequence[str] = (),
     ) -> list[str]:
-        """Drop the parts in `replacing`, add each row to the part `label` names; return those."""
+        """Drop the parts in `replacing`, add each row to the part `label` names; return those.
+
+        Columns in `label_only` serve the label and are not stored.
+        """
+        labelled, rows = rows.withColumn("part", label).drop(*label_only), rows.drop(*label_only)
         kept = self._others(table, rows, replacing)
-        folder = self._write(table, rows.withColumn("part", label), "part")
+        folder = self._write(table, labelled, "part")
         written = [name for name in self._files.names(f"{self.root}/{folder}") if "=" in name]
         added = {name.removeprefix("part="): [f"{folder}/{name}"] for name in written}
         self._record(table, rows, kept, added)

@@ -2,12 +2,15 @@
 
 import pytest
 
+from staylake.models.listings import clean_listings
 from staylake.operators.joins import BROADCAST_LIMIT_SETTING
 from staylake.operators.membership import split_by_keys
+from staylake.plans.warehouse import Warehouse
 from staylake.session import settings
 from staylake.sources.monthly_table import MonthlyTable
 from staylake.sources.scratch import materialize
 from tests.shuffles import AS_IF_LARGE, rows_moved
+from tests.support import assert_same_rows, extracts, seen
 
 
 @pytest.mark.parametrize("words", [1, 1000], ids=["full", "roomy"])
@@ -34,3 +37,15 @@ def test_only_the_patched_rows_of_a_month_are_shuffled(spark, store, limit):
             assert rows_moved(rows, "price") < 50
             found = sorted((row.listing_id, row.price) for row in rows.collect())
             assert found == [(n, 2 if n < 5 else 1) for n in range(count)]
+
+
+def test_new_listings_of_a_stored_month_are_read_without_a_shuffle(spark, tmp_path):
+    rows = [seen(n, "2020-05-10") for n in range(300)]
+    rows += [seen(1, "2020-05-10", scrape_id=2), seen(2, "2020-05-11"), seen(150, "2020-05-10")]
+    warehouse = Warehouse(spark, str(tmp_path))
+    with settings(spark, AS_IF_LARGE):
+        for batch in (rows[:100], rows[99:200], rows[200:]):
+            warehouse.merge_observations(extracts(spark, *batch))
+        clean = warehouse.table("listings_clean")
+        assert rows_moved(clean, "price") < 20
+    assert_same_rows(clean, clean_listings(extracts(spark, *rows)))
