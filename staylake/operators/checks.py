@@ -2,7 +2,7 @@
 
 Each table is scanned once and reduced to the values that its tests care about. Those are counted
 per test and value, which settles uniqueness and references alike, with no join for a hot key or
-an unknown member to skew.
+an unknown member to skew. A key that is tested both ways is counted once for both.
 """
 
 from collections import defaultdict
@@ -111,6 +111,16 @@ def _described(checks: Sequence[Check]) -> str:
     return f"array({', '.join(tests)})"
 
 
+def _unique_parents(checks: Sequence[Check]) -> dict[int, int]:
+    """By number, tests of references, and the test of uniqueness that each one's parents settle."""
+    referring = {(c.parent_table, c.parent_column): n for n, c in enumerate(checks)}
+    return {
+        referring[check.table, check.value]: number
+        for number, check in enumerate(checks)
+        if (check.table, check.value) in referring and check == unique(check.table, check.value)
+    }
+
+
 def _query(
     checks: Sequence[Check],
     tables: Mapping[str, DataFrame],
@@ -124,8 +134,10 @@ def _query(
         found = f"struct({number} AS number, string({value}) AS text, {parent} AS parent)"
         probes[table].append(f"CASE WHEN {where} THEN {found} END")
 
+    riders = _unique_parents(checks)
     for number, check in enumerate(checks):
-        probe(check.table, number, check.value, check.where, False)
+        if number not in riders.values():
+            probe(check.table, number, check.value, check.where, False)
         if check.parent_table:
             probe(check.parent_table, number, check.parent_column, "true", True)
     scans = (
@@ -136,6 +148,16 @@ def _query(
     # Most tested values are hashed keys, which are shuffled as 16 bytes instead of 32 digits.
     marked = f"""SELECT *, octet_length(text) = 32 AND lower(hex(unhex(text))) <=> text AS is_hex
         FROM ({" UNION ALL ".join(scans)}) WHERE number IS NOT NULL"""
+    counted = f"""SELECT number, is_hex, scope, bytes,
+            count_if(NOT parent) AS row_count, count_if(parent) AS parents
+        FROM (SELECT *, if(is_hex, unhex(text), binary(text)) AS bytes FROM ({marked}))
+        GROUP BY number, is_hex, scope, bytes"""
+    rider = ", ".join(str(riders.get(number, "int(null)")) for number in range(len(checks)))
+    outcomes = f"""array(
+        struct(number, row_count, parents > 0 AS parent),
+        CASE WHEN parents > 1 AND bytes IS NOT NULL THEN
+            struct(array({rider})[number] AS number, parents AS row_count, false AS parent)
+        END)"""
     judged = f"""
         SELECT number, if(is_hex, lower(hex(bytes)), string(bytes)) AS value, scope, row_count,
             CASE {_described(checks)}[number].test_name
@@ -143,10 +165,8 @@ def _query(
                 WHEN 'accepted_values' THEN 1
                 ELSE if({has_parent}, 0, row_count)
             END AS failures
-        FROM (SELECT number, is_hex, scope, bytes,
-                  count_if(NOT parent) AS row_count, bool_or(parent) AS parent
-              FROM (SELECT *, if(is_hex, unhex(text), binary(text)) AS bytes FROM ({marked}))
-              GROUP BY number, is_hex, scope, bytes)"""
+        FROM (SELECT is_hex, scope, bytes, inline({outcomes}) FROM ({counted}))
+        WHERE number IS NOT NULL"""
     scope_of = defaultdict(lambda: F.lit(None).cast("string"), scopes or {})
     read = {table: tables[table].withColumn("_scope", scope_of[table]) for table in probes}
     return tables[checks[0].table].sparkSession.sql(f"WITH judged AS ({judged}) {select}", **read)

@@ -1,7 +1,7 @@
 """Table tests pack hashed keys, and still tell all values apart."""
 
-from staylake.operators.checks import offending_values, run_checks, unique
-from tests.shuffles import shuffles
+from staylake.operators.checks import offending_values, relationships, run_checks, unique
+from tests.shuffles import rows_moved, shuffles
 from tests.support import shown
 
 
@@ -16,3 +16,15 @@ def test_packing_confuses_no_values(spark):
     keys = spark.createDataFrame([(key,) for key in once + twice * 2], "key string")
     found = offending_values([unique("keys", "key")], {"keys": keys})
     assert shown(found, "value", "row_count") == sorted(f"{key}|2" for key in twice)
+
+
+def test_a_key_that_is_unique_and_referred_to_is_shuffled_once(spark):
+    keys = [(key,) for key in (*range(1000), 5, 5, None, None)]
+    tables = {
+        "hosts": spark.createDataFrame(keys, "key int"),
+        "facts": spark.createDataFrame([(5,), (6,), (6,), (-3,), (-3,)], "host int"),
+    }
+    checks = [unique("hosts", "key"), relationships("facts", "host", "hosts", "key")]
+    found = offending_values(checks, tables)
+    assert rows_moved(found, "bytes") < 1100
+    assert shown(found) == ["facts|host|relationships|-3|2", "hosts|key|unique|5|3"]
