@@ -90,7 +90,7 @@ def _tallies() -> dict[str, Column]:
     return {
         "listings": F.count_if(primary),
         "active_listings": F.count_if(primary & active),
-        "priced": F.count_if(active & F.col("avg_price").isNotNull()),
+        "priced": F.count("price"),
         "rated": F.count(rating),
         "rating_sum": F.sum(rating),
         "stays": F.sum(F.when(active, F.col("total_stays_active"))),
@@ -99,23 +99,24 @@ def _tallies() -> dict[str, Column]:
 
 
 def _price_histogram(fact: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per group and active price, the `_tallies`; the group's hosts go with its null price.
+    """Per group and active price, the rows `priced`; all other figures go with its null price.
 
-    One pass groups the fact both by price and by host version. Either way a dominant segment is
-    spread over many tasks, and only its distinct prices ever meet in one.
+    One pass adds up the measures and groups the fact both by price and by host version. A dominant
+    segment is spread over many tasks, and only its distinct prices ever meet in one.
     """
     host = [*HOST_VERSION, "host_is_superhost"]
     by_price = {"price": "if(active_flag, avg_price, null)"}
-    by_price |= {name: name for name in (*MEASURES, "is_primary")}
+    totals = {name: name for name in (*MEASURES, "is_primary")}
     by_host = {name: name for name in host}
 
     def view(shown: dict[str, str]) -> str:
-        fields = (f"{shown.get(name, 'null')} AS {name}" for name in by_price | by_host)
+        fields = (f"{shown.get(name, 'null')} AS {name}" for name in totals | by_price | by_host)
         return f"struct({', '.join(fields)})"
 
-    # Host cells are nearly as many as fact rows, so they are shuffled without any measures.
+    # Hosts and prices make nearly as many cells as there are rows, so they carry no measures.
+    views = ", ".join(map(view, (totals, by_price, by_host)))
     cells = (
-        fact.selectExpr(*group, f"inline(array({view(by_price)}, {view(by_host)}))")
+        fact.selectExpr(*group, f"inline(array({views}))")
         .groupBy(*group, "price", *host)
         .agg(*named(**_tallies()))
     )

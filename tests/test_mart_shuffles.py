@@ -19,3 +19,23 @@ def test_what_a_mart_shuffles_does_not_depend_on_each_hosts_revenue(spark):
         return sum(shuffle.size for shuffle in shuffles(NEIGHBOURHOOD_MART.of(fact)))
 
     assert shuffled_bytes(10**9) < 1.05 * shuffled_bytes(1)
+
+
+def mart_bytes(spark, **cells: str) -> int:
+    columns = {
+        "listing_neighbourhood": "'Northby'",
+        "fact_month": "DATE '2020-05-01'",
+        "host_id": "7L",
+        "host_valid_from": "TIMESTAMP_NTZ '2020-05-01'",
+        **dict.fromkeys(("host_is_superhost", "is_primary", "active_flag"), "true"),
+        **dict.fromkeys(("avg_price", "avg_review_rating", "revenue_active"), "90.00"),
+        "total_stays_active": "1L",
+    } | cells
+    fact = spark.range(0, 20_000, 1, 2).selectExpr(*(f"{v} AS {k}" for k, v in columns.items()))
+    return sum(shuffle.size for shuffle in shuffles(NEIGHBOURHOOD_MART.of(fact)))
+
+
+def test_what_a_mart_shuffles_does_not_depend_on_the_revenue_at_each_price(spark):
+    price, revenue = "cast(id AS decimal(10, 2))", "cast(hash(id) AS decimal(12, 2))"
+    varied = mart_bytes(spark, avg_price=price, revenue_active=revenue)
+    assert varied < 1.05 * mart_bytes(spark, avg_price=price)
