@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from staylake.models.dimensions import HOST, latest_first
 from staylake.models.listings import standing
 from staylake.operators.joins import lookup_join
+from staylake.operators.membership import split_by_keys
 from staylake.operators.ranking import first_per_key
 from staylake.sources.monthly_table import MonthlyTable
 from staylake.sources.store import TableStore
@@ -13,6 +14,8 @@ from staylake.sources.store import TableStore
 CURRENT_HOSTS = "current_hosts"
 
 _COLUMNS = [HOST.key, *HOST.attributes, "updated_at"]
+# An undated observation counts as later than any day.
+_AFTER_ALL_DAYS = 2**31 - 1
 
 
 def current_hosts(store: TableStore) -> DataFrame:
@@ -33,7 +36,7 @@ def merge_current_hosts(store: TableStore, revisions: MonthlyTable, changed: Dat
         marked = joined.withColumn("withdrawn", F.isnotnull("listing"))
         contenders = _sightings(changed).unionByName(marked.drop("listing", "day"))
     else:
-        contenders = _sightings(revisions.read())
+        contenders = _on_last_days(_sightings(revisions.read()))
     _store_latest(store, contenders, replacing=store.parts(CURRENT_HOSTS))
 
     if "withdrawn" in store.parts(CURRENT_HOSTS):
@@ -48,6 +51,14 @@ def _sightings(revisions: DataFrame) -> DataFrame:
     return hosted.selectExpr(*_COLUMNS, "listing_id", "false AS withdrawn")
 
 
+def _on_last_days(sightings: DataFrame) -> DataFrame:
+    """The sightings of each host's last day and a few others, found without moving attributes."""
+    day = F.coalesce(F.unix_date(F.col("updated_at").cast("date")), F.lit(_AFTER_ALL_DAYS))
+    numbered = sightings.withColumn("_day", day)
+    last_days = numbered.groupBy(HOST.key).agg(F.max("_day").alias("_day"))
+    return split_by_keys(numbered, last_days, [HOST.key, "_day"])[0].drop("_day")
+
+
 def _store_latest(store: TableStore, contenders: DataFrame, replacing: list[str]) -> None:
     latest = first_per_key(contenders, [HOST.key], [*latest_first(), F.asc("withdrawn")])
     part = F.when(F.col("withdrawn"), "withdrawn").otherwise("standing")
