@@ -22,7 +22,7 @@ from staylake.functions.columns import named
 from staylake.functions.keys import or_unknown, place_key, version_key
 from staylake.models.dimensions import DIMENSIONS, HOST, PROPERTY, Dimension
 from staylake.models.geography import areas_valid_from
-from staylake.models.listings import MEASURES, listing_months
+from staylake.models.listings import MEASURES, anchor_time, listing_months
 from staylake.operators.joins import as_of_join, is_valid_at, lookup_join
 
 FACT = "fact_listing_monthly"
@@ -103,7 +103,7 @@ def misfiled(fact: DataFrame, property_versions: DataFrame) -> DataFrame:
 def _mixed_property() -> Column:
     greatest = [F.max(name).alias(name) for name in PROPERTY.matched_on]
     is_mixed = F.struct(*greatest) != F.max(F.struct(*PROPERTY.matched_on))
-    at_anchor = F.struct(*greatest, F.min("updated_at").alias("anchor_ts"))
+    at_anchor = F.struct(*greatest, anchor_time())
     return F.when(is_mixed, at_anchor).alias("mixed_property")
 
 

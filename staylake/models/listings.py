@@ -199,6 +199,11 @@ def fact_month() -> Column:
     return F.trunc("scraped_date", "month")
 
 
+def anchor_time() -> Column:
+    """An aggregate: the earliest `updated_at`, taken from the dates so that only those travel."""
+    return F.min("scraped_date").cast("timestamp_ntz").alias("anchor_ts")
+
+
 def start_of_last_months(observations: DataFrame, months: int) -> str | None:
     """The first day of the `months` calendar months that end with the latest one observed."""
     start = F.add_months(F.trunc(F.max("scraped_date"), "month"), 1 - months)
@@ -222,7 +227,7 @@ def listing_months(clean: DataFrame, *more: Column) -> DataFrame:
     `more` are further aggregates over the observations.
     """
     return by_listing_month(clean).agg(
-        F.min("updated_at").alias("anchor_ts"),
+        anchor_time(),
         *measure_columns(),
         *(F.max(name).alias(name) for name in DESCRIPTORS),
         *more,

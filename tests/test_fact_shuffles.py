@@ -2,8 +2,8 @@
 
 from staylake.models.dimensions import HOST
 from staylake.session import settings
-from tests.shuffles import AS_IF_LARGE, shuffles
-from tests.support import seen, star_of
+from tests.shuffles import AS_IF_LARGE, rows_moved, shuffles
+from tests.support import seen, shown, star_of
 
 
 def test_hashed_host_keys_are_made_after_the_join(spark):
@@ -15,3 +15,9 @@ def test_hashed_host_keys_are_made_after_the_join(spark):
         versions = [shuffle for shuffle in shuffles(fact) if "valid_to" in shuffle.columns]
     assert versions and not any("host_dim_id" in shuffle.columns for shuffle in versions)
     assert sorted(row.host_dim_id for row in fact.collect()) == sorted(["-1", *keys])
+
+
+def test_the_day_of_an_observation_is_not_shuffled_again_as_a_time(spark):
+    fact = star_of(spark, seen(1, "2020-05-10"), seen(1, "2020-06-10")).fact(HOST)
+    assert rows_moved(fact, "updated_at") == 0
+    assert shown(fact, "host_valid_from") == ["2020-05-10", "2020-06-10"]
