@@ -22,8 +22,22 @@ from staylake.functions.columns import named
 from staylake.functions.keys import or_unknown, place_key, version_key
 from staylake.models.dimensions import DIMENSIONS, HOST, PROPERTY, Dimension
 from staylake.models.geography import areas_valid_from
-from staylake.models.listings import MEASURES, anchor_time, listing_months
-from staylake.operators.joins import as_of_join, is_valid_at, lookup_join
+from staylake.models.listings import (
+    MEASURES,
+    anchor_time,
+    dated,
+    fact_month,
+    listing_months,
+    month_columns,
+)
+from staylake.operators.joins import (
+    as_of_join,
+    fits_broadcast,
+    is_valid_at,
+    lookup_join,
+    salted_join,
+)
+from staylake.sources.scratch import materialize
 
 FACT = "fact_listing_monthly"
 GRAIN = ("listing_id", "fact_month")
@@ -57,25 +71,55 @@ def wide_fact(
         clean = clean.where(F.col("scraped_date") >= since)
         histories = {d: in_reach(versions, since) for d, versions in histories.items()}
     dimensions = tuple(dimension for dimension in DIMENSIONS if dimension in histories)
-    rows = listing_months(clean, _mixed_property())
-    for dimension in dimensions:
-        columns = [*dimension.matched_on, "valid_from", "valid_to"]
-        if dimension is HOST:
-            columns += ["host_is_superhost"]
-        else:
-            columns += [dimension.surrogate]
+    if HOST in dimensions:
+        rows = _hosted_months(clean, histories[HOST])
+    else:
+        rows = listing_months(clean, _mixed_property())
+    for dimension in (dimension for dimension in dimensions if dimension is not HOST):
+        columns = [*dimension.matched_on, "valid_from", "valid_to", dimension.surrogate]
         versions = histories[dimension].selectExpr(*columns)
         rows = as_of_join(rows, versions, dimension.matched_on, "anchor_ts", GRAIN, clean)
-        if dimension is HOST:
-            # The hashed key would be most of what the join shuffles of a version.
-            key = version_key(F.col(HOST.key), F.col("valid_from"))
-            rows = rows.withColumns({HOST.surrogate: key, "host_valid_from": F.col("valid_from")})
         rows = rows.drop("valid_from", "valid_to")
     for role in _ROLES:
         rows = _with_areas(rows, gazetteer, role, clean)
     return rows.select(*GRAIN, *MEASURES, *_resolved_columns(dimensions), "mixed_property")
 
 
+def _hosted_months(clean: DataFrame, history: DataFrame) -> DataFrame:
+    """The listing-months with their host versions.
+
+    Where versions are too many to broadcast, one shuffle by host serves both roll-up and join.
+    """
+    versions = history.select(HOST.key, "valid_from", "valid_to", "host_is_superhost")
+    filed = None if fits_broadcast(versions) else _under_monthly_hosts(clean)
+    if filed is None:
+        months = listing_months(clean, _mixed_property())
+        rows = as_of_join(months, versions, HOST.matched_on, "anchor_ts", GRAIN, clean)
+    else:
+        valid = is_valid_at(F.col("anchor_ts"), F.col("valid_from"), F.col("valid_to"))
+        on, rolled_up = {HOST.key: F.col(HOST.key)}, [*month_columns(HOST.key), _mixed_property()]
+        rows = salted_join(filed, versions, on, GRAIN, valid, clean, rolled_up)
+    # The hashed key would be most of what the join shuffles of a version.
+    keyed = rows.withColumn(HOST.surrogate, version_key(F.col(HOST.key), F.col("valid_from")))
+    return keyed.withColumnRenamed("valid_from", "host_valid_from").drop("valid_to")
+
+
+def _under_monthly_hosts(clean: DataFrame) -> DataFrame | None:
+    """The dated observations, each with its `fact_month` and the host that month is filed under.
+
+    None if the listing-months that change hands are too many to broadcast.
+    """
+    rows, host = dated(clean).withColumn("fact_month", fact_month()), F.col(HOST.key)
+    differs = (F.min(host) < F.max(host)) | (F.bool_or(host.isNull()) & F.max(host).isNotNull())
+    months = rows.repartition("listing_id").groupBy(*GRAIN)
+    hosts = months.agg(*named(month_host=F.max(host), differs=differs))
+    handovers = materialize(hosts.where("differs").drop("differs"), "handovers")
+    if not fits_broadcast(handovers):
+        return None
+    marked = rows.join(F.broadcast(handovers), list(GRAIN), "left")
+    return marked.withColumn(HOST.key, F.coalesce("month_host", host)).drop("month_host")
+
+
 def _with_areas(rows: DataFrame, gazetteer: DataFrame, role: str, clean: DataFrame) -> DataFrame:
     added = (*_AREA_COLUMNS, "is_primary", "closed_at")
     readings = gazetteer.selectExpr("place_key", *(f"{name} AS {role}_{name}" for name in added))

@@ -226,9 +226,10 @@ def listing_months(clean: DataFrame, *more: Column) -> DataFrame:
     `anchor_ts`, the month's first observation, is the time at which dimensions are looked up.
     `more` are further aggregates over the observations.
     """
-    return by_listing_month(clean).agg(
-        anchor_time(),
-        *measure_columns(),
-        *(F.max(name).alias(name) for name in DESCRIPTORS),
-        *more,
-    )
+    return by_listing_month(clean).agg(*month_columns(), *more)
+
+
+def month_columns(*settled: str) -> list[Column]:
+    """The aggregates of `listing_months`, but for any descriptors that are `settled` already."""
+    descriptors = (F.max(name).alias(name) for name in DESCRIPTORS if name not in settled)
+    return [anchor_time(), *measure_columns(), *descriptors]

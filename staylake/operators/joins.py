@@ -66,8 +66,13 @@ def salted_join(
     spread_by: Sequence[str],
     condition: Column | None = None,
     key_source: DataFrame | None = None,
+    aggregates: Sequence[Column] = (),
 ) -> DataFrame:
-    """As `lookup_join`, but never by broadcast: for a table nearly as large as `rows`."""
+    """As `lookup_join`, but never by broadcast: for a table nearly as large as `rows`.
+
+    With `aggregates`, the rows that share their keys and `spread_by` are first reduced to one,
+    within the join's own shuffle. The keys must then be plain columns.
+    """
     keys, matches = _matching(on, condition)
     table = stored.withColumnsRenamed(keys)
     key_hash = F.xxhash64(*on.values())
@@ -79,6 +84,9 @@ def salted_join(
         return marked.select(*side.columns, salt)
 
     left = salted(rows, key_hash, F.pmod(F.xxhash64(*spread_by), slices).alias("_salt"))
+    if aggregates:
+        slice_key = [*on.values(), "_salt"]
+        left = left.repartition(*slice_key).groupBy(*slice_key, *spread_by).agg(*aggregates)
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1)).alias("_lookup_salt")
     right = salted(table, F.xxhash64(*keys.values()), every_salt)
     matches.append(F.col("_salt") == F.col("_lookup_salt"))

@@ -1,9 +1,10 @@
 """The fact's joins carry only what they need."""
 
-from staylake.models.dimensions import HOST
+from staylake.models.dimensions import DIMENSIONS, HOST
+from staylake.operators import joins
 from staylake.session import settings
 from tests.shuffles import AS_IF_LARGE, rows_moved, shuffles
-from tests.support import seen, shown, star_of
+from tests.support import assert_same_rows, seen, shown, star_of
 
 
 def test_hashed_host_keys_are_made_after_the_join(spark):
@@ -21,3 +22,17 @@ def test_the_day_of_an_observation_is_not_shuffled_again_as_a_time(spark):
     fact = star_of(spark, seen(1, "2020-05-10"), seen(1, "2020-06-10")).fact(HOST)
     assert rows_moved(fact, "updated_at") == 0
     assert shown(fact, "host_valid_from") == ["2020-05-10", "2020-06-10"]
+
+
+def test_one_shuffle_serves_the_roll_up_and_a_large_host_history(spark, monkeypatch):
+    rows = [seen(n, f"2020-0{m}-10", host_id=min(n, 50)) for n in range(100) for m in (5, 6)]
+    later_hosts = {1: 2, 3: 0, 4: None, 5: 5, 6: 50, 70: 50, 100: None}
+    rows += [seen(n, "2020-06-20", host_id=host, price=7) for n, host in later_hosts.items()]
+    star = star_of(spark, *rows)
+    by_broadcast = star.fact(*DIMENSIONS)
+    monkeypatch.setattr(joins, "_COUNT_ROWS_ABOVE", 0)
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 20)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        fact = star.fact(*DIMENSIONS)
+        assert rows_moved(fact, "room_type") == len(rows)
+        assert_same_rows(fact, by_broadcast)
