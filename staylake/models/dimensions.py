@@ -10,7 +10,7 @@ from staylake.functions.columns import evaluated_once
 from staylake.functions.keys import version_key
 from staylake.models.listings import dated
 from staylake.operators.history import timestamp_versions
-from staylake.operators.ranking import first_per_key
+from staylake.operators.ranking import first_per_key, greatest_per_batch
 
 # What stands in a property's natural key for a missing type, room type or capacity.
 PROPERTY_KEY_DEFAULTS = {"property_type": "UNK", "room_type": "UNK", "accommodates": "0"}
@@ -101,22 +101,31 @@ def latest_state(dimension: Dimension, observations: DataFrame, *within: str) ->
 
 
 def history(
-    dimension: Dimension, arrivals: DataFrame, open_versions: DataFrame | None = None
+    dimension: Dimension,
+    arrivals: DataFrame,
+    open_versions: DataFrame | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """The versions that result from taking a snapshot of the dimension after each monthly file.
 
     `arrivals` are the observation revisions that those files brought. They are all that a snapshot
     needs: a row that was there a file earlier cannot move its key's time forward now. Any
     `open_versions` of a stored history are returned too, closed where a newer one follows.
+    If the arrivals are `stored`, and so cheap to scan for their files, hosts take one shuffle less.
     """
     columns = [dimension.key, *dimension.attributes, "valid_from"]
-    sightings = (
-        _contenders(dimension, dated(arrivals), "loaded_in")
-        .withColumnRenamed("updated_at", "valid_from")
-        .select(*columns, "loaded_in", "listing_id")
-    )
+    by_key_alone = stored and not dimension.derive_key
+    if by_key_alone:
+        rows = dated(arrivals).where(F.col(dimension.key).isNotNull())
+    else:
+        rows = _contenders(dimension, dated(arrivals), "loaded_in")
+    timed = rows.withColumnRenamed("updated_at", "valid_from")
+    sightings = timed.select(*columns, "loaded_in", "listing_id")
     if open_versions is not None:
         sightings = sightings.unionByName(open_versions.select(*columns), allowMissingColumns=True)
+    if by_key_alone:
+        latest = ["valid_from", "listing_id"]
+        sightings = greatest_per_batch(sightings, dimension.key, "loaded_in", latest)
     versions = timestamp_versions(sightings, dimension.key, "loaded_in", F.desc("listing_id"))
     return with_surrogate(dimension, versions.select(*columns, "valid_to"))
 

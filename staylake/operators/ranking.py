@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Up to this many batches of a key travel side by side in one row.
+BATCHES_PER_ROW = 36
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str
@@ -21,3 +24,21 @@ def top_per_key(
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One whole row per key: the first in `order`."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def greatest_per_batch(rows: DataFrame, key: str, batch: str, by: Sequence[str]) -> DataFrame:
+    """One whole row per key and batch: the greatest in the columns `by`, where null is least.
+
+    Rows are thinned out before the shuffle, so no key is hot. While batches are few, that shuffle
+    is by the key alone, and a window over each key's batches needs no further one. `rows` are
+    scanned for their batches at once.
+    """
+    labels = rows.select(batch).distinct().select(F.col(batch).cast("string"))
+    batches = [label for (label,) in labels.take(BATCHES_PER_ROW + 1)]
+    if not 0 < len(batches) <= BATCHES_PER_ROW:
+        return first_per_key(rows, [key, batch], [F.desc(name) for name in by])
+    whole = F.struct(*by, *(name for name in rows.columns if name not in (key, *by)))
+    values = (F.lit(label).cast(rows.schema[batch].dataType) for label in sorted(batches, key=str))
+    greatest = [F.max(F.when(F.col(batch).eqNullSafe(value), whole)) for value in values]
+    side_by_side = rows.groupBy(key).agg(F.array_compact(F.array(*greatest)).alias("_rows"))
+    return side_by_side.select(key, F.inline("_rows")).select(rows.columns)

@@ -88,5 +88,5 @@ def _stored_history(dimension: Dimension, revisions: DataFrame) -> DataFrame:
     kept = tuple(name for name in dimension.attributes if name in revisions.columns)
     dimension = replace(dimension, attributes=kept)
     # The hashed key would be most of the stored bytes, and many readers never use it.
-    versions = dimensions.history(dimension, revisions).drop(dimension.surrogate)
+    versions = dimensions.history(dimension, revisions, stored=True).drop(dimension.surrogate)
     return dimensions.with_surrogate(dimension, materialize(versions, dimension.table))

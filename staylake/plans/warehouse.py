@@ -163,7 +163,8 @@ class Warehouse:
                 arrivals, still_open = self.revisions.read(), None
             if not file_by_file:
                 arrivals = listings.standing(arrivals).withColumn("loaded_in", F.lit(1))
-            store_versions(self.store, dimension.table, history(dimension, arrivals, still_open))
+            versions = history(dimension, arrivals, still_open, stored=True)
+            store_versions(self.store, dimension.table, versions)
 
         due = [d for d in DIMENSIONS if (load.files if d.table in self.store else d in dimensions)]
         with self.store.transaction():
