@@ -115,8 +115,10 @@ def _price_histogram(fact: DataFrame, group: Sequence[str]) -> DataFrame:
 
     # Hosts and prices make nearly as many cells as there are rows, so they carry no measures.
     views = ", ".join(map(view, (totals, by_price, by_host)))
+    # Cells leave a task in the order of their first rows, and compress best beside their group's.
     cells = (
-        fact.selectExpr(*group, f"inline(array({views}))")
+        fact.sortWithinPartitions(F.xxhash64(*group))
+        .selectExpr(*group, f"inline(array({views}))")
         .groupBy(*group, "price", *host)
         .agg(*named(**_tallies()))
     )

@@ -39,3 +39,11 @@ def test_what_a_mart_shuffles_does_not_depend_on_the_revenue_at_each_price(spark
     price, revenue = "cast(id AS decimal(10, 2))", "cast(hash(id) AS decimal(12, 2))"
     varied = mart_bytes(spark, avg_price=price, revenue_active=revenue)
     assert varied < 1.05 * mart_bytes(spark, avg_price=price)
+
+
+def test_a_mart_shuffles_no_more_when_its_segments_are_interleaved(spark):
+    together, interleaved = (
+        mart_bytes(spark, host_id="bigint(hash(id))", listing_neighbourhood=f"md5(string({place}))")
+        for place in ("id DIV 40", "id DIV 10000 * 250 + id % 250")
+    )
+    assert interleaved < 1.2 * together
