@@ -13,6 +13,7 @@ which may make a combination that none of its rows had. Such rows keep it in `mi
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -85,12 +86,17 @@ def wide_fact(
     return rows.select(*GRAIN, *MEASURES, *_resolved_columns(dimensions), "mixed_property")
 
 
+def as_in_facts(dimension: Dimension) -> Dimension:
+    """The dimension with only those attributes that the wide fact takes from its versions."""
+    return replace(HOST, attributes=("host_is_superhost",)) if dimension is HOST else dimension
+
+
 def _hosted_months(clean: DataFrame, history: DataFrame) -> DataFrame:
     """The listing-months with their host versions.
 
     Where versions are too many to broadcast, one shuffle by host serves both roll-up and join.
     """
-    versions = history.select(HOST.key, "valid_from", "valid_to", "host_is_superhost")
+    versions = history.select(HOST.key, "valid_from", "valid_to", *as_in_facts(HOST).attributes)
     filed = None if fits_broadcast(versions) else _under_monthly_hosts(clean)
     if filed is None:
         months = listing_months(clean, _mixed_property())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake.models import dimensions, geography, listings
 from staylake.models.dimensions import Dimension
-from staylake.models.fact import wide_fact
+from staylake.models.fact import as_in_facts, wide_fact
 from staylake.models.marts import Mart
 from staylake.session import concurrently
 from staylake.sources.raw import read_area_lists, read_extracts
@@ -54,19 +54,23 @@ class Star:
         """The places that observations name, with their readings."""
         return geography.locate_places(listings.clean_listings(self.extracts), self.gazetteer)
 
-    def histories(self, *wanted: Dimension) -> dict[Dimension, DataFrame]:
-        """The stored histories of the `wanted` dimensions. Missing ones are built side by side."""
-        missing = [dimension for dimension in wanted if dimension not in self._histories]
+    def histories(self, *wanted: Dimension, for_facts: bool = False) -> dict[Dimension, DataFrame]:
+        """The stored histories of the `wanted` dimensions. Missing ones are built side by side.
+
+        With `for_facts` they have all their versions, but only the attributes that a fact carries.
+        """
+        built_as = {d: as_in_facts(d) if for_facts else d for d in wanted}
+        missing = [dimension for dimension in built_as.values() if dimension not in self._histories]
         steps = [partial(_stored_history, dimension, self.revisions) for dimension in missing]
         self._histories.update(zip(missing, concurrently(self.spark, *steps)))
-        return {dimension: self._histories[dimension] for dimension in wanted}
+        return {dimension: self._histories[built_as[dimension]] for dimension in wanted}
 
     def fact(self, *wanted: Dimension, months: int | None = None) -> DataFrame:
         """The wide fact with both areas and the `wanted` dimensions, or just its last `months`."""
         (clean, since), gazetteer = concurrently(
             self.spark, partial(self._observations, bool(wanted), months), lambda: self.gazetteer
         )
-        return wide_fact(clean, gazetteer, self.histories(*wanted), since)
+        return wide_fact(clean, gazetteer, self.histories(*wanted, for_facts=True), since)
 
     def mart(self, mart: Mart, ordered: bool = False) -> DataFrame:
         """A mart, from a fact with just the dimensions that it needs."""

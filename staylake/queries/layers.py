@@ -135,7 +135,7 @@ def fact_listing_monthly(
     """Listing-months with the five dimension versions that were valid at the time."""
     star = Star.from_raw(spark, data_dir)
     fact = published(star.fact(*DIMENSIONS))
-    histories = {d.table: versions for d, versions in star.histories(*DIMENSIONS).items()}
+    histories = {d.table: rows for d, rows in star.histories(*DIMENSIONS, for_facts=True).items()}
     return _publish(TableStore(spark, output), FACT, fact, dim_lga=star.areas(), **histories)
 
 

@@ -1,8 +1,11 @@
-"""The one-pass build ranks only the observations that have a rival."""
+"""The one-pass build ranks only the observations that have a rival, and stores little."""
 
+import pyarrow.parquet as pq
+
+from staylake.models.dimensions import HOST
 from staylake.plans import star
 from tests.shuffles import rows_moved
-from tests.support import seen, star_of
+from tests.support import seen, shown, star_of
 
 
 def test_lone_observations_reach_the_scratch_table_without_a_shuffle(spark, monkeypatch):
@@ -10,3 +13,11 @@ def test_lone_observations_reach_the_scratch_table_without_a_shuffle(spark, monk
     revisions = star_of(spark, *(seen(n, "2020-05-10") for n in (0, *range(100)))).revisions
     assert rows_moved(revisions, "price") <= 3
     assert len(revisions.collect()) == 100
+
+
+def test_the_host_history_of_a_fact_has_only_what_the_fact_shows(spark):
+    schema = star_of(spark, seen(1, "2020-05-10"))
+    tables = (pq.read_schema(file).names for file in schema.fact(HOST).inputFiles())
+    columns = {name for names in tables if "valid_to" in names for name in names}
+    assert columns == {"host_id", "host_is_superhost", "valid_from", "valid_to"}
+    assert shown(schema.histories(HOST)[HOST], "host_name", "host_since") == ["Ann|2015-02-01"]
