@@ -10,8 +10,12 @@ from staylake.models.dimensions import Dimension
 from staylake.models.fact import as_in_facts, wide_fact
 from staylake.models.marts import Mart
 from staylake.session import concurrently
+from staylake.sources import scratch
 from staylake.sources.raw import read_area_lists, read_extracts
-from staylake.sources.scratch import materialize
+from staylake.sources.store import COMPRESSION
+
+# These scratch tables hold every observation, so they are packed as tightly as stored ones.
+materialize = partial(scratch.materialize, compression=COMPRESSION)
 
 
 class Star:

@@ -26,13 +26,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and read them from there.
 
     Unlike a cache or an RDD checkpoint, Parquet lets each reader take only its own columns, and
-    gives the result a known size.
+    gives the result a known size. Without `compression`, the session's codec applies.
     """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -1,9 +1,12 @@
 """The one-pass build ranks only the observations that have a rival, and stores little."""
 
+import random
+
 import pyarrow.parquet as pq
 
 from staylake.models.dimensions import HOST
 from staylake.plans import star
+from staylake.sources.files import input_sizes
 from tests.shuffles import rows_moved
 from tests.support import seen, shown, star_of
 
@@ -21,3 +24,11 @@ def test_the_host_history_of_a_fact_has_only_what_the_fact_shows(spark):
     columns = {name for names in tables if "valid_to" in names for name in names}
     assert columns == {"host_id", "host_is_superhost", "valid_from", "valid_to"}
     assert shown(schema.histories(HOST)[HOST], "host_name", "host_since") == ["Ann|2015-02-01"]
+
+
+def test_scratch_tables_are_packed_as_tightly_as_stored_ones(spark, store):
+    # The host names are made up of random digits.
+    rows = (seen(n, "2020-05-10", host_name=random.Random(n).getrandbits(256)) for n in range(4000))
+    revisions = star_of(spark, *rows).revisions
+    store.replace("revisions", revisions)
+    assert sum(input_sizes(revisions)) < 1.3 * store.size("revisions", ["all"])
