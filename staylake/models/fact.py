@@ -14,7 +14,7 @@ which may make a combination that none of its rows had. Such rows keep it in `mi
 
 from collections.abc import Mapping
 from dataclasses import replace
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,7 @@ from staylake.operators.joins import (
     lookup_join,
     salted_join,
 )
+from staylake.operators.partitioning import compact_repartition
 from staylake.sources.scratch import materialize
 
 FACT = "fact_listing_monthly"
@@ -56,6 +57,14 @@ HOST_VERSION = ("host_id", "host_valid_from")
 _ROLES = ("listing", "host")
 _AREA_COLUMNS = ("lga_dim_id", "lga_code", "lga_name")
 
+# Columns in which a few thousand combinations cover nearly all observations.
+_REPETITIVE = (
+    ("listing_neighbourhood",),
+    ("host_neighbourhood",),
+    PROPERTY.matched_on,
+    ("has_availability", "availability_30", "review_scores_rating"),
+)
+
 
 def wide_fact(
     clean: DataFrame,
@@ -98,13 +107,14 @@ def _hosted_months(clean: DataFrame, history: DataFrame) -> DataFrame:
     """
     versions = history.select(HOST.key, "valid_from", "valid_to", *as_in_facts(HOST).attributes)
     filed = None if fits_broadcast(versions) else _under_monthly_hosts(clean)
+    repartition = partial(compact_repartition, stored=clean, coded=_REPETITIVE)
     if filed is None:
-        months = listing_months(clean, _mixed_property())
+        months = listing_months(clean, _mixed_property(), repartition=repartition)
         rows = as_of_join(months, versions, HOST.matched_on, "anchor_ts", GRAIN, clean)
     else:
         valid = is_valid_at(F.col("anchor_ts"), F.col("valid_from"), F.col("valid_to"))
         on, rolled_up = {HOST.key: F.col(HOST.key)}, [*month_columns(HOST.key), _mixed_property()]
-        rows = salted_join(filed, versions, on, GRAIN, valid, clean, rolled_up)
+        rows = salted_join(filed, versions, on, GRAIN, valid, clean, rolled_up, repartition)
     # The hashed key would be most of what the join shuffles of a version.
     keyed = rows.withColumn(HOST.surrogate, version_key(F.col(HOST.key), F.col("valid_from")))
     return keyed.withColumnRenamed("valid_from", "host_valid_from").drop("valid_to")
@@ -117,7 +127,7 @@ def _under_monthly_hosts(clean: DataFrame) -> DataFrame | None:
     """
     rows, host = dated(clean).withColumn("fact_month", fact_month()), F.col(HOST.key)
     differs = (F.min(host) < F.max(host)) | (F.bool_or(host.isNull()) & F.max(host).isNotNull())
-    months = rows.repartition("listing_id").groupBy(*GRAIN)
+    months = compact_repartition(rows, "listing_id", stored=clean, coded=()).groupBy(*GRAIN)
     hosts = months.agg(*named(month_host=F.max(host), differs=differs))
     handovers = materialize(hosts.where("differs").drop("differs"), "handovers")
     if not fits_broadcast(handovers):

@@ -1,5 +1,6 @@
 """From raw listing text to typed observations, and from those to monthly measures."""
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -15,6 +16,7 @@ from staylake.functions.parsing import (
     parse_text,
 )
 from staylake.operators.membership import split_by_keys
+from staylake.operators.partitioning import plain_repartition
 from staylake.operators.ranking import first_per_key
 
 OBSERVATION_KEY = ("listing_id", "scraped_date")
@@ -210,23 +212,27 @@ def start_of_last_months(observations: DataFrame, months: int) -> str | None:
     return observations.agg(start.cast("string")).first()[0]
 
 
-def by_listing_month(clean: DataFrame) -> GroupedData:
+def by_listing_month(
+    clean: DataFrame, repartition: Callable[..., DataFrame] = plain_repartition
+) -> GroupedData:
     """The dated observations, grouped by `listing_id` and `fact_month`.
 
     A cleaned listing has one row per day at most, so none is hot and there is little to combine
     ahead of the shuffle. Shuffling by listing alone serves later steps per listing as well.
     """
-    by_listing = dated(clean).repartition("listing_id")
+    by_listing = repartition(dated(clean), "listing_id")
     return by_listing.groupBy("listing_id", fact_month().alias("fact_month"))
 
 
-def listing_months(clean: DataFrame, *more: Column) -> DataFrame:
+def listing_months(
+    clean: DataFrame, *more: Column, repartition: Callable[..., DataFrame] = plain_repartition
+) -> DataFrame:
     """One row per listing and month, with its measures and what it is to be filed under.
 
     `anchor_ts`, the month's first observation, is the time at which dimensions are looked up.
     `more` are further aggregates over the observations.
     """
-    return by_listing_month(clean).agg(*month_columns(), *more)
+    return by_listing_month(clean, repartition).agg(*month_columns(), *more)
 
 
 def month_columns(*settled: str) -> list[Column]:

@@ -1,12 +1,14 @@
 """Left joins against stored lookup tables: broadcast when small, salted when not."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from math import ceil
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylake.operators import partitioning
 from staylake.sources.files import input_sizes
 
 BROADCAST_LIMIT_SETTING = "spark.staylake.broadcastLimitBytes"
@@ -15,6 +17,7 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 _COUNT_ROWS_ABOVE = 1024 * 1024
 _SLICES_PER_PARTITION = 4
+_BUCKETS_PER_SLICE = 32
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
@@ -67,26 +70,27 @@ def salted_join(
     condition: Column | None = None,
     key_source: DataFrame | None = None,
     aggregates: Sequence[Column] = (),
+    repartition: Callable[..., DataFrame] = partitioning.plain_repartition,
 ) -> DataFrame:
     """As `lookup_join`, but never by broadcast: for a table nearly as large as `rows`.
 
     With `aggregates`, the rows that share their keys and `spread_by` are first reduced to one,
-    within the join's own shuffle. The keys must then be plain columns.
+    within the join's own shuffle, which `repartition` makes. The keys must then be plain columns.
     """
     keys, matches = _matching(on, condition)
     table = stored.withColumnsRenamed(keys)
     key_hash = F.xxhash64(*on.values())
-    hot = _hot_keys(rows if key_source is None else key_source, key_hash)
+    hot, buckets = _hot_buckets(rows if key_source is None else key_source, key_hash)
     slices = F.coalesce("_slices", F.lit(1))
 
     def salted(side: DataFrame, side_hash: Column, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", side_hash).join(hot, "_key_hash", "left")
+        marked = side.withColumn("_bucket", F.pmod(side_hash, buckets)).join(hot, "_bucket", "left")
         return marked.select(*side.columns, salt)
 
     left = salted(rows, key_hash, F.pmod(F.xxhash64(*spread_by), slices).alias("_salt"))
     if aggregates:
         slice_key = [*on.values(), "_salt"]
-        left = left.repartition(*slice_key).groupBy(*slice_key, *spread_by).agg(*aggregates)
+        left = repartition(left, *slice_key).groupBy(*slice_key, *spread_by).agg(*aggregates)
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1)).alias("_lookup_salt")
     right = salted(table, F.xxhash64(*keys.values()), every_salt)
     matches.append(F.col("_salt") == F.col("_lookup_salt"))
@@ -101,17 +105,19 @@ def _matching(on: Mapping[str, Column], condition: Column | None) -> tuple[dict,
     return keys, matches if condition is None else [*matches, condition]
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
-    """The keys that fill more than one slice of the data, and how many slices each fills.
+def _hot_buckets(rows: DataFrame, key_hash: Column) -> tuple[DataFrame, int]:
+    """The buckets of keys that fill several `_slices` of the data, and the number of all buckets.
 
-    There cannot be more such keys than slices, which makes the result safe to broadcast.
+    There cannot be more such buckets than slices, which makes them safe to broadcast. Counting each
+    key by itself would shuffle them all, only to spare the few that share a hot key's bucket.
     """
+    total = rows.count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(rows.count() / (partitions * _SLICES_PER_PARTITION), 1)
-    counts = rows.groupBy(key_hash.alias("_key_hash")).count().where(F.col("count") > slice_rows)
-    return F.broadcast(
-        counts.select("_key_hash", F.ceil(F.col("count") / slice_rows).alias("_slices"))
-    )
+    slices = max(partitions, ceil(total / partitioning.ROWS_PER_TASK)) * _SLICES_PER_PARTITION
+    slice_rows, buckets = max(total / slices, 1), slices * _BUCKETS_PER_SLICE
+    counts = rows.groupBy(F.pmod(key_hash, buckets).alias("_bucket")).count()
+    filled = counts.select("_bucket", F.ceil(F.col("count") / slice_rows).alias("_slices"))
+    return F.broadcast(filled.where("_slices > 1")), buckets
 
 
 def is_valid_at(time: Column, valid_from: Column, valid_to: Column) -> Column:
