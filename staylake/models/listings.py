@@ -16,7 +16,7 @@ from staylake.functions.parsing import (
     parse_text,
 )
 from staylake.operators.membership import split_by_keys
-from staylake.operators.partitioning import plain_repartition
+from staylake.operators.partitioning import likeness, plain_repartition
 from staylake.operators.ranking import first_per_key
 
 OBSERVATION_KEY = ("listing_id", "scraped_date")
@@ -157,17 +157,8 @@ def merged_revisions(extracts: DataFrame, stored: DataFrame | None = None) -> Da
         challenged, safe = split_by_keys(stored.drop("superseded_in"), repeated, OBSERVATION_KEY)
         rivals, alone = rivals.unionByName(challenged), alone.unionByName(safe)
     merged = revisions(rivals).unionByName(alone, allowMissingColumns=True)
-    return merged.sortWithinPartitions(_likeness())
-
-
-def _likeness() -> Column:
-    """A sort key that puts rows beside others of their place and kind, where they compress well.
-
-    It is one number, since that sorts far faster than the texts.
-    """
-    parts = "listing_id", "property_type, room_type", "host_neighbourhood", "listing_neighbourhood"
-    fields = (f"shiftleft(hash({part}) & 65535L, {16 * n})" for n, part in enumerate(parts))
-    return F.expr(" | ".join(fields))
+    places = "listing_neighbourhood", "host_neighbourhood"
+    return merged.sortWithinPartitions(likeness(*places, "property_type, room_type", "listing_id"))
 
 
 def stood_after(month: Column) -> Column:

@@ -19,6 +19,7 @@ from staylake.models.dimensions import HOST, NEIGHBOURHOOD, PROPERTY, Dimension
 from staylake.models.fact import HOST_VERSION
 from staylake.models.listings import MEASURES
 from staylake.operators.median import with_middle_values
+from staylake.operators.partitioning import likeness
 
 SEGMENT_FIGURES = (
     "active_listings_rate",
@@ -115,9 +116,10 @@ def _price_histogram(fact: DataFrame, group: Sequence[str]) -> DataFrame:
 
     # Hosts and prices make nearly as many cells as there are rows, so they carry no measures.
     views = ", ".join(map(view, (totals, by_price, by_host)))
-    # Cells leave a task in the order of their first rows, and compress best beside their group's.
+    # Cells leave a task in the order of their first rows. Few of one group go to the same place,
+    # so they compress best when the months of a segment, and like segments, follow each other.
     cells = (
-        fact.sortWithinPartitions(F.xxhash64(*group))
+        fact.sortWithinPartitions(likeness(*group))
         .selectExpr(*group, f"inline(array({views}))")
         .groupBy(*group, "price", *host)
         .agg(*named(**_tallies()))

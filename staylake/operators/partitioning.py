@@ -23,6 +23,16 @@ _CODE_BITS = 16
 _CODE_MASK = (1 << _CODE_BITS) - 1
 
 
+def likeness(*parts: str) -> Column:
+    """A sort key that puts rows beside those that share their leading `parts`, to compress well.
+
+    Each part is a SQL list of columns. The key is one number, which sorts far faster than texts.
+    """
+    bits = 64 // max(len(parts), 2)
+    hashes = (f"hash({part}) & {(1 << bits) - 1}L" for part in reversed(parts))
+    return F.expr(" | ".join(f"shiftleft({field}, {bits * n})" for n, field in enumerate(hashes)))
+
+
 def plain_repartition(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """The rows shuffled by `keys`, into as many tasks as Spark chooses."""
     return rows.repartition(*keys)

@@ -47,3 +47,20 @@ def test_a_mart_shuffles_no_more_when_its_segments_are_interleaved(spark):
         for place in ("id DIV 40", "id DIV 10000 * 250 + id % 250")
     )
     assert interleaved < 1.2 * together
+
+
+def test_a_marts_cells_do_not_pay_for_a_segments_name_in_each_of_its_months(spark):
+    def cell_bytes(name: str) -> int:
+        fact = spark.range(0, 20_000, 1, 2).selectExpr(
+            f"{name} AS listing_neighbourhood",
+            "add_months(DATE '2020-05-01', int(id % 40)) AS fact_month",
+            "7L AS host_id",
+            "TIMESTAMP_NTZ '2020-05-01' AS host_valid_from",
+            *(f"true AS {flag}" for flag in ("host_is_superhost", "is_primary", "active_flag")),
+            *(f"90.00 AS {of}" for of in ("avg_price", "avg_review_rating", "revenue_active")),
+            "1L AS total_stays_active",
+        )
+        moved = shuffles(NEIGHBOURHOOD_MART.of(fact))
+        return sum(shuffle.size for shuffle in moved if "host_id" in shuffle.columns)
+
+    assert cell_bytes("sha2(string(id DIV 40), 256)") < 1.3 * cell_bytes("string(id DIV 40)")
